@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from curbcast.parameters import DEFAULT_FILE, load_parameters
+from curbcast.parameters import load_parameters
 from curbcast.plans.end_to_end import run_forecasting
 from curbcast.plans.evaluation import run_evaluation
 from curbcast.plans.extraction import run_extraction, run_refresh
@@ -27,7 +27,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         for location in locations.split():
             command.add_argument(location)
-        command.add_argument("--parameters", dest="file", default=DEFAULT_FILE, help="a TOML file")
+        command.add_argument("--parameters", dest="file", help="a TOML file")
         command.set_defaults(run=run)
         return command
 
@@ -75,7 +75,9 @@ def build_parser() -> argparse.ArgumentParser:
         "train",
         "fit and save both models of every region",
         "train test tuned_params models",
-        lambda spark, a: run_training(spark, a.train, a.test, a.tuned_params, a.models, a.parameters),
+        lambda spark, a: run_training(
+            spark, a.train, a.test, a.tuned_params, a.models, a.parameters
+        ),
     )
     add(
         "evaluate",
@@ -108,7 +110,3 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("curbcast").setLevel(logging.INFO)
     arguments.run(start_session(), arguments)
-
-
-if __name__ == "__main__":
-    main()

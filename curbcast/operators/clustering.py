@@ -64,13 +64,14 @@ def _cell_summary(points: DataFrame, divided: Sequence[Sequence[int]]) -> DataFr
 
     def cell_at(level: int) -> Column:
         density = float(CELLS_PER_UNIT * SUBDIVISIONS**level)
-        return F.xxhash64(F.lit(level), F.floor(F.col("u") * density), F.floor(F.col("v") * density))
+        return F.xxhash64(F.lit(level), *[F.floor(F.col(axis) * density) for axis in ("u", "v")])
 
     placed = points.withColumns({"u": F.asinh("x"), "v": F.asinh("y")})
     placed = placed.withColumn("cell", cell_at(0))
     for level, cells in enumerate(divided, start=1):
         is_divided = F.expr(f"cell IN ({', '.join(map(str, cells))})")
-        placed = placed.withColumn("cell", F.when(is_divided, cell_at(level)).otherwise(F.col("cell")))
+        finer = F.when(is_divided, cell_at(level)).otherwise(F.col("cell"))
+        placed = placed.withColumn("cell", finer)
     return placed.groupBy("cell").agg(
         F.avg("x").alias("x"),
         F.avg("y").alias("y"),

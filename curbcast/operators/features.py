@@ -62,19 +62,17 @@ def with_rolling(
 
     They are spelled out over lags, which generated code evaluates far faster than a sliding frame.
     """
-    order = series.in_block_order()
-    terms = [f"_back_{back}" for back in range(max(sizes))]
-    lagged = {
-        term: F.lag(series.value, back).over(order).cast("double")
-        for back, term in enumerate(terms, start=int(causal))
-    }
+    lags = range(int(causal), int(causal) + max(sizes))
+    terms = [f"lag_{lag}" if lag else f"double(`{series.value}`)" for lag in lags]
+    borrowed = [lag for lag in lags if lag and f"lag_{lag}" not in blocks.columns]
     statistics = {}
     for size in sizes:
         mean = f"({' + '.join(terms[:size])}) / {size}"
         squares = " + ".join(f"({term} - {mean}) * ({term} - {mean})" for term in terms[:size])
         statistics[f"rolling_mean_{size}"] = F.expr(mean)
         statistics[f"rolling_std_{size}"] = F.expr(f"sqrt(try_divide({squares}, {size - 1}))")
-    return blocks.withColumns(lagged).withColumns(statistics).drop(*terms)
+    rows = with_lags(blocks, borrowed, series).withColumns(statistics)
+    return rows.select(*blocks.columns, *statistics)
 
 
 def with_windows(blocks: DataFrame, series: Series = DEMAND, causal: bool = False) -> DataFrame:
@@ -95,7 +93,7 @@ def with_calendar(rows: DataFrame, series: Series = DEMAND) -> DataFrame:
 
 def smoothed_series(counts: DataFrame, series: Series = DEMAND) -> DataFrame:
     """The regular series with its level under each key's ``best_alpha``; one-row keys vanish."""
-    blocks = regular_blocks(counts, series, memory(min(ALPHAS))).drop(RECORDED)
+    blocks = regular_blocks(counts, series, _history(None)).drop(RECORDED)
     tuned = join_per_key(blocks, best_alphas(alpha_scores(blocks, series), series), series)
     rows = own_rows(with_levels(tuned, {LEVEL: "best_alpha"}, series), series)
     return rows.select(series.key, series.time, series.value, LEVEL, "best_alpha", "best_mape")
@@ -142,7 +140,9 @@ def features_of_smoothed(smoothed: DataFrame, series: Series = DEMAND) -> DataFr
     return _complete(with_windows(into_blocks(rows, series, WARM_UP), series), series)
 
 
-def series_tails(counts: DataFrame, alpha: float = LIVE_ALPHA, series: Series = DEMAND) -> DataFrame:
+def series_tails(
+    counts: DataFrame, alpha: float = LIVE_ALPHA, series: Series = DEMAND
+) -> DataFrame:
     """The few latest counts of each key on which all its current and future features depend.
 
     The tails of old tails and new counts together are the new tails, in whatever order counts
@@ -190,7 +190,9 @@ def split_by_month(
     return rows.where(month.isin(*train_months, *test_months)).withColumn(SPLIT, split)
 
 
-def split_at_cutoff(rows: DataFrame, cutoff: datetime = CUTOFF, series: Series = DEMAND) -> DataFrame:
+def split_at_cutoff(
+    rows: DataFrame, cutoff: datetime = CUTOFF, series: Series = DEMAND
+) -> DataFrame:
     """Add ``split``: 'train' strictly before the cutoff, and 'test' from it on."""
     is_early = F.col(series.time) < wall_clock(cutoff)
     return rows.withColumn(SPLIT, F.when(is_early, TRAIN).otherwise(TEST))

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.sources.local import local_frame
-
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 2**20
 
@@ -15,13 +13,10 @@ def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     Adaptive execution would also find out, but only after shuffling the large side. An unmarked
     side is joined by shuffle, where adaptive execution splits skewed keys.
     """
-    spark = side.sparkSession
     head = side.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
         return side
-    if not head.num_rows:
-        return local_frame(spark, [], side.schema)
-    return F.broadcast(spark.createDataFrame(head, side.schema))
+    return F.broadcast(side.sparkSession.createDataFrame(head, side.schema))
 
 
 def task_count(spark: SparkSession) -> int:

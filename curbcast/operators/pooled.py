@@ -20,7 +20,9 @@ POOLED_BINS = 32
 _INPUTS = (LEVEL, "day_of_week", *(f"_{name}" for name in WINDOW_FEATURES))
 
 
-def fit_pooled(rows: DataFrame, params: TreeParams = POOLED_PARAMS, seed: int = SEED) -> PipelineModel:
+def fit_pooled(
+    rows: DataFrame, params: TreeParams = POOLED_PARAMS, seed: int = SEED
+) -> PipelineModel:
     """Fit on causal feature rows. The region is no input."""
     examples = _with_inputs(rows).select(*_INPUTS, _departure(PICKUPS).alias("_target"))
     return fit_one_model(examples, _INPUTS, "_target", params, POOLED_BINS, seed)

@@ -137,7 +137,8 @@ def _nearest_of_many(regions: Regions):
         least = np.full(len(x), np.inf)
         chosen = np.zeros(len(x), np.int64)
         for region, longitude, latitude, x_scale, y_scale in centres:
-            distance = ((x - longitude) * (1 / x_scale)) ** 2 + ((y - latitude) * (1 / y_scale)) ** 2
+            east, north = (x - longitude) * (1 / x_scale), (y - latitude) * (1 / y_scale)
+            distance = east * east + north * north
             chosen[distance < least] = region
             np.minimum(least, distance, out=least)
         return pa.StructArray.from_arrays(

@@ -55,8 +55,11 @@ def _advance(regions: pa.Table, steps: int, alpha: float) -> pa.RecordBatch:
     level = regions[LEVEL].to_numpy()
     predictions = np.empty(times.shape)
     for step in range(steps):
-        features = {LEVEL: level, "day_of_week": weekdays[:, step], SEASONAL_TREND: seasonal[:, step]}
-        features |= {f"lag_{lag}": recent[:, lag - 1] for lag in LAGS}
+        features = {f"lag_{lag}": recent[:, lag - 1] for lag in LAGS} | {
+            LEVEL: level,
+            "day_of_week": weekdays[:, step],
+            SEASONAL_TREND: seasonal[:, step],
+        }
         for size in WINDOWS:
             features[f"rolling_mean_{size}"] = recent[:, :size].mean(axis=1)
             features[f"rolling_std_{size}"] = recent[:, :size].std(axis=1, ddof=1)

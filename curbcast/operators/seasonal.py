@@ -67,7 +67,8 @@ def fit_seasonal(
         block = block.sort_by(time)
         span, mean, scale = (extent[name][0].as_py() for name in ("span", "mean", "scale"))
         days = _days_since_origin(extent, block, time)
-        columns = np.column_stack([_basis(days, span, terms), (block[value].to_numpy() - mean) / scale])
+        target = (block[value].to_numpy() - mean) / scale
+        columns = np.column_stack([_basis(days, span, terms), target])
         return extent.append_column("products", pa.array([(columns.T @ columns).ravel()]))
 
     def solve(parts: pa.Table) -> pa.Table:
@@ -107,7 +108,7 @@ def seasonal_value(time: str = TIME) -> Output:
 def with_components(
     hours: DataFrame, models: DataFrame, keys: Sequence[str] = (REGION,)
 ) -> DataFrame:
-    """Add ``trend``, the ``daily``, ``weekly`` and ``other_cycles`` sums, and their total ``yhat``."""
+    """Add the parts ``trend``, ``daily``, ``weekly`` and ``other_cycles``, and their sum."""
     parts = {
         "trend": _trend(HOUR),
         "daily": _cycles(HOUR, lambda periods: periods == 1),

@@ -43,6 +43,9 @@ class Series:
     def start(self, slot: Column | str = SLOT) -> Column:
         return start_of(slot, self.minutes)
 
+    def filled(self, count: Column) -> Column:
+        return F.when(count != 0, count).otherwise(self.zero_fill)
+
     def in_block_order(self) -> WindowSpec:
         return Window.partitionBy(self.key, BLOCK).orderBy(SLOT)
 
@@ -119,7 +122,7 @@ def regular_blocks(counts: DataFrame, series: Series = DEMAND, history: int = 0)
         slot.alias(SLOT),
         (slot < F.col(BLOCK) * _block_size(series, history)).alias(IS_HISTORY),
         recorded.alias(RECORDED),
-        F.when(recorded != 0, recorded).otherwise(series.zero_fill).alias(series.value),
+        series.filled(recorded).alias(series.value),
     )
 
 
@@ -134,18 +137,26 @@ def fill_gaps(counts: DataFrame, series: Series = DEMAND) -> DataFrame:
     return rows.select(series.key, series.time, RECORDED, series.value)
 
 
+def hourly_history(counts: DataFrame) -> DataFrame:
+    """The hourly sums of each region's filled series.
+
+    No hour spans two blocks, so summing within them needs no further shuffle.
+    """
+    return hourly_sums(own_rows(regular_blocks(counts)), REGION, BLOCK).drop(BLOCK)
+
+
 def block_range() -> Column:
     """An aggregate that lists the blocks of a key, for ``join_per_key``."""
     return F.sequence(F.min(BLOCK), F.max(BLOCK)).alias("blocks")
 
 
 def join_per_key(blocks: DataFrame, per_key: DataFrame, series: Series = DEMAND) -> DataFrame:
-    """Left-join one row per key, aggregated with ``block_range``, to all rows of that key.
+    """Join one row per key, aggregated with ``block_range``, to all rows of that key.
 
     The one row is copied to each block, so the series is not shuffled again or gathered by key.
     """
     per_block = per_key.withColumn(BLOCK, F.explode("blocks")).drop("blocks")
-    return blocks.join(per_block, [series.key, BLOCK], "left")
+    return blocks.join(per_block, [series.key, BLOCK])
 
 
 def newest_rows(counts: DataFrame, limit: int, series: Series = DEMAND) -> DataFrame:
@@ -164,6 +175,9 @@ def _block_size(series: Series, history: int) -> int:
 
 
 def _by_block(rows: DataFrame, series: Series) -> DataFrame:
+    # A later join would add this filter to one branch only, and the branches could then no longer
+    # share the shuffle.
+    rows = rows.where(F.col(BLOCK).isNotNull())
     return rows.repartition(task_count(rows.sparkSession), series.key, BLOCK)
 
 

@@ -38,6 +38,10 @@ def memory(alpha: float) -> int:
     return 1 if alpha == 1 else 1 + math.ceil(-_FORGOTTEN_BITS / math.log2(1 - alpha))
 
 
+# The history that blocks need if any of the candidate factors may be used.
+LONGEST_MEMORY = memory(min(ALPHAS))
+
+
 def with_levels(
     blocks: DataFrame,
     alphas: Mapping[str, float | str],
@@ -46,21 +50,19 @@ def with_levels(
 ) -> DataFrame:
     """Add one level column per entry of ``alphas``, and drop the blocks' history.
 
-    A factor is a number or the name of a column that is constant per key; keys where that column
-    is null are left out. With ``causal``, a row gets the level of the row before it.
+    A factor is a number, or the name of a column that is constant per key. With ``causal``, a row
+    gets the level of the row before it.
     """
     value = series.value
 
     def smooth(block: pa.Table) -> pa.Table:
         block = block.sort_by(SLOT)
         values = block[value].to_numpy().astype(float)
-        wanted = ~block[IS_HISTORY].to_numpy()
         for name, alpha in alphas.items():
             factor = block[alpha][0].as_py() if isinstance(alpha, str) else alpha
-            wanted &= factor is not None
-            levels = _levels(values, factor or 1.0, causal)
+            levels = _levels(values, factor, causal)
             block = block.append_column(name, pa.array(levels, from_pandas=True))
-        return block.filter(wanted)
+        return block.filter(~block[IS_HISTORY].to_numpy())
 
     schema = StructType([*blocks.schema, *(StructField(name, DoubleType()) for name in alphas)])
     return blocks.groupBy(series.key, BLOCK).applyInArrow(smooth, schema)

@@ -12,7 +12,9 @@ import pyarrow as pa
 from curbcast.operators.tree_params import TreeParams
 
 _LEAST_GAIN = 1e-6
-_NO_SPLIT = np.iinfo(np.intp).max
+
+# Keeps the score of an empty side finite when reg_lambda is 0.
+_LEAST_RIDGE = 1e-3
 
 
 def boost(
@@ -26,32 +28,33 @@ def boost(
     """Fit trees one after another to what is left of the target; returns a model's columns."""
     random = np.random.default_rng(seed)
     codes, thresholds = _binned(matrix, max_bins)
-    bins = thresholds.shape[1]
+    grower = _Grower(codes, thresholds.shape[1], params)
+    used_features = max(1, int(params.colsample_bytree * len(names)))
     base_score = target.mean()
     residuals = target - base_score
     trees = []
     for _ in range(params.n_estimators):
         sampled = random.random(len(target)) < params.subsample if params.subsample < 1 else None
-        unused = random.permutation(len(names))[max(1, int(params.colsample_bytree * len(names))) :]
-        cuts, lefts, values, leaves = _grow(codes, bins, residuals, sampled, unused, params)
-        residuals = residuals - values.take(leaves)
-        trees.append((cuts, lefts, values))
-
-    cuts, lefts, values = (np.concatenate(part) for part in zip(*trees))
-    is_leaf = cuts == _NO_SPLIT
-    cuts[is_leaf] = 0
+        unused = random.permutation(len(names))[used_features:]
+        cuts, children, values, leaves = grower.grow(residuals, sampled, unused)
+        residuals -= values[leaves]
+        trees.append((cuts, children, values))
+
+    cuts, children, values = (np.concatenate(part) for part in zip(*trees))
+    is_leaf = children[:, 0] == children[:, 1]
     nodes = {
-        "feature": pa.array(names).take(pa.array(cuts // bins, mask=is_leaf)),
+        "feature": pa.array(names).take(pa.array(cuts // grower.bins, mask=is_leaf)),
         "threshold": pa.array(thresholds.take(cuts), mask=is_leaf),
-        "left_node": pa.array(lefts, pa.int32(), mask=is_leaf),
-        "right_node": pa.array(lefts + 1, pa.int32(), mask=is_leaf),
+        "left_node": pa.array(children[:, 0], pa.int32(), mask=is_leaf),
+        "right_node": pa.array(children[:, 1], pa.int32(), mask=is_leaf),
         "leaf_value": pa.array(values, mask=~is_leaf),
     }
     starts = np.cumsum([0, *(len(tree[0]) for tree in trees)])
-    lists = pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(nodes.values(), list(nodes)))
+    node_list = pa.StructArray.from_arrays(nodes.values(), list(nodes))
+    tree_list = pa.ListArray.from_arrays(starts, node_list)
     return {
         "base_score": pa.array([base_score]),
-        "trees": pa.ListArray.from_arrays([0, len(trees)], lists),
+        "trees": pa.ListArray.from_arrays([0, len(trees)], tree_list),
     }
 
 
@@ -78,87 +81,92 @@ def _binned(matrix: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
     return codes, thresholds
 
 
-def _grow(
-    codes: np.ndarray,
-    bins: int,
-    residuals: np.ndarray,
-    sampled: np.ndarray | None,
-    unused: np.ndarray,
-    params: TreeParams,
-) -> tuple[np.ndarray, ...]:
-    """Grow one tree level by level.
+class _Grower:
+    """Grows trees level by level on one binned matrix.
 
-    Returns each node's last code that goes left, left child and leaf value, and each row's leaf.
+    A level's *totals* hold, per node and code, the rows left of that cut: their residual sum as
+    the real part and their number as the imaginary part, so that one pass adds up both. Totals
+    only choose cuts, and single precision is enough for that.
     """
-    row_count, feature_count = codes.shape
-    row_starts = np.arange(0, codes.size, feature_count)
-    capacity = 2 * min(row_count, 2 ** min(params.max_depth, 62))
-    cuts, lefts = np.full(capacity, _NO_SPLIT), np.arange(capacity)
-    features = np.zeros(capacity, np.intp)
-    at = np.zeros(row_count, np.intp)
-    used = slice(None) if sampled is None else np.flatnonzero(sampled)
-    totals = _running_totals(codes[used], residuals[used], 1, bins)
-    first, end = 0, 1
-    for depth in range(1, params.max_depth + 1):
-        parents, best = _best_splits(totals, unused, bins, params)
-        if not len(parents):
-            break
-        pairs = np.arange(len(parents))
-        nodes = first + parents
-        cuts[nodes], features[nodes], lefts[nodes] = best, best // bins, end + 2 * pairs
-        at = lefts.take(at) + (codes.take(row_starts + features.take(at)) > cuts.take(at))
-        first, end = end, end + 2 * len(parents)
-        if depth == params.max_depth:
-            break
-
-        # Only the smaller child is counted; its sibling is what remains of the parent.
-        smaller = 2 * pairs + (2 * totals[1, parents, best] > totals[1, parents, -1])
-        offsets = np.full(end, -1)
-        offsets[first + smaller] = pairs * (feature_count * bins)
-        offsets = offsets.take(at)
-        rows = np.flatnonzero(offsets >= 0 if sampled is None else (offsets >= 0) & sampled)
-        places = codes.take(rows, axis=0) + offsets.take(rows)[:, None]
-        counted = _running_totals(places, residuals.take(rows), len(parents), bins)
-        remaining = totals.take(parents, axis=1) - counted
-        totals = np.empty((2, end - first, feature_count * bins))
-        totals[:, smaller], totals[:, smaller ^ 1] = counted, remaining
-
-    sums, counts = (np.bincount(at[used], weights, end) for weights in (residuals[used], None))
-    values = params.learning_rate * _shrunk(sums, params) / (counts + _ridge(params))
-    return cuts[:end], lefts[:end], values, at
-
-
-def _running_totals(places: np.ndarray, residuals: np.ndarray, nodes: int, bins: int) -> np.ndarray:
-    """The residual sum and the row count left of every cut, as [sum or count, node, code]."""
-    features = places.shape[1]
-    totals = np.empty((2, nodes * features, bins))
-    for part, weights in zip(totals, (residuals.repeat(features), None)):
-        histogram = np.bincount(places.ravel(), weights, part.size)
-        part[:] = histogram.reshape(part.shape).cumsum(axis=1)
-    return totals.reshape(2, nodes, features * bins)
-
-
-def _best_splits(
-    totals: np.ndarray, unused: np.ndarray, bins: int, params: TreeParams
-) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of a level that are worth splitting, and the best cut of each."""
-    others = totals[:, :, -1:] - totals
-    scores = sum(_shrunk(sums, params) ** 2 / (n + _ridge(params)) for sums, n in (totals, others))
-    unsplit = scores[:, -1].copy()
-    if params.min_child_weight > 1:
-        scores[np.minimum(totals[1], others[1]) < params.min_child_weight] = 0
-    if len(unused):
-        scores.reshape(len(scores), -1, bins)[:, unused] = 0
-    best = scores.argmax(axis=1)
-    gains = scores[np.arange(len(best)), best] - unsplit * (1 + 1e-9)
-    worthwhile = np.flatnonzero(gains > max(params.gamma, _LEAST_GAIN))
-    return worthwhile, best[worthwhile]
-
-
-def _shrunk(sums: np.ndarray, params: TreeParams) -> np.ndarray:
-    alpha = params.reg_alpha
-    return sums - sums.clip(-alpha, alpha) if alpha > 0 else sums
-
-
-def _ridge(params: TreeParams) -> float:
-    return max(params.reg_lambda, 1e-6)
+
+    def __init__(self, codes: np.ndarray, bins: int, params: TreeParams):
+        self.codes, self.bins, self.params = codes, bins, params
+        self.row_count, self.feature_count = codes.shape
+        self.width = self.feature_count * bins
+        self.row_starts = np.arange(0, codes.size, self.feature_count)
+        self.capacity = 2 * min(self.row_count, 2 ** min(params.max_depth, 62))
+        self.ridge = max(params.reg_lambda, _LEAST_RIDGE)
+
+    def grow(
+        self, residuals: np.ndarray, sampled: np.ndarray | None, unused: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Each node's last code that goes left, children and leaf value, and each row's leaf.
+
+        A leaf is its own child on both sides.
+        """
+        cuts, features = np.zeros((2, self.capacity), np.intp)
+        children = np.arange(self.capacity).repeat(2)
+        at = np.zeros(self.row_count, np.intp)
+        used = slice(None) if sampled is None else sampled.nonzero()[0]
+        entries = (residuals + 1j).astype(np.complex64)
+        totals = self._totals(self.codes[used].ravel(), entries[used], 1)
+        first, end = 0, 1
+        for depth in range(1, self.params.max_depth + 1):
+            parents, best, right_is_smaller = self._best_cuts(totals, unused)
+            splits, nodes = len(parents), first + parents
+            if not splits:
+                break
+
+            # A level lists the smaller children first. Only their rows are counted, and each
+            # sibling is what remains of the parent.
+            first, end = end, end + 2 * splits
+            cuts[nodes], features[nodes] = best, best // self.bins
+            smaller = 2 * nodes + right_is_smaller
+            children[smaller], children[smaller ^ 1] = np.arange(first, end).reshape(2, splits)
+            goes_right = self.codes.ravel()[self.row_starts + features[at]] > cuts[at]
+            at = children[at + at + goes_right]
+            if depth == self.params.max_depth:
+                break
+            is_counted = (at >= first) & (at < first + splits)
+            rows = (is_counted if sampled is None else is_counted & sampled).nonzero()[0]
+            places = self.codes.take(rows, axis=0).ravel()
+            places += ((at[rows] - first) * self.width).repeat(self.feature_count)
+            counted = self._totals(places, entries[rows], splits)
+            totals = np.concatenate([counted, totals[parents] - counted])
+
+        sums, counts = (np.bincount(at[used], weights, end) for weights in (residuals[used], None))
+        weights = np.maximum(counts + self.params.reg_lambda, 1)
+        values = self.params.learning_rate * self._shrunk(sums) / weights
+        return cuts[:end], children[: 2 * end].reshape(end, 2), values, at
+
+    def _totals(self, places: np.ndarray, entries: np.ndarray, nodes: int) -> np.ndarray:
+        """From rows whose codes are offset by ``width`` times their node's place in the level."""
+        histograms = np.zeros(nodes * self.width, np.complex64)
+        np.add.at(histograms, places, entries.repeat(self.feature_count))
+        return histograms.reshape(-1, self.bins).cumsum(axis=1).reshape(nodes, self.width)
+
+    def _best_cuts(self, totals: np.ndarray, unused: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The nodes of a level that are worth splitting, their cuts, and which side is smaller."""
+        sums, left = totals.real.copy(), totals.imag.copy()
+        right = left[:, -1:] - left
+        scores = self._score(sums[:, -1:] - sums, right)
+        scores += self._score(sums, left)
+        unsplit = scores[:, -1] * (1 + _LEAST_GAIN) + max(self.params.gamma, _LEAST_GAIN)
+        if self.params.min_child_weight > 1:
+            scores *= np.minimum(left, right) >= self.params.min_child_weight
+        if len(unused):
+            scores.reshape(len(scores), -1, self.bins)[:, unused] = 0
+        best = scores.argmax(axis=1)
+        chosen = best + np.arange(0, scores.size, self.width)
+        scores, left, right = scores.take(chosen), left.take(chosen), right.take(chosen)
+        worthwhile = ((scores > unsplit) & (left * right > 0)).nonzero()[0]
+        return worthwhile, best[worthwhile], (right < left)[worthwhile]
+
+    def _score(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        scores = np.square(self._shrunk(sums))
+        scores /= counts + self.ridge
+        return scores
+
+    def _shrunk(self, sums: np.ndarray) -> np.ndarray:
+        alpha = self.params.reg_alpha
+        return sums - sums.clip(-alpha, alpha) if alpha > 0 else sums

@@ -63,7 +63,8 @@ def parse_params(tuned: DataFrame) -> DataFrame:
         return F.when(number == "", default).otherwise(number.try_cast(_SQL_TYPES[name]))
 
     values = {name: value(name, default) for name, default in TreeParams().columns().items()}
-    is_usable = F.col("text").rlike(_OBJECT) & (F.col("n_estimators") > 0) & (F.col("max_depth") > 0)
+    has_a_size = (F.col("n_estimators") > 0) & (F.col("max_depth") > 0)
+    is_usable = F.col("text").rlike(_OBJECT) & has_a_size
     parsed = first_rows.withColumns(values).withColumn("is_usable", is_usable)
     return parsed.select(
         REGION,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from curbcast.columns import REGION
 
 # Rows times trees that are walked at once; small enough to stay in the processor's cache.
-_WALKS_AT_ONCE = 32_768
+_WALKS_AT_ONCE = 16_000
 
 
 class Forest:
@@ -49,12 +49,12 @@ class Forest:
 
     def leaf_values(self, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Walk each tree with the ``matrix`` row that ``rows`` names along its last axis."""
-        starts = rows * matrix.shape[1]
+        cells, starts, children = matrix.ravel(), rows * matrix.shape[1], self._children.ravel()
         at = self.roots + np.zeros_like(rows)
         for _ in range(self._depth):
-            goes_left = matrix.take(starts + self._columns.take(at)) < self._thresholds.take(at)
-            at = self._children.take(2 * at + ~goes_left)
-        return self._values.take(at)
+            goes_left = cells[starts + self._columns[at]] < self._thresholds[at]
+            at = children[at + at + ~goes_left]
+        return self._values[at]
 
     def matrix(self, columns, row_count: int) -> np.ndarray:
         """The features that the trees use, from anything that gives columns by name."""
@@ -80,8 +80,9 @@ def tree_depth(tree: Column) -> Column:
     """The most splits on any path of one tree, found level by level from its root."""
 
     def descend(state: Column, _: Column) -> Column:
-        splits = F.filter(state["level"], lambda at: tree[at]["feature"].isNotNull())
-        below = F.transform(splits, lambda at: F.array(tree[at]["left_node"], tree[at]["right_node"]))
+        nodes = F.transform(state["level"], lambda at: tree[at])
+        splits = F.filter(nodes, lambda node: node["feature"].isNotNull())
+        below = F.transform(splits, lambda node: F.array(node["left_node"], node["right_node"]))
         deeper = F.struct(F.flatten(below).alias("level"), (state["depth"] + 1).alias("depth"))
         return F.when(F.size(state["level"]) > 0, deeper).otherwise(state)
 

@@ -3,6 +3,7 @@
 import tomllib
 from dataclasses import dataclass
 from datetime import datetime
+from importlib import resources
 from pathlib import Path
 
 from curbcast.operators.boosting import SEED
@@ -10,8 +11,6 @@ from curbcast.operators.cleaning import CITY_BOUNDS, TripBounds
 from curbcast.operators.features import CUTOFF, TEST_MONTHS, TRAIN_MONTHS
 from curbcast.operators.series import DEMAND, Series
 
-DEFAULT_FILE = Path(__file__).with_name("parameters.toml")
-
 
 @dataclass(frozen=True)
 class Parameters:
@@ -41,13 +40,14 @@ class Parameters:
 DEFAULTS = Parameters()
 
 
-def load_parameters(file: str | Path = DEFAULT_FILE) -> Parameters:
-    """Read a parameter file. A name that is not known is an error."""
+def load_parameters(file: str | Path | None = None) -> Parameters:
+    """Read a parameter file, by default the packaged one. An unknown name is an error."""
 
     def frozen(section: dict) -> dict:
         return {name: tuple(v) if isinstance(v, list) else v for name, v in section.items()}
 
-    values = tomllib.loads(Path(file).read_text(encoding="utf-8"))
+    source = Path(file) if file else resources.files("curbcast") / "parameters.toml"
+    values = tomllib.loads(source.read_text(encoding="utf-8"))
     try:
         return Parameters(bounds=TripBounds(**frozen(values.pop("bounds", {}))), **frozen(values))
     except TypeError as error:

@@ -9,7 +9,7 @@ from curbcast.functions.errors import absolute_error, percentage_error
 from curbcast.operators.features import CUTOFF, LAG_FEATURES, LAGS, with_lags
 from curbcast.operators.linear import fit_ridge, ridge_prediction
 from curbcast.operators.series import SLOT, block_range, join_per_key, own_rows, regular_blocks
-from curbcast.operators.smoothing import ALPHAS, alpha_scores, memory
+from curbcast.operators.smoothing import LONGEST_MEMORY, alpha_scores
 from curbcast.sources.tables import read_table
 
 # Each naive forecast repeats the count of this many quarter hours earlier.
@@ -43,7 +43,7 @@ def baseline_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_step_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothing as a true forecast: the factor is chosen before the cutoff and scored after it."""
     counts = read_table(spark, data_dir, "region_demand")
-    blocks = regular_blocks(counts, history=memory(min(ALPHAS)))
+    blocks = regular_blocks(counts, history=LONGEST_MEMORY)
     return (
         alpha_scores(blocks, causal=True, until=CUTOFF)
         .where("is_best")
@@ -68,5 +68,4 @@ def fit_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         join_per_key(rows, models)
         .groupBy(REGION, "intercept", *[f"weight_{lag}" for lag in LAGS], "train_rows")
         .agg(F.count_if(is_test).alias("test_rows"), F.avg(test_error).alias("test_mape"))
-        .dropna(subset="intercept")
     )

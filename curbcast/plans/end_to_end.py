@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import REGION
 from curbcast.functions.names import KINDS, TREES
-from curbcast.operators.features import split_sizes
+from curbcast.operators.features import TEST, TRAIN, split_sizes
 from curbcast.operators.model_files import PREPROCESSORS
 from curbcast.operators.regions import with_region
-from curbcast.parameters import DEFAULT_FILE, DEFAULTS, Parameters, load_parameters
+from curbcast.parameters import DEFAULTS, Parameters, load_parameters
 from curbcast.plans.evaluation import run_evaluation
 from curbcast.plans.extraction import load_regions, run_extraction, run_refresh
 from curbcast.plans.feature_sets import read_sets, run_features
@@ -32,11 +32,11 @@ def run_forecasting(
     trips: str,
     tuned_params: str,
     folder: str,
-    parameter_file: str | Path = DEFAULT_FILE,
+    parameter_file: str | Path | None = None,
 ) -> dict[str, str]:
     """From raw trips, as CSV or Parquet, to registered models; says which stages ran."""
     parameters = load_parameters(parameter_file)
-    sets, models = (f"{folder}/train", f"{folder}/test"), f"{folder}/models"
+    sets, models = set_locations(folder), f"{folder}/models"
     stages = [
         _ingestion(spark, trips, folder, parameters),
         Stage(
@@ -69,12 +69,17 @@ def feature_stages(
     ]
 
 
+def set_locations(folder: str) -> tuple[str, str]:
+    """Where a working folder keeps its train and test sets."""
+    return f"{folder}/sets/{TRAIN}", f"{folder}/sets/{TEST}"
+
+
 def region_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per region of a finished working folder: centre, sizes, scores and model version."""
     regions = load_regions(spark, f"{folder}/centres")
     pickups = StoredTable(spark, f"{folder}/pickups").read()
     trips = with_region(pickups, regions).groupBy(REGION).agg(F.count("*").alias("trips"))
-    sizes = split_sizes(read_sets(spark, f"{folder}/train", f"{folder}/test"))
+    sizes = split_sizes(read_sets(spark, *set_locations(folder)))
     scores = StoredTable(spark, f"{folder}/scores").read().select(REGION, "mape", "lag_mape")
     versions = Registry(spark, f"{folder}/registry").versions.read()
     return (
@@ -104,8 +109,8 @@ def _ingestion(spark: SparkSession, trips: str, folder: str, parameters: Paramet
 
 def _features(spark: SparkSession, folder: str, parameters: Parameters) -> Stage:
     def run() -> None:
-        series = f"{folder}/series"
-        run_features(spark, series, folder, parameters, is_smoothed=True, file_format="parquet")
+        series, sets = f"{folder}/series", f"{folder}/sets"
+        run_features(spark, series, sets, parameters, is_smoothed=True, file_format="parquet")
 
     return Stage("features", run, settings=(parameters.train_months, parameters.test_months))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import HOUR, PICKUPS, PREDICTION, REGION, SEASONAL_TREND, TIME
 from curbcast.functions.clock import slot_at, slot_of, start_of
+from curbcast.functions.names import KINDS
 from curbcast.operators.features import (
     CUTOFF,
     TEST,
@@ -38,21 +39,22 @@ HOURS_AHEAD = 24
 STEPS_AHEAD = 96
 
 
-def run_evaluation(spark: SparkSession, train: str, test: str, models: str, output: str) -> DataFrame:
+def run_evaluation(
+    spark: SparkSession, train: str, test: str, models: str, output: str
+) -> DataFrame:
     """Score every region that has train rows, test rows and both models; returns the scores.
 
     Publishes them at ``output/scores``, as CSV with the best region first at ``output/ranking``,
     and the other regions with their reasons at ``output/skipped``.
     """
     sets = read_sets(spark, train, test)
-    seasonal, trees = load_models(spark, models)
-    roster = materialize(evaluation_roster(split_sizes(sets), seasonal, trees))
+    roster = materialize(evaluation_roster(split_sizes(sets), models))
     skipped = StoredTable(spark, f"{output}/skipped")
     if count := skipped.replace(roster.select(REGION, "skipped_for").dropna()):
         log.warning("%d regions are not scored; see %s", count, skipped.location)
 
     scorable = roster.where(F.col("skipped_for").isNull())
-    pairs = seasonal.join(scorable, REGION, "left_semi").join(trees, REGION)
+    pairs = load_pairs(spark, models).join(scorable, REGION, "left_semi")
     predictions = STANDARD.predict(in_split(sets, TEST), pairs)
     scores = publish(score_predictions(predictions, REGION), f"{output}/scores")
     publish(scores.select(REGION, "mape").orderBy("mape", REGION), f"{output}/ranking", "csv")
@@ -60,21 +62,19 @@ def run_evaluation(spark: SparkSession, train: str, test: str, models: str, outp
     return scores
 
 
-def evaluation_roster(sizes: DataFrame, seasonal: DataFrame, trees: DataFrame) -> DataFrame:
+def evaluation_roster(sizes: DataFrame, models: str) -> DataFrame:
     """Every region with rows or a model: what it has, and what it is ``skipped_for``, if at all."""
-    roster = (
-        sizes.join(seasonal.select(REGION, F.lit(True).alias("has_seasonal")), REGION, "full")
-        .join(trees.select(REGION, F.lit(True).alias("has_trees")), REGION, "full")
-        .fillna(0)
-        .fillna(False)
-    )
+    roster = sizes
+    for kind in KINDS:
+        owners = load_models(sizes.sparkSession, models, kind).select(REGION)
+        roster = roster.join(owners.withColumn(f"has_{kind}", F.lit(True)), REGION, "full")
     reason = (
         F.when(F.col("train_rows") == 0, "no train rows")
         .when(F.col("test_rows") == 0, "no test rows")
         .when(~F.col("has_seasonal"), "no seasonal model")
         .when(~F.col("has_trees"), "no trees")
     )
-    return roster.withColumn("skipped_for", reason)
+    return roster.fillna(0).fillna(False).withColumn("skipped_for", reason)
 
 
 def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +103,7 @@ def training_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
         "trainable": F.least("train_rows", "test_rows") > 0,
         "scorable": F.col("skipped_for").isNull(),
     }
-    roster = evaluation_roster(sizes, *load_models(spark, data_dir))
-    return roster.withColumns(verdicts).drop("skipped_for")
+    return evaluation_roster(sizes, data_dir).withColumns(verdicts).drop("skipped_for")
 
 
 def predict_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ tested AS (
     WHERE split = 'test' AND region IN (SELECT region FROM feature_sets WHERE split = 'train')),
 {predictions_of("tested")},
 regional AS (
-    SELECT region, count(*) AS test_rows, avg(abs(total_pickups - prediction) / total_pickups) AS mape
+    SELECT region, count(*) AS test_rows,
+        avg(abs(total_pickups - prediction) / total_pickups) AS mape
     FROM predictions GROUP BY region)
 SELECT *, row_number() OVER (ORDER BY mape, region) AS mape_rank, avg(mape) OVER () AS average_mape
 FROM regional"""

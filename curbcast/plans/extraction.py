@@ -12,7 +12,7 @@ from curbcast.operators.features import smoothed_series
 from curbcast.operators.regions import Regions, with_region
 from curbcast.operators.scaling import fit_scaler
 from curbcast.operators.series import DEMAND, Series, bucket_counts
-from curbcast.parameters import DEFAULT_FILE, load_parameters
+from curbcast.parameters import load_parameters
 from curbcast.plans.ingestion import run_cleaning
 from curbcast.sources import schemas
 from curbcast.sources.scratch import cached, scratch_folder
@@ -25,7 +25,7 @@ PREVIEWED_REGIONS = 5
 
 
 def run_extraction(
-    spark: SparkSession, pickups: str, output: str, parameter_file: str | Path = DEFAULT_FILE
+    spark: SparkSession, pickups: str, output: str, parameter_file: str | Path | None = None
 ) -> DataFrame:
     """Learn regions from cleaned pickups and return their series.
 
@@ -86,5 +86,6 @@ def extract_region_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_region_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed series of the saved regions, with each region's smoothing factor."""
     pickups = valid_pickups(read_table(spark, data_dir, "trips"))
-    series = publish_series(pickups, saved_regions(spark, data_dir), scratch_folder(spark, "series"))
+    regions = saved_regions(spark, data_dir)
+    series = publish_series(pickups, regions, scratch_folder(spark, "series"))
     return series.select(REGION, TIME, PICKUPS, LEVEL, "best_alpha")

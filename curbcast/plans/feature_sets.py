@@ -21,7 +21,7 @@ from curbcast.operators.features import (
 from curbcast.operators.series import Series, bucket_counts
 from curbcast.parameters import DEFAULTS, Parameters
 from curbcast.sources import schemas
-from curbcast.sources.scratch import cached, scratch_folder
+from curbcast.sources.scratch import scratch_folder
 from curbcast.sources.stored import StoredTable
 from curbcast.sources.tables import read_input, read_table, table_path
 
@@ -40,7 +40,7 @@ def run_features(
     is_smoothed: bool = False,
     file_format: str = "csv",
 ) -> dict[str, int]:
-    """Publish ``output/train`` and ``output/test``, and return their row counts.
+    """Publish ``output/train`` and ``output/test`` in one step, and return their row counts.
 
     ``series`` holds plain counts, or with ``is_smoothed`` the output of the extraction stage.
     """
@@ -48,12 +48,10 @@ def run_features(
         rows = features_of_smoothed(read_input(spark, series, schemas.SMOOTHED_SERIES))
     else:
         rows = feature_rows(read_input(spark, series, schemas.REGION_DEMAND), parameters.series)
-    sizes = {}
-    with cached(split_by_month(rows, parameters.train_months, parameters.test_months)) as sets:
-        for split in (TRAIN, TEST):
-            table = StoredTable(spark, f"{output}/{split}", file_format=file_format)
-            sizes[split] = table.replace(in_split(sets, split).drop(SPLIT))
-            log.info("%d %s rows at %s", sizes[split], split, table.location)
+    sets = split_by_month(rows, parameters.train_months, parameters.test_months)
+    table = StoredTable(spark, output, file_format=file_format)
+    sizes = table.replace_parts(sets, SPLIT, [TRAIN, TEST])
+    log.info("%d train rows and %d test rows at %s", sizes[TRAIN], sizes[TEST], output)
     return sizes
 
 
@@ -63,10 +61,14 @@ def read_sets(spark: SparkSession, train: str, test: str) -> DataFrame:
         read_input(spark, location, schemas.FEATURE_SET).withColumn(SPLIT, F.lit(split))
         for split, location in ((TRAIN, train), (TEST, test))
     )
-    return train_rows.unionByName(test_rows)
+    return train_rows.unionByName(test_rows).select(
+        REGION, TIME, SPLIT, PICKUPS, LEVEL, "day_of_week", "month", *WINDOW_FEATURES
+    )
 
 
-def scratch_sets(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> tuple[str, str]:
+def scratch_sets(
+    spark: SparkSession, data_dir: str, file_format: str = "parquet"
+) -> tuple[str, str]:
     """Run the stage on a data folder's counts; returns where the train and test sets lie."""
     folder = scratch_folder(spark, "features")
     run_features(spark, table_path(data_dir, "region_demand"), folder, file_format=file_format)
@@ -75,8 +77,7 @@ def scratch_sets(spark: SparkSession, data_dir: str, file_format: str = "parquet
 
 def build_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard train and test sets, as read back from CSV."""
-    sets = read_sets(spark, *scratch_sets(spark, data_dir, "csv"))
-    return sets.select(REGION, TIME, SPLIT, PICKUPS, LEVEL, "day_of_week", "month", *WINDOW_FEATURES)
+    return read_sets(spark, *scratch_sets(spark, data_dir, "csv"))
 
 
 def causal_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,13 +30,15 @@ def forecast_test_rows(rows: DataFrame, hybrid: Hybrid, models: str) -> DataFram
 
 def forecast_causal_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts by trees that have the seasonal model's value as a feature."""
-    forecasts = forecast_test_rows(causal_rows(spark, data_dir), CAUSAL, scratch_folder(spark, "models"))
+    rows = causal_rows(spark, data_dir)
+    forecasts = forecast_test_rows(rows, CAUSAL, scratch_folder(spark, "models"))
     return forecasts.select(REGION, TIME, PICKUPS, "lag_1", SEASONAL_TREND, PREDICTION)
 
 
 def forecast_residual_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts as a seasonal baseline plus the trees' correction of it."""
-    forecasts = forecast_test_rows(causal_rows(spark, data_dir), RESIDUAL, scratch_folder(spark, "models"))
+    rows = causal_rows(spark, data_dir)
+    forecasts = forecast_test_rows(rows, RESIDUAL, scratch_folder(spark, "models"))
     return forecasts.select(REGION, TIME, PICKUPS, "lag_1", "baseline", "correction", PREDICTION)
 
 

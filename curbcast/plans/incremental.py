@@ -77,7 +77,8 @@ class FeatureTable:
     _COLUMNS = (REGION, TIME, "added_in", PICKUPS, LEVEL, *WINDOW_FEATURES)
 
     def __init__(self, spark: SparkSession, location: str):
-        self._rows = StoredTable(spark, f"{location}/rows", f"{schemas.FEATURE_SET}, added_in STRING")
+        schema = f"{schemas.FEATURE_SET}, added_in STRING"
+        self._rows = StoredTable(spark, f"{location}/rows", schema)
         self._tails = StoredTable(spark, f"{location}/tails", schemas.REGION_DEMAND)
 
     def extend(self, counts: DataFrame, delivery: Delivery) -> None:

@@ -18,8 +18,8 @@ from curbcast.sources.tables import read_table
 def store_model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all models in a store, and describe the pairs that it gives back."""
     store = ModelStore(spark, scratch_folder(spark, "models"))
-    for models in load_models(spark, data_dir):
-        store.save(models)
+    for kind in KINDS:
+        store.save(load_models(spark, data_dir, kind))
     node_count = F.aggregate("trees", F.lit(0).cast("long"), lambda n, tree: n + F.size(tree))
     return store.pairs().select(
         REGION,
@@ -45,7 +45,8 @@ def audit_model_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def fault(files: DataFrame, problem: str) -> DataFrame:
         region = F.col(REGION) if REGION in files.columns else F.lit(None).cast("long")
-        return files.select("training_id", "file_name", F.lit(problem).alias("problem"), region.alias(REGION))
+        described = files.withColumns({"problem": F.lit(problem), REGION: region})
+        return described.select("training_id", "file_name", "problem", REGION)
 
     return (
         fault(preprocessors(listing).where(~F.col("is_present")), "missing_preprocessor")
@@ -84,11 +85,15 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = runs.where((F.col("status") == FINISHED) & (F.col("lifecycle_stage") == ACTIVE))
     scores = final_scores(counted).select("run_id", F.col("region_mape").alias("mape")).dropna()
     ready = read_table(spark, data_dir, "model_versions").where(F.col("status") == READY)
-    scored = materialize(ready.join(scores, "run_id").select("model_name", "model_version", "run_id", "mape"))
+    scored = materialize(
+        ready.join(scores, "run_id").select("model_name", "model_version", "run_id", "mape")
+    )
 
     version = F.col("model_version")
-    best = scored.groupBy("model_name").agg(F.min_by(version, F.struct("mape", -version)).alias("best"))
-    compared = with_earlier_max(scored, "previous", ["model_name"], version, F.struct(version, "mape"))
+    best_version = F.min_by(version, F.struct("mape", -version))
+    best = scored.groupBy("model_name").agg(best_version.alias("best"))
+    with_score = F.struct(version, "mape")
+    compared = with_earlier_max(scored, "previous", ["model_name"], version, with_score)
     return compared.join(best, "model_name").select(
         *scored.columns,
         F.col("previous.model_version").alias("previous_version"),

@@ -1,5 +1,7 @@
 """The results of ``model_reports`` in DuckDB SQL."""
 
+from curbcast.plans.shared_sql import NODES
+
 MODEL_FILES = r"""
 models AS (
     SELECT *, file_name[:-5] AS model_name, split_part(model_name, '_', 1) AS kind,
@@ -22,20 +24,15 @@ run_scores AS (
         last(value ORDER BY step, logged_at, value) FILTER (is_good) AS region_mape
     FROM tracking_runs LEFT JOIN parsed USING (run_id) GROUP BY run_id)"""
 
-_NODES = """
-nodes AS (
-    SELECT region, tree_no, generate_subscripts(tree, 1) - 1 AS place, unnest(tree, recursive := true)
-    FROM (SELECT region, generate_subscripts(trees, 1) AS tree_no, unnest(trees) AS tree
-        FROM tree_models))"""
-
 STORE_MODEL_PAIRS = f"""
-WITH RECURSIVE {_NODES},
+WITH RECURSIVE {NODES},
 depths AS (
     SELECT region, tree_no, place, 0 AS depth FROM nodes WHERE place = 0
     UNION ALL
     SELECT region, tree_no, unnest([left_node, right_node]), depth + 1
     FROM depths JOIN nodes USING (region, tree_no, place) WHERE feature IS NOT NULL)
-SELECT region, 'seasonal_region_' || region AS seasonal_name, 'trees_region_' || region AS trees_name,
+SELECT region, 'seasonal_region_' || region AS seasonal_name,
+    'trees_region_' || region AS trees_name,
     len(changepoints)::INT AS changepoint_count, len(terms)::INT AS term_count,
     len(trees)::INT AS tree_count, len(flatten(trees)) AS node_count,
     (SELECT coalesce(max(depth), 0) FROM depths WHERE region = t.region) AS max_depth,
@@ -43,7 +40,7 @@ SELECT region, 'seasonal_region_' || region AS seasonal_name, 'trees_region_' ||
 FROM seasonal_models JOIN tree_models t USING (region)"""
 
 TREE_FEATURE_USAGE = f"""
-WITH {_NODES}
+WITH {NODES}
 SELECT region, feature, count(*) AS splits, count(DISTINCT tree_no) AS trees_using,
     count(*) FILTER (place = 0) AS root_splits,
     count(*) / sum(count(*)) OVER (PARTITION BY region) AS share
@@ -83,8 +80,10 @@ LEFT JOIN tracking_runs r USING (run_id)"""
 COMPARE_MODEL_VERSIONS = f"""
 WITH {_RUN_SCORES}
 SELECT model_name, model_version, run_id, region_mape AS mape,
-    lag(model_version) OVER w AS previous_version, region_mape - lag(region_mape) OVER w AS mape_change,
-    row_number() OVER (PARTITION BY model_name ORDER BY region_mape, model_version DESC) = 1 AS is_best
+    lag(model_version) OVER w AS previous_version,
+    region_mape - lag(region_mape) OVER w AS mape_change,
+    row_number() OVER (
+        PARTITION BY model_name ORDER BY region_mape, model_version DESC) = 1 AS is_best
 FROM model_versions v JOIN tracking_runs r USING (run_id) JOIN run_scores USING (run_id)
 WHERE v.status = 'READY' AND r.status = 'FINISHED' AND lifecycle_stage = 'active'
     AND region_mape IS NOT NULL

@@ -16,14 +16,16 @@ SCORE_ISSUED_FORECASTS = f"""
 WITH {SCORED_HOURS},
 regional AS (
     SELECT region, count(*) AS scored_hours, count(*) FILTER (actual = 0) AS zero_hours,
-        avg(abs(actual - yhat)) AS mae, avg(abs(actual - yhat) / greatest(actual, pow(2, -52))) AS mape
+        avg(abs(actual - yhat)) AS mae,
+        avg(abs(actual - yhat) / greatest(actual, pow(2, -52))) AS mape
     FROM scored GROUP BY region)
 SELECT *, row_number() OVER (ORDER BY mape, region) AS mape_rank FROM regional"""
 
 DAILY_FORECAST_ACCURACY = f"""
 WITH {SCORED_HOURS},
 regional AS (
-    SELECT ds::DATE AS forecast_date, region, count(*) AS n, avg(abs(actual - yhat) / actual) AS mape
+    SELECT ds::DATE AS forecast_date, region, count(*) AS n,
+        avg(abs(actual - yhat) / actual) AS mape
     FROM scored WHERE actual > 0 GROUP BY ALL)
 SELECT forecast_date, count(*) AS regions, sum(n)::BIGINT AS scored_hours, avg(mape) AS macro_mape,
     sum(mape * n) / sum(n) AS pooled_mape, first(region ORDER BY mape DESC, region) AS worst_region,

@@ -115,7 +115,7 @@ def update_centres_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved region's size and spread by month, and how far its pickups have moved off centre."""
+    """Each saved region's size and spread by month, and how far its pickups lie off centre."""
     regions = saved_regions(spark, data_dir)
     months = (
         with_region(_pickups(spark, data_dir).dropna(subset=TIME), regions)

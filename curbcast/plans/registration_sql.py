@@ -22,7 +22,7 @@ checked AS (
     SELECT *, count(saved_at) OVER (PARTITION BY training_id) = 2 AS is_whole
     FROM expected LEFT JOIN model_files USING (training_id, file_name))
 SELECT training_id, artifact,
-    CASE WHEN is_whole THEN 'logged' WHEN saved_at IS NULL THEN 'missing' ELSE 'withheld' END AS status,
+    if(is_whole, 'logged', if(saved_at IS NULL, 'missing', 'withheld')) AS status,
     size_bytes, if(is_whole, 'log_' || artifact, NULL) AS run_name,
     if(is_whole, sha256(concat_ws('/', 'log', training_id, artifact))[:32], NULL) AS run_id,
     if(is_whole, concat_ws('/', 'trainings', training_id, file_name), NULL) AS artifact_uri

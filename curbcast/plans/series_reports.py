@@ -43,7 +43,8 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Posts just outside the span turn its leading and trailing zeros into gaps as well.
     posts = F.explode(F.array(F.col("first_slot") - 1, F.col("last_slot") + 1))
-    fences = totals.select(REGION, posts.alias("first_slot")).withColumn("last_slot", F.col("first_slot"))
+    fences = totals.select(REGION, posts.alias("first_slot"))
+    fences = fences.withColumn("last_slot", F.col("first_slot"))
     busy = as_runs(counts.where(F.col(PICKUPS) > 0)).select(fences.columns)
     empty_runs = gaps_between(busy.unionByName(fences))
     longest = empty_runs.groupBy(REGION).agg(F.max(run_length()).alias("longest"))
@@ -198,15 +199,14 @@ def busiest_regions_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     The total is a separate aggregate. That leaves the window a pure top-k, which Spark trims
     before the shuffle.
     """
-    hours = (
-        hourly_sums(_counts(spark, data_dir).where(F.col(PICKUPS) > 0), REGION)
-        .select(HOUR, REGION, F.col(HOURLY_PICKUPS).alias("pickups"))
+    hours = hourly_sums(_counts(spark, data_dir).where(F.col(PICKUPS) > 0), REGION).select(
+        HOUR, REGION, F.col(HOURLY_PICKUPS).alias("pickups")
     )
     rank = F.row_number().over(Window.partitionBy(HOUR).orderBy(F.desc("pickups"), REGION))
     busiest = hours.withColumn("demand_rank", rank).where(F.col("demand_rank") <= BUSIEST)
     totals = hours.groupBy(HOUR).agg(F.sum("pickups").alias("total"))
-    share = F.col("pickups") / F.col("total")
-    return busiest.join(totals, HOUR).select(HOUR, "demand_rank", REGION, "pickups", share.alias("share"))
+    share = (F.col("pickups") / F.col("total")).alias("share")
+    return busiest.join(totals, HOUR).select(HOUR, "demand_rank", REGION, "pickups", share)
 
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:

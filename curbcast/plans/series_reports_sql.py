@@ -18,8 +18,9 @@ FROM series GROUP BY region"""
 
 WEEKLY_DEMAND_PROFILE = f"""
 WITH {_UNFILLED}, means AS (SELECT region, avg(c) AS overall FROM unfilled GROUP BY region)
-SELECT region, (isodow(t) - 1)::INT AS day_of_week, hour(t)::INT AS hour_of_day, count(*) AS buckets,
-    avg(c) AS mean_pickups, max(c) AS max_pickups, avg(c) / nullif(overall, 0) AS relative_demand
+SELECT region, (isodow(t) - 1)::INT AS day_of_week, hour(t)::INT AS hour_of_day,
+    count(*) AS buckets, avg(c) AS mean_pickups, max(c) AS max_pickups,
+    avg(c) / nullif(overall, 0) AS relative_demand
 FROM unfilled JOIN means USING (region) GROUP BY region, day_of_week, hour_of_day, overall"""
 
 DEMAND_SPIKES = f"""
@@ -43,14 +44,16 @@ FROM wanted w LEFT JOIN series e ON e.region = w.region AND e.n = w.n - lag_rows
 
 DEMAND_QUANTILES = f"""
 WITH {_UNFILLED},
-sorted AS (SELECT region, count(*) AS buckets, list(c ORDER BY c) AS v FROM unfilled GROUP BY region)
+sorted AS (
+    SELECT region, count(*) AS buckets, list(c ORDER BY c) AS v FROM unfilled GROUP BY region)
 SELECT region, buckets, v[(50 * buckets + 99) // 100] AS p50, v[(90 * buckets + 99) // 100] AS p90,
     v[(99 * buckets + 99) // 100] AS p99, v[-1] AS max_pickups
 FROM sorted"""
 
 BUSIEST_REGIONS_BY_HOUR = """
 WITH hours AS (
-    SELECT date_trunc('hour', tpep_pickup_datetime) AS ds, region, sum(total_pickups)::BIGINT AS pickups
+    SELECT date_trunc('hour', tpep_pickup_datetime) AS ds, region,
+        sum(total_pickups)::BIGINT AS pickups
     FROM region_demand GROUP BY ALL HAVING pickups > 0)
 SELECT ds, row_number() OVER (PARTITION BY ds ORDER BY pickups DESC, region)::INT AS demand_rank,
     region, pickups, pickups / sum(pickups) OVER (PARTITION BY ds) AS share

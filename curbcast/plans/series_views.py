@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbcast.columns import PICKUPS, REGION, TIME
-from curbcast.operators.series import RECORDED, fill_gaps, hourly_sums, own_rows, regular_blocks
-from curbcast.operators.smoothing import ALPHAS, alpha_scores, memory, with_levels
+from curbcast.operators.series import RECORDED, fill_gaps, hourly_history, own_rows, regular_blocks
+from curbcast.operators.smoothing import ALPHAS, LONGEST_MEMORY, alpha_scores, with_levels
 from curbcast.sources.lines import number_places, with_place
 from curbcast.sources.scratch import scratch_folder
 from curbcast.sources.stored import publish
@@ -13,7 +13,7 @@ from curbcast.sources.tables import read_table
 
 
 def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quarter hour of every region's span, with its count before and after replacing zeros."""
+    """Every quarter hour of each region's span, with its count before and after replacing zeros."""
     return fill_gaps(read_table(spark, data_dir, "region_demand")).select(
         REGION,
         TIME,
@@ -25,19 +25,20 @@ def fill_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly history that seasonal models learn from. Partial first and last hours are kept."""
-    return hourly_sums(fill_gaps(read_table(spark, data_dir, "region_demand")), REGION)
+    return hourly_history(read_table(spark, data_dir, "region_demand"))
 
 
 def smooth_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series with its level under the slowest and the fastest candidate factor."""
-    blocks = regular_blocks(read_table(spark, data_dir, "region_demand"), history=memory(min(ALPHAS)))
+    blocks = regular_blocks(read_table(spark, data_dir, "region_demand"), history=LONGEST_MEMORY)
     levels = {"slow_level": min(ALPHAS), "fast_level": max(ALPHAS)}
-    return own_rows(with_levels(blocks.drop(RECORDED), levels)).select(REGION, TIME, PICKUPS, *levels)
+    smoothed = with_levels(blocks.drop(RECORDED), levels)
+    return own_rows(smoothed).select(REGION, TIME, PICKUPS, *levels)
 
 
 def score_smoothing_alphas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate factor's score in every region, with each region's best marked."""
-    blocks = regular_blocks(read_table(spark, data_dir, "region_demand"), history=memory(min(ALPHAS)))
+    blocks = regular_blocks(read_table(spark, data_dir, "region_demand"), history=LONGEST_MEMORY)
     number = F.row_number().over(Window.partitionBy(REGION).orderBy("alpha"))
     return alpha_scores(blocks).select(REGION, number.alias("alpha_no"), "alpha", "mape", "is_best")
 

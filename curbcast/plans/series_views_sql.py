@@ -21,14 +21,17 @@ FROM levels GROUP BY ALL"""
 
 SCORE_SMOOTHING_ALPHAS = f"""
 WITH RECURSIVE {SERIES}, {best_levels()}
-SELECT region, (scores.a * 20)::INT AS alpha_no, scores.a AS alpha, mape, scores.a = best.a AS is_best
+SELECT region, (scores.a * 20)::INT AS alpha_no, scores.a AS alpha, mape,
+    scores.a = best.a AS is_best
 FROM scores JOIN best USING (region)"""
 
 REGION_SERIES_LOOKUP = f"""
 WITH {SERIES}
-SELECT region, t AS tpep_pickup_datetime, y AS total_pickups, coalesce(recorded, 0) = 0 AS substituted
+SELECT region, t AS tpep_pickup_datetime, y AS total_pickups,
+    coalesce(recorded, 0) = 0 AS substituted
 FROM series WHERE region = (
-    SELECT region FROM region_demand GROUP BY region ORDER BY sum(total_pickups) DESC, region LIMIT 1)"""
+    SELECT region FROM region_demand
+    GROUP BY region ORDER BY sum(total_pickups) DESC, region LIMIT 1)"""
 
 EXPORT_SERIES_BY_TIME = f"""
 WITH {SERIES}

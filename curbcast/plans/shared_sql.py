@@ -7,7 +7,7 @@ joins, and share no logic with the Spark code. Each goes after ``WITH RECURSIVE`
 IN_AREA = "{0}_latitude BETWEEN 40.60e0 AND 40.85e0 AND {0}_longitude BETWEEN -74.05e0 AND -73.70e0"
 GOOD_FARE = "fare_amount BETWEEN 0.5e0 AND 81e0"
 GOOD_DISTANCE = "trip_distance BETWEEN 0.25e0 AND 24.43e0"
-IS_VALID = " AND ".join([IN_AREA.format("pickup"), IN_AREA.format("dropoff"), GOOD_FARE, GOOD_DISTANCE])
+IS_VALID = " AND ".join([*map(IN_AREA.format, ("pickup", "dropoff")), GOOD_FARE, GOOD_DISTANCE])
 
 VALID_TRIPS = f"valid AS (SELECT * FROM trips WHERE {IS_VALID})"
 
@@ -68,7 +68,8 @@ best AS (
     SELECT region, min(a) AS a
     FROM (FROM scores QUALIFY mape <= min(mape) OVER (PARTITION BY region) + 1e-12)
     GROUP BY region),
-smoothed AS (SELECT region, t, n, y, a, {level} AS avg_pickups FROM levels JOIN best USING (region, a))"""
+smoothed AS (
+    SELECT region, t, n, y, a, {level} AS avg_pickups FROM levels JOIN best USING (region, a))"""
 
 
 FAST_LEVELS = f"""{LEVELS},
@@ -123,9 +124,17 @@ seasonal AS (
         FROM {hours} JOIN seasonal_models USING (region)))"""
 
 
+NODES = """
+nodes AS MATERIALIZED (
+    SELECT region, tree_no, generate_subscripts(tree, 1) - 1 AS place,
+        unnest(tree, recursive := true)
+    FROM (SELECT region, generate_subscripts(trees, 1) AS tree_no, unnest(trees) AS tree
+        FROM tree_models))"""
+
+
 def predictions_of(rows: str) -> str:
     """``predictions``: the saved models' values for the feature rows in ``rows``."""
-    names = ["avg_pickups", "day_of_week", "seasonal_trend", *WINDOW_COLUMNS.replace(",", " ").split()]
+    names = f"avg_pickups, day_of_week, seasonal_trend, {WINDOW_COLUMNS}".replace(",", " ").split()
     value = " ".join(f"WHEN '{name}' THEN {name}" for name in names)
     return f"""
 row_hours AS (SELECT DISTINCT region, date_trunc('hour', tpep_pickup_datetime) AS ds FROM {rows}),
@@ -133,10 +142,7 @@ row_hours AS (SELECT DISTINCT region, date_trunc('hour', tpep_pickup_datetime) A
 inputs AS MATERIALIZED (
     SELECT r.*, yhat AS seasonal_trend FROM {rows} r JOIN seasonal s
     ON s.region = r.region AND ds = date_trunc('hour', tpep_pickup_datetime)),
-nodes AS MATERIALIZED (
-    SELECT region, tree_no, generate_subscripts(tree, 1) - 1 AS place, unnest(tree, recursive := true)
-    FROM (SELECT region, generate_subscripts(trees, 1) AS tree_no, unnest(trees) AS tree
-        FROM tree_models)),
+{NODES},
 walks AS (
     SELECT region, tpep_pickup_datetime, tree_no, place
     FROM inputs JOIN nodes USING (region) WHERE place = 0
@@ -150,7 +156,8 @@ leaves AS (
     FROM walks JOIN nodes USING (region, tree_no, place) GROUP BY ALL),
 predictions AS (
     SELECT inputs.*, base_score + coalesce(leaf_sum, 0) AS prediction
-    FROM inputs JOIN tree_models USING (region) LEFT JOIN leaves USING (region, tpep_pickup_datetime))"""
+    FROM inputs JOIN tree_models USING (region)
+    LEFT JOIN leaves USING (region, tpep_pickup_datetime))"""
 
 
 LATEST_FORECASTS = """

@@ -13,8 +13,8 @@ _UNSET = {
 }
 _WHOLE = ["n_estimators", "max_depth"]
 _VALUES = ", ".join(
-    f"""CASE WHEN status <> 'invalid'
-        THEN coalesce(given['{name}']::{"INT" if name in _WHOLE else "DOUBLE"}, {unset}) END AS {name}"""
+    f"""CASE WHEN status <> 'invalid' THEN
+        coalesce(given['{name}']::{"INT" if name in _WHOLE else "DOUBLE"}, {unset}) END AS {name}"""
     for name, unset in _UNSET.items()
 )
 

@@ -31,7 +31,8 @@ def audit_trip_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery, how many trips break each cleaning rule and how many are kept."""
     trips, is_valid = F.count("*"), CITY_BOUNDS.is_valid()
     broken = [
-        (trips - F.count_if(rule)).alias(f"bad_{name}") for name, rule in CITY_BOUNDS.rules().items()
+        (trips - F.count_if(rule)).alias(f"bad_{name}")
+        for name, rule in CITY_BOUNDS.rules().items()
     ]
     return (
         read_table(spark, data_dir, "trips")
@@ -49,6 +50,7 @@ def profile_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated trips, late trips and wrong clocks, per delivery and pickup month."""
     trips = read_table(spark, data_dir, "trips")
     copies = F.col("count")
+    late_copies = F.when(F.col("store_and_fwd_flag") == "Y", copies).otherwise(0)
     return (
         trips.groupBy(*trips.columns)
         .count()
@@ -56,7 +58,7 @@ def profile_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum(copies).alias("trips"),
             F.sum(copies - 1).alias("repeated"),
-            F.sum(F.when(F.col("store_and_fwd_flag") == "Y", copies).otherwise(0)).alias("sent_late"),
+            F.sum(late_copies).alias("sent_late"),
             F.min(TIME).alias("first_pickup"),
             F.max(TIME).alias("last_pickup"),
         )

@@ -41,7 +41,8 @@ UNION ALL SELECT 'test', count(*) FROM series WHERE n > 5 AND month(t) = 3"""
 PICKUP_DENSITY_GRID = f"""
 WITH {VALID_TRIPS},
 cells AS (
-    SELECT floor(pickup_longitude * 200)::BIGINT AS cell_x, floor(pickup_latitude * 200)::BIGINT AS cell_y,
+    SELECT floor(pickup_longitude * 200)::BIGINT AS cell_x,
+        floor(pickup_latitude * 200)::BIGINT AS cell_y,
         hour(tpep_pickup_datetime)::INT AS hour_of_day, count(*) AS pickups
     FROM valid WHERE tpep_pickup_datetime IS NOT NULL GROUP BY ALL)
 SELECT *, pickups / sum(pickups) OVER (PARTITION BY hour_of_day) AS share FROM cells"""
@@ -49,7 +50,8 @@ SELECT *, pickups / sum(pickups) OVER (PARTITION BY hour_of_day) AS share FROM c
 PICKUP_HOTSPOTS = f"""
 WITH {VALID_TRIPS},
 cells AS (
-    SELECT floor(pickup_longitude * 500)::BIGINT AS cell_x, floor(pickup_latitude * 500)::BIGINT AS cell_y,
+    SELECT floor(pickup_longitude * 500)::BIGINT AS cell_x,
+        floor(pickup_latitude * 500)::BIGINT AS cell_y,
         count(*) AS pickups, (SELECT count(*) FROM valid) AS valid_trips
     FROM valid GROUP BY cell_x, cell_y)
 FROM cells WHERE pickups >= 0.001 * valid_trips"""

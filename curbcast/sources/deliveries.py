@@ -16,7 +16,8 @@ def split_deliveries(rows: DataFrame, name: Column) -> Iterator[tuple[Delivery,
 
 
 def monthly_deliveries(rows: DataFrame, time: str) -> Iterator[tuple[Delivery, DataFrame]]:
-    """Each calendar month with its rows, oldest first, selected by a range that reaches the scan."""
+    """Each calendar month with its rows, oldest first. The month's range reaches the scan."""
     for (month,) in sorted(rows.select(month_of(time)).distinct().collect()):
         start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
-        yield Delivery(month.isoformat()[:-3]), rows.where((F.col(time) >= start) & (F.col(time) < end))
+        in_month = (F.col(time) >= start) & (F.col(time) < end)
+        yield Delivery(f"{month.year:04}-{month.month:02}"), rows.where(in_month)

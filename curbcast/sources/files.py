@@ -16,6 +16,13 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def split_location(spark: SparkSession, location: str) -> tuple[str, str]:
+    """The enclosing folder and the last name of a location. A root encloses itself."""
+    file_system, path = hadoop_path(spark, location)
+    path = file_system.makeQualified(path)
+    return (path.getParent() or path).toString(), path.getName()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     file_system, path = hadoop_path(spark, location)
     return file_system.isFile(path)
@@ -26,6 +33,11 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    file_system, path = hadoop_path(spark, f"{folder}/*")
+    return [child.getPath().getName() for child in file_system.globStatus(path) or []]
+
+
 class Journal:
     """Numbered JSON records in a folder, of which the highest is the current one.
 

@@ -18,6 +18,4 @@ def local_frame(
     """Going through Arrow makes the rows part of the plan, so no Python task has to serve them."""
     schema = as_struct(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    if not records:
-        return spark.createDataFrame([], schema).limit(0)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

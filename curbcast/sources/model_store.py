@@ -1,28 +1,29 @@
-"""Regional models saved as rows of one Parquet table."""
+"""Regional models saved in one Parquet table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import REGION
-from curbcast.functions.names import SEASONAL, TREES, model_name
+from curbcast.functions.names import KINDS, SEASONAL, TREES, model_name
 from curbcast.sources import schemas
 from curbcast.sources.local import as_struct
 from curbcast.sources.stored import Delivery, StoredTable
 from curbcast.sources.tables import read_table
 
 _PAYLOADS = {SEASONAL: schemas.SEASONAL_MODEL, TREES: schemas.TREE_MODEL}
-_SCHEMA = f"""
-    model_name STRING, kind STRING, region BIGINT, {schemas.SEASONAL_MODEL}, {schemas.TREE_MODEL}
-"""
+_TYPES = {kind: f"STRUCT<model_name STRING, {payload}>" for kind, payload in _PAYLOADS.items()}
+_SCHEMA = ", ".join([f"{REGION} BIGINT", *(f"{kind} {_TYPES[kind]}" for kind in KINDS)])
 
 # A row can hold megabytes of trees, and Spark decodes up to a whole row group at a time.
 _WRITE_OPTIONS = {"parquet.block.row.count.limit": "32"}
 
 
 class ModelStore:
-    """One row per model, under its name. Saving a region rewrites only that region's shard.
+    """One row per region, with a named model of each kind or null in its place.
 
-    The number of ``shards`` is fixed by the store's first write.
+    Keeping the two side by side makes a pair appear in one commit, and spares readers a join of
+    very large rows. Saving a region rewrites only its shard; the store's first write fixes the
+    number of ``shards``.
     """
 
     def __init__(self, spark: SparkSession, location: str, shards: int = 8):
@@ -40,52 +41,52 @@ class ModelStore:
         return self._table.version()
 
     def replace(self, models: DataFrame, delivery: Delivery | None = None) -> None:
-        """Make these models the whole store.
-
-        A row holds a region's seasonal model, its trees, or both. All become visible together.
-        """
-        self._table.replace(_named_rows(models), delivery, {"shards": self._shards})
+        """Make these models the whole store. They have the columns of one kind or of both."""
+        self._table.replace(_stored_form(models), delivery, {"shards": self._shards})
 
     def save(self, models: DataFrame, delivery: Delivery | None = None) -> None:
-        """Like ``replace``, but keep all stored models that have other names."""
+        """Like ``replace``, but keep the stored models of all other regions and kinds."""
+
+        def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
+            kept = [F.coalesce(f"new.{kind}", f"old.{kind}").alias(kind) for kind in KINDS]
+            return stored.alias("old").join(new.alias("new"), REGION, "full").select(REGION, *kept)
+
         if self.version():
-            self._table.upsert(_named_rows(models), ["model_name"], delivery)
+            self._table.merge(_stored_form(models), prefer_new, delivery)
         else:
             self.replace(models, delivery)
 
-    def load(self, kind: str) -> DataFrame:
-        rows = self._table.read().where(F.col("kind") == kind)
-        return rows.select(REGION, *as_struct(_PAYLOADS[kind]).names)
+    def load(self, *kinds: str) -> DataFrame:
+        """The regions that have all the given kinds of model, with those models' columns."""
+        has_all = " AND ".join(f"{kind}.model_name IS NOT NULL" for kind in kinds)
+        fields = [f"{kind}.{name}" for kind in kinds for name in as_struct(_PAYLOADS[kind]).names]
+        return self._table.read().where(has_all).select(REGION, *fields)
 
     def pairs(self) -> DataFrame:
-        """Both models side by side, for the regions that have both."""
-        return self.load(SEASONAL).join(self.load(TREES), REGION)
+        return self.load(*KINDS)
 
 
-def load_models(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """The seasonal and the tree models of a model store, or of a folder of standard tables."""
+def load_models(spark: SparkSession, location: str, kind: str) -> DataFrame:
+    """One kind of model, from a model store or from a folder of the standard tables."""
     store = ModelStore(spark, location)
     if store.version():
-        return store.load(SEASONAL), store.load(TREES)
-    return read_table(spark, location, "seasonal_models"), read_table(spark, location, "tree_models")
+        return store.load(kind)
+    return read_table(spark, location, "seasonal_models" if kind == SEASONAL else "tree_models")
 
 
 def load_pairs(spark: SparkSession, location: str) -> DataFrame:
     """Both models side by side. Pairing is by region, so a missing model shifts nothing."""
-    seasonal, trees = load_models(spark, location)
-    return seasonal.join(trees, REGION)
-
-
-def _named_rows(models: DataFrame) -> DataFrame:
-    payloads = {kind: as_struct(schema) for kind, schema in _PAYLOADS.items()}
-    given = [kind for kind, payload in payloads.items() if payload.names[0] in models.columns]
-    kind = F.col("kind")
-    values = [
-        (F.when(kind == owner, F.col(column.name)) if owner in given else F.lit(None))
-        .cast(column.dataType)
-        .alias(column.name)
-        for owner, payload in payloads.items()
-        for column in payload
-    ]
-    rows = models.withColumn("kind", F.explode(F.lit(given)))
-    return rows.select(model_name(kind, REGION).alias("model_name"), kind, REGION, *values)
+    store = ModelStore(spark, location)
+    if store.version():
+        return store.pairs()
+    return load_models(spark, location, SEASONAL).join(load_models(spark, location, TREES), REGION)
+
+
+def _stored_form(models: DataFrame) -> DataFrame:
+    def model(kind: str) -> Column:
+        fields = as_struct(_PAYLOADS[kind]).names
+        is_given = set(fields) <= set(models.columns)
+        value = F.struct(model_name(F.lit(kind), REGION), *fields) if is_given else F.lit(None)
+        return value.cast(_TYPES[kind]).alias(kind)
+
+    return models.select(F.col(REGION).cast("long"), *map(model, KINDS))

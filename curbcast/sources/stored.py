@@ -16,11 +16,11 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbcast.sources.files import Journal
+from curbcast.sources.files import Journal, child_names
 from curbcast.sources.local import local_frame
 from curbcast.sources.scratch import cached
 
@@ -54,6 +54,10 @@ class _Commit:
     deliveries: dict[str, int] = field(default_factory=dict)
     note: dict = field(default_factory=dict)
 
+    def names(self, partitions: Iterable[str] | None = None) -> list[str]:
+        chosen = self.folders if partitions is None else partitions
+        return [name for key in chosen for name in self.folders.get(key, [])]
+
 
 class StoredTable:
     """A Parquet or CSV table with atomic replace, append and merge.
@@ -93,11 +97,21 @@ class StoredTable:
             return False
         return self._current()[1].deliveries.get(delivery.source, -1) >= delivery.number
 
+    def partitions(self) -> list[str]:
+        return list(self._current()[1].folders)
+
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """Where the current files lie, for tools that read them directly."""
-        folders = self._current()[1].folders
-        chosen = folders if partitions is None else partitions
-        return [f"{self.location}/{name}" for key in chosen for name in folders.get(key, [])]
+        return [f"{self.location}/{name}" for name in self._current()[1].names(partitions)]
+
+    def unused_folders(self) -> list[str]:
+        """What superseded and stopped writes left behind, for a retention job to remove.
+
+        Ask while nothing is writing, since a write in progress looks like a stopped one.
+        """
+        used = {name.split("/")[1] for name in self._current()[1].names()}
+        written = child_names(self.spark, f"{self.location}/data")
+        return [f"{self.location}/data/{name}" for name in written if name not in used]
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table as it is now. Later commits do not change the returned frame."""
@@ -105,8 +119,7 @@ class StoredTable:
         if commit.schema is None and self._schema is None:
             raise FileNotFoundError(f"no complete table at {self.location}")
         schema = StructType.fromJson(commit.schema) if commit.schema else self._schema
-        chosen = commit.folders if partitions is None else partitions
-        names = [name for key in chosen for name in commit.folders.get(key, [])]
+        names = commit.names(partitions)
         if not names:
             return local_frame(self.spark, [], schema)
         return self.spark.read.load(
@@ -125,9 +138,24 @@ class StoredTable:
         version, commit = self._current()
         commit.folders, count = self._write(rows)
         commit.note = note or {}
-        self._commit(version, commit, rows, delivery)
+        self._commit(version, commit, rows.schema, delivery)
         return count
 
+    def replace_parts(self, rows: DataFrame, column: str, parts: Sequence[str]) -> dict[str, int]:
+        """Replace the table by one named partition per value of a column; returns their sizes.
+
+        ``read_input`` finds each of them at ``location/<part>``.
+        """
+        version, commit = self._current()
+        seen = Observation()
+        sizes = [F.count_if(F.col(column) == part).alias(part) for part in parts]
+        name = self._save(rows.observe(seen, *sizes).write.partitionBy(column))
+        commit.folders = {
+            part: [f"{name}/{column}={part}"] if size else [] for part, size in seen.get.items()
+        }
+        self._commit(version, commit, rows.drop(column).schema, None)
+        return seen.get
+
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> int:
         """Add rows without touching earlier files and return their number."""
         if self.has_taken(delivery):
@@ -138,7 +166,7 @@ class StoredTable:
             for key, names in written.items():
                 commit.folders.setdefault(key, []).extend(names)
         if count or delivery:
-            self._commit(version, commit, rows, delivery)
+            self._commit(version, commit, rows.schema, delivery)
         return count
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> int:
@@ -160,7 +188,7 @@ class StoredTable:
             return
         version, commit = self._current()
         if not commit.folders:
-            self.replace(changes, delivery)
+            self.replace(changes, delivery, commit.note)
             return
         with cached(changes):
             touched = self._partitions_of(changes)
@@ -168,7 +196,7 @@ class StoredTable:
             written, _ = self._write(rows)
         kept = {key: names for key, names in commit.folders.items() if key not in touched}
         commit.folders = kept | written
-        self._commit(version, commit, rows, delivery)
+        self._commit(version, commit, rows.schema, delivery)
 
     def fold(
         self,
@@ -177,7 +205,10 @@ class StoredTable:
         delivery: Delivery | None = None,
     ) -> None:
         """Merge by applying an aggregation to the stored rows and the changes together."""
-        self.merge(changes, lambda stored, new: reduce(stored.unionByName(new)), delivery)
+        if self._partition is None and self.version():
+            self.replace(reduce(self.read().unionByName(changes)), delivery, self.note())
+        else:
+            self.merge(changes, lambda stored, new: reduce(stored.unionByName(new)), delivery)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], delivery: Delivery | None = None
@@ -194,10 +225,10 @@ class StoredTable:
         return version, _Commit(**record) if record else _Commit(self._file_format)
 
     def _commit(
-        self, version: int, commit: _Commit, rows: DataFrame, delivery: Delivery | None
+        self, version: int, commit: _Commit, schema: StructType, delivery: Delivery | None
     ) -> None:
         commit.file_format = self._file_format
-        commit.schema = rows.schema.jsonValue()
+        commit.schema = schema.jsonValue()
         if delivery:
             commit.deliveries[delivery.source] = delivery.number
         self._journal.write(version + 1, asdict(commit))
@@ -209,7 +240,6 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> tuple[dict[str, list[str]], int]:
         """Write rows where no reader looks yet; return the folders by partition and the count."""
-        name = f"data/{uuid.uuid4().hex}"
         seen = Observation()
         count = F.count("*").alias("rows")
         if self._partition is None:
@@ -219,14 +249,19 @@ class StoredTable:
             placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
             placed = placed.observe(seen, count, F.collect_set(_PARTITION).alias("partitions"))
             writer = placed.write.partitionBy(_PARTITION)
-        options = _format_options(self._file_format) | self._write_options
-        writer.options(**options).save(f"{self.location}/{name}", self._file_format)
+        name = self._save(writer)
         found = seen.get
         if self._partition is None:
             return {_UNPARTITIONED: [name]}, found["rows"]
         folders = {str(key): [f"{name}/{_PARTITION}={key}"] for key in found["partitions"]}
         return folders, found["rows"]
 
+    def _save(self, writer: DataFrameWriter) -> str:
+        name = f"data/{uuid.uuid4().hex}"
+        options = _format_options(self._file_format) | self._write_options
+        writer.options(**options).save(f"{self.location}/{name}", self._file_format)
+        return name
+
 
 def publish(rows: DataFrame, location: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table at a location and return it as read back."""

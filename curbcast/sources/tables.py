@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.sources import schemas
-from curbcast.sources.files import is_file, matches_any
+from curbcast.sources.files import is_file, matches_any, split_location
 from curbcast.sources.lines import number_places, with_place
 from curbcast.sources.local import as_struct
 from curbcast.sources.stored import CSV_OPTIONS, StoredTable
@@ -32,9 +32,12 @@ def read_input(spark: SparkSession, location: str, schema: str) -> DataFrame:
     CSV columns are found by name. Handing the schema to the CSV reader would match them by
     position.
     """
-    stored = StoredTable(spark, location)
+    parent, name = split_location(spark, location)
+    stored, enclosing = StoredTable(spark, location), StoredTable(spark, parent)
     if stored.version():
         rows = stored.read()
+    elif name in enclosing.partitions():
+        rows = enclosing.read([name])
     elif matches_any(spark, f"{location}/data"):
         raise FileNotFoundError(f"the table at {location} was never completed")
     elif is_csv(spark, location):

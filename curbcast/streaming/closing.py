@@ -35,7 +35,9 @@ class ClosedBuckets(TableJob):
     Trips behind it, or without a time, are set aside in ``late``; those ahead wait in ``open``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, regions: Regions, grace: timedelta = GRACE):
+    def __init__(
+        self, spark: SparkSession, folder: str, regions: Regions, grace: timedelta = GRACE
+    ):
         super().__init__(spark, folder)
         self.regions = regions
         self.grace_minutes = math.ceil(grace / timedelta(minutes=1))
@@ -61,7 +63,8 @@ class ClosedBuckets(TableJob):
             totals = counts.unionByName(self._zeros(start, end)).groupBy(REGION, TIME)
             with cached(totals.agg(F.sum(PICKUPS).alias(PICKUPS))) as buckets:
                 has_ended = slot_of(TIME) < end
-                self.closed.append(buckets.where(has_ended).withColumn("batch_no", batch_no), delivery)
+                ended = buckets.where(has_ended).withColumn("batch_no", batch_no)
+                self.closed.append(ended, delivery)
                 self.open.replace(buckets.where(~has_ended), delivery, {"frontier": end})
 
     def read(self) -> DataFrame:
@@ -77,13 +80,13 @@ class ClosedBuckets(TableJob):
         """The range of buckets that these trips close, the end being the new frontier."""
         count = trips.count()
         witnesses = max(LEAST_WITNESSES, WITNESS_SHARE * count)
-        if count < 2 * witnesses - 1:
+        if count < witnesses:
             return frontier, frontier
         minute, share = slot_of(TIME, 1), (witnesses - 0.5) / count
         earliest, latest = trips.agg(F.percentile_approx(minute, [share, 1 - share])).first()[0]
         start = frontier
         if not frontier:
-            plausible = trips.where(minute >= earliest - _LEAD_IN)
+            plausible = trips.where(minute >= min(earliest, latest) - _LEAD_IN)
             start = plausible.agg(F.min(slot_of(TIME))).first()[0]
         end = (latest - self.grace_minutes) // QUARTER_HOUR
         return (start, end) if end > start else (frontier, frontier)

@@ -48,7 +48,9 @@ class _TailJob(TableJob):
 class RegionFeatures(_TailJob):
     """The features of each region's latest quarter hour."""
 
-    result_schema = ", ".join([schemas.SMOOTHED_SERIES, *(f"{name} DOUBLE" for name in WINDOW_FEATURES)])
+    result_schema = ", ".join(
+        [schemas.SMOOTHED_SERIES, *(f"{name} DOUBLE" for name in WINDOW_FEATURES)]
+    )
 
     def summarise(self, tails: DataFrame) -> DataFrame:
         return latest_features(tails).select(REGION, TIME, PICKUPS, LEVEL, *WINDOW_FEATURES)
@@ -57,7 +59,9 @@ class RegionFeatures(_TailJob):
 class NextForecast(_TailJob):
     """Each region's next quarter hour. Models are loaded per batch, so new ones apply at once."""
 
-    result_schema = f"{REGION} BIGINT, {TIME} TIMESTAMP_NTZ, {SEASONAL_TREND} DOUBLE, {PREDICTION} DOUBLE"
+    result_schema = f"""
+        {REGION} BIGINT, {TIME} TIMESTAMP_NTZ, {SEASONAL_TREND} DOUBLE, {PREDICTION} DOUBLE
+    """
 
     def __init__(self, spark: SparkSession, folder: str, models: str):
         super().__init__(spark, folder)
@@ -74,10 +78,8 @@ class FeedGaps(TableJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.covered = self.table("covered", "region BIGINT, first_slot BIGINT, last_slot BIGINT")
-        self.gaps = self.table(
-            "gaps",
-            "region BIGINT, first_missing TIMESTAMP_NTZ, last_missing TIMESTAMP_NTZ, buckets BIGINT",
-        )
+        ends = "first_missing TIMESTAMP_NTZ, last_missing TIMESTAMP_NTZ"
+        self.gaps = self.table("gaps", f"region BIGINT, {ends}, buckets BIGINT")
 
     def take(self, batch: DataFrame, delivery: Delivery) -> None:
         with cached(join_runs_in_blocks(as_runs(batch))) as arrived:

@@ -1,11 +1,8 @@
-"""What the streaming jobs end up with, in DuckDB SQL over the complete tables."""
+"""What the jobs of ``demand`` end up with, in DuckDB SQL over the complete tables."""
 
 from curbcast.plans.shared_sql import (
     FAST_LEVELS,
-    IS_VALID,
-    SCORED_HOURS,
     SERIES,
-    TRIP_COUNTS,
     WINDOW_COLUMNS,
     predictions_of,
     windows_of,
@@ -14,12 +11,6 @@ from curbcast.plans.shared_sql import (
 _LAST_ROWS = f"""{SERIES}, {FAST_LEVELS}, {windows_of()},
 last_rows AS (FROM windowed QUALIFY n = max(n) OVER (PARTITION BY region))"""
 
-STREAM_CLEAN_TRIPS = f"""
-SELECT source_file, tpep_pickup_datetime, pickup_longitude, pickup_latitude
-FROM trips WHERE {IS_VALID}"""
-
-STREAM_PICKUP_COUNTS = f"WITH {TRIP_COUNTS} FROM trip_counts"
-
 STREAM_REGION_FEATURES = f"""
 WITH RECURSIVE {_LAST_ROWS}
 SELECT region, tpep_pickup_datetime, total_pickups, avg_pickups, {WINDOW_COLUMNS} FROM last_rows"""
@@ -35,9 +26,6 @@ next_rows AS (
 {predictions_of("next_rows")}
 SELECT region, tpep_pickup_datetime, seasonal_trend, prediction FROM predictions"""
 
-STREAM_FORECAST_ERRORS = f"""
-WITH {SCORED_HOURS} SELECT region, ds, buckets, actual, yhat, actual - yhat AS residual FROM scored"""
-
 STREAM_FEED_GAPS = f"""
 WITH {SERIES},
 absent AS (

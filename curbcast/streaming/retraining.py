@@ -48,7 +48,9 @@ class DriftRetraining(TableJob):
     arrive behind their region's latest are not scored, but are learned from.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, tuned: DataFrame, rule: DriftRule = DriftRule()):
+    def __init__(
+        self, spark: SparkSession, folder: str, tuned: DataFrame, rule: DriftRule = DriftRule()
+    ):
         super().__init__(spark, folder)
         self.tuned, self.rule = tuned, rule
         self.models = ModelStore(spark, f"{folder}/models")
@@ -128,4 +130,5 @@ class DriftRetraining(TableJob):
         rows = materialize(feature_rows(counts, causal=True, alpha=LIVE_ALPHA))
         self.models.save(CAUSAL.fit(rows, with_params(regions, self.tuned)), delivery)
         kinds = F.explode(F.lit(list(KINDS))).alias("kind")
-        self.registry.register(regions.select(F.lit(delivery.number).alias("training_id"), kinds, REGION))
+        training = F.lit(delivery.number).alias("training_id")
+        self.registry.register(regions.select(training, kinds, REGION))

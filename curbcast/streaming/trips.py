@@ -17,7 +17,7 @@ from curbcast.streaming.job import TableJob, drain
 
 
 class CleanTrips:
-    """Appends each valid pickup to ``folder/pickups``; Spark's file sink makes that exactly once."""
+    """Appends each valid pickup to ``folder/pickups``, exactly once through Spark's file sink."""
 
     def __init__(self, spark: SparkSession, folder: str, bounds: TripBounds = CITY_BOUNDS):
         self.spark, self.folder, self.bounds = spark, folder, bounds

@@ -1,19 +1,23 @@
 """Building inputs and comparing results."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from curbcast.sources import schemas
 from curbcast.sources.local import as_struct, local_frame
+from curbcast.sources.stored import StoredTable
 
 QUARTER = timedelta(minutes=15)
 
@@ -36,6 +40,14 @@ def trip(**changes) -> dict:
     } | changes
 
 
+def split(feature: str, threshold: float, left: int, right: int) -> dict:
+    return {"feature": feature, "threshold": threshold, "left_node": left, "right_node": right}
+
+
+def leaf(value: float) -> dict:
+    return {"leaf_value": value}
+
+
 def count_rows(region: int, start: str, counts: Iterable[int | None]) -> list[tuple]:
     """One region's counts for consecutive quarter hours; None leaves the row out."""
     return [
@@ -95,5 +107,33 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-9, err_msg=field.name)
         elif not left.equals(right):
             pairs = zip(actual.to_pylist(), expected.to_pylist())
-            found, wanted = next(pair for pair in pairs if pair[0][field.name] != pair[1][field.name])
+            found, wanted = next((a, b) for a, b in pairs if a[field.name] != b[field.name])
             raise AssertionError(f"{field.name} differs: {found} instead of {wanted}")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping_before_commit(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to die when its files are written but not committed to the named table."""
+    commit = StoredTable._commit
+    allowed = iter(range(after))
+
+    def stop(self, *arguments) -> None:
+        if self.location.endswith(f"/{table}") and next(allowed, None) is None:
+            raise InterruptedError("stopped on purpose")
+        commit(self, *arguments)
+
+    with mock.patch.object(StoredTable, "_commit", stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
