@@ -1,11 +1,15 @@
-"""The command line: one command per stage, and one for all of them."""
+"""The command line: one command per stage, one for all of them, and one for any other job."""
 
 import argparse
+import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from curbcast import plans, streaming
 from curbcast.parameters import load_parameters
 from curbcast.plans.end_to_end import run_forecasting
 from curbcast.plans.evaluation import run_evaluation
@@ -15,14 +19,45 @@ from curbcast.plans.ingestion import run_cleaning, run_ingestion
 from curbcast.plans.registration import run_preprocessor_logging, run_registration
 from curbcast.plans.training import run_training
 from curbcast.session import start_session
+from curbcast.sources.stored import publish
 
 Command = Callable[[SparkSession, argparse.Namespace], object]
 
+_JOB_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+
+
+def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of ``(spark, data_dir)`` that return a DataFrame, by name."""
+    jobs = {}
+    for package in (plans, streaming):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
+                if function.__annotations__ == _JOB_SIGNATURE and not name.startswith("_"):
+                    jobs[name] = function
+    return jobs
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="curbcast", description="Regional demand forecasting.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    parser.set_defaults(file=None)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    _add_stages(commands)
+
+    jobs = find_jobs()
+    commands.add_parser("jobs", help="list the jobs that 'run' knows")
+    one = commands.add_parser("run", help="run one job on a folder of the standard tables")
+    one.add_argument("job", choices=sorted(jobs), metavar="job")
+    one.add_argument("data_dir")
+    one.add_argument("output")
+    one.add_argument("--format", choices=["csv", "parquet"], default="parquet")
+    one.set_defaults(
+        run=lambda spark, a: publish(jobs[a.job](spark, a.data_dir), a.output, a.format)
+    )
+    return parser
 
+
+def _add_stages(commands) -> None:
     def add(name: str, purpose: str, locations: str, run: Command) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         for location in locations.split():
@@ -97,12 +132,15 @@ def build_parser() -> argparse.ArgumentParser:
         "listing registry",
         lambda spark, a: run_preprocessor_logging(spark, a.listing, a.registry),
     )
-    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = parser.parse_args(argv)
+    if arguments.command == "jobs":
+        for name, job in sorted(find_jobs().items()):
+            print(f"{name}: {job.__doc__.splitlines()[0]}")
+        return
     try:
         arguments.parameters = load_parameters(arguments.file)
     except (OSError, ValueError) as error:

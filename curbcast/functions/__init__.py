@@ -1 +1 @@
-"""Column expressions: wall-clock time, CSV text, model names and error measures."""
+"""Column expressions: wall-clock time, CSV text, model names, moments and errors."""

@@ -45,7 +45,12 @@ def start_of(slot: Column | str, minutes: int = QUARTER_HOUR) -> Column:
 
 
 def floor_time(time: Column | str, minutes: int = QUARTER_HOUR) -> Column:
-    return start_of(slot_of(time, minutes), minutes)
+    """The start of the bucket that holds a time; much cheaper than going through its slot.
+
+    This is a tumbling window, so a projection can have only one, and loses its rows without a time.
+    """
+    offset = (EPOCH - datetime(1970, 1, 1)) // timedelta(minutes=1) % minutes
+    return F.window(time, f"{minutes} minutes", startTime=f"{offset} minutes")["start"]
 
 
 def floor_hour(time: Column | str) -> Column:

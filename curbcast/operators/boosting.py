@@ -25,7 +25,7 @@ from curbcast.operators.tree_growing import boost
 from curbcast.operators.tree_params import PARAM_NAMES, TreeParams
 from curbcast.sources import schemas
 from curbcast.sources.local import local_frame
-from curbcast.sources.scratch import materialize, scratch_folder
+from curbcast.sources.scratch import enable_checkpoints, materialize, scratch_folder
 
 SEED = 42
 MAX_BINS = 256
@@ -77,7 +77,7 @@ def fit_trees(
     level_nodes = F.least(F.pow(2.0, F.col("max_depth") - 1), F.col("count") / 2)
     too_large = sized.where((F.col("count") > task_rows) | (level_nodes > TASK_LEVEL_NODES))
     on_cluster = []
-    for setting in too_large.select(*keys, *PARAM_NAMES, "features").toLocalIterator():
+    for setting in too_large.select(*keys, *PARAM_NAMES, "features").collect():
         key = local_frame(rows.sparkSession, [setting[: len(keys)]], schema[: len(keys)])
         group = rows.join(key, keys, "left_semi")
         group = apply_models(group, settings, keys, derived) if derived else group
@@ -100,6 +100,7 @@ def fit_one_model(
     seed: int = SEED,
 ) -> PipelineModel:
     """Boost a single model on all rows with MLlib, which has no penalties on leaf values."""
+    enable_checkpoints(rows.sparkSession)
     booster = GBTRegressor(
         featuresCol="_features",
         labelCol=target,

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbcast.columns import LATITUDE, LONGITUDE
+from curbcast.functions.moments import mean, variance
 from curbcast.operators.regions import Regions
 from curbcast.operators.scaling import Scaler, standardize
 from curbcast.sources.scratch import cached
@@ -43,54 +45,59 @@ def learn_regions(
     With fewer distinct points than regions, each point is a centre. Regions are numbered from 0
     by ascending longitude, then latitude.
     """
-    points = standardize(pickups, scaler).select(
-        F.col("scaled_longitude").alias("x"), F.col("scaled_latitude").alias("y")
-    )
     divided: list[list[int]] = []
     while True:
-        with cached(_cell_summary(points, divided)) as cells:
-            best = _best_starts(cells, counts, seed)
+        with cached(_cell_summary(pickups, scaler, divided)) as cells:
+            best = _best_starts(cells, scaler, counts, seed)
             scatter = cells.agg(F.sum("scatter")).first()[0] or 0.0
             least_cost = min((fit.cost for fit in best.values()), default=0.0)
             if scatter <= TOLERATED_SCATTER * least_cost or len(divided) == MAX_REFINEMENTS:
                 break
             widest = cells.where(F.col("scatter") > 0).orderBy(F.desc("scatter"), "cell")
             divided.append([row.cell for row in widest.take(DIVIDED_CELLS)])
-    return {k: _in_degrees(best[k].centres if best else [], scaler) for k in counts}
+    return {k: _numbered(best[k].centres if best else [], scaler) for k in counts}
 
 
-def _cell_summary(points: DataFrame, divided: Sequence[Sequence[int]]) -> DataFrame:
-    """Per cell: its mean point, its ``weight`` in points and their ``scatter`` around the mean."""
+def _cell_summary(pickups: DataFrame, scaler: Scaler, divided: list[list[int]]) -> DataFrame:
+    """Per cell: its mean place, its ``weight`` in pickups and their scaled ``scatter``."""
 
     def cell_at(level: int) -> Column:
         density = float(CELLS_PER_UNIT * SUBDIVISIONS**level)
         return F.xxhash64(F.lit(level), *[F.floor(F.col(axis) * density) for axis in ("u", "v")])
 
-    placed = points.withColumns({"u": F.asinh("x"), "v": F.asinh("y")})
-    placed = placed.withColumn("cell", cell_at(0))
+    warped = {"u": F.asinh("scaled_longitude"), "v": F.asinh("scaled_latitude")}
+    placed = standardize(pickups, scaler).withColumns(warped).withColumn("cell", cell_at(0))
     for level, cells in enumerate(divided, start=1):
         is_divided = F.expr(f"cell IN ({', '.join(map(str, cells))})")
         finer = F.when(is_divided, cell_at(level)).otherwise(F.col("cell"))
         placed = placed.withColumn("cell", finer)
+    spread = (
+        variance(LONGITUDE) / scaler.longitude_scale**2
+        + variance(LATITUDE) / scaler.latitude_scale**2
+    )
     return placed.groupBy("cell").agg(
-        F.avg("x").alias("x"),
-        F.avg("y").alias("y"),
+        mean(LONGITUDE).alias(LONGITUDE),
+        mean(LATITUDE).alias(LATITUDE),
         F.count("*").alias("weight"),
-        (F.count("*") * (F.var_pop("x") + F.var_pop("y"))).alias("scatter"),
+        (F.count("*") * spread).alias("scatter"),
     )
 
 
-def _best_starts(cells: DataFrame, counts: Sequence[int], seed: int) -> dict:
+def _best_starts(cells: DataFrame, scaler: Scaler, counts: Sequence[int], seed: int) -> dict:
     """Run every start for every region count as a group of its own, and keep the best per count."""
+    origin = np.array([scaler.longitude_mean, scaler.latitude_mean])
+    unit = np.array([scaler.longitude_scale, scaler.latitude_scale])
 
     def search(key: tuple, group: pa.Table) -> pa.Table:
         k, start = (part.as_py() for part in key)
         group = group.sort_by("cell")
-        points = np.column_stack([group["x"], group["y"]])
-        weights = group["weight"].to_numpy().astype(float)
-        seeds = _seed_centres(points, weights, k, np.random.default_rng([seed, k, start]))
-        centres, cost = _settle(points, weights, seeds)
-        return pa.table({"k": [k], "cost": [cost], "centres": [centres.tolist()]})
+        places, cost = np.column_stack([group[LONGITUDE], group[LATITUDE]]), 0.0
+        if len(places) > k:
+            points, weights = (places - origin) / unit, group["weight"].to_numpy().astype(float)
+            seeds = _seed_centres(points, weights, k, np.random.default_rng([seed, k, start]))
+            centres, cost = _settle(points, weights, seeds)
+            places = origin + centres * unit
+        return pa.table({"k": [k], "cost": [cost], "centres": [places.tolist()]})
 
     attempts = cells.withColumn("k", F.explode(F.lit(list(counts)))).withColumn(
         "start", F.explode(F.sequence(F.lit(1), F.lit(STARTS)))
@@ -126,8 +133,6 @@ def _settle(
     points: np.ndarray, weights: np.ndarray, centres: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Weighted Lloyd's iterations until no point changes its centre; returns the cost as well."""
-    if len(centres) == len(points):
-        return centres, 0.0
     owners = None
     for _ in range(MAX_ITERATIONS):
         closeness = points @ centres.T
@@ -142,12 +147,6 @@ def _settle(
     return centres, float(((points - centres[owners]) ** 2).sum(axis=1) @ weights)
 
 
-def _in_degrees(centres: Sequence[Sequence[float]], scaler: Scaler) -> Regions:
-    places = sorted(
-        (
-            scaler.longitude_mean + x * scaler.longitude_scale,
-            scaler.latitude_mean + y * scaler.latitude_scale,
-        )
-        for x, y in centres
-    )
+def _numbered(centres: Sequence[Sequence[float]], scaler: Scaler) -> Regions:
+    places = sorted(map(tuple, centres))
     return Regions(dict(enumerate(places)), scaler.longitude_scale, scaler.latitude_scale)

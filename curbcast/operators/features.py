@@ -60,7 +60,8 @@ def with_rolling(
 ) -> DataFrame:
     """Add ``rolling_mean_n`` and ``rolling_std_n`` (sample deviation), null until n rows exist.
 
-    They are spelled out over lags, which generated code evaluates far faster than a sliding frame.
+    They are spelled out over the ``lag_k`` columns, and so stay in generated code. Lags that the
+    rows do not have yet are taken from their block.
     """
     lags = range(int(causal), int(causal) + max(sizes))
     terms = [f"lag_{lag}" if lag else f"double(`{series.value}`)" for lag in lags]
@@ -75,9 +76,9 @@ def with_rolling(
     return rows.select(*blocks.columns, *statistics)
 
 
-def with_windows(blocks: DataFrame, series: Series = DEMAND, causal: bool = False) -> DataFrame:
-    """Add all of ``WINDOW_FEATURES``."""
-    return with_rolling(with_lags(blocks, LAGS, series), WINDOWS, series, causal)
+def with_windows(blocks: DataFrame, series: Series = DEMAND) -> DataFrame:
+    """Add all of the standard ``WINDOW_FEATURES``."""
+    return with_rolling(with_lags(blocks, LAGS, series), WINDOWS, series)
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
@@ -119,11 +120,12 @@ def feature_rows(
     and keys with under two such rows vanish.
     """
     blocks = regular_blocks(counts, series, _history(alpha)).drop(RECORDED)
-    rows = with_windows(blocks, series, causal)
+    rows = with_lags(blocks, range(1, WARM_UP + causal + 1), series)
     if alpha is None:
         best = best_alphas(alpha_scores(blocks, series, ALPHAS, causal, tune_until), series)
         rows = join_per_key(rows, best.drop("best_mape"), series)
-    return _complete(with_levels(rows, {LEVEL: alpha or "best_alpha"}, series, causal), series)
+    rows = with_levels(rows, {LEVEL: alpha or "best_alpha"}, series, causal)
+    return _complete(with_rolling(rows, WINDOWS, series, causal), series)
 
 
 def causal_features(

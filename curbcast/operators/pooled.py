@@ -3,6 +3,9 @@
 Regions differ in size by orders of magnitude, and trees on raw counts would spend their splits on
 learning that. So counts enter as departures from the smoothed level, in units of its square root,
 which is how much a count of that size varies by chance.
+
+On that scale fixed bins fit every region. MLlib would otherwise place bins from a sample, and the
+model would depend on how the rows happen to be partitioned.
 """
 
 from pyspark.ml import PipelineModel
@@ -11,21 +14,23 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import LEVEL, PICKUPS, PREDICTION
 from curbcast.operators.boosting import BOOSTED, SEED, fit_one_model
-from curbcast.operators.features import WINDOW_FEATURES
+from curbcast.operators.features import MODEL_FEATURES
 from curbcast.operators.tree_params import TreeParams
 
 POOLED_PARAMS = TreeParams(n_estimators=8, learning_rate=0.5, max_depth=5, min_child_weight=20.0)
-POOLED_BINS = 32
+BINS = 24
 
-_INPUTS = (LEVEL, "day_of_week", *(f"_{name}" for name in WINDOW_FEATURES))
+_INPUTS = {name: f"_{name}_bin" for name in MODEL_FEATURES}
+_IS_BINNED = {"ml_attr": {"type": "nominal", "num_vals": BINS}}
 
 
 def fit_pooled(
     rows: DataFrame, params: TreeParams = POOLED_PARAMS, seed: int = SEED
 ) -> PipelineModel:
     """Fit on causal feature rows. The region is no input."""
-    examples = _with_inputs(rows).select(*_INPUTS, _departure(PICKUPS).alias("_target"))
-    return fit_one_model(examples, _INPUTS, "_target", params, POOLED_BINS, seed)
+    inputs = list(_INPUTS.values())
+    examples = _with_inputs(rows).select(*inputs, _departure(PICKUPS).alias("_target"))
+    return fit_one_model(examples, inputs, "_target", params, BINS, seed)
 
 
 def predict_pooled(rows: DataFrame, model: PipelineModel) -> DataFrame:
@@ -34,15 +39,26 @@ def predict_pooled(rows: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _unit() -> Column:
-    return F.sqrt(F.greatest(LEVEL, F.lit(1.0)))
+    return F.expr(f"sqrt(greatest({LEVEL}, 1D))")
 
 
 def _departure(name: str) -> Column:
     return (F.col(name) - F.col(LEVEL)) / _unit()
 
 
-def _with_inputs(rows: DataFrame) -> DataFrame:
-    def scaled(name: str) -> Column:
-        return F.col(name) / _unit() if name.startswith("rolling_std") else _departure(name)
+def _bin(name: str) -> Column:
+    """Bins are narrow around the usual values and widen towards the extremes."""
+    if name == "day_of_week":
+        place = F.col(name)
+    elif name == LEVEL:
+        place = 2 * F.log1p(name)
+    elif name.startswith("rolling_std"):
+        place = 6 * F.asinh(F.col(name) / _unit())
+    else:
+        place = 3 * F.asinh(2 * _departure(name)) + BINS / 2
+    return F.least(F.greatest(F.floor(place), F.lit(0)), F.lit(BINS - 1)).cast("double")
 
-    return rows.withColumns({f"_{name}": scaled(name) for name in WINDOW_FEATURES})
+
+def _with_inputs(rows: DataFrame) -> DataFrame:
+    bins = [_bin(name).alias(column, metadata=_IS_BINNED) for name, column in _INPUTS.items()]
+    return rows.select("*", *bins)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import LATITUDE, LONGITUDE, REGION
@@ -16,8 +16,8 @@ from curbcast.sources.local import as_struct, local_frame
 # Centres are a model, not data: every task gets all of them, so their number is checked.
 MAX_CENTRES = 100_000
 
-# Up to this many distances compile into one JVM method that the JIT still accepts.
-MAX_INLINE_CENTRES = 32
+# Up to this many distances fit into a generated method that the JVM still compiles (8,000 bytes).
+MAX_INLINE_CENTRES = 40
 
 
 @dataclass(frozen=True)
@@ -68,22 +68,17 @@ class Members(NamedTuple):
 def with_region(pickups: DataFrame, regions: Regions) -> DataFrame:
     """Add the nearest ``region``, ties to the lowest, and the ``squared_distance`` to its centre.
 
-    This is a projection: nothing is joined or shuffled, and it works on streams.
+    Nothing is joined or shuffled, and it works on streams. Pickups without a place are left out.
     """
+    located = pickups.dropna(subset=[LONGITUDE, LATITUDE])
     if not regions.centres:
         nothing = {REGION: F.lit(0).cast("long"), "squared_distance": F.lit(0.0)}
-        return pickups.where(F.lit(False)).withColumns(nothing)
+        return located.where(F.lit(False)).withColumns(nothing)
     if len(regions.centres) > MAX_INLINE_CENTRES:
         nearest = _nearest_of_many(regions)(LONGITUDE, LATITUDE)
-        return pickups.withColumn("_nearest", nearest).select(*pickups.columns, "_nearest.*")
-    ids = F.expr(f"array({', '.join(f'{region}L' for region in sorted(regions.centres))})")
-    place = F.array_position("_distances", F.col("squared_distance")).cast("int")
-    return (
-        pickups.withColumn("_distances", _squared_distances(regions))
-        .withColumn("squared_distance", F.array_min("_distances"))
-        .withColumn(REGION, F.element_at(ids, place))
-        .drop("_distances")
-    )
+        return located.withColumn("_nearest", nearest).select(*pickups.columns, "_nearest.*")
+    assigned = _with_nearest_of_few(located, regions)
+    return assigned.select(*pickups.columns, REGION, "squared_distance")
 
 
 def region_members(pickups: DataFrame, regions: Regions) -> dict[int, Members]:
@@ -114,18 +109,28 @@ def refine(
     return regions, members
 
 
-def _squared_distances(regions: Regions) -> Column:
-    """The distances to all centres by ascending region, as one expression for code generation."""
+def _with_nearest_of_few(located: DataFrame, regions: Regions) -> DataFrame:
+    """The centres become constants in generated code, with one column per distance.
+
+    The coalesce tells Spark that nothing here is null, which spares a check on every operation.
+    """
 
     def squared(axis: str, centre: float, scale: float) -> str:
-        offset = f"(({axis} - ({centre!r}D)) * {1 / scale!r}D)"
+        offset = f"(({axis} - ({centre}D)) * {1 / scale}D)"
         return f"{offset} * {offset}"
 
-    distances = [
-        f"{squared(LONGITUDE, longitude, x_scale)} + {squared(LATITUDE, latitude, y_scale)}"
-        for _, longitude, latitude, x_scale, y_scale in regions.rows()
-    ]
-    return F.expr(f"array({', '.join(distances)})")
+    ids = sorted(regions.centres)
+    distances = {
+        f"_to_{place}": f"{squared('_x', longitude, x_scale)} + {squared('_y', latitude, y_scale)}"
+        for place, (_, longitude, latitude, x_scale, y_scale) in enumerate(regions.rows())
+    }
+    matches = " ".join(f"WHEN {name} THEN {region}L" for name, region in zip(distances, ids))
+    return (
+        located.selectExpr("*", f"coalesce({LONGITUDE}, 0D) _x", f"coalesce({LATITUDE}, 0D) _y")
+        .selectExpr("*", *[f"{distance} AS {name}" for name, distance in distances.items()])
+        .selectExpr("*", f"least(_to_0, {', '.join(distances)}) AS squared_distance")
+        .selectExpr("*", f"CASE squared_distance {matches} ELSE {ids[0]}L END AS {REGION}")
+    )
 
 
 def _nearest_of_many(regions: Regions):
@@ -133,7 +138,7 @@ def _nearest_of_many(regions: Regions):
 
     @F.arrow_udf("region BIGINT, squared_distance DOUBLE")
     def nearest(longitudes: pa.Array, latitudes: pa.Array) -> pa.Array:
-        x, y = (axis.to_numpy(zero_copy_only=False) for axis in (longitudes, latitudes))
+        x, y = longitudes.to_numpy(), latitudes.to_numpy()
         least = np.full(len(x), np.inf)
         chosen = np.zeros(len(x), np.int64)
         for region, longitude, latitude, x_scale, y_scale in centres:
@@ -141,8 +146,6 @@ def _nearest_of_many(regions: Regions):
             distance = east * east + north * north
             chosen[distance < least] = region
             np.minimum(least, distance, out=least)
-        return pa.StructArray.from_arrays(
-            [chosen, least], ["region", "squared_distance"], mask=pa.array(np.isnan(least))
-        )
+        return pa.StructArray.from_arrays([chosen, least], [REGION, "squared_distance"])
 
     return nearest

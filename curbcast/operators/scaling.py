@@ -1,11 +1,13 @@
 """Standard scores of pickup coordinates, which give both axes equal weight in distances."""
 
+import math
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import LATITUDE, LONGITUDE
+from curbcast.functions.moments import mean, variance
 from curbcast.sources import schemas
 from curbcast.sources.local import local_frame
 
@@ -23,18 +25,10 @@ class Scaler:
 
 def fit_scaler(pickups: DataFrame) -> Scaler:
     """The mean and population deviation of each axis; a constant axis gets the scale 1."""
-
-    def varies(axis: str) -> Column:
-        return F.min(axis) < F.max(axis)
-
-    def mean(axis: str) -> Column:
-        return F.coalesce(F.when(varies(axis), F.avg(axis)), F.min(axis), F.lit(0.0))
-
-    def scale(axis: str) -> Column:
-        return F.when(varies(axis), F.stddev_pop(axis)).otherwise(1.0)
-
-    moments = pickups.agg(mean(LONGITUDE), mean(LATITUDE), scale(LONGITUDE), scale(LATITUDE))
-    return Scaler(*moments.first())
+    axes = (LONGITUDE, LATITUDE)
+    moments = pickups.agg(*map(mean, axes), *map(variance, axes)).first()
+    means = [value or 0.0 for value in moments[:2]]
+    return Scaler(*means, *[math.sqrt(value) or 1.0 for value in moments[2:]])
 
 
 def standardize(pickups: DataFrame, scaler: Scaler) -> DataFrame:

@@ -7,6 +7,8 @@ block of hours and added up, and the solver sees one small matrix per block inst
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,9 @@ Cycles = Sequence[tuple[float, int]]
 DAILY_AND_WEEKLY: Cycles = ((1.0, 4), (7.0, 3))
 WITH_24_DAY_CYCLE: Cycles = (*DAILY_AND_WEEKLY, (24.0, 10))
 
+# The single waves of the cycles, as (period in days, harmonic).
+Terms = Sequence[tuple[float, int]]
+
 # The slope may change at evenly spaced points in the early part of the history.
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -41,9 +46,13 @@ LINE_PRIOR = 5.0
 SLOPE_CHANGE_PRIOR = 0.05
 CYCLE_PRIOR = 10.0
 
-# A cycle that the history does not cover once is free to do anything afterwards, so it is held
-# much closer to zero.
-UNSEEN_CYCLE_PRIOR = 0.05
+# A cycle that the history does not cover twice cannot be told from the trend, and would run wild
+# afterwards. It gets the tightest of these priors that raises the fit's error by at most a tenth.
+UNPROVEN_CYCLE_PRIORS = (0.02, 0.2, 10.0, 10_000.0)
+TOLERATED_MISFIT = 1.1
+
+# Likewise a few hours say little about a trend. Its priors shrink in proportion below this span.
+TREND_DAYS = 14
 
 HOURLY = replace(DEMAND, time=HOUR, value=HOURLY_PICKUPS, minutes=60)
 
@@ -75,7 +84,7 @@ def fit_seasonal(
         flat = np.stack(parts.sort_by(BLOCK)["products"].to_numpy()).sum(axis=0)
         (extent,) = parts.select(["origin", "span", "mean", "scale"]).slice(0, 1).to_pylist()
         side = int(np.sqrt(len(flat)))
-        weights = _most_probable(flat.reshape(side, side), extent["span"], terms)
+        weights = _fitted_weights(flat.reshape(side, side), extent["span"], terms)
         model = pa.Table.from_pylist([_in_days(weights, terms, **extent)], model_schema)
         return keyed_row(parts, keys, dict(zip(model.column_names, model.columns)))
 
@@ -150,7 +159,7 @@ def _days_since_origin(model: pa.Table, rows: pa.Table, time: str) -> np.ndarray
     return (hours - model["origin"].to_numpy()[0]) / _DAY
 
 
-def _basis(days: np.ndarray, span: float, terms: Sequence[tuple[float, int]]) -> np.ndarray:
+def _basis(days: np.ndarray, span: float, terms: Terms) -> np.ndarray:
     """The columns that the model weighs: a line, its hinges, all sines, all cosines."""
     elapsed = days[:, None] / span
     angles = 2 * np.pi * days[:, None] * np.array([harmonic / period for period, harmonic in terms])
@@ -158,28 +167,48 @@ def _basis(days: np.ndarray, span: float, terms: Sequence[tuple[float, int]]) ->
     return np.hstack([np.ones_like(elapsed), elapsed, hinges, np.sin(angles), np.cos(angles)])
 
 
-def _most_probable(
-    products: np.ndarray, span: float, terms: Sequence[tuple[float, int]]
-) -> np.ndarray:
+def _fitted_weights(products: np.ndarray, span: float, terms: Terms) -> np.ndarray:
+    """Fit with the tightest prior on unproven cycles that the history does not contradict."""
+    fit = partial(_most_probable, products, span, terms)
+    *tighter, loosest = UNPROVEN_CYCLE_PRIORS
+    is_short = products[0, 0] < 24 * TREND_DAYS
+    if is_short or all(span >= 2 * period for period, _ in terms):
+        return fit(tighter[0])
+    free = fit(loosest)
+    limit = TOLERATED_MISFIT**2 * _squared_error(products, free)
+    return next((w for w in map(fit, tighter) if _squared_error(products, w) <= limit), free)
+
+
+def _squared_error(products: np.ndarray, weights: np.ndarray) -> float:
+    signed = np.append(weights, -1)
+    return signed @ products @ signed
+
+
+def _most_probable(products: np.ndarray, span: float, terms: Terms, unproven: float) -> np.ndarray:
     """The weights of highest posterior density, by iteratively reweighted ridge regression."""
     gram, moments, total = products[:-1, :-1], products[:-1, -1], products[-1, -1]
     hours = gram[0, 0]
-    cycle_priors = [CYCLE_PRIOR if span >= period else UNSEEN_CYCLE_PRIOR for period, _ in terms]
-    scales = [LINE_PRIOR] * 2 + [SLOPE_CHANGE_PRIOR] * CHANGEPOINTS + cycle_priors * 2
-    variances = np.square(scales)
+    cycle_priors = [CYCLE_PRIOR if span >= 2 * period else unproven for period, _ in terms]
+    trust = min(1.0, span / TREND_DAYS)
+    change_prior = trust * SLOPE_CHANGE_PRIOR
+    scales = [LINE_PRIOR, trust * LINE_PRIOR] + [change_prior] * CHANGEPOINTS + cycle_priors * 2
+    # A cycle that is let loose needs the other weights to be just as free to offset it.
+    variances = np.square(np.maximum(scales, unproven if unproven > CYCLE_PRIOR else 0))
     hinges = slice(2, 2 + CHANGEPOINTS)
     noise = total / hours
     for _ in range(_REWEIGHTINGS):
         penalty = max(noise, 1e-12 * hours) / variances
         weights = np.linalg.solve(gram + np.diag(penalty), moments)
-        variances[hinges] = SLOPE_CHANGE_PRIOR * np.maximum(np.abs(weights[hinges]), 1e-9)
+        variances[hinges] = change_prior * np.maximum(np.abs(weights[hinges]), 1e-9)
         # With fewer hours than weights the residuals can vanish, and say nothing about the noise.
         if hours > len(weights):
-            noise = (total - 2 * weights @ moments + weights @ gram @ weights) / hours
+            noise = _squared_error(products, weights) / hours
     return weights
 
 
-def _in_days(weights: np.ndarray, terms, origin, span: float, mean: float, scale: float) -> dict:
+def _in_days(
+    weights: np.ndarray, terms: Terms, origin: datetime, span: float, mean: float, scale: float
+) -> dict:
     """Undo the scaling, so that the saved model is in pickups and days."""
     line, changes, sines, cosines = np.split(
         weights * scale, np.cumsum([2, CHANGEPOINTS, len(terms)])

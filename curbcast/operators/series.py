@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbcast.columns import HOUR, HOURLY_PICKUPS, PICKUPS, REGION, TIME
-from curbcast.functions.clock import QUARTER_HOUR, slot_of, start_of, whole
+from curbcast.functions.clock import QUARTER_HOUR, floor_hour, floor_time, slot_of, start_of, whole
 from curbcast.operators.joins import task_count
 
 SLOT = "slot"
@@ -60,18 +60,18 @@ def bucket_counts(events: DataFrame, series: Series = DEMAND) -> DataFrame:
     """
     return (
         _placeable(events, series)
-        .groupBy(series.key, series.slot().alias(SLOT))
+        .select(series.key, floor_time(series.time, series.minutes).alias(series.time))
+        .groupBy(series.key, series.time)
         .agg(F.count("*").alias(series.value))
-        .select(series.key, series.start().alias(series.time), series.value)
     )
 
 
 def hourly_sums(counts: DataFrame, *keys: str) -> DataFrame:
     """Sum pickups per key and clock hour, with the number of ``buckets`` that were summed."""
     return (
-        counts.groupBy(*keys, slot_of(TIME, 60).alias(HOUR))
+        counts.withColumn(HOUR, floor_hour(TIME))
+        .groupBy(*keys, HOUR)
         .agg(F.sum(PICKUPS).alias(HOURLY_PICKUPS), F.count("*").alias("buckets"))
-        .withColumn(HOUR, start_of(HOUR, 60))
     )
 
 

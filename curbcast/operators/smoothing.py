@@ -60,7 +60,10 @@ def with_levels(
         values = block[value].to_numpy().astype(float)
         for name, alpha in alphas.items():
             factor = block[alpha][0].as_py() if isinstance(alpha, str) else alpha
-            levels = _levels(values, factor, causal)
+            levels = _levels(values, factor)
+            # A mean of the values cannot leave their range, and its last bit should not either.
+            levels = levels.clip(np.minimum.accumulate(values), np.maximum.accumulate(values))
+            levels = np.append(np.nan, levels[:-1]) if causal else levels
             block = block.append_column(name, pa.array(levels, from_pandas=True))
         return block.filter(~block[IS_HISTORY].to_numpy())
 
@@ -87,8 +90,9 @@ def alpha_scores(
     def sum_errors(block: pa.Table) -> pa.Table:
         block = block.sort_by(SLOT)
         values = block[value].to_numpy().astype(float)
-        levels = np.array([_levels(values, alpha, causal) for alpha in factors])
-        errors = (np.abs(values - levels) / np.maximum(np.abs(values), SMALLEST_ACTUAL))[:, 1:]
+        levels = np.array([_levels(values, alpha) for alpha in factors])
+        actuals, fits = values[1:], levels[:, :-1] if causal else levels[:, 1:]
+        errors = np.abs(actuals - fits) / np.maximum(np.abs(actuals), SMALLEST_ACTUAL)
         own = ~block[IS_HISTORY].to_numpy()[1:]
         is_later = block[SLOT].to_numpy()[1:] >= end
         sums = block.select([key, BLOCK]).take([0] * len(factors))
@@ -129,6 +133,5 @@ def best_alphas(scores: DataFrame, series: Series = DEMAND) -> DataFrame:
     )
 
 
-def _levels(values: np.ndarray, alpha: float, causal: bool) -> np.ndarray:
-    levels = pd.Series(values).ewm(alpha=alpha, adjust=False).mean().to_numpy()
-    return np.append(np.nan, levels[:-1]) if causal else levels
+def _levels(values: np.ndarray, alpha: float) -> np.ndarray:
+    return pd.Series(values).ewm(alpha=alpha, adjust=False).mean().to_numpy()

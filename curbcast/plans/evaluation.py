@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import HOUR, PICKUPS, PREDICTION, REGION, SEASONAL_TREND, TIME
-from curbcast.functions.clock import slot_at, slot_of, start_of
+from curbcast.functions.clock import floor_hour, slot_at, slot_of, start_of
 from curbcast.functions.names import KINDS
 from curbcast.operators.features import (
     CUTOFF,
@@ -77,15 +77,10 @@ def evaluation_roster(sizes: DataFrame, models: str) -> DataFrame:
     return roster.fillna(0).fillna(False).withColumn("skipped_for", reason)
 
 
-def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the feature and evaluation stages on a data folder's counts and models."""
-    output = scratch_folder(spark, "evaluation")
-    return run_evaluation(spark, *scratch_sets(spark, data_dir), data_dir, output)
-
-
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions ranked by the test error of their saved models, with the unweighted mean."""
-    scores = saved_model_scores(spark, data_dir).select(REGION, "test_rows", "mape")
+    sets, output = scratch_sets(spark, data_dir), scratch_folder(spark, "evaluation")
+    scores = run_evaluation(spark, *sets, data_dir, output).select(REGION, "test_rows", "mape")
     average = F.lit(macro_mape(scores)).cast("double")
     return with_rank(scores, "mape_rank", "mape", REGION).withColumn("average_mape", average)
 
@@ -117,14 +112,14 @@ def predict_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved seasonal model, taken apart, at its region's observed hours and a day ahead."""
     counts = read_table(spark, data_dir, "region_demand")
-    observed = counts.select(REGION, slot_of(TIME, 60).alias(HOUR)).distinct()
-    last = slot_of(F.max(TIME), 60)
-    ahead = counts.groupBy(REGION).agg(F.sequence(last + 1, last + HOURS_AHEAD).alias(HOUR))
+    observed = counts.select(REGION, floor_hour(TIME).alias(HOUR)).distinct()
+    first, last = (start_of(slot_of(F.max(TIME), 60) + n, 60) for n in (1, HOURS_AHEAD))
+    next_day = F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
+    ahead = counts.groupBy(REGION).agg(next_day.alias(HOUR))
     hours = observed.withColumn("is_future", F.lit(False)).unionByName(
         ahead.withColumns({HOUR: F.explode(HOUR), "is_future": F.lit(True)})
     )
-    models = read_table(spark, data_dir, "seasonal_models")
-    return with_components(hours.withColumn(HOUR, start_of(HOUR, 60)), models)
+    return with_components(hours, read_table(spark, data_dir, "seasonal_models"))
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import LEVEL, PICKUPS, REGION, SPLIT, TIME
+from curbcast.functions.moments import correlation
 from curbcast.operators.features import (
     MODEL_FEATURES,
     TEST,
@@ -101,16 +102,11 @@ def event_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each standard feature tracks the count on each region's train rows."""
     rows = feature_rows(read_table(spark, data_dir, "region_demand"))
-
-    def correlation(feature: str) -> str:
-        varies = " AND ".join(f"max({x}) - min({x}) >= {LEAST_SPREAD}" for x in (feature, PICKUPS))
-        deviations = f"stddev_pop({feature}) * stddev_pop({PICKUPS})"
-        return f"IF({varies}, covar_pop({feature}, {PICKUPS}) / ({deviations}), NULL) AS {feature}"
-
+    correlations = [correlation(name, PICKUPS, LEAST_SPREAD).alias(name) for name in MODEL_FEATURES]
     return (
         in_split(split_by_month(rows), TRAIN)
         .groupBy(REGION)
-        .agg(F.count("*").alias("train_rows"), *map(F.expr, map(correlation, MODEL_FEATURES)))
+        .agg(F.count("*").alias("train_rows"), *correlations)
         .unpivot([REGION, "train_rows"], MODEL_FEATURES, "feature", "correlation")
         .select(REGION, "feature", "train_rows", "correlation")
     )

@@ -5,18 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import PICKUPS, PREDICTION, REGION, SEASONAL_TREND, TIME
-from curbcast.operators.features import TEST, TRAIN, causal_features, in_split, split_sizes
+from curbcast.operators.features import TEST, TRAIN, in_split, split_sizes
 from curbcast.operators.hybrid import CAUSAL, MIN_FORECAST_ROWS, RESIDUAL, Hybrid
 from curbcast.operators.pooled import fit_pooled, predict_pooled
 from curbcast.operators.tree_params import UNTUNED
+from curbcast.plans.feature_sets import causal_feature_sets
 from curbcast.sources.model_store import ModelStore
 from curbcast.sources.scratch import materialize, scratch_folder
-from curbcast.sources.tables import read_table
-
-
-def causal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The causal feature rows of a data folder's counts, computed once."""
-    return materialize(causal_features(read_table(spark, data_dir, "region_demand")))
 
 
 def forecast_test_rows(rows: DataFrame, hybrid: Hybrid, models: str) -> DataFrame:
@@ -30,21 +25,21 @@ def forecast_test_rows(rows: DataFrame, hybrid: Hybrid, models: str) -> DataFram
 
 def forecast_causal_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts by trees that have the seasonal model's value as a feature."""
-    rows = causal_rows(spark, data_dir)
+    rows = materialize(causal_feature_sets(spark, data_dir))
     forecasts = forecast_test_rows(rows, CAUSAL, scratch_folder(spark, "models"))
     return forecasts.select(REGION, TIME, PICKUPS, "lag_1", SEASONAL_TREND, PREDICTION)
 
 
 def forecast_residual_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts as a seasonal baseline plus the trees' correction of it."""
-    rows = causal_rows(spark, data_dir)
+    rows = materialize(causal_feature_sets(spark, data_dir))
     forecasts = forecast_test_rows(rows, RESIDUAL, scratch_folder(spark, "models"))
     return forecasts.select(REGION, TIME, PICKUPS, "lag_1", "baseline", "correction", PREDICTION)
 
 
 def fit_pooled_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for all regions, however young, by one shared model as reloaded from its files."""
-    rows = causal_rows(spark, data_dir)
+    rows = materialize(causal_feature_sets(spark, data_dir))
     train, test = in_split(rows, TRAIN), in_split(rows, TEST)
     if train.isEmpty():
         return test.select(REGION, TIME, PICKUPS, "lag_1", F.col("lag_1").alias(PREDICTION))

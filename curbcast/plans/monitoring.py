@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import HOUR, PICKUPS, REGION, SEASONAL_TREND, TIME
-from curbcast.functions.clock import slot_at, slot_of
+from curbcast.functions.clock import floor_hour, slot_of, wall_clock
 from curbcast.functions.errors import absolute_error, percentage_error
 from curbcast.operators.features import CUTOFF
 from curbcast.operators.ordering import backfill, with_rank
@@ -23,14 +23,14 @@ def attach_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     Filling never crosses the cutoff, so nothing from the test period reaches a train row. It is
     done on hours, a quarter of the rows, and joined back.
     """
-    counts = read_table(spark, data_dir, "region_demand").withColumn("hour", slot_of(TIME, 60))
+    counts = read_table(spark, data_dir, "region_demand").withColumn(HOUR, floor_hour(TIME))
+    keys = [REGION, HOUR]
     forecasts = latest_forecasts(read_table(spark, data_dir, "issued_forecasts")).select(
-        REGION, slot_of(HOUR, 60).alias("hour"), F.col("yhat").alias(SEASONAL_TREND)
+        *keys, F.col("yhat").alias(SEASONAL_TREND)
     )
-    keys = [REGION, "hour"]
     hours = counts.select(*keys).distinct().join(forecasts, keys, "left")
-    sided = hours.withColumn("is_early", F.col("hour") < slot_at(CUTOFF, 60))
-    filled = backfill(sided, SEASONAL_TREND, [REGION, "is_early"], F.col("hour"))
+    sided = hours.withColumn("is_early", F.col(HOUR) < wall_clock(CUTOFF))
+    filled = backfill(sided, SEASONAL_TREND, [REGION, "is_early"], slot_of(HOUR, 60))
     return counts.join(filled, keys).select(REGION, TIME, PICKUPS, SEASONAL_TREND, "backfilled")
 
 

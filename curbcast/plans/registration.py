@@ -9,7 +9,8 @@ from curbcast.columns import REGION
 from curbcast.functions.names import KINDS, stable_id
 from curbcast.operators.model_files import preprocessors, regional_models
 from curbcast.operators.run_metrics import final_scores, metric_line
-from curbcast.plans.evaluation import saved_model_scores
+from curbcast.plans.evaluation import run_evaluation
+from curbcast.plans.feature_sets import scratch_sets
 from curbcast.sources import schemas
 from curbcast.sources.registry import Registry, with_ready_version
 from curbcast.sources.scratch import cached, scratch_folder
@@ -109,7 +110,8 @@ def log_preprocessors(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_region_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved models' test scores, as read back from the run log."""
     location, registry = _registry_copy(spark, data_dir)
-    log_scores(saved_model_scores(spark, data_dir), location, evaluation="saved models")
+    sets, output = scratch_sets(spark, data_dir), scratch_folder(spark, "evaluation")
+    log_scores(run_evaluation(spark, *sets, data_dir, output), location, evaluation="saved models")
     about, versions = ["run_name", "model_type"], ["seasonal_version", "trees_version"]
     scores = final_scores(registry.runs.read(), REGION, *about, *versions)
     return scores.select(REGION, "run_id", *about, "region_mape", *versions)

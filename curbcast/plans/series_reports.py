@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import HOUR, HOURLY_PICKUPS, PICKUPS, REGION
 from curbcast.functions.clock import whole
+from curbcast.functions.moments import correlation
 from curbcast.operators.features import with_lags
 from curbcast.operators.runs import as_runs, gaps_between, join_runs, run_length
 from curbcast.operators.series import (
@@ -105,17 +106,18 @@ def spike_episodes(counts: DataFrame, series: Series = Series(zero_fill=0)) -> D
     rises = {f"rise_{lag}": value - F.lag(value, lag).over(order) for lag in range(1, n + 1)}
     rows = own_rows(regular_blocks(counts, series, n).withColumns(rises), series)
 
-    # Squaring the comparison and clearing its fractions leaves integers only, so equality is
-    # exact. Decimals are slow, and take over only where longs could overflow.
-    def exceeds(number_type: str) -> str:
-        terms = [f"CAST({rise} AS {number_type})" for rise in rises]
-        total, squares = f"({' + '.join(terms)})", " + ".join(f"{x} * {x}" for x in terms)
-        scatter = f"({n} * ({squares}) - {total} * {total})"
-        return f"{n - 1} * {total} * {total} > {SPIKE_DEVIATIONS**2 * n} * {scatter}"
-
-    total_rise = " + ".join(rises)
-    is_small = f"{' + '.join(f'abs({rise})' for rise in rises)} < 100000000"
-    is_spike = f"{total_rise} > 0 AND IF({is_small}, {exceeds('LONG')}, {exceeds('DECIMAL(19)')})"
+    # Squared and cleared of fractions, the comparison has only integers, so equality is exact.
+    # Decimals are slow, and take over only where longs could overflow.
+    weight = SPIKE_DEVIATIONS**2 * n
+    total_rise = f"({' + '.join(rises)})"
+    in_longs = f"""
+        {n - 1 + weight} * {total_rise} * {total_rise}
+        > {weight * n} * ({" + ".join(f"{rise} * {rise}" for rise in rises)})"""
+    in_decimals = f"""
+        {n - 1 + weight}BD * {total_rise} * {total_rise} > {weight * n} * aggregate(
+            array({", ".join(rises)}), 0::DECIMAL(38), (sum, x) -> sum + x::DECIMAL(19) * x)"""
+    is_small = f"greatest({', '.join(f'abs({rise})' for rise in rises)}) < 10000000"
+    is_spike = f"{total_rise} > 0 AND IF({is_small}, {in_longs}, {in_decimals})"
     spikes = rows.where(is_spike).select(
         series.key,
         F.col(SLOT).alias("first_slot"),
@@ -147,12 +149,10 @@ def demand_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = regular_blocks(_counts(spark, data_dir), history=max(CORRELATED_LAGS))
 
     def summary(lag: int) -> Column:
-        pair = (PICKUPS, f"lag_{lag}")
-        spread = F.sqrt(F.regr_sxx(*pair) * F.regr_syy(*pair))
         return F.struct(
             F.lit(lag).alias("lag_rows"),
-            F.regr_count(*pair).alias("pairs"),
-            F.try_divide(F.regr_sxy(*pair), spread).alias("correlation"),
+            F.count(f"lag_{lag}").alias("pairs"),
+            correlation(f"lag_{lag}", PICKUPS, least_spread=1).alias("correlation"),
         )
 
     return (

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbcast.columns import DELIVERY, LATITUDE, LONGITUDE, REGION, TIME
-from curbcast.functions.clock import month_label, month_of, slot_of
+from curbcast.columns import DELIVERY, LATITUDE, LONGITUDE, PICKUPS, TIME
+from curbcast.functions.clock import month_label, month_of
 from curbcast.functions.text import finite
 from curbcast.operators.cleaning import CITY_BOUNDS, valid_pickups
 from curbcast.operators.features import TEST_MONTHS, TRAIN_MONTHS, WARM_UP, feature_rows_in_months
 from curbcast.operators.regions import with_region
 from curbcast.operators.runs import run_length
+from curbcast.operators.series import bucket_counts, spans
 from curbcast.plans.extraction import saved_regions
 from curbcast.sources.tables import read_table
 from curbcast.sources.trip_csv import MEASURES
@@ -90,21 +91,9 @@ def trip_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the table after each stage, worked out without building the series."""
     trips = read_table(spark, data_dir, "trips")
-    by_region = (
-        with_region(valid_pickups(trips), saved_regions(spark, data_dir))
-        .groupBy(REGION, slot_of(TIME).alias("slot"))
-        .count()
-        .groupBy(REGION)
-        .agg(
-            F.sum("count").alias("valid"),
-            F.sum(F.when(F.col("slot").isNotNull(), F.col("count"))).alias("timed"),
-            F.count("slot").alias("buckets"),
-            F.min("slot").alias("first_slot"),
-            F.max("slot").alias("last_slot"),
-        )
-    )
+    counts = bucket_counts(with_region(valid_pickups(trips), saved_regions(spark, data_dir)))
+    by_region = spans(counts, F.sum(PICKUPS).alias("timed"), F.count("*").alias("buckets"))
     sizes = {
-        "valid": F.col("valid"),
         "timed": F.col("timed"),
         "buckets": F.col("buckets"),
         "series": F.when(run_length() > 1, run_length()),
@@ -113,8 +102,9 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "test": feature_rows_in_months(TEST_MONTHS),
     }
     totals = by_region.agg(*[F.zeroifnull(F.sum(size)).alias(name) for name, size in sizes.items()])
-    raw = trips.agg(F.lit("raw").alias("stage"), F.count("*").alias("row_count"))
-    return raw.unionByName(totals.unpivot([], list(sizes), "stage", "row_count"))
+    read = trips.agg(F.count("*").alias("raw"), F.count_if(CITY_BOUNDS.is_valid()).alias("valid"))
+    early, later = (row.unpivot([], row.columns, "stage", "row_count") for row in (read, totals))
+    return early.unionByName(later)
 
 
 def pickup_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:

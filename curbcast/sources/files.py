@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -46,26 +47,33 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._file_system, self._folder = hadoop_path(spark, folder)
+        self._number, self._content = 0, b"null"
 
     def latest(self) -> tuple[int, dict | None]:
-        """The current record with its number, or ``(0, None)`` before the first."""
-        records = self._file_system.globStatus(self._folder.suffix("/*.json"))
-        if not records:
-            return 0, None
-        path = records[len(records) - 1].getPath()
-        stream = self._file_system.open(path)
-        try:
-            return int(path.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        """The current record with its number, or ``(0, None)`` before the first.
+
+        The folder is listed only once, so a stream does not slow down as its records pile up.
+        """
+        number = self._number or self._highest_listed()
+        while number and self._file_system.exists(self._path(number + 1)):
+            number += 1
+        if number != self._number:
+            with closing(self._file_system.open(self._path(number))) as stream:
+                self._number, self._content = number, stream.readAllBytes()
+        return self._number, json.loads(self._content)
 
     def write(self, number: int, record: dict) -> None:
-        draft = self._folder.suffix(f"/{uuid.uuid4().hex}.draft")
-        stream = self._file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(record, indent=1).encode())
-        finally:
-            stream.close()
-        target = self._folder.suffix(f"/{number:012d}.json")
+        draft, target = self._folder.suffix(f"/{uuid.uuid4().hex}.draft"), self._path(number)
+        content = json.dumps(record, indent=1).encode()
+        with closing(self._file_system.create(draft, False)) as stream:
+            stream.write(content)
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):
             raise ConcurrentWriteError(f"{target.toString()} was written by someone else")
+        self._number, self._content = number, content
+
+    def _path(self, number: int):
+        return self._folder.suffix(f"/{number:012d}.json")
+
+    def _highest_listed(self) -> int:
+        records = self._file_system.globStatus(self._folder.suffix("/*.json"))
+        return int(records[-1].getPath().getName().removesuffix(".json")) if records else 0

@@ -15,14 +15,23 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _made_in_scope: ContextVar[list | None] = ContextVar("scratch folders", default=None)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a single machine may do without one."""
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not named and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
+    return (named or tempfile.gettempdir()).rstrip("/")
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut the lineage of its iterations, which it does only if it is given a folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder that lasts until the application or the ``scratch_scope`` ends."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
-        shared = tempfile.gettempdir()
-    folder = f"{shared.rstrip('/')}/curbcast-{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/curbcast-{label}-{uuid.uuid4().hex}"
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     if (made := _made_in_scope.get()) is None:

@@ -220,6 +220,10 @@ class StoredTable:
 
         self.merge(rows, combine, delivery)
 
+    def compact(self) -> None:
+        """Write the same rows again in few files, after many small appends."""
+        self.replace(self.read(), note=self.note())
+
     def _current(self) -> tuple[int, _Commit]:
         version, record = self._journal.latest()
         return version, _Commit(**record) if record else _Commit(self._file_format)

@@ -9,6 +9,9 @@ from curbcast.sources.lines import number_places, with_place
 from curbcast.sources.local import as_struct
 from curbcast.sources.stored import CSV_OPTIONS, StoredTable
 
+# A backlog is worked off in batches of this size, so that a stop loses only part of the work.
+BATCH_BYTES = 256 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -58,11 +61,12 @@ def read_tuned_params(spark: SparkSession, location: str) -> DataFrame:
 def stream_files(spark: SparkSession, location: str, schema: str, **options: str) -> DataFrame:
     """The Parquet files at a location as they arrive.
 
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
+    ``options`` go to Spark's file source. Without any, batches are limited to ``BATCH_BYTES``.
     """
     if is_file(spark, location):
         # The file source takes a folder or a pattern, but not the path of a single file.
         location = f"{location[:-1]}[{location[-1]}]"
+    options = options or {"maxBytesPerTrigger": str(BATCH_BYTES)}
     return spark.readStream.schema(schema).options(**options).parquet(location)
 
 

@@ -57,7 +57,7 @@ class PickupCounts(TableJob):
     def take(self, batch: DataFrame, delivery: Delivery) -> None:
         # A replayed batch must run again to restore Spark's counters. Its totals are the same, so
         # writing them twice is harmless.
-        self.counts.upsert(batch, [REGION, TIME])
+        self.counts.upsert(batch.repartition(week_of(TIME)), [REGION, TIME])
 
     def read(self) -> DataFrame:
         return self.counts.read()

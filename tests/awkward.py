@@ -151,6 +151,9 @@ def _counts(random: np.random.Generator) -> list[tuple]:
         (10, before_block(3), [1, 2, 3]),
         # Mean 10 and deviation 2, so that 16 is exactly on the limit of a spike.
         (11, "2016-01-05", [13, 7, 11, 9, 10, 10, 16, 13, 7, 11, 9, 10, 10, 17]),
+        (12, "2016-03-12 18:00", noisy(9)),
+        # Constant across the end of a block, where merged moments can be off in the last bit.
+        *((30 + n, before_block(40 + n), [n + 1] * 150) for n in range(12)),
         (FAR_REGION, "2016-02-29 20:00", noisy(40)),
         (FAR_REGION, "2017-03-01", noisy(8)),
     ]
@@ -187,7 +190,7 @@ def _seasonal_models() -> list[tuple]:
     terms = [(1.0, 1, 30.0, -4.0), (1.0, 3, 2.0, 1.0), (7.0, 2, 5.0, 3.0), (24.0, 10, 1.0, 2.0)]
     full = (at("2016-02-25 06:20"), 70.0, 0.4, [(-1.0, 0.3), (6.5, -0.9)], terms)
     bare = (at("2016-01-01"), -3.0, 0.0, [], [])
-    return [(region, *full) for region in (0, 2, 3, 5, 7, 8, 9, 77, FAR_REGION)] + [(1, *bare)]
+    return [(region, *full) for region in (0, 2, 3, 5, 7, 8, 9, 12, 77, FAR_REGION)] + [(1, *bare)]
 
 
 def _tree_models(random: np.random.Generator) -> list[tuple]:
@@ -202,7 +205,7 @@ def _tree_models(random: np.random.Generator) -> list[tuple]:
     special = [on_the_threshold, on_the_threshold, [leaf(0.5)]]
     rows = [
         (region, 15.0, [*map(tree, names, names[::-1]), *special])
-        for region in (0, 1, 3, 4, 5, 7, 9, 77, 88, FAR_REGION)
+        for region in (0, 1, 3, 4, 5, 7, 9, 12, 77, 88, FAR_REGION)
     ]
     return [*rows, (2, 6.0, []), (8, -2.0, [[leaf(1.0)]])]
 

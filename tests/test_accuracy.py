@@ -6,8 +6,10 @@ import pytest
 
 from curbcast.columns import HOUR, HOURLY_PICKUPS, PICKUPS, PREDICTION, REGION, SPLIT, TIME
 from curbcast.operators.features import CUTOFF, TRAIN, in_split
+from curbcast.operators.pooled import fit_pooled, predict_pooled
 from curbcast.operators.tree_params import TreeParams, parse_params
 from curbcast.plans import experiments, forecasting, training
+from curbcast.plans.feature_sets import causal_feature_sets
 from curbcast.plans.feature_sets_sql import BUILD_FEATURE_SETS, CAUSAL_FEATURE_SETS
 from curbcast.plans.monitoring import BANDS, forecast_error_bands
 from curbcast.plans.series_views_sql import HOURLY_DEMAND
@@ -15,10 +17,11 @@ from curbcast.plans.serving_errors import measure_target_leakage
 from curbcast.plans.shared_sql import SCORED_HOURS
 from curbcast.plans.training_sql import RESOLVE_TREE_PARAMS
 from curbcast.plans.trip_reports import trip_measure_quantiles
+from curbcast.sources.scratch import materialize
 from curbcast.sources.stored import StoredTable
 from curbcast.sources.tables import read_tuned_params
 from tests.brute_force import rank_error
-from tests.support import run_sql, to_pandas, tuples
+from tests.support import assert_same_rows, run_sql, to_pandas, tuples
 
 KEY = [REGION, TIME]
 
@@ -121,6 +124,13 @@ def test_the_pooled_model_forecasts_every_region(spark, small_data, causal):
     _assert_beats_the_last_count(found)
 
 
+def test_the_pooled_model_does_not_depend_on_partitioning(spark, medium_data):
+    rows = materialize(causal_feature_sets(spark, medium_data))
+    params = TreeParams(n_estimators=2, max_depth=3)
+    models = [fit_pooled(rows.repartition(tasks), params) for tasks in (2, 7)]
+    assert_same_rows(*[predict_pooled(rows, model) for model in models])
+
+
 def test_the_backtest_refits_on_all_earlier_rows(spark, medium_data):
     found = to_pandas(experiments.backtest_hybrid(spark, medium_data), *KEY)
     rows, week = _expected(medium_data, CAUSAL_FEATURE_SETS), pd.Timedelta(days=7)
@@ -145,7 +155,7 @@ def test_tuning_never_does_worse_than_the_default(spark, small_data, causal):
 def test_tuning_writes_its_trials_and_a_file_that_training_can_read(spark, small_data, tmp_path):
     useless = TreeParams(n_estimators=1, learning_rate=1e-5)
     trials = [useless, TreeParams(n_estimators=20, max_depth=2)]
-    train = in_split(forecasting.causal_rows(spark, small_data), TRAIN)
+    train = in_split(materialize(causal_feature_sets(spark, small_data)), TRAIN)
     experiments.tune_trees(train, str(tmp_path), trials)
     chosen = parse_params(read_tuned_params(spark, f"{tmp_path}/tuned_params"))
     assert set(tuples(chosen, "status", "n_estimators", "max_depth")) == {("tuned", 20, 2)}
@@ -153,7 +163,7 @@ def test_tuning_writes_its_trials_and_a_file_that_training_can_read(spark, small
 
 
 def test_ablation_finds_the_only_feature_that_matters(spark, small_data):
-    rows = forecasting.causal_rows(spark, small_data).selectExpr(
+    rows = materialize(causal_feature_sets(spark, small_data)).selectExpr(
         "* EXCEPT (total_pickups, avg_pickups)",
         f"10 + 40 * pmod(xxhash64({TIME}), 2) AS total_pickups",
         f"double(pmod(xxhash64({TIME}), 2)) AS avg_pickups",

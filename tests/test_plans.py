@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import PICKUPS, REGION, TIME
 from curbcast.functions.clock import start_of
+from curbcast.operators.cleaning import valid_pickups
 from curbcast.operators.features import series_tails
-from curbcast.operators.series import BLOCK, DEMAND, regular_blocks
+from curbcast.operators.regions import MAX_INLINE_CENTRES, Regions, with_region
+from curbcast.operators.series import BLOCK, DEMAND, bucket_counts, regular_blocks
 from curbcast.plans import baselines, feature_sets, region_upkeep, series_reports, series_views
 from curbcast.sources.deliveries import monthly_deliveries
 from curbcast.sources.tables import read_table
@@ -37,6 +39,15 @@ def test_assigning_regions_is_one_pruned_scan_in_the_jvm(spark, small_data):
     assert "vendor_code" not in plan
 
 
+def test_the_generated_distance_code_is_small_enough_to_be_compiled(spark, small_data):
+    regions = Regions({n: (-74 + n / 99, 40 + n / 98) for n in range(MAX_INLINE_CENTRES)}, 0.1, 0.2)
+    pickups = valid_pickups(read_table(spark, small_data, "trips"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        execution = bucket_counts(with_region(pickups, regions))._jdf.queryExecution()
+        code = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
+    assert 4_000 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -64,7 +64,7 @@ def test_separate_crowds_each_get_a_region(spark):
 def test_few_distinct_points_are_all_centres_however_close(spark):
     places = [(-74.0, 40.7), (-74.0, 40.70001), (-73.99999, 40.7), (-73.7, 40.85)]
     regions = _learn(_frame(spark, places * 7), 30)
-    np.testing.assert_allclose(list(regions.centres.values()), places, rtol=1e-13)
+    assert list(regions.centres.values()) == places
 
 
 def test_crowds_smaller_than_a_grid_cell_are_still_divided_well(spark):

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from curbcast.columns import LEVEL, PICKUPS, REGION, TIME
-from curbcast.functions.clock import floor_hour, month_label
+from curbcast.functions.clock import floor_hour, floor_time, month_label, slot_of, start_of
 from curbcast.operators.features import (
     MODEL_FEATURES,
     causal_features,
@@ -50,6 +50,15 @@ def test_the_hour_that_the_session_zone_skips_exists(spark):
     assert tuples(hours) == [(at(f"2016-03-13 {hour:02}:00"), "2016-03", 4) for hour in range(24)]
 
 
+@pytest.mark.parametrize("minutes", [7, 15, 7 * 24 * 60])
+def test_windows_and_slots_agree_on_every_bucket(spark, minutes):
+    times = ["0001-01-09", "1969-12-31 23:59:59.5", "2016-03-13 02:29", "9999-12-01 00:15"]
+    rows = local_frame(spark, [(at(time),) for time in times], "time TIMESTAMP_NTZ")
+    by_slot = start_of(slot_of("time", minutes), minutes)
+    agreement = rows.select((floor_time("time", minutes) == by_slot).alias("agree"))
+    assert tuples(agreement) == [(True,)] * len(times)
+
+
 def test_worked_example_of_features(spark):
     features = feature_rows(counts_frame(spark, OVER_MIDNIGHT), alpha=0.5)
     rows = to_pandas(split_by_month(features), TIME)

@@ -152,6 +152,14 @@ def test_the_command_line_from_csv_files_to_a_second_version(spark, small_data,
     assert tuples(StoredTable(spark, f"{folder}/skipped").read()) == [(1, "no seasonal model")]
 
 
+def test_the_command_line_lists_and_runs_single_jobs(spark, small_data, tmp_path, capsys):
+    main(["jobs"])
+    assert "series_coverage: Each region's gaps" in capsys.readouterr().out
+    main(["run", "audit_trip_rejections", small_data, str(tmp_path), "--format", "csv"])
+    kept = _csv_files(spark, str(tmp_path))["kept"]
+    assert kept.sum() == run_sql(small_data, CLEAN_TRIPS).num_rows
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -1,6 +1,7 @@
 """Stored tables, the model store and the registry: what readers see after stops and repeats."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,16 @@ def test_a_delivery_is_taken_once(spark, tmp_path):
     assert [table.append(spark.range(2), delivery) for delivery in deliveries] == [2, 2, 0, 2]
 
 
+def test_compacting_keeps_the_rows_and_what_was_delivered(spark, tmp_path):
+    table, other_handle = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    for number in range(3):
+        table.append(spark.range(2), Delivery("feed", number))
+        assert other_handle.version() == number + 1
+    table.compact()
+    assert (len(other_handle.folders()), other_handle.read().count()) == (1, 6)
+    assert other_handle.has_taken(Delivery("feed", 2))
+
+
 def test_a_second_writer_of_the_same_record_fails(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.write(1, {"by": "first"})
@@ -77,6 +88,13 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark):
     assert not inside.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "rows")
+
+
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "rows.csv").write_text('extra,value,key\nx,"a, ""b""",7\n')
     assert tuples(read_input(spark, str(tmp_path), PAIRS)) == [(7, 'a, "b"')]
