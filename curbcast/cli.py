@@ -61,7 +61,7 @@ def _add_stages(commands) -> None:
     def add(name: str, purpose: str, locations: str, run: Command) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         for location in locations.split():
-            command.add_argument(location)
+            command.add_argument(location, type=lambda text: text.rstrip("/"))
         command.add_argument("--parameters", dest="file", help="a TOML file")
         command.set_defaults(run=run)
         return command

@@ -18,10 +18,10 @@ def variance(column: str) -> Column:
 
 
 def correlation(x: str, y: str, least_spread: float) -> Column:
-    """Pearson's correlation over the complete pairs; null if either side spans less than given."""
-    sides = [f"IF({other} IS NULL, NULL, {side})" for side, other in ((x, y), (y, x))]
-    both_vary = " AND ".join(f"max({side}) - min({side}) >= {least_spread}" for side in sides)
+    """Pearson's correlation of two SQL expressions that are null in the same rows.
 
-    # corr() itself raises on a constant side, even where its value is not used.
-    deviations = " * ".join(f"stddev_pop({side})" for side in sides)
-    return F.expr(f"IF({both_vary}, covar_pop({x}, {y}) / ({deviations}), NULL)")
+    It is null if either spans less than ``least_spread``, where ``corr`` could raise.
+    """
+    both_vary = f"least(max({x}) - min({x}), max({y}) - min({y})) >= {least_spread}"
+    value = f"covar_pop({x}, {y}) / (stddev_pop({x}) * stddev_pop({y}))"
+    return F.expr(f"IF({both_vary}, {value}, NULL)")

@@ -73,9 +73,9 @@ def fit_trees(
         model = boost(matrix, group[target].to_numpy().astype(float), names, params, max_bins, seed)
         return keyed_row(group, keys, model)
 
-    sized = rows.groupBy(*keys).count().join(settings, keys)
-    level_nodes = F.least(F.pow(2.0, F.col("max_depth") - 1), F.col("count") / 2)
-    too_large = sized.where((F.col("count") > task_rows) | (level_nodes > TASK_LEVEL_NODES))
+    sized = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).join(settings, keys)
+    level_nodes = F.least(F.pow(2.0, F.col("max_depth") - 1), F.col("_rows") / 2)
+    too_large = sized.where((F.col("_rows") > task_rows) | (level_nodes > TASK_LEVEL_NODES))
     on_cluster = []
     for setting in too_large.select(*keys, *PARAM_NAMES, "features").collect():
         key = local_frame(rows.sparkSession, [setting[: len(keys)]], schema[: len(keys)])

@@ -8,24 +8,22 @@ forecast. In the *causal* one, every feature is known before its bucket begins.
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.columns import LEVEL, SPLIT
-from curbcast.functions.clock import month_number, month_of, slot_of, wall_clock
-from curbcast.operators.joins import broadcast_if_small
+from curbcast.columns import LEVEL
+from curbcast.functions.clock import month_number, month_of, slot_of
 from curbcast.operators.series import (
     DEMAND,
     RECORDED,
-    SLOT,
     Series,
     into_blocks,
     join_per_key,
-    newest_rows,
     own_rows,
     regular_blocks,
 )
 from curbcast.operators.smoothing import ALPHAS, alpha_scores, best_alphas, memory, with_levels
+from curbcast.operators.splits import CUTOFF, split_at_cutoff
 
 LAGS = (1, 2, 3, 4)
 WINDOWS = (3, 6)
@@ -38,13 +36,10 @@ ROLLING_FEATURES = tuple(f"rolling_{kind}_{size}" for size in WINDOWS for kind i
 WINDOW_FEATURES = (*LAG_FEATURES, *ROLLING_FEATURES)
 MODEL_FEATURES = (LEVEL, "day_of_week", *WINDOW_FEATURES)
 
-TRAIN, TEST = "train", "test"
-TRAIN_MONTHS = (1, 2)
-TEST_MONTHS = (3,)
-CUTOFF = datetime(2016, 3, 1)
 
-# Jobs that see a series piece by piece cannot tune a factor on all of it, and use this one.
-LIVE_ALPHA = 0.55
+def needed_history(alpha: float | None = None) -> int:
+    """How many earlier rows a feature row depends on, under one factor or under any candidate."""
+    return max(memory(alpha or min(ALPHAS)), max(WINDOWS))
 
 
 def with_lags(blocks: DataFrame, lags: Iterable[int] = LAGS, series: Series = DEMAND) -> DataFrame:
@@ -55,35 +50,33 @@ def with_lags(blocks: DataFrame, lags: Iterable[int] = LAGS, series: Series = DE
     )
 
 
+def window_lags(causal: bool = False) -> range:
+    """The lags that all of ``WINDOW_FEATURES`` are made from."""
+    return range(1, WARM_UP + (2 if causal else 1))
+
+
 def with_rolling(
-    blocks: DataFrame, sizes: Sequence[int] = WINDOWS, series: Series = DEMAND, causal: bool = False
+    lagged: DataFrame, sizes: Sequence[int] = WINDOWS, series: Series = DEMAND, causal: bool = False
 ) -> DataFrame:
     """Add ``rolling_mean_n`` and ``rolling_std_n`` (sample deviation), null until n rows exist.
 
-    They are spelled out over the ``lag_k`` columns, and so stay in generated code. Lags that the
-    rows do not have yet are taken from their block.
+    They are spelled out over the ``lag_k`` columns, which the rows must have. Unlike a sliding
+    frame, that stays in generated code.
     """
-    lags = range(int(causal), int(causal) + max(sizes))
-    terms = [f"lag_{lag}" if lag else f"double(`{series.value}`)" for lag in lags]
-    borrowed = [lag for lag in lags if lag and f"lag_{lag}" not in blocks.columns]
-    statistics = {}
+    terms = [] if causal else [f"double(`{series.value}`)"]
+    terms += [f"lag_{lag}" for lag in range(1, max(sizes) + 1)]
+    means, deviations = {}, {}
     for size in sizes:
-        mean = f"({' + '.join(terms[:size])}) / {size}"
+        mean = f"rolling_mean_{size}"
         squares = " + ".join(f"({term} - {mean}) * ({term} - {mean})" for term in terms[:size])
-        statistics[f"rolling_mean_{size}"] = F.expr(mean)
-        statistics[f"rolling_std_{size}"] = F.expr(f"sqrt(try_divide({squares}, {size - 1}))")
-    rows = with_lags(blocks, borrowed, series).withColumns(statistics)
-    return rows.select(*blocks.columns, *statistics)
-
-
-def with_windows(blocks: DataFrame, series: Series = DEMAND) -> DataFrame:
-    """Add all of the standard ``WINDOW_FEATURES``."""
-    return with_rolling(with_lags(blocks, LAGS, series), WINDOWS, series)
+        means[mean] = F.expr(f"({' + '.join(terms[:size])}) / {size}")
+        deviations[f"rolling_std_{size}"] = F.expr(f"sqrt(try_divide({squares}, {size - 1}))")
+    return lagged.withColumns(means).withColumns(deviations)
 
 
-def drop_incomplete(rows: DataFrame) -> DataFrame:
-    """Drop the rows at the start of each series that lack a window feature."""
-    return rows.dropna(subset=list(WINDOW_FEATURES))
+def drop_warm_up(lagged: DataFrame, causal: bool = False) -> DataFrame:
+    """Drop the rows at the start of each series that would lack a window feature."""
+    return lagged.where(" AND ".join(f"lag_{lag} IS NOT NULL" for lag in window_lags(causal)))
 
 
 def with_calendar(rows: DataFrame, series: Series = DEMAND) -> DataFrame:
@@ -94,7 +87,7 @@ def with_calendar(rows: DataFrame, series: Series = DEMAND) -> DataFrame:
 
 def smoothed_series(counts: DataFrame, series: Series = DEMAND) -> DataFrame:
     """The regular series with its level under each key's ``best_alpha``; one-row keys vanish."""
-    blocks = regular_blocks(counts, series, _history(None)).drop(RECORDED)
+    blocks = regular_blocks(counts, series, needed_history()).drop(RECORDED)
     tuned = join_per_key(blocks, best_alphas(alpha_scores(blocks, series), series), series)
     rows = own_rows(with_levels(tuned, {LEVEL: "best_alpha"}, series), series)
     return rows.select(series.key, series.time, series.value, LEVEL, "best_alpha", "best_mape")
@@ -102,8 +95,8 @@ def smoothed_series(counts: DataFrame, series: Series = DEMAND) -> DataFrame:
 
 def window_features(counts: DataFrame, series: Series = DEMAND) -> DataFrame:
     """The complete rows of the regular series with lags and rolling statistics only."""
-    blocks = with_windows(regular_blocks(counts, series, WARM_UP), series)
-    rows = drop_incomplete(own_rows(blocks, series))
+    lagged = with_lags(regular_blocks(counts, series, WARM_UP), window_lags(), series)
+    rows = with_rolling(drop_warm_up(own_rows(lagged, series)), WINDOWS, series)
     return rows.select(series.key, series.time, series.value, *WINDOW_FEATURES)
 
 
@@ -119,13 +112,13 @@ def feature_rows(
     Without ``alpha``, each key gets the factor that is best on its rows before ``tune_until``,
     and keys with under two such rows vanish.
     """
-    blocks = regular_blocks(counts, series, _history(alpha)).drop(RECORDED)
-    rows = with_lags(blocks, range(1, WARM_UP + causal + 1), series)
+    blocks = regular_blocks(counts, series, needed_history(alpha)).drop(RECORDED)
+    rows = with_lags(blocks, window_lags(causal), series)
     if alpha is None:
         best = best_alphas(alpha_scores(blocks, series, ALPHAS, causal, tune_until), series)
         rows = join_per_key(rows, best.drop("best_mape"), series)
     rows = with_levels(rows, {LEVEL: alpha or "best_alpha"}, series, causal)
-    return _complete(with_rolling(rows, WINDOWS, series, causal), series)
+    return _complete(rows, series, causal)
 
 
 def causal_features(
@@ -139,75 +132,7 @@ def causal_features(
 def features_of_smoothed(smoothed: DataFrame, series: Series = DEMAND) -> DataFrame:
     """The standard features of a series that is already regular and has its level."""
     rows = smoothed.select(series.key, series.time, series.value, LEVEL)
-    return _complete(with_windows(into_blocks(rows, series, WARM_UP), series), series)
-
-
-def series_tails(
-    counts: DataFrame, alpha: float = LIVE_ALPHA, series: Series = DEMAND
-) -> DataFrame:
-    """The few latest counts of each key on which all its current and future features depend.
-
-    The tails of old tails and new counts together are the new tails, in whatever order counts
-    arrive. That makes them the bounded state of incremental and streaming jobs.
-    """
-    rows = counts.select(series.key, series.time, series.value)
-    return newest_rows(rows, _history(alpha) + 1, series)
-
-
-def features_after(
-    tails: DataFrame,
-    counts: DataFrame,
-    causal: bool = False,
-    alpha: float = LIVE_ALPHA,
-    series: Series = DEMAND,
-) -> DataFrame:
-    """The feature rows that new counts add at the end of the series with the given tails."""
-    known = _trimmed(tails, alpha, series)
-    rows = feature_rows(known.unionByName(counts.select(known.columns)), series, causal, alpha)
-    ends = tails.groupBy(series.key).agg(F.max(series.time).alias("_end"))
-    is_new = F.col("_end").isNull() | (F.col(series.time) > F.col("_end"))
-    return rows.join(broadcast_if_small(ends), series.key, "left").where(is_new).drop("_end")
-
-
-def latest_features(
-    tails: DataFrame, alpha: float = LIVE_ALPHA, series: Series = DEMAND
-) -> DataFrame:
-    """The standard features of each key's latest bucket, null where the series is too short.
-
-    Lags reach back as far as the longest window, so a forecast can go on from this row alone.
-    """
-    blocks = regular_blocks(_trimmed(tails, alpha, series), series, _history(alpha))
-    rows = with_rolling(with_lags(blocks, range(1, WARM_UP + 1), series), WINDOWS, series)
-    return newest_rows(own_rows(with_levels(rows, {LEVEL: alpha}, series), series), 1, series)
-
-
-def split_by_month(
-    rows: DataFrame,
-    train_months: Sequence[int] = TRAIN_MONTHS,
-    test_months: Sequence[int] = TEST_MONTHS,
-) -> DataFrame:
-    """Add ``split`` from the ``month`` column, in any year, and drop the other months."""
-    month = F.col("month")
-    split = F.when(month.isin(*train_months), TRAIN).otherwise(TEST)
-    return rows.where(month.isin(*train_months, *test_months)).withColumn(SPLIT, split)
-
-
-def split_at_cutoff(
-    rows: DataFrame, cutoff: datetime = CUTOFF, series: Series = DEMAND
-) -> DataFrame:
-    """Add ``split``: 'train' strictly before the cutoff, and 'test' from it on."""
-    is_early = F.col(series.time) < wall_clock(cutoff)
-    return rows.withColumn(SPLIT, F.when(is_early, TRAIN).otherwise(TEST))
-
-
-def in_split(rows: DataFrame, split: str) -> DataFrame:
-    return rows.where(F.col(SPLIT) == split)
-
-
-def split_sizes(rows: DataFrame, *also: Column, series: Series = DEMAND) -> DataFrame:
-    """Each key's ``train_rows`` and ``test_rows``, and any further aggregates."""
-    sizes = [F.count_if(F.col(SPLIT) == split).alias(f"{split}_rows") for split in (TRAIN, TEST)]
-    return rows.groupBy(series.key).agg(*sizes, *also)
+    return _complete(with_lags(into_blocks(rows, series, WARM_UP), window_lags(), series), series)
 
 
 def feature_rows_in_months(months: Sequence[int], series: Series = DEMAND) -> Column:
@@ -231,22 +156,8 @@ def feature_rows_in_months(months: Sequence[int], series: Series = DEMAND) -> Co
     return F.aggregate(numbers, F.lit(0).cast("long"), add_month)
 
 
-def _history(alpha: float | None) -> int:
-    return max(memory(alpha or min(ALPHAS)), max(WINDOWS))
-
-
-def _trimmed(tails: DataFrame, alpha: float, series: Series) -> DataFrame:
-    """Turn counts that are too old to matter into one empty bucket, so no long gap is filled."""
-    horizon = F.max(SLOT).over(Window.partitionBy(series.key)) - _history(alpha)
-    return tails.withColumn(SLOT, series.slot()).select(
-        series.key,
-        series.start(F.greatest(SLOT, horizon)).alias(series.time),
-        F.when(F.col(SLOT) >= horizon, F.col(series.value)).alias(series.value),
-    )
-
-
-def _complete(blocks: DataFrame, series: Series) -> DataFrame:
-    rows = with_calendar(drop_incomplete(own_rows(blocks, series)), series)
-    return rows.select(
+def _complete(lagged: DataFrame, series: Series, causal: bool = False) -> DataFrame:
+    rows = with_rolling(drop_warm_up(own_rows(lagged, series), causal), WINDOWS, series, causal)
+    return with_calendar(rows, series).select(
         series.key, series.time, series.value, LEVEL, "day_of_week", "month", *WINDOW_FEATURES
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from curbcast.functions.clock import whole
-from curbcast.operators.joins import task_count
+from curbcast.operators.joins import broadcast_if_small, task_count
 from curbcast.operators.series import BLOCK, DEMAND, Series
 
 # Computes one value per row from a model, given as a table of one row, and a table of rows.
@@ -38,7 +38,7 @@ def cogroup_by_block(
     group = [*keys, BLOCK]
     tasks = task_count(rows.sparkSession)
     placed = rows.withColumn(BLOCK, whole(series.slot(), series.block_slots))
-    copies = placed.select(*group).distinct().join(per_key, list(keys))
+    copies = broadcast_if_small(placed.select(*group).distinct()).join(per_key, list(keys))
     sides = [side.toDF(*side.columns).repartition(tasks, *group) for side in (placed, copies)]
     return sides[0].groupBy(*group).cogroup(sides[1].groupBy(*group))
 

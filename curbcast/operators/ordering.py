@@ -1,9 +1,10 @@
 """Order-dependent values that never need a whole key, or a whole table, in one task."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from curbcast.sources.scratch import materialize
@@ -15,6 +16,15 @@ SEGMENT_BITS = 13
 _ROW_BITS = 33
 
 
+def with_previous(
+    rows: DataFrame, name: str, keys: Sequence[str], position: Column, value: Column
+) -> DataFrame:
+    """Add the key's nearest non-null ``value`` at a lower integer position, or null."""
+    latest = F.max_by(value, F.when(value.isNotNull(), position))
+    last = partial(F.last, ignorenulls=True)
+    return _with_earlier(rows, name, keys, position, value, last, F.coalesce, total=latest)
+
+
 def with_earlier_max(
     rows: DataFrame, name: str, keys: Sequence[str], position: Column, value: Column
 ) -> DataFrame:
@@ -41,16 +51,21 @@ def _with_earlier(
     value: Column,
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
+    total: Column | None = None,
 ) -> DataFrame:
-    """A running aggregate in two levels: within each segment, and over a key's segment totals."""
+    """A running aggregate in two levels: within each segment, and over a key's segment totals.
+
+    ``total`` sums up a segment where ``aggregate`` would depend on the order of its rows.
+    """
+    total = aggregate(value) if total is None else total
     scope = [*keys, "_segment"]
     placed = rows.withColumn("_segment", F.shiftright(position, SEGMENT_BITS))
 
-    def before(partition: Sequence[str], order: Column | str):
+    def before(partition: Sequence[str], order: Column | str) -> WindowSpec:
         ordered = Window.partitionBy(*partition).orderBy(order)
         return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    totals = placed.groupBy(*scope).agg(aggregate(value).alias("_total"))
+    totals = placed.groupBy(*scope).agg(total.alias("_total"))
     far = totals.select(*scope, aggregate("_total").over(before(keys, "_segment")).alias("_far"))
     near = placed.withColumn("_near", aggregate(value).over(before(scope, position)))
     earlier = combine(F.col("_near"), F.col("_far"))
@@ -59,14 +74,12 @@ def _with_earlier(
 
 def backfill(rows: DataFrame, column: str, keys: Sequence[str], position: Column) -> DataFrame:
     """Fill a column's nulls from the key's next row that has a value, and add ``backfilled``."""
-    value = F.col(column)
-    known = F.when(value.isNotNull(), F.struct((-position).alias("at"), value.alias("value")))
-    following = F.col("_next.value")
+    value, following = F.col(column), F.col("_next")
     filled = {
         column: F.coalesce(value, following),
         "backfilled": value.isNull() & following.isNotNull(),
     }
-    return with_earlier_max(rows, "_next", keys, -position, known).withColumns(filled).drop("_next")
+    return with_previous(rows, "_next", keys, -position, value).withColumns(filled).drop("_next")
 
 
 def with_rank(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:

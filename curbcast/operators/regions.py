@@ -81,15 +81,24 @@ def with_region(pickups: DataFrame, regions: Regions) -> DataFrame:
     return assigned.select(*pickups.columns, REGION, "squared_distance")
 
 
+def distinct_places(pickups: DataFrame) -> DataFrame:
+    """Each place once, with its number of pickups as ``weight``, for work that scans many times.
+
+    Meters report a fixed number of decimals, so places grow far more slowly than trips do.
+    """
+    return pickups.groupBy(LONGITUDE, LATITUDE).agg(F.count("*").alias("weight"))
+
+
 def region_members(pickups: DataFrame, regions: Regions) -> dict[int, Members]:
-    """Summarise every region's pickups in one scan. Each task sends on one row per region."""
-    totals = (
-        with_region(pickups, regions)
-        .groupBy(REGION)
-        .agg(F.count("*"), F.avg(LONGITUDE), F.avg(LATITUDE), F.sum("squared_distance"))
-    )
+    """Summarise every region's pickups, or ``distinct_places``, in one scan.
+
+    Each task sends on one row per region.
+    """
+    weight = F.col("weight") if "weight" in pickups.columns else F.lit(1)
+    sums = [F.sum(weight * F.col(name)) for name in (LONGITUDE, LATITUDE, "squared_distance")]
+    totals = with_region(pickups, regions).groupBy(REGION).agg(F.sum(weight), *sums)
     found = {
-        region: Members(trips, (longitude, latitude), distance)
+        region: Members(trips, (longitude / trips, latitude / trips), distance)
         for region, trips, longitude, latitude, distance in totals.collect()
     }
     return {region: found.get(region, Members()) for region in regions.centres}

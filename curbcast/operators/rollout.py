@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 
 from curbcast.columns import LEVEL, PICKUPS, PREDICTION, REGION, SEASONAL_TREND, TIME
 from curbcast.functions.clock import QUARTER_HOUR
-from curbcast.operators.features import LAGS, LIVE_ALPHA, WARM_UP, WINDOWS
+from curbcast.operators.features import LAGS, WINDOWS, window_lags
 from curbcast.operators.seasonal import seasonal_value
+from curbcast.operators.tails import LIVE_ALPHA
 from curbcast.operators.trees import Forest
 
 _SCHEMA = f"""
     {REGION} BIGINT, step_no INT, {TIME} TIMESTAMP_NTZ, {SEASONAL_TREND} DOUBLE, {PREDICTION} DOUBLE
 """
-_NEWEST_FIRST = [PICKUPS, *(f"lag_{lag}" for lag in range(1, WARM_UP + 1))]
+_NEWEST_FIRST = [PICKUPS, *(f"lag_{lag}" for lag in window_lags())]
 
 
 def forecast_ahead(
@@ -36,7 +37,8 @@ def forecast_ahead(
             if batch.num_rows:
                 yield _advance(pa.Table.from_batches([batch]), steps, alpha)
 
-    states = latest.select(REGION, TIME, LEVEL, *_NEWEST_FIRST).dropna()
+    # Trees take far more memory than their files suggest; the hint rules out broadcasting them.
+    states = latest.select(REGION, TIME, LEVEL, *_NEWEST_FIRST).dropna().hint("shuffle_hash")
     return states.join(pairs, REGION).mapInArrow(forecast, _SCHEMA)
 
 

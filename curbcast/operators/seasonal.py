@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from curbcast.columns import HOUR, HOURLY_PICKUPS, REGION, TIME
+from curbcast.operators.joins import task_count
 from curbcast.operators.models import (
     Output,
     apply_models,
@@ -103,6 +104,7 @@ def fit_seasonal(
     return (
         cogroup_by_block(hourly, extents, keys, series)
         .applyInArrow(cross_products, keyed_schema(hourly, keys, part_columns))
+        .repartition(task_count(hourly.sparkSession), *keys)
         .groupBy(*keys)
         .applyInArrow(solve, keyed_schema(hourly, keys, schemas.SEASONAL_MODEL))
     )

@@ -8,8 +8,8 @@ from pathlib import Path
 
 from curbcast.operators.boosting import SEED
 from curbcast.operators.cleaning import CITY_BOUNDS, TripBounds
-from curbcast.operators.features import CUTOFF, TEST_MONTHS, TRAIN_MONTHS
 from curbcast.operators.series import DEMAND, Series
+from curbcast.operators.splits import CUTOFF, TEST_MONTHS, TRAIN_MONTHS
 
 
 @dataclass(frozen=True)

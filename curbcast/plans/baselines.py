@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from curbcast.columns import PICKUPS, REGION
 from curbcast.functions.clock import slot_at
 from curbcast.functions.errors import absolute_error, percentage_error
-from curbcast.operators.features import CUTOFF, LAG_FEATURES, LAGS, with_lags
+from curbcast.operators.features import LAG_FEATURES, LAGS, with_lags
 from curbcast.operators.linear import fit_ridge, ridge_prediction
 from curbcast.operators.series import SLOT, block_range, join_per_key, own_rows, regular_blocks
 from curbcast.operators.smoothing import LONGEST_MEMORY, alpha_scores
+from curbcast.operators.splits import CUTOFF
 from curbcast.sources.tables import read_table
 
 # Each naive forecast repeats the count of this many quarter hours earlier.

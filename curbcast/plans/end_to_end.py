@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import REGION
 from curbcast.functions.names import KINDS, TREES
-from curbcast.operators.features import TEST, TRAIN, split_sizes
 from curbcast.operators.model_files import PREPROCESSORS
 from curbcast.operators.regions import with_region
+from curbcast.operators.splits import TEST, TRAIN, split_sizes
 from curbcast.parameters import DEFAULTS, Parameters, load_parameters
 from curbcast.plans.evaluation import run_evaluation
 from curbcast.plans.extraction import load_regions, run_extraction, run_refresh

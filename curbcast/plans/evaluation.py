@@ -8,25 +8,15 @@ from pyspark.sql import functions as F
 from curbcast.columns import HOUR, PICKUPS, PREDICTION, REGION, SEASONAL_TREND, TIME
 from curbcast.functions.clock import floor_hour, slot_at, slot_of, start_of
 from curbcast.functions.names import KINDS
-from curbcast.operators.features import (
-    CUTOFF,
-    TEST,
-    TEST_MONTHS,
-    TRAIN_MONTHS,
-    WARM_UP,
-    feature_rows,
-    feature_rows_in_months,
-    in_split,
-    latest_features,
-    series_tails,
-    split_sizes,
-)
+from curbcast.operators.features import WARM_UP, feature_rows, feature_rows_in_months
 from curbcast.operators.hybrid import STANDARD
 from curbcast.operators.ordering import with_rank
 from curbcast.operators.rollout import forecast_ahead
 from curbcast.operators.scoring import macro_mape, score_predictions
 from curbcast.operators.seasonal import with_components
 from curbcast.operators.series import spans
+from curbcast.operators.splits import CUTOFF, TEST, TEST_MONTHS, TRAIN_MONTHS, in_split, split_sizes
+from curbcast.operators.tails import latest_features, series_tails
 from curbcast.plans.feature_sets import read_sets, scratch_sets
 from curbcast.sources.model_store import load_models, load_pairs
 from curbcast.sources.scratch import materialize, scratch_folder

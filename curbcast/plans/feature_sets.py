@@ -9,17 +9,14 @@ from curbcast.columns import LEVEL, PICKUPS, REGION, SPLIT, TIME
 from curbcast.functions.moments import correlation
 from curbcast.operators.features import (
     MODEL_FEATURES,
-    TEST,
-    TRAIN,
     WINDOW_FEATURES,
     causal_features,
     feature_rows,
     features_of_smoothed,
-    in_split,
-    split_by_month,
     window_features,
 )
 from curbcast.operators.series import Series, bucket_counts
+from curbcast.operators.splits import TEST, TRAIN, in_split, split_by_month
 from curbcast.parameters import DEFAULTS, Parameters
 from curbcast.sources import schemas
 from curbcast.sources.scratch import scratch_folder

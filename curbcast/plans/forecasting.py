@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import PICKUPS, PREDICTION, REGION, SEASONAL_TREND, TIME
-from curbcast.operators.features import TEST, TRAIN, in_split, split_sizes
 from curbcast.operators.hybrid import CAUSAL, MIN_FORECAST_ROWS, RESIDUAL, Hybrid
 from curbcast.operators.pooled import fit_pooled, predict_pooled
+from curbcast.operators.splits import TEST, TRAIN, in_split, split_sizes
 from curbcast.operators.tree_params import UNTUNED
 from curbcast.plans.feature_sets import causal_feature_sets
 from curbcast.sources.model_store import ModelStore

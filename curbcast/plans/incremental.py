@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from curbcast.columns import DELIVERY, HOUR, LEVEL, PICKUPS, REGION, TIME
 from curbcast.functions.clock import month_number
 from curbcast.operators.cleaning import valid_pickups
-from curbcast.operators.features import WINDOW_FEATURES, features_after, series_tails
+from curbcast.operators.features import WINDOW_FEATURES
 from curbcast.operators.regions import Regions, with_region
 from curbcast.operators.scoring import latest_forecasts
 from curbcast.operators.series import bucket_counts
+from curbcast.operators.tails import features_after, series_tails
 from curbcast.plans.extraction import saved_regions
 from curbcast.sources import schemas
 from curbcast.sources.deliveries import monthly_deliveries, split_deliveries

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbcast.operators.cleaning import CITY_BOUNDS, TripBounds, valid_pickups
 from curbcast.sources import schemas
-from curbcast.sources.lines import first_lines, number_places, read_lines
+from curbcast.sources.lines import first_lines, number_places, read_lines, with_header_flag
 from curbcast.sources.scratch import cached, scratch_folder
 from curbcast.sources.stored import StoredTable, publish
 from curbcast.sources.tables import read_input, read_table, table_path
@@ -39,7 +39,7 @@ def run_cleaning(
 
 def publish_parsed_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Sort numbered CSV lines into ``output/trips`` and ``output/quarantine``; returns both."""
-    is_header = F.col("line_no") == 1
+    lines, is_header = with_header_flag(lines), F.col("is_header")
     with cached(parse_trip_lines(lines.where(~is_header), lines.where(is_header))) as parsed:
         readable = parsed.where(F.col("status") == READABLE)
         trips = publish(readable.select("file_name", "line_no", *TRIP_COLUMNS), f"{output}/trips")

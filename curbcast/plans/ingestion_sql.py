@@ -25,10 +25,11 @@ WITH split AS (
         if(trim(f) LIKE '"%"', replace(trim(f)[2:-2], '""', '"'), f)
         FOR f IN regexp_extract_all(line_text || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)] AS fields
     FROM trip_lines),
+headers AS (FROM split QUALIFY line_no = min(line_no) OVER (PARTITION BY file_name)),
 picked AS (
     SELECT l.file_name, l.line_no, l.fields, h.fields AS header,
         [nullif(trim(l.fields[list_position(h.fields, name)], ' '), '') FOR name IN {_NAMES}] AS v
-    FROM split l JOIN split h ON h.file_name = l.file_name AND h.line_no = 1 WHERE l.line_no > 1),
+    FROM split l JOIN headers h ON h.file_name = l.file_name AND h.line_no < l.line_no),
 judged AS (
     SELECT *, CASE
         WHEN NOT list_has_all(header, {_NAMES}) THEN 'missing_column'

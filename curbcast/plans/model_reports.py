@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curbcast.columns import REGION
 from curbcast.functions.names import KINDS, kind_in, model_name, region_in
 from curbcast.operators.model_files import preprocessors, regional_models, unknown_files
-from curbcast.operators.ordering import with_earlier_max
+from curbcast.operators.ordering import with_previous
 from curbcast.operators.run_metrics import final_scores
 from curbcast.operators.trees import feature_usage, tree_depth
 from curbcast.sources.model_store import ModelStore, load_models
@@ -93,7 +93,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     best_version = F.min_by(version, F.struct("mape", -version))
     best = scored.groupBy("model_name").agg(best_version.alias("best"))
     with_score = F.struct(version, "mape")
-    compared = with_earlier_max(scored, "previous", ["model_name"], version, with_score)
+    compared = with_previous(scored, "previous", ["model_name"], version, with_score)
     return compared.join(best, "model_name").select(
         *scored.columns,
         F.col("previous.model_version").alias("previous_version"),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from curbcast.columns import HOUR, PICKUPS, REGION, SEASONAL_TREND, TIME
 from curbcast.functions.clock import floor_hour, slot_of, wall_clock
 from curbcast.functions.errors import absolute_error, percentage_error
-from curbcast.operators.features import CUTOFF
 from curbcast.operators.ordering import backfill, with_rank
 from curbcast.operators.scoring import forecasts_with_actuals, latest_forecasts
+from curbcast.operators.splits import CUTOFF
 from curbcast.sources.tables import read_table
 
 BANDS = {"low": 0.1, "middle": 0.5, "high": 0.9}

@@ -9,7 +9,14 @@ from curbcast.columns import DELIVERY, LATITUDE, LONGITUDE, REGION, TIME
 from curbcast.functions.clock import month_label, month_of
 from curbcast.operators.cleaning import valid_pickups
 from curbcast.operators.clustering import learn_regions
-from curbcast.operators.regions import Members, Regions, refine, region_members, with_region
+from curbcast.operators.regions import (
+    Members,
+    Regions,
+    distinct_places,
+    refine,
+    region_members,
+    with_region,
+)
 from curbcast.operators.scaling import fit_scaler, standardize
 from curbcast.parameters import DEFAULTS
 from curbcast.plans.extraction import saved_regions
@@ -52,7 +59,8 @@ def compare_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions at several counts ``k``, to see where more regions stop paying off."""
     pickups = _pickups(spark, data_dir)
     learned = learn_regions(pickups, fit_scaler(pickups), COMPARED_COUNTS, DEFAULTS.seed)
-    return describe_fits(pickups, learned)
+    with cached(distinct_places(pickups)) as places:
+        return describe_fits(places, learned)
 
 
 def describe_fits(pickups: DataFrame, learned: Mapping[int, Regions]) -> DataFrame:
@@ -73,8 +81,8 @@ def assign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_region_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the saved centres towards the current pickups, keeping their ids, and save them."""
-    with cached(_pickups(spark, data_dir).drop(TIME)) as points:
-        regions, members = refine(points, saved_regions(spark, data_dir), REFINING_ITERATIONS)
+    with cached(distinct_places(_pickups(spark, data_dir))) as places:
+        regions, members = refine(places, saved_regions(spark, data_dir), REFINING_ITERATIONS)
     saved = publish(regions.to_frame(spark), scratch_folder(spark, "centres"))
     sizes = [(region, group.trips) for region, group in members.items()]
     return saved.join(local_frame(spark, sizes, "region BIGINT, trips BIGINT"), REGION).select(

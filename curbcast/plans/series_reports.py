@@ -149,10 +149,11 @@ def demand_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = regular_blocks(_counts(spark, data_dir), history=max(CORRELATED_LAGS))
 
     def summary(lag: int) -> Column:
+        earlier, later = f"lag_{lag}", f"IF(lag_{lag} IS NULL, NULL, {PICKUPS})"
         return F.struct(
             F.lit(lag).alias("lag_rows"),
-            F.count(f"lag_{lag}").alias("pairs"),
-            correlation(f"lag_{lag}", PICKUPS, least_spread=1).alias("correlation"),
+            F.count(earlier).alias("pairs"),
+            correlation(earlier, later, least_spread=1).alias("correlation"),
         )
 
     return (

@@ -8,19 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import PICKUPS, REGION, TIME
-from curbcast.operators.features import (
-    TEST,
-    feature_rows,
-    in_split,
-    latest_features,
-    series_tails,
-    split_by_month,
-)
+from curbcast.operators.features import feature_rows
 from curbcast.operators.hybrid import STANDARD
 from curbcast.operators.joins import broadcast_if_small
 from curbcast.operators.rollout import forecast_ahead
 from curbcast.operators.scoring import score_predictions
 from curbcast.operators.series import DEMAND, spans
+from curbcast.operators.splits import TEST, in_split, split_by_month
+from curbcast.operators.tails import latest_features, series_tails
 from curbcast.plans.evaluation import STEPS_AHEAD
 from curbcast.plans.feature_sets import read_sets, scratch_sets
 from curbcast.plans.training import run_training

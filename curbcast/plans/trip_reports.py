@@ -7,10 +7,11 @@ from curbcast.columns import DELIVERY, LATITUDE, LONGITUDE, PICKUPS, TIME
 from curbcast.functions.clock import month_label, month_of
 from curbcast.functions.text import finite
 from curbcast.operators.cleaning import CITY_BOUNDS, valid_pickups
-from curbcast.operators.features import TEST_MONTHS, TRAIN_MONTHS, WARM_UP, feature_rows_in_months
+from curbcast.operators.features import WARM_UP, feature_rows_in_months
 from curbcast.operators.regions import with_region
 from curbcast.operators.runs import run_length
 from curbcast.operators.series import bucket_counts, spans
+from curbcast.operators.splits import TEST_MONTHS, TRAIN_MONTHS
 from curbcast.plans.extraction import saved_regions
 from curbcast.sources.tables import read_table
 from curbcast.sources.trip_csv import MEASURES

@@ -39,7 +39,15 @@ def number_places(placed: DataFrame, name: str, per_file: bool = False) -> DataF
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line_text`` of the UTF-8 files under a folder, with its place."""
-    return with_place(spark.read.schema("line_text STRING").text(folder, recursiveFileLookup=True))
+    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return with_place(scan).withColumn("line_text", F.rtrim("value", F.lit("\r"))).drop("value")
+
+
+def with_header_flag(lines: DataFrame) -> DataFrame:
+    """Add ``is_header`` to numbered lines: true for the lowest ``line_no`` of each file."""
+    firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("_first"))
+    is_header = (F.col("line_no") == F.col("_first")).alias("is_header")
+    return lines.join(broadcast_if_small(firsts), "file_name").select(*lines.columns, is_header)
 
 
 def first_lines(lines: DataFrame) -> DataFrame:

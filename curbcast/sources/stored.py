@@ -150,9 +150,7 @@ class StoredTable:
         seen = Observation()
         sizes = [F.count_if(F.col(column) == part).alias(part) for part in parts]
         name = self._save(rows.observe(seen, *sizes).write.partitionBy(column))
-        commit.folders = {
-            part: [f"{name}/{column}={part}"] if size else [] for part, size in seen.get.items()
-        }
+        commit.folders = {part: [] for part in parts} | self._partition_folders(name)
         self._commit(version, commit, rows.drop(column).schema, None)
         return seen.get
 
@@ -247,18 +245,17 @@ class StoredTable:
         seen = Observation()
         count = F.count("*").alias("rows")
         if self._partition is None:
-            writer = rows.observe(seen, count).write
+            folders = {_UNPARTITIONED: [self._save(rows.observe(seen, count).write)]}
         else:
             # Rebalancing splits a large partition over many tasks and gathers small ones.
             placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-            placed = placed.observe(seen, count, F.collect_set(_PARTITION).alias("partitions"))
-            writer = placed.write.partitionBy(_PARTITION)
-        name = self._save(writer)
-        found = seen.get
-        if self._partition is None:
-            return {_UNPARTITIONED: [name]}, found["rows"]
-        folders = {str(key): [f"{name}/{_PARTITION}={key}"] for key in found["partitions"]}
-        return folders, found["rows"]
+            name = self._save(placed.observe(seen, count).write.partitionBy(_PARTITION))
+            folders = self._partition_folders(name)
+        return folders, seen.get["rows"]
+
+    def _partition_folders(self, name: str) -> dict[str, list[str]]:
+        children = child_names(self.spark, f"{self.location}/{name}")
+        return {child.split("=")[1]: [f"{name}/{child}"] for child in children if "=" in child}
 
     def _save(self, writer: DataFrameWriter) -> str:
         name = f"data/{uuid.uuid4().hex}"

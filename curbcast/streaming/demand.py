@@ -9,10 +9,11 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from curbcast.columns import LEVEL, PICKUPS, PREDICTION, REGION, SEASONAL_TREND, TIME
-from curbcast.operators.features import WINDOW_FEATURES, latest_features, series_tails
+from curbcast.operators.features import WINDOW_FEATURES
 from curbcast.operators.rollout import forecast_ahead
 from curbcast.operators.runs import as_runs, gaps_between, join_runs_in_blocks, run_length
 from curbcast.operators.series import DEMAND
+from curbcast.operators.tails import latest_features, series_tails
 from curbcast.sources import schemas
 from curbcast.sources.model_store import load_pairs
 from curbcast.sources.scratch import cached, scratch_folder

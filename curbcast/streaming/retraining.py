@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import REGION
 from curbcast.functions.names import KINDS, TREES, kind_in, region_in
-from curbcast.operators.features import LIVE_ALPHA, feature_rows, features_after, series_tails
+from curbcast.operators.features import feature_rows
 from curbcast.operators.hybrid import CAUSAL, MIN_FORECAST_ROWS
 from curbcast.operators.scoring import score_predictions
+from curbcast.operators.tails import LIVE_ALPHA, features_after, series_tails
 from curbcast.operators.tree_params import INVALID, with_params
 from curbcast.sources import schemas
 from curbcast.sources.local import as_struct

@@ -115,7 +115,8 @@ def _trip_lines() -> list[tuple]:
         "spaced_name.csv": [header.replace("fare_amount", " fare_amount"), line()],
         "header_only.csv": [header],
     }
-    return [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)]
+    rows = [(name, *entry) for name, lines in files.items() for entry in enumerate(lines, start=1)]
+    return [*rows, ("excerpt.csv", 7, header), ("excerpt.csv", 9, line(remark="a\rb"))]
 
 
 def _events() -> list[tuple]:

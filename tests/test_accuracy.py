@@ -1,12 +1,15 @@
 """The learned models against held-out rows, and estimates against exact answers."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from curbcast.columns import HOUR, HOURLY_PICKUPS, PICKUPS, PREDICTION, REGION, SPLIT, TIME
-from curbcast.operators.features import CUTOFF, TRAIN, in_split
+from curbcast.operators.hybrid import RESIDUAL
 from curbcast.operators.pooled import fit_pooled, predict_pooled
+from curbcast.operators.splits import CUTOFF, TEST, TRAIN, in_split
 from curbcast.operators.tree_params import TreeParams, parse_params
 from curbcast.plans import experiments, forecasting, training
 from curbcast.plans.feature_sets import causal_feature_sets
@@ -118,6 +121,17 @@ def test_the_correction_improves_its_baseline(spark, small_data, causal):
     assert _errors(found).mean() < _errors(found, "baseline").mean()
 
 
+def test_regions_trained_on_the_cluster_forecast_as_well_as_in_a_task(spark, small_data):
+    rows = materialize(causal_feature_sets(spark, small_data))
+    params = TreeParams(n_estimators=12, max_depth=3, subsample=0.9, colsample_bytree=0.9)
+    largest = rows.groupBy(REGION).count().orderBy("count", ascending=False).limit(1)
+    errors = []
+    for hybrid in (RESIDUAL, replace(RESIDUAL, task_rows=100)):
+        pairs = hybrid.fit(in_split(rows, TRAIN), largest.withColumns(params.columns()))
+        errors.append(_errors(to_pandas(hybrid.predict(in_split(rows, TEST), pairs), TIME)).mean())
+    assert errors[0] != errors[1] == pytest.approx(errors[0], rel=0.1)
+
+
 def test_the_pooled_model_forecasts_every_region(spark, small_data, causal):
     found = to_pandas(forecasting.fit_pooled_trees(spark, small_data), *KEY)
     _assert_rows(found, causal.query("split == 'test'"), "lag_1")

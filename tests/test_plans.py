@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from curbcast.columns import PICKUPS, REGION, TIME
 from curbcast.functions.clock import start_of
 from curbcast.operators.cleaning import valid_pickups
-from curbcast.operators.features import series_tails
 from curbcast.operators.regions import MAX_INLINE_CENTRES, Regions, with_region
 from curbcast.operators.series import BLOCK, DEMAND, bucket_counts, regular_blocks
+from curbcast.operators.tails import series_tails
 from curbcast.plans import baselines, feature_sets, region_upkeep, series_reports, series_views
 from curbcast.sources.deliveries import monthly_deliveries
 from curbcast.sources.tables import read_table

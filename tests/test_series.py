@@ -13,10 +13,10 @@ from curbcast.operators.features import (
     feature_rows,
     features_of_smoothed,
     smoothed_series,
-    split_by_month,
 )
 from curbcast.operators.series import Series, bucket_counts, fill_gaps, own_rows, regular_blocks
 from curbcast.operators.smoothing import alpha_scores, memory, with_levels
+from curbcast.operators.splits import split_by_month
 from curbcast.plans.feature_sets import event_features
 from curbcast.plans.series_reports import spike_episodes
 from curbcast.plans.series_views import region_series
