@@ -48,7 +48,7 @@ def run_features(
         rows = feature_rows(read_input(spark, series, schemas.REGION_DEMAND), parameters.series)
     sets = split_by_month(rows, parameters.train_months, parameters.test_months)
     table = StoredTable(spark, output, file_format=file_format)
-    sizes = table.replace_parts(sets, SPLIT, [TRAIN, TEST])
+    sizes = table.replace_split(sets, SPLIT, [TRAIN, TEST])
     log.info("%d train rows and %d test rows at %s", sizes[TRAIN], sizes[TEST], output)
     return sizes
 

@@ -7,7 +7,7 @@ from curbcast.columns import HOUR, HOURLY_PICKUPS, PICKUPS, REGION
 from curbcast.functions.clock import whole
 from curbcast.functions.moments import correlation
 from curbcast.operators.features import with_lags
-from curbcast.operators.runs import as_runs, gaps_between, join_runs, run_length
+from curbcast.operators.runs import as_runs, join_runs, rest_of_spans, run_length
 from curbcast.operators.series import (
     DEMAND,
     SLOT,
@@ -41,13 +41,7 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col(PICKUPS) == 0).alias("zeros"),
         F.sum(PICKUPS).alias("pickups"),
     )
-
-    # Posts just outside the span turn its leading and trailing zeros into gaps as well.
-    posts = F.explode(F.array(F.col("first_slot") - 1, F.col("last_slot") + 1))
-    fences = totals.select(REGION, posts.alias("first_slot"))
-    fences = fences.withColumn("last_slot", F.col("first_slot"))
-    busy = as_runs(counts.where(F.col(PICKUPS) > 0)).select(fences.columns)
-    empty_runs = gaps_between(busy.unionByName(fences))
+    empty_runs = rest_of_spans(as_runs(counts.where(F.col(PICKUPS) > 0)), totals)
     longest = empty_runs.groupBy(REGION).agg(F.max(run_length()).alias("longest"))
 
     absent = run_length() - F.col("rows")

@@ -141,7 +141,19 @@ class StoredTable:
         self._commit(version, commit, rows.schema, delivery)
         return count
 
-    def replace_parts(self, rows: DataFrame, column: str, parts: Sequence[str]) -> dict[str, int]:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Sequence[str], delivery: Delivery | None = None
+    ) -> None:
+        """Drop the given partitions, and add ``rows`` in their place."""
+        if self.has_taken(delivery):
+            return
+        version, commit = self._current()
+        kept = {key: names for key, names in commit.folders.items() if key not in partitions}
+        written, _ = self._write(rows)
+        commit.folders = {key: kept.get(key, []) + written.get(key, []) for key in kept | written}
+        self._commit(version, commit, rows.schema, delivery)
+
+    def replace_split(self, rows: DataFrame, column: str, parts: Sequence[str]) -> dict[str, int]:
         """Replace the table by one named partition per value of a column; returns their sizes.
 
         ``read_input`` finds each of them at ``location/<part>``.
@@ -184,17 +196,13 @@ class StoredTable:
         """
         if self.has_taken(delivery):
             return
-        version, commit = self._current()
-        if not commit.folders:
-            self.replace(changes, delivery, commit.note)
+        if not self.partitions():
+            self.replace_partitions(changes, [], delivery)
             return
         with cached(changes):
             touched = self._partitions_of(changes)
             rows = combine(self.read(touched), changes).select(changes.columns)
-            written, _ = self._write(rows)
-        kept = {key: names for key, names in commit.folders.items() if key not in touched}
-        commit.folders = kept | written
-        self._commit(version, commit, rows.schema, delivery)
+            self.replace_partitions(rows, touched, delivery)
 
     def fold(
         self,
@@ -203,10 +211,14 @@ class StoredTable:
         delivery: Delivery | None = None,
     ) -> None:
         """Merge by applying an aggregation to the stored rows and the changes together."""
-        if self._partition is None and self.version():
-            self.replace(reduce(self.read().unionByName(changes)), delivery, self.note())
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return reduce(stored.unionByName(new))
+
+        if self.partitions() == [_UNPARTITIONED]:
+            self.replace_partitions(combine(self.read(), changes), [_UNPARTITIONED], delivery)
         else:
-            self.merge(changes, lambda stored, new: reduce(stored.unionByName(new)), delivery)
+            self.merge(changes, combine, delivery)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], delivery: Delivery | None = None

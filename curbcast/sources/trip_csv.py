@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import TIME
-from curbcast.functions.text import csv_fields, to_decimal, to_wall_clock, unquote
+from curbcast.functions.text import csv_fields, is_entirely, to_wall_clock, unquote
 from curbcast.operators.joins import broadcast_if_small
 
 MEASURES = (
@@ -46,17 +46,20 @@ def parse_trip_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
     typed = texts.withColumns(
         {TIME: to_wall_clock(F.col(f"_text_{TIME}"))}
-        | {name: to_decimal(F.col(f"_text_{name}")) for name in MEASURES}
+        | {name: F.col(f"_text_{name}").try_cast("double") for name in MEASURES}
     )
 
     def is_bad(name: str) -> Column:
         return F.col(name).isNull() & (F.col(f"_text_{name}") != "")
 
+    # The cast also takes 'NaN', '1d' and '0x1p3'. One match per line rules those out.
+    numerals = F.concat_ws("", *[f"_text_{name}" for name in MEASURES])
+    has_other_marks = ~is_entirely(numerals, "[-+.0-9eE]*+")
     status = (
         F.when(F.col("_places").isNull(), "missing_column")
         .when(F.size("_fields") != F.col("_width"), "field_count")
         .when(is_bad(TIME), "bad_time")
-        .when(reduce(or_, map(is_bad, MEASURES)), "bad_number")
+        .when(reduce(or_, map(is_bad, MEASURES), has_other_marks), "bad_number")
         .otherwise(READABLE)
     )
     readable = F.col("status") == READABLE

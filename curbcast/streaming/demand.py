@@ -7,11 +7,19 @@ the same way in any order, and recomputes only the regions that a batch mentions
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbcast.columns import LEVEL, PICKUPS, PREDICTION, REGION, SEASONAL_TREND, TIME
+from curbcast.functions.clock import slot_of, week_of
 from curbcast.operators.features import WINDOW_FEATURES
 from curbcast.operators.rollout import forecast_ahead
-from curbcast.operators.runs import as_runs, gaps_between, join_runs_in_blocks, run_length
+from curbcast.operators.runs import (
+    as_runs,
+    gaps_between,
+    join_runs_in_blocks,
+    rest_of_spans,
+    run_length,
+)
 from curbcast.operators.series import DEMAND
 from curbcast.operators.tails import latest_features, series_tails
 from curbcast.sources import schemas
@@ -21,6 +29,8 @@ from curbcast.sources.stored import Delivery
 from curbcast.sources.tables import stream_table
 from curbcast.streaming.job import TableJob
 
+_GAPS = "region BIGINT, first_missing TIMESTAMP_NTZ, last_missing TIMESTAMP_NTZ, buckets BIGINT"
+
 
 class _TailJob(TableJob):
     """Keeps about a hundred latest counts per region, and one result row computed from them."""
@@ -74,26 +84,36 @@ class NextForecast(_TailJob):
 
 
 class FeedGaps(TableJob):
-    """The open gaps between each region's counts. The state is the runs of counts that arrived."""
+    """The open gaps between each region's counts. The only other state is each region's span.
+
+    Gaps are stored by the week in which they end. A batch cannot change one that ends before its
+    earliest count, so those weeks are neither read nor written.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.covered = self.table("covered", "region BIGINT, first_slot BIGINT, last_slot BIGINT")
-        ends = "first_missing TIMESTAMP_NTZ, last_missing TIMESTAMP_NTZ"
-        self.gaps = self.table("gaps", f"region BIGINT, {ends}, buckets BIGINT")
+        self.spans = self.table("spans", "region BIGINT, first_slot BIGINT, last_slot BIGINT")
+        self.gaps = self.table("gaps", _GAPS, partition=week_of("last_missing"))
 
     def take(self, batch: DataFrame, delivery: Delivery) -> None:
+        """The spans move last, so that a replay starts from the same ones."""
         with cached(join_runs_in_blocks(as_runs(batch))) as arrived:
-            self.covered.fold(arrived, join_runs_in_blocks, delivery)
-            changed = arrived.select(REGION).distinct()
-            gaps = gaps_between(self.covered.read().join(changed, REGION, "left_semi")).select(
+            since = arrived.agg(week_of(DEMAND.start(F.min("first_slot") - 1))).first()[0]
+            if since is None:
+                return
+            weeks = [week for week in self.gaps.partitions() if int(week) >= since]
+            missing = self.gaps.read(weeks).withColumns(
+                {"first_slot": slot_of("first_missing"), "last_slot": slot_of("last_missing")}
+            )
+            settled = rest_of_spans(missing, self.spans.read())
+            gaps = gaps_between(settled.unionByName(arrived)).select(
                 REGION,
                 DEMAND.start("first_slot").alias("first_missing"),
                 DEMAND.start("last_slot").alias("last_missing"),
                 run_length().alias("buckets"),
             )
-            unchanged = self.gaps.read().join(changed, REGION, "left_anti")
-            self.gaps.replace(unchanged.unionByName(gaps), delivery)
+            self.gaps.replace_partitions(gaps, weeks, delivery)
+            self.spans.fold(_extent(arrived), _extent, delivery)
 
     def read(self) -> DataFrame:
         return self.gaps.read()
@@ -115,3 +135,9 @@ def stream_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps that remain once all counts have arrived."""
     job = FeedGaps(spark, scratch_folder(spark, "stream"))
     return job.run_available(stream_table(spark, data_dir, "region_demand"))
+
+
+def _extent(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(REGION).agg(
+        F.min("first_slot").alias("first_slot"), F.max("last_slot").alias("last_slot")
+    )

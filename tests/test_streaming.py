@@ -12,6 +12,7 @@ from curbcast.operators.regions import Regions
 from curbcast.plans.extraction import saved_regions
 from curbcast.sources import schemas
 from curbcast.sources.model_store import load_pairs
+from curbcast.sources.stored import Delivery
 from curbcast.sources.tables import read_table, stream_files
 from curbcast.streaming import demand_sql, errors_sql, trips_sql
 from curbcast.streaming.closing import ClosedBuckets
@@ -23,6 +24,7 @@ from tests.support import (
     assert_same_rows,
     at,
     count_rows,
+    counts_frame,
     run_sql,
     stopping_before_commit,
     trip,
@@ -85,10 +87,24 @@ def test_late_counts_correct_the_forecast(spark, awkward_data, tmp_path):
 
 def test_late_counts_shorten_split_and_close_gaps(spark, awkward_data, tmp_path):
     job = FeedGaps(spark, f"{tmp_path}/job")
-    found = Feed(spark, awkward_data, tmp_path, "region_demand").play(job, stop_at="gaps")
+    found = Feed(spark, awkward_data, tmp_path, "region_demand").play(job, stop_at="spans")
     assert_same_rows(found, run_sql(awkward_data, demand_sql.STREAM_FEED_GAPS))
 
 
+def test_gaps_of_earlier_weeks_are_left_alone(spark, tmp_path):
+    job = FeedGaps(spark, f"{tmp_path}/job")
+    days = [["01-01", "01-02", "01-20"], ["02-01"], ["01-31 23:45", "01-25"], ["01-11"]]
+    rows = []
+    for number, batch in enumerate(days):
+        arriving = [(1, at(f"2016-{day}"), 0) for day in batch]
+        first_week = job.gaps.folders(sorted(job.gaps.partitions())[:1])
+        job.take(counts_frame(spark, arriving), Delivery("stream", number))
+        assert set(first_week) <= set(job.gaps.folders())
+        rows += arriving
+    data_dir = write_tables(tmp_path / "data", region_demand=rows)
+    assert_same_rows(job.read(), run_sql(data_dir, demand_sql.STREAM_FEED_GAPS))
+
+
 def test_errors_follow_late_counts_and_newer_issues(spark, awkward_data, tmp_path):
     feed = Feed(spark, awkward_data, tmp_path, "issued_forecasts", "region_demand")
     found = feed.play(ForecastErrors(spark, f"{tmp_path}/job"), stop_at="hours")
