@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from curbcast.columns import PICKUPS, REGION, TIME
-from curbcast.operators.joins import task_count
+from curbcast.operators.joins import broadcast_if_small, task_count
 from curbcast.operators.models import Output, add_outputs, apply_models, keyed_row, keyed_schema
 from curbcast.operators.tree_growing import boost
 from curbcast.operators.tree_params import PARAM_NAMES, TreeParams
 from curbcast.sources import schemas
 from curbcast.sources.local import local_frame
-from curbcast.sources.scratch import enable_checkpoints, materialize, scratch_folder
+from curbcast.sources.scratch import enable_checkpoints, scratch_folder
 
 SEED = 42
 MAX_BINS = 256
@@ -40,7 +40,9 @@ TASK_LEVEL_NODES = 4_096
 
 # Keys differ widely in cost, so they are dealt out in more tasks than usual.
 _TASKS_PER_SLOT = 4
+
 _MLLIB_MAX_DEPTH = 30
+_MLLIB_TASK_ROWS = 100_000
 
 
 def fit_trees(
@@ -73,17 +75,19 @@ def fit_trees(
         model = boost(matrix, group[target].to_numpy().astype(float), names, params, max_bins, seed)
         return keyed_row(group, keys, model)
 
-    sized = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).join(settings, keys)
-    level_nodes = F.least(F.pow(2.0, F.col("max_depth") - 1), F.col("_rows") / 2)
-    too_large = sized.where((F.col("_rows") > task_rows) | (level_nodes > TASK_LEVEL_NODES))
-    on_cluster = []
-    for setting in too_large.select(*keys, *PARAM_NAMES, "features").collect():
-        key = local_frame(rows.sparkSession, [setting[: len(keys)]], schema[: len(keys)])
-        group = rows.join(key, keys, "left_semi")
+    def keys_of(chosen: Sequence[Row]) -> DataFrame:
+        values = [[setting[key] for key in keys] for setting in chosen]
+        return local_frame(rows.sparkSession, values, schema[: len(keys)])
+
+    too_large, on_cluster = _too_large(rows, settings, keys, task_rows), []
+    for setting in too_large:
+        key = keys_of([setting])
+        group = rows.join(F.broadcast(key), keys, "left_semi")
         group = apply_models(group, settings, keys, derived) if derived else group
-        on_cluster.append(_fit_on_cluster(group, key, setting, target, max_bins, seed))
-    if on_cluster:
-        rows = rows.join(materialize(too_large.select(*keys)), keys, "left_anti")
+        trees = _boost_on_cluster(group, setting, target, max_bins, seed)
+        on_cluster.append(key.withColumns({"base_score": F.lit(0.0), "trees": trees}))
+    if too_large:
+        rows = rows.join(broadcast_if_small(keys_of(too_large)), keys, "left_anti")
 
     tasks = _TASKS_PER_SLOT * task_count(rows.sparkSession)
     sides = [side.toDF(*side.columns).repartition(tasks, *keys) for side in (rows, settings)]
@@ -119,13 +123,24 @@ def fit_one_model(
     return Pipeline(stages=[assembler, booster]).fit(rows)
 
 
-def _fit_on_cluster(
-    rows: DataFrame, key: DataFrame, setting: Row, target: str, max_bins: int, seed: int
-) -> DataFrame:
+def _too_large(rows: DataFrame, settings: DataFrame, keys: list[str], task_rows: int) -> list[Row]:
+    """The parameters and ``row_count`` of the keys that one task should not take on."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    sized = sizes.join(settings.select(*keys, *PARAM_NAMES, "features"), keys)
+    level_nodes = F.least(F.pow(2.0, F.col("max_depth") - 1), F.col("row_count") / 2)
+    is_too_large = (F.col("row_count") > task_rows) | (level_nodes > TASK_LEVEL_NODES)
+    return sized.where(is_too_large).collect()
+
+
+def _boost_on_cluster(
+    rows: DataFrame, setting: Row, target: str, max_bins: int, seed: int
+) -> Column:
+    """MLlib draws its bins per partition, so the partitions are made to follow from the rows."""
     params = TreeParams(*(setting[name] for name in PARAM_NAMES))
-    model = fit_one_model(materialize(rows), setting.features, target, params, max_bins, seed)
-    trees = _as_node_lists(rows.sparkSession, model.stages[-1], setting.features)
-    return key.withColumns({"base_score": F.lit(0.0), "trees": trees})
+    tasks = 1 + setting.row_count // _MLLIB_TASK_ROWS
+    spread = rows.repartition(tasks, TIME).sortWithinPartitions(TIME)
+    model = fit_one_model(spread, setting.features, target, params, max_bins, seed)
+    return _as_node_lists(rows.sparkSession, model.stages[-1], setting.features)
 
 
 def _as_node_lists(spark: SparkSession, model: GBTRegressionModel, names: Sequence[str]) -> Column:

@@ -25,6 +25,7 @@ from curbcast.sources.registry import Registry
 from curbcast.sources.stored import StoredTable
 from tests.support import (
     assert_same_rows,
+    count_rows,
     run_sql,
     stopping_before_commit,
     to_pandas,
@@ -152,6 +153,33 @@ def test_the_command_line_from_csv_files_to_a_second_version(spark, small_data,
     assert tuples(StoredTable(spark, f"{folder}/skipped").read()) == [(1, "no seasonal model")]
 
 
+def test_the_command_line_runs_the_stages_one_by_one(spark, awkward_data, tmp_path):
+    (tmp_path / "p.toml").write_text("region_count = 2\nzero_fill = 3")
+    (tmp_path / "tuned.csv").write_text("region,best_params\n")
+    commands = [
+        "clean {data}/trips.parquet {work}",
+        "refresh {work}/pickups {data}/region_centres.parquet {work}",
+        "extract {work}/pickups {work}",
+        "features {work}/series {work}/sets/",
+        "train {work}/sets/train {work}/sets/test {work}/tuned.csv {work}/models",
+        "evaluate {work}/sets/train {work}/sets/test {work}/models {work}",
+        "register {data}/model_files.parquet {work}/registry",
+        "log-preprocessors {data}/model_files.parquet {work}/registry",
+    ]
+    for command in commands:
+        words = [word.format(data=awkward_data, work=tmp_path) for word in command.split()]
+        main([*words, "--parameters", f"{tmp_path}/p.toml"])
+    assert _csv_files(spark, f"{tmp_path}/series")["total_pickups"].median() == 3
+    assert sorted(_csv_files(spark, f"{tmp_path}/ranking")[REGION]) == [0, 1]
+    assert Registry(spark, f"{tmp_path}/registry").runs.version() == 2
+
+
+def test_a_region_that_begins_after_the_cutoff_is_still_trained(spark, tmp_path):
+    data_dir = write_tables(tmp_path, region_demand=count_rows(1, "2017-02-28 20:00", [4] * 20))
+    found = to_pandas(training.train_hybrid_models(spark, data_dir), TIME)
+    assert list(found["prediction"]) == [4] * 15
+
+
 def test_the_command_line_lists_and_runs_single_jobs(spark, small_data, tmp_path, capsys):
     main(["jobs"])
     assert "series_coverage: Each region's gaps" in capsys.readouterr().out
