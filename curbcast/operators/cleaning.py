@@ -1,6 +1,7 @@
 """The rules that separate plausible trips from outliers."""
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import reduce
 from operator import and_
 
@@ -8,16 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.columns import LATITUDE, LONGITUDE, TIME
+from curbcast.functions.clock import wall_clock
 
 
 @dataclass(frozen=True)
 class TripBounds:
-    """Inclusive bounds. The defaults are the New York City area and its usual fares and miles."""
+    """Inclusive bounds. The defaults are the New York City area and its usual fares and miles.
+
+    ``pickup_time`` is open unless it is set. One meter whose clock is off by decades then makes its
+    region's series that long.
+    """
 
     latitude: tuple[float, float] = (40.60, 40.85)
     longitude: tuple[float, float] = (-74.05, -73.70)
     fare: tuple[float, float] = (0.50, 81.0)
     distance: tuple[float, float] = (0.25, 24.43)
+    pickup_time: tuple[datetime, datetime] | None = None
 
     def rules(self) -> dict[str, Column]:
         """The conditions that a valid trip meets, by name. Null and NaN meet none."""
@@ -26,12 +33,15 @@ class TripBounds:
             latitude, longitude = F.col(f"{end}_latitude"), F.col(f"{end}_longitude")
             return latitude.between(*self.latitude) & longitude.between(*self.longitude)
 
-        return {
+        rules = {
             "pickup": in_area("pickup"),
             "dropoff": in_area("dropoff"),
             "fare": F.col("fare_amount").between(*self.fare),
             "distance": F.col("trip_distance").between(*self.distance),
         }
+        if self.pickup_time:
+            rules["time"] = F.col(TIME).between(*map(wall_clock, self.pickup_time))
+        return rules
 
     def is_valid(self) -> Column:
         return reduce(and_, self.rules().values())

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.columns import HOUR, PICKUPS, REGION, SEASONAL_TREND, TIME
-from curbcast.functions.clock import floor_hour, slot_of, wall_clock
+from curbcast.columns import HOUR, HOURLY_PICKUPS, PICKUPS, REGION, SEASONAL_TREND, TIME
+from curbcast.functions.clock import floor_hour, slot_of, wall_clock, whole
 from curbcast.functions.errors import absolute_error, percentage_error
 from curbcast.operators.ordering import backfill, with_rank
 from curbcast.operators.scoring import forecasts_with_actuals, latest_forecasts
+from curbcast.operators.series import hourly_sums
 from curbcast.operators.splits import CUTOFF
 from curbcast.sources.tables import read_table
 
@@ -68,6 +69,28 @@ def daily_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def accuracy_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of every issue, superseded ones included, by its whole hours of notice.
+
+    The other reports score the newest issue, even one made after the fact. Here those stand apart
+    with ``lead_hours`` -1. Only hours with pickups are scored; a positive ``bias`` is too high.
+    """
+    issues = read_table(spark, data_dir, "issued_forecasts").dropna(subset="yhat").distinct()
+    actuals = hourly_sums(read_table(spark, data_dir, "region_demand"), REGION)
+    notice = whole((F.col(HOUR) - F.col("issued_at")).cast("long"), 3600)
+    lead_hours = F.when(F.col("issued_at") <= F.col(HOUR), notice).otherwise(-1)
+    return (
+        issues.join(actuals.where(F.col(HOURLY_PICKUPS) > 0), [REGION, HOUR])
+        .groupBy(lead_hours.alias("lead_hours"))
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.avg(F.col("yhat") - F.col(HOURLY_PICKUPS)).alias("bias"),
+            F.avg(absolute_error(HOURLY_PICKUPS, "yhat")).alias("mae"),
+            F.avg(percentage_error(HOURLY_PICKUPS, "yhat")).alias("mape"),
+        )
+    )
+
+
 def forecast_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of actual minus forecast per region and hour of day, to add to future forecasts."""
     residual = F.col("actual") - F.col("yhat")

@@ -31,3 +31,11 @@ SELECT forecast_date, count(*) AS regions, sum(n)::BIGINT AS scored_hours, avg(m
     sum(mape * n) / sum(n) AS pooled_mape, first(region ORDER BY mape DESC, region) AS worst_region,
     max(mape) AS worst_mape
 FROM regional GROUP BY forecast_date"""
+
+ACCURACY_BY_LEAD_TIME = f"""
+WITH {SCORED_HOURS}
+SELECT greatest(floor((epoch_us(ds) - epoch_us(issued_at)) / 36e8), -1)::BIGINT AS lead_hours,
+    count(*) AS forecasts, avg(yhat - actual) AS bias, avg(abs(yhat - actual)) AS mae,
+    avg(abs(yhat - actual) / actual) AS mape
+FROM (SELECT DISTINCT * FROM issued_forecasts) JOIN actuals USING (region, ds)
+WHERE yhat IS NOT NULL AND actual > 0 GROUP BY lead_hours"""

@@ -22,7 +22,7 @@ from curbcast.parameters import DEFAULTS
 from curbcast.plans.extraction import saved_regions
 from curbcast.sources.deliveries import split_deliveries
 from curbcast.sources.local import local_frame
-from curbcast.sources.scratch import cached, scratch_folder
+from curbcast.sources.scratch import cached, materialize, scratch_folder
 from curbcast.sources.stored import StoredTable, publish
 from curbcast.sources.tables import read_table
 
@@ -73,6 +73,37 @@ def describe_fits(pickups: DataFrame, learned: Mapping[int, Regions]) -> DataFra
     return local_frame(pickups.sparkSession, rows, _FIT)
 
 
+def match_regions(pickups: DataFrame, new: Regions, saved: Regions) -> DataFrame:
+    """For each new region with pickups, the ``saved_region`` that held most of them, and the share.
+
+    Region numbers mean nothing across clusterings, yet tuned parameters and models are filed under
+    them. This says whose a new region can inherit.
+    """
+    before = with_region(distinct_places(pickups), saved).drop("squared_distance")
+
+    # Both sets of distances together would outgrow one generated method.
+    before = materialize(before.withColumnRenamed(REGION, "saved_region"))
+    shared = F.col("shared")
+    return (
+        with_region(before, new)
+        .groupBy(REGION, "saved_region")
+        .agg(F.sum("weight").alias("shared"))
+        .groupBy(REGION)
+        .agg(
+            F.min_by("saved_region", F.struct(-shared, "saved_region")).alias("saved_region"),
+            F.sum(shared).alias("trips"),
+            (F.max(shared) / F.sum(shared)).alias("share"),
+        )
+    )
+
+
+def match_relearned_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the regions again, and name the saved region that each one mostly replaces."""
+    pickups, count = _pickups(spark, data_dir), DEFAULTS.region_count
+    learned = learn_regions(pickups, fit_scaler(pickups), [count], DEFAULTS.seed)
+    return match_regions(pickups, learned[count], saved_regions(spark, data_dir))
+
+
 def assign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid pickup with its nearest saved region."""
     pickups = _pickups(spark, data_dir)

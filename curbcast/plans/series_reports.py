@@ -24,9 +24,13 @@ CORRELATED_LAGS = (1, 2, 3, 4, 96, 672)
 
 SPIKE_WINDOW = 6
 SPIKE_DEVIATIONS = 3
+STUCK_BUCKETS = 8
 PERCENTILES = (50, 90, 99)
 BUSIEST = 5
 
+# Absent counts are 0, and 0 stays 0.
+AS_RECORDED = Series(zero_fill=0)
+
 _HOUR_SLOTS = 4
 _WEEK_HOURS = 7 * 24
 _WEEK_SLOTS = _WEEK_HOURS * _HOUR_SLOTS
@@ -48,9 +52,7 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     invented = (absent + F.col("zeros")) * DEMAND.zero_fill
     return totals.join(longest, REGION, "left").select(
         REGION,
-        DEMAND.start("first_slot").alias("first_bucket"),
-        DEMAND.start("last_slot").alias("last_bucket"),
-        run_length().alias("buckets"),
+        *_run_in_time(DEMAND),
         absent.alias("absent"),
         "zeros",
         F.zeroifnull("longest").alias("longest_empty_run"),
@@ -93,7 +95,7 @@ def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def spike_episodes(counts: DataFrame, series: Series = Series(zero_fill=0)) -> DataFrame:
+def spike_episodes(counts: DataFrame, series: Series = AS_RECORDED) -> DataFrame:
     """Runs of buckets that each exceed the mean of the six before by over three deviations."""
     n, order = SPIKE_WINDOW, series.in_block_order()
     value = F.col(series.value)
@@ -124,12 +126,7 @@ def spike_episodes(counts: DataFrame, series: Series = Series(zero_fill=0)) -> D
         F.min_by("baseline", "first_slot").alias("baseline"),
     )
     return join_runs(spikes, *summaries, series=series).select(
-        series.key,
-        series.start("first_slot").alias("first_bucket"),
-        series.start("last_slot").alias("last_bucket"),
-        run_length().alias("buckets"),
-        "peak_pickups",
-        "baseline",
+        series.key, *_run_in_time(series), "peak_pickups", "baseline"
     )
 
 
@@ -138,6 +135,22 @@ def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spike_episodes(_counts(spark, data_dir))
 
 
+def stuck_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches in which a region reports the very same positive count again and again.
+
+    They point to a frozen feed, and flatter every forecast that repeats the previous count.
+    """
+    blocks = regular_blocks(_counts(spark, data_dir), AS_RECORDED, history=1)
+    repeats = own_rows(with_lags(blocks, [1])).where(f"{PICKUPS} > 0 AND {PICKUPS} = lag_1")
+    runs = repeats.withColumns({"first_slot": F.col(SLOT), "last_slot": F.col(SLOT)})
+    return (
+        join_runs(runs, F.max(PICKUPS).alias(PICKUPS))
+        .withColumn("first_slot", F.col("first_slot") - 1)
+        .where(run_length() >= STUCK_BUCKETS)
+        .select(REGION, *_run_in_time(DEMAND), PICKUPS)
+    )
+
+
 def demand_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each region's demand follows its recent, daily and weekly past."""
     blocks = regular_blocks(_counts(spark, data_dir), history=max(CORRELATED_LAGS))
@@ -204,5 +217,13 @@ def busiest_regions_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return busiest.join(totals, HOUR).select(HOUR, "demand_rank", REGION, "pickups", share)
 
 
+def _run_in_time(series: Series) -> list[Column]:
+    return [
+        series.start("first_slot").alias("first_bucket"),
+        series.start("last_slot").alias("last_bucket"),
+        run_length().alias("buckets"),
+    ]
+
+
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "region_demand")

@@ -36,6 +36,15 @@ SELECT region, min(t) AS first_bucket, max(t) AS last_bucket, count(*) AS bucket
     max(c) AS peak_pickups, arg_min(total, t) / 6 AS baseline
 FROM spikes GROUP BY region, run"""
 
+STUCK_COUNTERS = f"""
+WITH {_UNFILLED},
+runs AS (
+    SELECT *, n - row_number() OVER (PARTITION BY region, c ORDER BY t) AS run
+    FROM unfilled WHERE c > 0)
+SELECT region, min(t) AS first_bucket, max(t) AS last_bucket, count(*) AS buckets,
+    c AS total_pickups
+FROM runs GROUP BY region, c, run HAVING buckets >= 8"""
+
 DEMAND_AUTOCORRELATION = f"""
 WITH {SERIES},
 wanted AS (SELECT region, n, y, unnest([1, 2, 3, 4, 96, 672]) AS lag_rows FROM series)

@@ -13,6 +13,8 @@ from curbcast.plans.extraction import saved_regions
 from curbcast.plans.region_upkeep import (
     compare_region_counts,
     fit_regions,
+    match_regions,
+    match_relearned_regions,
     update_centres,
     update_centres_by_delivery,
 )
@@ -96,6 +98,18 @@ def test_learned_regions_are_as_good_as_kmeans_on_all_points(spark, small_data,
         assert fit["squared_distance"].sum() < 1.1 * brute_force.kmeans_cost(points / scale, k)
 
 
+def test_a_new_region_is_matched_with_the_saved_one_that_held_most_of_it(spark):
+    saved = Regions({7: (0.0, 0.0), 4: (2.0, 0.0), 9: (10.0, 0.0), 8: (12.0, 0.0)}, 1.0, 1.0)
+    new = Regions({0: (1.0, 0.0), 1: (11.0, 0.0), 2: (99.0, 0.0)}, 1.0, 1.0)
+    pickups = _frame(spark, [(x, 0.0) for x in (0, 0, 0, 2, 10, 12)])
+    assert tuples(match_regions(pickups, new, saved)) == [(0, 7, 4, 0.75), (1, 8, 2, 0.5)]
+
+
+def test_relearned_regions_are_matched_with_all_their_trips(spark, small_data):
+    matched, fitted = match_relearned_regions(spark, small_data), fit_regions(spark, small_data)
+    assert tuples(matched, REGION, "trips") == tuples(fitted, REGION, "trips")
+
+
 def test_centres_follow_the_deliveries(spark, awkward_data):
     trips = read_table(spark, awkward_data, "trips")
     valid = to_pandas(valid_trips(trips), *PLACE)

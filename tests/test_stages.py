@@ -15,7 +15,7 @@ from curbcast.plans import end_to_end, evaluation, experiments, extraction, fore
 from curbcast.plans.baselines import fit_linear_baseline
 from curbcast.plans.extraction_sql import REFRESH_REGION_SERIES
 from curbcast.plans.feature_sets import read_sets
-from curbcast.plans.ingestion import run_ingestion
+from curbcast.plans.ingestion import run_cleaning, run_ingestion
 from curbcast.plans.ingestion_sql import CLEAN_TRIPS, READ_TRIP_FILES
 from curbcast.plans.region_upkeep import compare_region_counts, update_centres_by_delivery
 from curbcast.plans.shared_sql import FEATURE_SETS, IS_VALID, TRIP_COUNTS, series_of
@@ -25,10 +25,12 @@ from curbcast.sources.registry import Registry
 from curbcast.sources.stored import StoredTable
 from tests.support import (
     assert_same_rows,
+    at,
     count_rows,
     run_sql,
     stopping_before_commit,
     to_pandas,
+    trip,
     tuples,
     write_tables,
 )
@@ -59,6 +61,16 @@ def test_a_faulty_parameter_file_is_refused(tmp_path, text):
         load_parameters(tmp_path / "p.toml")
 
 
+def test_wrong_clocks_are_removed_once_times_are_bounded(spark, tmp_path):
+    times = [at("2016-03-13 02:30"), at("2084-01-01"), None]
+    write_tables(tmp_path, trips=[trip(tpep_pickup_datetime=time) for time in times])
+    bound = "pickup_time = [2016-01-01T00:00:00, 2016-03-13T02:30:00]"
+    (tmp_path / "p.toml").write_text(f"[bounds]\n{bound}")
+    bounds = load_parameters(tmp_path / "p.toml").bounds
+    pickups = run_cleaning(spark, f"{tmp_path}/trips.parquet", f"{tmp_path}/out", bounds)
+    assert tuples(pickups, TIME) == [(times[0],)]
+
+
 def test_ingestion_reads_real_files_and_accounts_for_every_bad_line(spark, awkward_data, tmp_path):
     lines = run_sql(awkward_data, "FROM trip_lines ORDER BY line_no").to_pandas()
     (tmp_path / "raw").mkdir()
