@@ -2,48 +2,38 @@
 
 MLlib trains one model at a time and needs a Spark job per tree level, which for thousands of keys
 with hundreds of trees each would take days. So the keys are spread over the cluster, and a task
-boosts each of its keys on histograms. Sizes are measured first: a key that is too large for a task
-is trained by MLlib on the whole cluster instead, and saved in the same form.
+boosts each of its keys on histograms. A key that is too long for a task is cut into blocks whose
+histograms are added up. That changes where the work is done, and nothing about the model.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from curbcast.columns import PICKUPS, REGION, TIME
+from curbcast.operators.block_boosting import boost_in_blocks
 from curbcast.operators.joins import broadcast_if_small, task_count
-from curbcast.operators.models import Output, add_outputs, apply_models, keyed_row, keyed_schema
+from curbcast.operators.models import Output, add_outputs, keyed_row, keyed_schema
+from curbcast.operators.series import DEMAND, Series
 from curbcast.operators.tree_growing import boost
 from curbcast.operators.tree_params import PARAM_NAMES, TreeParams
 from curbcast.sources import schemas
-from curbcast.sources.local import local_frame
-from curbcast.sources.scratch import enable_checkpoints, scratch_folder
+from curbcast.sources.scratch import materialize
 
 SEED = 42
 MAX_BINS = 256
 
-# The column in which an MLlib model gives its value.
-BOOSTED = "_boosted"
-
-# What one task takes on: 28 years of quarter hours, and the nodes of one tree level. Either needs
-# a few hundred megabytes.
+# What one task takes on: 28 years of quarter hours, which need a few hundred megabytes.
 TASK_ROWS = 1_000_000
-TASK_LEVEL_NODES = 4_096
 
 # Keys differ widely in cost, so they are dealt out in more tasks than usual.
 _TASKS_PER_SLOT = 4
 
-_MLLIB_MAX_DEPTH = 30
-_MLLIB_TASK_ROWS = 100_000
-
 
 def fit_trees(
     rows: DataFrame,
@@ -59,111 +49,69 @@ def fit_trees(
 
     ``settings`` has one row per key with the tree parameters and ``features``, an array of column
     names. ``derived`` adds columns to a key's rows from its settings row, which may hold another
-    model. ``rows`` is read twice, so it should be stored.
+    model.
+
+    Models that differ only in keys which ``rows`` lacks share one copy of their rows. With
+    ``until`` in the settings, each learns from those before that time. Unless the settings also
+    bound the shared rows by a ``row_count``, ``rows`` is read twice and should be stored.
     """
-    keys, derived = list(keys), derived or {}
-    schema = keyed_schema(rows, keys, schemas.TREE_MODEL)
+    keys, shared = list(keys), shared_keys(rows, keys)
+    schema = keyed_schema(settings, keys, schemas.TREE_MODEL)
     no_model = to_arrow_schema(schema).empty_table()
 
-    def fit(group: pa.Table, setting: pa.Table) -> pa.Table:
-        if not group.num_rows or not setting.num_rows:
-            return no_model
-        group = add_outputs(setting, group.sort_by(TIME), derived)
-        names = setting["features"][0].as_py()
-        matrix = np.column_stack([group[name].to_numpy().astype(float) for name in names])
-        params = TreeParams(**setting.select(PARAM_NAMES).to_pylist()[0])
-        model = boost(matrix, group[target].to_numpy().astype(float), names, params, max_bins, seed)
-        return keyed_row(group, keys, model)
-
-    def keys_of(chosen: Sequence[Row]) -> DataFrame:
-        values = [[setting[key] for key in keys] for setting in chosen]
-        return local_frame(rows.sparkSession, values, schema[: len(keys)])
-
-    too_large, on_cluster = _too_large(rows, settings, keys, task_rows), []
-    for setting in too_large:
-        key = keys_of([setting])
-        group = rows.join(F.broadcast(key), keys, "left_semi")
-        group = apply_models(group, settings, keys, derived) if derived else group
-        trees = _boost_on_cluster(group, setting, target, max_bins, seed)
-        on_cluster.append(key.withColumns({"base_score": F.lit(0.0), "trees": trees}))
-    if too_large:
-        rows = rows.join(broadcast_if_small(keys_of(too_large)), keys, "left_anti")
-
-    tasks = _TASKS_PER_SLOT * task_count(rows.sparkSession)
-    sides = [side.toDF(*side.columns).repartition(tasks, *keys) for side in (rows, settings)]
-    in_tasks = sides[0].groupBy(*keys).cogroup(sides[1].groupBy(*keys)).applyInArrow(fit, schema)
-    return reduce(DataFrame.unionByName, on_cluster, in_tasks)
-
-
-def fit_one_model(
-    rows: DataFrame,
-    features: Sequence[str],
-    target: str,
-    params: TreeParams,
-    max_bins: int = MAX_BINS,
-    seed: int = SEED,
-) -> PipelineModel:
-    """Boost a single model on all rows with MLlib, which has no penalties on leaf values."""
-    enable_checkpoints(rows.sparkSession)
-    booster = GBTRegressor(
-        featuresCol="_features",
-        labelCol=target,
-        predictionCol=BOOSTED,
-        maxIter=params.n_estimators,
-        # MLlib's gradient of the squared error is twice the residual.
-        stepSize=params.learning_rate / 2,
-        maxDepth=min(params.max_depth, _MLLIB_MAX_DEPTH),
-        subsamplingRate=params.subsample,
-        featureSubsetStrategy=str(float(params.colsample_bytree)),
-        minInstancesPerNode=max(1, int(np.ceil(params.min_child_weight))),
-        maxBins=max_bins,
-        seed=seed,
-    )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-    return Pipeline(stages=[assembler, booster]).fit(rows)
-
-
-def _too_large(rows: DataFrame, settings: DataFrame, keys: list[str], task_rows: int) -> list[Row]:
-    """The parameters and ``row_count`` of the keys that one task should not take on."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
-    sized = sizes.join(settings.select(*keys, *PARAM_NAMES, "features"), keys)
-    level_nodes = F.least(F.pow(2.0, F.col("max_depth") - 1), F.col("row_count") / 2)
-    is_too_large = (F.col("row_count") > task_rows) | (level_nodes > TASK_LEVEL_NODES)
-    return sized.where(is_too_large).collect()
-
-
-def _boost_on_cluster(
-    rows: DataFrame, setting: Row, target: str, max_bins: int, seed: int
-) -> Column:
-    """MLlib draws its bins per partition, so the partitions are made to follow from the rows."""
-    params = TreeParams(*(setting[name] for name in PARAM_NAMES))
-    tasks = 1 + setting.row_count // _MLLIB_TASK_ROWS
-    spread = rows.repartition(tasks, TIME).sortWithinPartitions(TIME)
-    model = fit_one_model(spread, setting.features, target, params, max_bins, seed)
-    return _as_node_lists(rows.sparkSession, model.stages[-1], setting.features)
-
-
-def _as_node_lists(spark: SparkSession, model: GBTRegressionModel, names: Sequence[str]) -> Column:
-    """An MLlib ensemble as a ``trees`` value, by way of the node table that MLlib saves."""
-    location = f"{scratch_folder(spark, 'ensemble')}/model"
-    model.save(location)
-    nodes = spark.read.parquet(f"{location}/data").select("treeID", "nodeData.*")
-    is_split = F.col("leftChild") >= 0
-
-    # MLlib goes left at the threshold too, so it is moved up by the last bit.
-    edge = F.get("split.leftCategoriesOrThreshold", 0)
-    threshold = edge + F.greatest(F.abs(edge) * 2.0**-52, F.lit(1e-300))
-    weight = F.get(F.lit(list(model.treeWeights)), F.col("treeID"))
-    node = F.struct(
-        F.when(is_split, F.get(F.lit(list(names)), F.col("split.featureIndex"))).alias("feature"),
-        F.when(is_split, threshold).alias("threshold"),
-        F.when(is_split, F.col("leftChild")).alias("left_node"),
-        F.when(is_split, F.col("rightChild")).alias("right_node"),
-        F.when(~is_split, F.col("prediction") * weight).alias("leaf_value"),
+    def examples(group: pa.Table, setting: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        group = add_outputs(setting, group, derived or {})
+        names = [*setting["features"][0].as_py(), target]
+        *features, values = (group[name].to_numpy().astype(float) for name in names)
+        return np.column_stack(features), values, group["_lot"].to_numpy().view(np.uint64)
+
+    def fit(group: pa.Table, choices: pa.Table) -> pa.Table:
+        group, models = group.sort_by(TIME), []
+        for setting in (choices.slice(index, 1) for index in range(choices.num_rows)):
+            own = group
+            if "until" in setting.column_names:
+                own = group.filter(pc.less(group[TIME], setting["until"][0]))
+            if own.num_rows:
+                params = TreeParams(**setting.select(PARAM_NAMES).to_pylist()[0])
+                names = setting["features"][0].as_py()
+                model = boost(*examples(own, setting), names, params, max_bins, seed)
+                models.append(keyed_row(setting, keys, model))
+        return pa.concat_tables(models or [no_model])
+
+    def in_tasks(short: DataFrame) -> DataFrame:
+        tasks = _TASKS_PER_SLOT * task_count(rows.sparkSession)
+        left, right = (
+            side.toDF(*side.columns).repartition(tasks, *shared).groupBy(*shared)
+            for side in (short, settings)
+        )
+        return left.cogroup(right).applyInArrow(fit, schema)
+
+    rows, sizes = rows.withColumn("_lot", F.xxhash64(TIME)), settings
+    if "row_count" not in settings.columns:
+        sizes = rows.groupBy(*shared).agg(F.count("*").alias("row_count"))
+    long_keys = sizes.where(F.col("row_count") > task_rows).select(*shared)
+    if long_keys.isEmpty():
+        return in_tasks(rows)
+
+    long_keys = broadcast_if_small(long_keys)
+    models = in_tasks(rows.join(long_keys, shared, "left_anti"))
+    long = materialize(settings.join(long_keys, shared, "left_semi"))
+    blocks = Series(block_slots=min(task_rows, DEMAND.block_slots))
+    own_rows = rows_per_model(rows, long, keys)
+    return models.unionByName(
+        boost_in_blocks(own_rows, long, keys, examples, max_bins, seed, blocks)
     )
 
-    def listed(item: Column, order: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(order, item.alias("item"))))["item"]
 
-    trees = nodes.groupBy("treeID").agg(listed(node, "id").alias("nodes"))
-    return trees.agg(listed(F.col("nodes"), "treeID")).scalar()
+def shared_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [key for key in keys if key in rows.columns]
+
+
+def rows_per_model(
+    rows: DataFrame, settings: DataFrame, keys: Sequence[str], time: str = TIME
+) -> DataFrame:
+    """A copy of its rows for each model of ``settings``, under all of its ``keys``."""
+    if "until" not in settings.columns:
+        return rows.join(settings.select(*keys), shared_keys(rows, keys))
+    copies = rows.join(settings.select(*keys, "until"), shared_keys(rows, keys))
+    return copies.where(F.col(time) < F.col("until")).drop("until")

@@ -8,14 +8,21 @@ On that scale fixed bins fit every region. MLlib would otherwise place bins from
 model would depend on how the rows happen to be partitioned.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+import math
+import uuid
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import LEVEL, PICKUPS, PREDICTION
-from curbcast.operators.boosting import BOOSTED, SEED, fit_one_model
+from curbcast.operators.boosting import SEED
 from curbcast.operators.features import MODEL_FEATURES
 from curbcast.operators.tree_params import TreeParams
+from curbcast.sources.files import Journal
+from curbcast.sources.scratch import enable_checkpoints
 
 POOLED_PARAMS = TreeParams(n_estimators=8, learning_rate=0.5, max_depth=5, min_child_weight=20.0)
 BINS = 24
@@ -27,17 +34,47 @@ _IS_BINNED = {"ml_attr": {"type": "nominal", "num_vals": BINS}}
 def fit_pooled(
     rows: DataFrame, params: TreeParams = POOLED_PARAMS, seed: int = SEED
 ) -> PipelineModel:
-    """Fit on causal feature rows. The region is no input."""
+    """Fit on causal feature rows. The region is no input, and MLlib has no leaf penalties."""
     inputs = list(_INPUTS.values())
     examples = _with_inputs(rows).select(*inputs, _departure(PICKUPS).alias("_target"))
-    return fit_one_model(examples, inputs, "_target", params, BINS, seed)
+    booster = GBTRegressor(
+        featuresCol="_features",
+        labelCol="_target",
+        predictionCol="_boosted",
+        maxIter=params.n_estimators,
+        # MLlib's gradient of the squared error is twice the residual.
+        stepSize=params.learning_rate / 2,
+        maxDepth=params.max_depth,
+        subsamplingRate=params.subsample,
+        featureSubsetStrategy=str(float(params.colsample_bytree)),
+        minInstancesPerNode=max(1, math.ceil(params.min_child_weight)),
+        maxBins=BINS,
+        seed=seed,
+    )
+    enable_checkpoints(rows.sparkSession)
+    assembler = VectorAssembler(inputCols=inputs, outputCol="_features")
+    return Pipeline(stages=[assembler, booster]).fit(examples)
 
 
 def predict_pooled(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    prediction = F.col(LEVEL) + F.col(BOOSTED) * _unit()
+    prediction = F.col(LEVEL) + F.col("_boosted") * _unit()
     return model.transform(_with_inputs(rows)).select(*rows.columns, prediction.alias(PREDICTION))
 
 
+def save_pooled(spark: SparkSession, model: PipelineModel, folder: str) -> None:
+    """Make this the folder's current model, once it is written whole."""
+    journal, name = Journal(spark, f"{folder}/_commits"), uuid.uuid4().hex
+    model.save(f"{folder}/{name}")
+    journal.write(journal.latest()[0] + 1, {"model": name})
+
+
+def load_pooled(spark: SparkSession, folder: str) -> PipelineModel:
+    _, record = Journal(spark, f"{folder}/_commits").latest()
+    if not record:
+        raise FileNotFoundError(f"no complete model at {folder}")
+    return PipelineModel.load(f"{folder}/{record['model']}")
+
+
 def _unit() -> Column:
     return F.expr(f"sqrt(greatest({LEVEL}, 1D))")
 

@@ -1,153 +1,172 @@
-"""The arithmetic of one boosting task: histogram trees on squared error.
+"""The arithmetic of boosting: histogram trees on squared error.
 
 Gains and leaf values follow Chen and Guestrin (KDD 2016). With squared error every row has the
 weight 1, so a node's weight is its row count.
+
+All that is learned from rows is learned through sums, and residuals are rounded to a grid on which
+those sums are exact. So a model does not depend on the order of its rows, or on how they are
+divided between tasks.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from curbcast.operators.tree_params import TreeParams
 
+# The nodes of a level whose histograms are held together.
+NODES_AT_ONCE = 256
+
 _LEAST_GAIN = 1e-6
 
 # Keeps the score of an empty side finite when reg_lambda is 0.
 _LEAST_RIDGE = 1e-3
 
+# Features are told apart by this many bits. That bounds their distinct values, and noise in their
+# last digits never decides a split.
+_FEATURE_BITS = 17
 
-def boost(
-    matrix: np.ndarray,
-    target: np.ndarray,
-    names: Sequence[str],
-    params: TreeParams,
-    max_bins: int,
-    seed: int,
-) -> dict[str, pa.Array]:
-    """Fit trees one after another to what is left of the target; returns a model's columns."""
-    random = np.random.default_rng(seed)
-    codes, thresholds = _binned(matrix, max_bins)
-    grower = _Grower(codes, thresholds.shape[1], params)
-    used_features = max(1, int(params.colsample_bytree * len(names)))
-    base_score = target.mean()
-    residuals = target - base_score
-    trees = []
-    for _ in range(params.n_estimators):
-        sampled = random.random(len(target)) < params.subsample if params.subsample < 1 else None
-        unused = random.permutation(len(names))[used_features:]
-        cuts, children, values, leaves = grower.grow(residuals, sampled, unused)
-        residuals -= values[leaves]
-        trees.append((cuts, children, values))
-
-    cuts, children, values = (np.concatenate(part) for part in zip(*trees))
-    is_leaf = children[:, 0] == children[:, 1]
-    nodes = {
-        "feature": pa.array(names).take(pa.array(cuts // grower.bins, mask=is_leaf)),
-        "threshold": pa.array(thresholds.take(cuts), mask=is_leaf),
-        "left_node": pa.array(children[:, 0], pa.int32(), mask=is_leaf),
-        "right_node": pa.array(children[:, 1], pa.int32(), mask=is_leaf),
-        "leaf_value": pa.array(values, mask=~is_leaf),
-    }
-    starts = np.cumsum([0, *(len(tree[0]) for tree in trees)])
-    node_list = pa.StructArray.from_arrays(nodes.values(), list(nodes))
-    tree_list = pa.ListArray.from_arrays(starts, node_list)
-    return {
-        "base_score": pa.array([base_score]),
-        "trees": pa.ListArray.from_arrays([0, len(trees)], tree_list),
-    }
 
+class Summary(NamedTuple):
+    """What must be known of all rows before the first tree.
+
+    ``total`` is the target's sum in parts, and ``tallies`` has each feature's values and counts.
+    """
 
-def _binned(matrix: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Code each value as ``feature * bins + bin``; also returns the threshold above each bin.
+    rows: int
+    total: list[float]
+    largest: float
+    tallies: list[tuple[np.ndarray, np.ndarray]]
 
-    Thresholds lie midway between values that differ in single precision, so that noise in the
-    last digits of a feature never decides a split.
+    @classmethod
+    def of(cls, matrix: np.ndarray, target: np.ndarray) -> "Summary":
+        fractions, exponents = np.frexp(matrix.T)
+        rounded = np.ldexp(np.rint(fractions * 2**_FEATURE_BITS), exponents - _FEATURE_BITS)
+        total = math.fsum(target.tolist())
+        parts = [total, math.fsum([*target.tolist(), -total])]
+        tallies = [np.unique(column, return_counts=True) for column in rounded]
+        return cls(len(target), parts, np.abs(target).max(), tallies)
+
+    def merged(self, other: "Summary") -> "Summary":
+        tallies = []
+        for pair in zip(self.tallies, other.tallies):
+            values, counts = map(np.concatenate, zip(*pair))
+            values, place = np.unique(values, return_inverse=True)
+            tallies.append((values, np.bincount(place, counts)))
+        largest = max(self.largest, other.largest)
+        return Summary(self.rows + other.rows, self.total + other.total, largest, tallies)
+
+
+class Splits(NamedTuple):
+    """Nodes that split, by their place in the level, with the totals left of and in each."""
+
+    parents: np.ndarray
+    cuts: np.ndarray
+    left: np.ndarray
+    whole: np.ndarray
+
+    @classmethod
+    def of_chunks(cls, chunks: Sequence[tuple[int, "Splits"]]) -> "Splits":
+        placed = [splits._replace(parents=splits.parents + start) for start, splits in chunks]
+        return cls(*map(np.concatenate, zip(*placed)))
+
+
+class Tree:
+    """Each node's last code that goes left, its children, and the total of its rows.
+
+    A leaf is its own child on both sides. The deepest level starts at node ``first``, and lists
+    the smaller child of each parent before all the larger ones.
     """
-    edges = []
-    for column in matrix.T:
-        values, counts = np.unique(column.astype(np.float32), return_counts=True)
-        middles = (values[:-1].astype(float) + values[1:]) / 2
-        if len(values) > max_bins:
-            ranks = np.arange(1, max_bins) * (len(column) / max_bins)
-            middles = np.unique(middles.take(np.searchsorted(counts.cumsum(), ranks), mode="clip"))
-        edges.append(middles)
-    bins = 1 + max(map(len, edges))
-    codes = np.empty(matrix.shape, np.intp)
-    thresholds = np.full((len(edges), bins), np.finfo(float).max)
-    for feature, middles in enumerate(edges):
-        codes[:, feature] = feature * bins + np.searchsorted(middles, matrix[:, feature], "right")
-        thresholds[feature, : len(middles)] = middles
-    return codes, thresholds
-
-
-class _Grower:
-    """Grows trees level by level on one binned matrix.
-
-    A level's *totals* hold, per node and code, the rows left of that cut: their residual sum as
-    the real part and their number as the imaginary part, so that one pass adds up both. Totals
-    only choose cuts, and single precision is enough for that.
+
+    def __init__(self):
+        self.cuts, self.children = np.zeros(1, np.intp), np.zeros(2, np.intp)
+        self.totals = np.zeros(1, complex)
+        self.first = self.depth = 0
+
+    def split(self, splits: Splits) -> None:
+        nodes, left, right = self.first + splits.parents, splits.left, splits.whole - splits.left
+        self.first, self.depth = len(self.cuts), self.depth + 1
+        new, swap = np.arange(self.first, self.first + 2 * len(nodes)), right.imag < left.imag
+        self.cuts[nodes] = splits.cuts
+        self.children[2 * nodes + swap], self.children[2 * nodes + ~swap] = new.reshape(2, -1)
+        self.cuts = np.concatenate([self.cuts, 0 * new])
+        self.children = np.concatenate([self.children, new.repeat(2)])
+        smaller = np.where(swap, right, left)
+        self.totals = np.concatenate([self.totals, smaller, splits.whole - smaller])
+
+
+class Booster:
+    """The steps of one model's fit.
+
+    A value's *code* is ``feature * bins + bin``. A row's *entry* has its residual as the real
+    part and its weight as the imaginary part, so that one pass adds up both. A level's *totals*
+    hold, per node and code, the entries left of that cut.
     """
 
-    def __init__(self, codes: np.ndarray, bins: int, params: TreeParams):
-        self.codes, self.bins, self.params = codes, bins, params
-        self.row_count, self.feature_count = codes.shape
-        self.width = self.feature_count * bins
-        self.row_starts = np.arange(0, codes.size, self.feature_count)
-        self.capacity = 2 * min(self.row_count, 2 ** min(params.max_depth, 62))
-        self.ridge = max(params.reg_lambda, _LEAST_RIDGE)
-
-    def grow(
-        self, residuals: np.ndarray, sampled: np.ndarray | None, unused: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """Each node's last code that goes left, children and leaf value, and each row's leaf.
-
-        A leaf is its own child on both sides.
-        """
-        cuts, features = np.zeros((2, self.capacity), np.intp)
-        children = np.arange(self.capacity).repeat(2)
-        at = np.zeros(self.row_count, np.intp)
-        used = slice(None) if sampled is None else sampled.nonzero()[0]
-        entries = (residuals + 1j).astype(np.complex64)
-        totals = self._totals(self.codes[used].ravel(), entries[used], 1)
-        first, end = 0, 1
-        for depth in range(1, self.params.max_depth + 1):
-            parents, best, right_is_smaller = self._best_cuts(totals, unused)
-            splits, nodes = len(parents), first + parents
-            if not splits:
-                break
-
-            # A level lists the smaller children first. Only their rows are counted, and each
-            # sibling is what remains of the parent.
-            first, end = end, end + 2 * splits
-            cuts[nodes], features[nodes] = best, best // self.bins
-            smaller = 2 * nodes + right_is_smaller
-            children[smaller], children[smaller ^ 1] = np.arange(first, end).reshape(2, splits)
-            goes_right = self.codes.ravel()[self.row_starts + features[at]] > cuts[at]
-            at = children[at + at + goes_right]
-            if depth == self.params.max_depth:
-                break
-            is_counted = (at >= first) & (at < first + splits)
-            rows = (is_counted if sampled is None else is_counted & sampled).nonzero()[0]
-            places = self.codes.take(rows, axis=0).ravel()
-            places += ((at[rows] - first) * self.width).repeat(self.feature_count)
-            counted = self._totals(places, entries[rows], splits)
-            totals = np.concatenate([counted, totals[parents] - counted])
-
-        sums, counts = (np.bincount(at[used], weights, end) for weights in (residuals[used], None))
-        weights = np.maximum(counts + self.params.reg_lambda, 1)
-        values = self.params.learning_rate * self._shrunk(sums) / weights
-        return cuts[:end], children[: 2 * end].reshape(end, 2), values, at
-
-    def _totals(self, places: np.ndarray, entries: np.ndarray, nodes: int) -> np.ndarray:
-        """From rows whose codes are offset by ``width`` times their node's place in the level."""
-        histograms = np.zeros(nodes * self.width, np.complex64)
-        np.add.at(histograms, places, entries.repeat(self.feature_count))
-        return histograms.reshape(-1, self.bins).cumsum(axis=1).reshape(nodes, self.width)
-
-    def _best_cuts(self, totals: np.ndarray, unused: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The nodes of a level that are worth splitting, their cuts, and which side is smaller."""
-        sums, left = totals.real.copy(), totals.imag.copy()
+    def __init__(self, summary: Summary, params: TreeParams, max_bins: int, seed: int):
+        self.params, self.seed = params, seed
+        self.base_score = math.fsum(summary.total) / summary.rows
+        self.limit = 2.0 ** (math.frexp(summary.largest)[1] + 2)
+        self.grid = self.limit * 2.0 ** (summary.rows.bit_length() - 53)
+        self.edges = [_edges(*tally, max_bins) for tally in summary.tallies]
+        self.bins = 1 + max(map(len, self.edges))
+        self.width = len(self.edges) * self.bins
+
+    def codes(self, matrix: np.ndarray) -> np.ndarray:
+        bins = [edges.searchsorted(column, "right") for edges, column in zip(self.edges, matrix.T)]
+        return np.column_stack(bins) + np.arange(0, self.width, self.bins)
+
+    def draw(self, number: int) -> tuple[np.uint64, np.ndarray]:
+        """For one tree: a factor that shuffles the rows' lots, and the unused features."""
+        random, count = np.random.default_rng([self.seed, number]), len(self.edges)
+        unused = random.permutation(count)[max(1, int(self.params.colsample_bytree * count)) :]
+        return np.uint64(random.bit_generator.random_raw() | 1), unused
+
+    def entries(self, residuals: np.ndarray, lots: np.ndarray, factor: np.uint64) -> np.ndarray:
+        """A row that is not sampled has the entry 0."""
+        entries = np.rint(residuals.clip(-self.limit, self.limit) / self.grid) * self.grid + 1j
+        if self.params.subsample < 1:
+            entries[lots * factor >= np.uint64(self.params.subsample * 2**64)] = 0
+        return entries
+
+    def can_grow(self, tree: Tree) -> bool:
+        return tree.first < len(tree.cuts) and tree.depth < self.params.max_depth
+
+    def descend(self, tree: Tree, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Each row's node one level further down."""
+        cells = np.arange(0, codes.size, codes.shape[1]) + (tree.cuts // self.bins)[at]
+        return tree.children[at + at + (codes.ravel()[cells] > tree.cuts[at])]
+
+    def histograms(
+        self, codes: np.ndarray, entries: np.ndarray, at: np.ndarray, first: int, nodes: int
+    ) -> np.ndarray:
+        """The entries per code, for the given number of nodes from ``first``."""
+        rows = ((at >= first) & (at < first + nodes) & (entries.imag > 0)).nonzero()[0]
+        places = codes.take(rows, axis=0).ravel()
+        if nodes > 1:
+            places += ((at[rows] - first) * self.width).repeat(codes.shape[1])
+        histograms = np.zeros(nodes * self.width, complex)
+        np.add.at(histograms, places, entries[rows].repeat(codes.shape[1]))
+        return histograms
+
+    def level_histograms(
+        self, tree: Tree, codes: np.ndarray, entries: np.ndarray, at: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The deepest level's histograms in chunks, each with its first node's place."""
+        for first in range(tree.first, len(tree.cuts), NODES_AT_ONCE):
+            nodes = min(NODES_AT_ONCE, len(tree.cuts) - first)
+            yield first - tree.first, self.histograms(codes, entries, at, first, nodes)
+
+    def totals(self, histograms: np.ndarray) -> np.ndarray:
+        by_feature = histograms.reshape(-1, self.bins)
+        return by_feature.cumsum(axis=1, out=by_feature).reshape(-1, self.width)
+
+    def best_splits(self, totals: np.ndarray, unused: np.ndarray) -> Splits:
+        """The nodes that are worth splitting. Single precision is enough to choose their cuts."""
+        sums, left = totals.real.astype(np.float32), totals.imag.astype(np.float32)
         right = left[:, -1:] - left
         scores = self._score(sums[:, -1:] - sums, right)
         scores += self._score(sums, left)
@@ -156,17 +175,101 @@ class _Grower:
             scores *= np.minimum(left, right) >= self.params.min_child_weight
         if len(unused):
             scores.reshape(len(scores), -1, self.bins)[:, unused] = 0
-        best = scores.argmax(axis=1)
-        chosen = best + np.arange(0, scores.size, self.width)
-        scores, left, right = scores.take(chosen), left.take(chosen), right.take(chosen)
-        worthwhile = ((scores > unsplit) & (left * right > 0)).nonzero()[0]
-        return worthwhile, best[worthwhile], (right < left)[worthwhile]
+        cuts = scores.argmax(axis=1)
+        chosen = cuts + np.arange(0, scores.size, self.width)
+        left, whole = totals.take(chosen), totals[:, -1]
+        is_gain = (scores.take(chosen) > unsplit) & (left.imag > 0) & (left.imag < whole.imag)
+        parents = is_gain.nonzero()[0]
+        return Splits(parents, cuts[parents], left[parents], whole[parents])
+
+    def values(self, tree: Tree) -> np.ndarray:
+        weights = np.maximum(tree.totals.imag + self.params.reg_lambda, 1)
+        return self.params.learning_rate * self._shrunk(tree.totals.real) / weights
+
+    def node_lists(self, trees: Sequence[Tree], names: Sequence[str]) -> pa.Array:
+        """Trees in the form in which they are saved."""
+        cuts = np.concatenate([tree.cuts for tree in trees])
+        left, right = np.concatenate([tree.children for tree in trees]).reshape(-1, 2).T
+        is_leaf = left == right
+        thresholds = np.concatenate([np.resize(edges, self.bins) for edges in self.edges])
+        nodes = {
+            "feature": pa.array(names).take(pa.array(cuts // self.bins, mask=is_leaf)),
+            "threshold": pa.array(thresholds[cuts], mask=is_leaf),
+            "left_node": pa.array(left, pa.int32(), mask=is_leaf),
+            "right_node": pa.array(right, pa.int32(), mask=is_leaf),
+            "leaf_value": pa.array(np.concatenate(list(map(self.values, trees))), mask=~is_leaf),
+        }
+        node_list = pa.StructArray.from_arrays(nodes.values(), list(nodes))
+        starts = np.cumsum([0, *(len(tree.cuts) for tree in trees)])
+        return pa.ListArray.from_arrays(starts, node_list)
 
     def _score(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
         scores = np.square(self._shrunk(sums))
-        scores /= counts + self.ridge
+        scores /= counts + max(self.params.reg_lambda, _LEAST_RIDGE)
         return scores
 
     def _shrunk(self, sums: np.ndarray) -> np.ndarray:
         alpha = self.params.reg_alpha
         return sums - sums.clip(-alpha, alpha) if alpha > 0 else sums
+
+
+def boost(
+    matrix: np.ndarray,
+    target: np.ndarray,
+    lots: np.ndarray,
+    names: Sequence[str],
+    params: TreeParams,
+    max_bins: int,
+    seed: int,
+) -> dict[str, pa.Array]:
+    """Fit trees one after another to what is left of the target; returns a model's columns.
+
+    ``lots`` has a random 64-bit number for each row, by which it is sampled.
+    """
+    booster = Booster(Summary.of(matrix, target), params, max_bins, seed)
+    codes, residuals, trees = booster.codes(matrix), target - booster.base_score, []
+    for number in range(params.n_estimators):
+        factor, unused = booster.draw(number)
+        tree, leaves = _grow(booster, codes, booster.entries(residuals, lots, factor), unused)
+        residuals -= booster.values(tree)[leaves]
+        trees.append(tree)
+    return {
+        "base_score": pa.array([booster.base_score]),
+        "trees": pa.ListArray.from_arrays([0, len(trees)], booster.node_lists(trees, names)),
+    }
+
+
+def _grow(
+    booster: Booster, codes: np.ndarray, entries: np.ndarray, unused: np.ndarray
+) -> tuple[Tree, np.ndarray]:
+    """One tree from all its rows, and the leaf of each row."""
+    tree, at = Tree(), np.zeros(len(codes), np.intp)
+    totals = booster.totals(booster.histograms(codes, entries, at, 0, 1))
+    tree.totals[0] = totals[0, -1]
+    splits = booster.best_splits(totals, unused)
+    while count := len(splits.parents):
+        tree.split(splits)
+        at = booster.descend(tree, codes, at)
+        if not booster.can_grow(tree):
+            break
+        if totals is not None and 2 * count <= NODES_AT_ONCE:
+            # Only the smaller children are counted. Each sibling is what remains of the parent.
+            smaller = booster.totals(booster.histograms(codes, entries, at, tree.first, count))
+            totals = np.concatenate([smaller, totals[splits.parents]])
+            totals[count:] -= smaller
+            splits = booster.best_splits(totals, unused)
+        else:
+            totals, chunks = None, booster.level_histograms(tree, codes, entries, at)
+            splits = Splits.of_chunks(
+                [(start, booster.best_splits(booster.totals(one), unused)) for start, one in chunks]
+            )
+    return tree, at
+
+
+def _edges(values: np.ndarray, counts: np.ndarray, max_bins: int) -> np.ndarray:
+    """Thresholds midway between values, for bins with about as many rows each."""
+    middles = (values[:-1] + values[1:]) / 2
+    if len(values) <= max_bins:
+        return middles
+    ranks = np.arange(1, max_bins) * (counts.sum() / max_bins)
+    return np.unique(middles.take(np.searchsorted(counts.cumsum(), ranks), mode="clip"))

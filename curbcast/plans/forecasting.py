@@ -1,49 +1,61 @@
 """True forecasts of the next quarter hour, learned from causal features."""
 
-from pyspark.ml import PipelineModel
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import PICKUPS, PREDICTION, REGION, SEASONAL_TREND, TIME
 from curbcast.operators.hybrid import CAUSAL, MIN_FORECAST_ROWS, RESIDUAL, Hybrid
-from curbcast.operators.pooled import fit_pooled, predict_pooled
+from curbcast.operators.pooled import fit_pooled, load_pooled, predict_pooled, save_pooled
 from curbcast.operators.splits import TEST, TRAIN, in_split, split_sizes
 from curbcast.operators.tree_params import UNTUNED
 from curbcast.plans.feature_sets import causal_feature_sets
 from curbcast.sources.model_store import ModelStore
 from curbcast.sources.scratch import materialize, scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def forecast_test_rows(rows: DataFrame, hybrid: Hybrid, models: str) -> DataFrame:
     """Fit the regions with enough history, save them at ``models``, and predict their test rows."""
     has_enough = (F.col("train_rows") >= MIN_FORECAST_ROWS) & (F.col("test_rows") > 0)
-    settings = split_sizes(rows).where(has_enough).withColumns(UNTUNED.columns())
+    sizes = split_sizes(rows).where(has_enough).withColumnRenamed("train_rows", "row_count")
+    settings = sizes.withColumns(UNTUNED.columns())
     store = ModelStore(rows.sparkSession, models)
     store.replace(hybrid.fit(in_split(rows, TRAIN), settings))
     return hybrid.predict(in_split(rows, TEST), store.pairs())
 
 
-def forecast_causal_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_causal_hybrid(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Forecasts by trees that have the seasonal model's value as a feature."""
     rows = materialize(causal_feature_sets(spark, data_dir))
-    forecasts = forecast_test_rows(rows, CAUSAL, scratch_folder(spark, "models"))
+    forecasts = forecast_test_rows(rows, CAUSAL, output or scratch_folder(spark, "models"))
     return forecasts.select(REGION, TIME, PICKUPS, "lag_1", SEASONAL_TREND, PREDICTION)
 
 
-def forecast_residual_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_residual_hybrid(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Forecasts as a seasonal baseline plus the trees' correction of it."""
     rows = materialize(causal_feature_sets(spark, data_dir))
-    forecasts = forecast_test_rows(rows, RESIDUAL, scratch_folder(spark, "models"))
+    forecasts = forecast_test_rows(rows, RESIDUAL, output or scratch_folder(spark, "models"))
     return forecasts.select(REGION, TIME, PICKUPS, "lag_1", "baseline", "correction", PREDICTION)
 
 
-def fit_pooled_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts for all regions, however young, by one shared model as reloaded from its files."""
+def fit_pooled_trees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Forecasts for all regions, however young, by one shared model as reloaded from its files.
+
+    Without any train row there is no model, which is reported, and so no forecast.
+    """
     rows = materialize(causal_feature_sets(spark, data_dir))
     train, test = in_split(rows, TRAIN), in_split(rows, TEST)
     if train.isEmpty():
-        return test.select(REGION, TIME, PICKUPS, "lag_1", F.col("lag_1").alias(PREDICTION))
-    location = f"{scratch_folder(spark, 'pooled')}/model"
-    fit_pooled(train).save(location)
-    forecasts = predict_pooled(test, PipelineModel.load(location))
+        log.warning("no train rows: no model is saved, and %d rows get no forecast", test.count())
+        return test.select(REGION, TIME, PICKUPS, "lag_1", F.lit(0.0).alias(PREDICTION)).limit(0)
+    folder = output or scratch_folder(spark, "pooled")
+    save_pooled(spark, fit_pooled(train), folder)
+    forecasts = predict_pooled(test, load_pooled(spark, folder))
     return forecasts.select(REGION, TIME, PICKUPS, "lag_1", PREDICTION)

@@ -24,7 +24,7 @@ from curbcast.sources.scratch import materialize
 from curbcast.sources.stored import StoredTable
 from curbcast.sources.tables import read_tuned_params
 from tests.brute_force import rank_error
-from tests.support import assert_same_rows, run_sql, to_pandas, tuples
+from tests.support import assert_same_rows, count_rows, run_sql, to_pandas, tuples, write_tables
 
 KEY = [REGION, TIME]
 
@@ -121,15 +121,21 @@ def test_the_correction_improves_its_baseline(spark, small_data, causal):
     assert _errors(found).mean() < _errors(found, "baseline").mean()
 
 
-def test_regions_trained_on_the_cluster_forecast_as_well_as_in_a_task(spark, small_data):
+def test_a_region_trained_in_blocks_forecasts_as_it_does_from_one_task(spark, small_data):
     rows = materialize(causal_feature_sets(spark, small_data))
-    params = TreeParams(n_estimators=12, max_depth=3, subsample=0.9, colsample_bytree=0.9)
-    largest = rows.groupBy(REGION).count().orderBy("count", ascending=False).limit(1)
-    errors = []
-    for hybrid in (RESIDUAL, replace(RESIDUAL, task_rows=100)):
+    params = TreeParams(n_estimators=2, max_depth=3, subsample=0.9, colsample_bytree=0.9)
+    largest = rows.groupBy(REGION).count().orderBy("count", REGION, ascending=False).limit(1)
+    forecasts = []
+    for hybrid in (RESIDUAL, replace(RESIDUAL, task_rows=1_000)):
         pairs = hybrid.fit(in_split(rows, TRAIN), largest.withColumns(params.columns()))
-        errors.append(_errors(to_pandas(hybrid.predict(in_split(rows, TEST), pairs), TIME)).mean())
-    assert errors[0] != errors[1] == pytest.approx(errors[0], rel=0.1)
+        forecasts.append(hybrid.predict(in_split(rows, TEST), pairs))
+    assert_same_rows(*forecasts)
+
+
+def test_without_train_rows_the_pooled_model_says_so_and_forecasts_nothing(spark, tmp_path, caplog):
+    data_dir = write_tables(tmp_path, region_demand=count_rows(1, "2016-02-29 23:00", range(1, 10)))
+    assert forecasting.fit_pooled_trees(spark, data_dir).isEmpty()
+    assert "3 rows get no forecast" in caplog.text
 
 
 def test_the_pooled_model_forecasts_every_region(spark, small_data, causal):
