@@ -22,16 +22,14 @@ from curbcast.operators.scaling import Scaler, standardize
 from curbcast.sources.scratch import cached
 
 STARTS = 8
-MAX_ITERATIONS = 100
 
 # The coarsest grid has this many cells per unit of asinh(standard score). Cells widen away from
 # the mean, and n points lie within sqrt(n) deviations, so even 10^15 points span under 600 cells
 # per axis.
 CELLS_PER_UNIT = 16
 
-# Each refinement divides this many cells into SUBDIVISIONS x SUBDIVISIONS. After MAX_REFINEMENTS
-# a cell can be as small as the precision of a double.
-DIVIDED_CELLS = 256
+# A refinement divides cells into SUBDIVISIONS x SUBDIVISIONS. After MAX_REFINEMENTS a cell is as
+# small as the precision of a double.
 SUBDIVISIONS = 8
 MAX_REFINEMENTS = 16
 TOLERATED_SCATTER = 0.05
@@ -43,7 +41,7 @@ def learn_regions(
     """Learn a set of regions for each of the given region counts, sharing the scans.
 
     With fewer distinct points than regions, each point is a centre. Regions are numbered from 0
-    by ascending longitude, then latitude.
+    by ascending longitude, then latitude. Raises ``ArithmeticError`` if no grid is fine enough.
     """
     divided: list[list[int]] = []
     while True:
@@ -51,13 +49,21 @@ def learn_regions(
             best = _best_starts(cells, scaler, counts, seed)
             scatter = cells.agg(F.sum("scatter")).first()[0] or 0.0
             least_cost = min((fit.cost for fit in best.values()), default=0.0)
-            if scatter <= TOLERATED_SCATTER * least_cost or len(divided) == MAX_REFINEMENTS:
+            if scatter <= TOLERATED_SCATTER * least_cost:
                 break
-            widest = cells.where(F.col("scatter") > 0).orderBy(F.desc("scatter"), "cell")
-            divided.append([row.cell for row in widest.take(DIVIDED_CELLS)])
+            if len(divided) == MAX_REFINEMENTS:
+                raise ArithmeticError("the pickups lie too close together to be told apart")
+            divided.append(_widest_cells(cells, TOLERATED_SCATTER * least_cost / 2))
     return {k: _numbered(best[k].centres if best else [], scaler) for k in counts}
 
 
+def _widest_cells(cells: DataFrame, spared: float) -> list[int]:
+    """The fewest cells that leave at most the ``spared`` scatter in all others."""
+    scattered = cells.where(F.col("scatter") > 0).select("scatter", "cell").toArrow()
+    ascending = scattered.sort_by([("scatter", "ascending"), ("cell", "ascending")])
+    return ascending["cell"].filter(np.cumsum(ascending["scatter"]) > spared).to_pylist()
+
+
 def _cell_summary(pickups: DataFrame, scaler: Scaler, divided: list[list[int]]) -> DataFrame:
     """Per cell: its mean place, its ``weight`` in pickups and their scaled ``scatter``."""
 
@@ -132,19 +138,19 @@ def _seed_centres(
 def _settle(
     points: np.ndarray, weights: np.ndarray, centres: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Weighted Lloyd's iterations until no point changes its centre; returns the cost as well."""
-    owners = None
-    for _ in range(MAX_ITERATIONS):
+    """Weighted Lloyd's iterations for as long as they lower the cost, which is returned too."""
+    least = np.inf
+    while True:
         closeness = points @ centres.T
         closeness -= 0.5 * (centres**2).sum(axis=1)
-        nearest = closeness.argmax(axis=1)
-        if np.array_equal(nearest, owners):
-            break
-        owners = nearest
+        owners = closeness.argmax(axis=1)
+        cost = float((weights @ (points - centres[owners]) ** 2).sum())
+        if not cost < least:
+            return centres, cost
+        least = cost
         mass = np.bincount(owners, weights, len(centres))
         sums = np.column_stack([np.bincount(owners, weights * x, len(centres)) for x in points.T])
         centres = np.where(mass[:, None] > 0, sums / np.maximum(mass, 1)[:, None], centres)
-    return centres, float(((points - centres[owners]) ** 2).sum(axis=1) @ weights)
 
 
 def _numbered(centres: Sequence[Sequence[float]], scaler: Scaler) -> Regions:

@@ -48,16 +48,20 @@ SLOPE_CHANGE_PRIOR = 0.05
 CYCLE_PRIOR = 10.0
 
 # A cycle that the history does not cover twice cannot be told from the trend, and would run wild
-# afterwards. It gets the tightest of these priors that raises the fit's error by at most a tenth.
-UNPROVEN_CYCLE_PRIORS = (0.02, 0.2, 10.0, 10_000.0)
+# afterwards. It gets the tightest prior in this range that raises the fit's error by at most a
+# tenth. As the history grows through PROVING_PERIODS, that prior widens smoothly to CYCLE_PRIOR.
+UNPROVEN_CYCLE_PRIORS = (0.02, 10_000.0)
 TOLERATED_MISFIT = 1.1
+PROVING_PERIODS = (2.0, 2.5)
 
-# Likewise a few hours say little about a trend. Its priors shrink in proportion below this span.
+# Likewise a few hours say little about a trend. Below this span its priors shrink in proportion,
+# and a misfit does less and less to loosen those of the cycles.
 TREND_DAYS = 14
 
 HOURLY = replace(DEMAND, time=HOUR, value=HOURLY_PICKUPS, minutes=60)
 
 _REWEIGHTINGS = 40
+_BISECTIONS = 10
 _DAY = np.timedelta64(1, "D")
 _KNOTS = CHANGEPOINT_RANGE * np.arange(1, CHANGEPOINTS + 1) / CHANGEPOINTS
 
@@ -172,13 +176,20 @@ def _basis(days: np.ndarray, span: float, terms: Terms) -> np.ndarray:
 def _fitted_weights(products: np.ndarray, span: float, terms: Terms) -> np.ndarray:
     """Fit with the tightest prior on unproven cycles that the history does not contradict."""
     fit = partial(_most_probable, products, span, terms)
-    *tighter, loosest = UNPROVEN_CYCLE_PRIORS
-    is_short = products[0, 0] < 24 * TREND_DAYS
-    if is_short or all(span >= 2 * period for period, _ in terms):
-        return fit(tighter[0])
-    free = fit(loosest)
-    limit = TOLERATED_MISFIT**2 * _squared_error(products, free)
-    return next((w for w in map(fit, tighter) if _squared_error(products, w) <= limit), free)
+    tight, loose = UNPROVEN_CYCLE_PRIORS
+    doubt = max(0.0, 1 - products[0, 0] / (24 * TREND_DAYS))
+    loose *= (tight / loose) ** doubt
+    best = fit(loose)
+    limit = TOLERATED_MISFIT**2 * _squared_error(products, best) + doubt * products[-1, -1]
+    if _squared_error(products, tightest := fit(tight)) <= limit:
+        return tightest
+    for _ in range(_BISECTIONS):
+        prior = np.sqrt(tight * loose)
+        if _squared_error(products, weights := fit(prior)) <= limit:
+            best, loose = weights, prior
+        else:
+            tight = prior
+    return best
 
 
 def _squared_error(products: np.ndarray, weights: np.ndarray) -> float:
@@ -190,12 +201,13 @@ def _most_probable(products: np.ndarray, span: float, terms: Terms, unproven: fl
     """The weights of highest posterior density, by iteratively reweighted ridge regression."""
     gram, moments, total = products[:-1, :-1], products[:-1, -1], products[-1, -1]
     hours = gram[0, 0]
-    cycle_priors = [CYCLE_PRIOR if span >= 2 * period else unproven for period, _ in terms]
+    proof = np.interp([span / period for period, _ in terms], PROVING_PERIODS, (0, 1))
+    cycle_priors = list(unproven ** (1 - proof) * CYCLE_PRIOR**proof)
     trust = min(1.0, span / TREND_DAYS)
     change_prior = trust * SLOPE_CHANGE_PRIOR
     scales = [LINE_PRIOR, trust * LINE_PRIOR] + [change_prior] * CHANGEPOINTS + cycle_priors * 2
     # A cycle that is let loose needs the other weights to be just as free to offset it.
-    variances = np.square(np.maximum(scales, unproven if unproven > CYCLE_PRIOR else 0))
+    variances = np.square(np.maximum(scales, unproven - CYCLE_PRIOR))
     hinges = slice(2, 2 + CHANGEPOINTS)
     noise = total / hours
     for _ in range(_REWEIGHTINGS):

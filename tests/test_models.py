@@ -12,14 +12,16 @@ from curbcast.operators.boosting import fit_trees
 from curbcast.operators.models import apply_models
 from curbcast.operators.seasonal import HOURLY, fit_seasonal, seasonal_value
 from curbcast.operators.series import Series
-from curbcast.operators.tree_growing import boost
+from curbcast.operators.tree_growing import NODES_AT_ONCE, boost
 from curbcast.operators.tree_params import TreeParams
 from curbcast.operators.trees import tree_prediction
 from curbcast.plans.baselines import fit_linear_baseline
 from curbcast.plans.evaluation import forecast_next_day
 from curbcast.plans.serving_errors import forecast_horizon_errors
+from curbcast.session import configured
 from curbcast.sources.local import local_frame
 from curbcast.sources.model_store import load_pairs
+from curbcast.sources.scratch import materialize
 from curbcast.sources.tables import read_table
 from tests import brute_force
 from tests.support import QUARTER, assert_same_rows, at, to_pandas, tuples
@@ -27,7 +29,8 @@ from tests.support import QUARTER, assert_same_rows, at, to_pandas, tuples
 
 def _fitted(matrix: np.ndarray, target: np.ndarray, params: TreeParams) -> np.ndarray:
     columns = {f"x{index}": column for index, column in enumerate(matrix.T)}
-    model = boost(matrix, target, list(columns), params, max_bins=256, seed=42)
+    lots = np.random.default_rng(0).integers(2**64, size=len(target), dtype=np.uint64)
+    model = boost(matrix, target, lots, list(columns), params, max_bins=256, seed=42)
     return tree_prediction(pa.table(model), pa.table(columns))
 
 
@@ -110,15 +113,46 @@ def test_a_model_depends_neither_on_other_keys_nor_on_row_order(spark):
     assert alone.first() in together
 
 
-def test_a_key_too_large_for_a_task_is_trained_on_the_cluster(spark):
-    rows = _steps(spark, {1: 400, 2: 80})
-    params = TreeParams(n_estimators=3, learning_rate=1.0, max_depth=2, reg_lambda=0.0)
-    models = fit_trees(rows, _settings(spark, [1, 2], params), target="y", task_rows=100)
-    assert tuples(models, REGION, "base_score") == [(1, 0.0), (2, 17.0)]
-    outputs = {PREDICTION: tree_prediction}
-    found = to_pandas(apply_models(rows, models, [REGION], outputs, Series(block_slots=50)), TIME)
-    assert len(found) == 480
-    np.testing.assert_allclose(found[PREDICTION], found["y"], atol=1e-9)
+def _noisy(spark, lengths: dict[int, int]):
+    """Per region, a target that takes very many splits on x, u and v."""
+    rows = _steps(spark, lengths)
+    for name in ("x", "u", "v"):
+        rows = rows.withColumn(name, F.xxhash64(TIME, F.lit(name)) / 2.0**63)
+    return materialize(rows.withColumn("y", F.expr("900 * x + 800 * u + 700 * v")))
+
+
+def test_a_key_cut_into_blocks_gets_the_very_same_model(spark):
+    rows = _noisy(spark, {1: 8_200, 2: 80, 3: 3_500})
+    deep = TreeParams(2, 0.4, 14, 0.9, 0.7, 2.0, gamma=0.5, reg_lambda=0.01, reg_alpha=0.1)
+    settings = _settings(spark, [1, 2], deep).union(_settings(spark, [3], TreeParams(3, 0.3, 1)))
+    settings = settings.withColumn("features", F.lit(["x", "u", "v"]))
+    whole = fit_trees(rows, settings, target="y")
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        in_blocks = materialize(fit_trees(rows, settings, target="y", task_rows=3_000))
+    assert tuples(in_blocks) == tuples(whole)
+    assert len(tuples(whole)[0][2][0]) > 8 * NODES_AT_ONCE
+
+
+def test_a_high_gamma_stops_deep_trees_at_every_size(spark):
+    rows, params = _steps(spark, {1: 8_192, 2: 8_200}), TreeParams(2, max_depth=14, gamma=1e12)
+    models = fit_trees(rows, _settings(spark, [1, 2], params), target="y", task_rows=8_192)
+    found = apply_models(
+        rows, models, [REGION], {PREDICTION: tree_prediction}, Series(block_slots=50)
+    )
+    assert set(tuples(found, REGION, PREDICTION)) == {(1, 16.0), (2, 17.0)}
+
+
+@pytest.mark.parametrize("task_rows", [40, 100])
+def test_models_that_share_rows_each_learn_from_their_own(spark, task_rows):
+    rows, params = _steps(spark, {1: 60}), TreeParams(n_estimators=1, max_depth=2, subsample=0.7)
+    until = F.expr("TIMESTAMP_NTZ '2016-01-01' + first_rows * INTERVAL 15 MINUTES")
+    settings = _settings(spark, [1], params).withColumn("first_rows", F.explode(F.lit([0, 7, 50])))
+    keys = [REGION, "first_rows"]
+    shared = fit_trees(rows, settings.withColumn("until", until), keys, "y", task_rows=task_rows)
+    alone = [
+        fit_trees(_steps(spark, {1: n}), settings.limit(1), target="y").first() for n in (7, 50)
+    ]
+    assert [row[2:] for row in tuples(shared)] == [row[1:] for row in alone]
 
 
 @pytest.mark.parametrize("block_slots", [100, HOURLY.block_slots])
@@ -132,6 +166,18 @@ def test_a_planted_trend_and_cycles_are_forecast(spark, block_slots):
     np.testing.assert_allclose(found["yhat"], truth, rtol=0.015)
 
 
+def test_one_more_hour_of_history_hardly_changes_a_forecast(spark):
+    days = np.arange(62 * 24) / 24
+    cycles = sum(20 * np.sin(2 * np.pi * days / period) for period in (1, 7, 8))
+    values = 100 + cycles + np.random.default_rng(4).normal(0, 5, len(days))
+    lengths = [335, 336, 337, 338, 1151, 1152, 1153, 1154]
+    models = fit_seasonal(_hourly(spark, **{str(n): values[:n] for n in lengths}))
+    found = _with_yhat(_hourly(spark, **{str(n): values for n in lengths}), models)
+    found = found.pivot(index=HOUR, columns=REGION, values="yhat")
+    for length in (335, 336, 337, 1151, 1152, 1153):
+        assert (found[str(length)] - found[str(length + 1)])[: length + 12].abs().max() < 2
+
+
 def test_flat_and_very_short_histories_give_tame_models(spark):
     models = fit_seasonal(_hourly(spark, flat=[40] * 400, one=[7], two=[3, 9], zero=[0] * 9))
     continued = _hourly(spark, flat=[40] * 900, one=[7] * 9, two=[6] * 3, zero=[0] * 99)
