@@ -1,7 +1,10 @@
 """The settings with which each region's trees are boosted."""
 
+import json
+import math
 from dataclasses import asdict, dataclass, fields
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,39 +40,54 @@ UNTUNED = TreeParams(n_estimators=300, learning_rate=0.05, max_depth=6)
 
 PARAM_NAMES = tuple(field.name for field in fields(TreeParams))
 _SQL_TYPES = {field.name: "int" if field.type is int else "double" for field in fields(TreeParams)}
+_SHARES = ("subsample", "colsample_bytree")
 
-# A JSON object of numbers under known names. from_json alone would also let through quoted
-# numbers and text after the closing brace.
-_SPACE = r"[ \t\n\r]*+"
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_ENTRY = rf'"(?:{"|".join(PARAM_NAMES)})"{_SPACE}:{_SPACE}{_NUMBER}{_SPACE}'
-_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_ENTRY}(?:,{_SPACE}{_ENTRY})*+)?\}}{_SPACE}\z"
+
+def read_params(text: str | None) -> TreeParams | None:
+    """The parameters that a text states, or None if a booster could not use them.
+
+    The text is a JSON object, in which single quotes count as double ones and a repeated name's
+    last value counts. Values are finite and not negative. Shares lie in (0, 1], and sizes are
+    written in digits and lie between 1 and 2^31 - 1.
+    """
+    try:
+        given = json.loads((text or "").replace("'", '"'), parse_constant=int)
+        if isinstance(given, dict) and all(map(_is_usable, given, given.values())):
+            floats = {name: float(given[name]) for name in given if _SQL_TYPES[name] != "int"}
+            return TreeParams(**given | floats)
+    except (ValueError, OverflowError, RecursionError):
+        pass
+    return None
+
+
+def _is_usable(name: str, value: object) -> bool:
+    if name not in PARAM_NAMES or type(value) not in (int, float):
+        return False
+    if _SQL_TYPES[name] == "int":
+        return type(value) is int and 0 < value < 2**31
+    return 0 < value <= 1 if name in _SHARES else 0 <= value < math.inf
 
 
 def parse_params(tuned: DataFrame) -> DataFrame:
     """Each region's first row of a parameter file, as a ``status`` and one column per parameter.
 
-    Single quotes count as double ones, and a repeated name's last value counts. Text that is not
-    usable gives the status 'invalid' and no values, rather than stopping all other regions.
+    Text that is not usable gives the status 'invalid' and no values, rather than stopping all
+    other regions. Spark's own JSON reader would let through quoted numbers and trailing text.
     """
-    first_rows = (
-        tuned.where(F.col(REGION).isNotNull())
-        .groupBy(REGION)
-        .agg(F.translate(F.min_by("best_params", "line_no"), "'", '"').alias("text"))
-    )
+    kinds = {
+        name: pa.int32() if kind == "int" else pa.float64() for name, kind in _SQL_TYPES.items()
+    }
+
+    @F.arrow_udf(", ".join(map(" ".join, _SQL_TYPES.items())))
+    def parse(texts: pa.Array) -> pa.Array:
+        found = map(read_params, texts.to_pylist())
+        return pa.array([vars(params) if params else {} for params in found], pa.struct(kinds))
 
-    def value(name: str, default: Column) -> Column:
-        number = F.regexp_extract("text", rf'(?s)\A.*"{name}"{_SPACE}:{_SPACE}({_NUMBER})', 1)
-        return F.when(number == "", default).otherwise(number.try_cast(_SQL_TYPES[name]))
-
-    values = {name: value(name, default) for name, default in TreeParams().columns().items()}
-    has_a_size = (F.col("n_estimators") > 0) & (F.col("max_depth") > 0)
-    is_usable = F.col("text").rlike(_OBJECT) & has_a_size
-    parsed = first_rows.withColumns(values).withColumn("is_usable", is_usable)
-    return parsed.select(
-        REGION,
-        F.when(F.col("is_usable"), TUNED).otherwise(INVALID).alias("status"),
-        *[F.when(F.col("is_usable"), F.col(name)).alias(name) for name in PARAM_NAMES],
+    first_rows = tuned.where(F.col(REGION).isNotNull()).groupBy(REGION)
+    texts = first_rows.agg(F.min_by("best_params", "line_no").alias("text"))
+    status = F.when(F.col("params.n_estimators").isNull(), INVALID).otherwise(TUNED)
+    return texts.withColumn("params", parse("text")).select(
+        REGION, status.alias("status"), "params.*"
     )
 
 

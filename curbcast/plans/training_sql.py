@@ -12,6 +12,7 @@ _UNSET = {
     "reg_alpha": "0",
 }
 _WHOLE = ["n_estimators", "max_depth"]
+_SHARES = ["subsample", "colsample_bytree"]
 _VALUES = ", ".join(
     f"""CASE WHEN status <> 'invalid' THEN
         coalesce(given['{name}']::{"INT" if name in _WHOLE else "DOUBLE"}, {unset}) END AS {name}"""
@@ -30,9 +31,11 @@ entries AS (
     FROM objects, json_each(doc) WHERE json_type(doc) = 'OBJECT' GROUP BY ALL),
 checked AS (
     SELECT region, map(list(key), list(value)) AS given, bool_and(coalesce(
-        key IN {list(_UNSET)} AND regexp_matches(value, '^-?\d') AND (key NOT IN {_WHOLE}
-            OR regexp_full_match(value, '\d+') AND try_cast(value AS INT) > 0), false)) AS is_good
-    FROM entries GROUP BY region),
+        key IN {list(_UNSET)} AND regexp_matches(value, '^-?\d') AND CASE
+            WHEN key IN {_WHOLE} THEN regexp_full_match(value, '\d+') AND try_cast(value AS INT) > 0
+            WHEN key IN {_SHARES} THEN number > 0 AND number <= 1
+            ELSE number >= 0 AND isfinite(number) END, false)) AS is_good
+    FROM (SELECT *, try_cast(value AS DOUBLE) AS number FROM entries) GROUP BY region),
 judged AS (
     SELECT region, given, CASE WHEN doc IS NULL THEN 'default'
         WHEN json_type(doc) = 'OBJECT' AND is_good IS NOT false THEN 'tuned'
