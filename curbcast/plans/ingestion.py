@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbcast.columns import LATITUDE, LONGITUDE, TIME
 from curbcast.operators.cleaning import CITY_BOUNDS, TripBounds, valid_pickups
 from curbcast.sources import schemas
 from curbcast.sources.lines import first_lines, number_places, read_lines, with_header_flag
-from curbcast.sources.scratch import cached, scratch_folder
+from curbcast.sources.scratch import cached, materialize, scratch_folder
 from curbcast.sources.stored import StoredTable, publish
 from curbcast.sources.tables import read_input, read_table, table_path
 from curbcast.sources.trip_csv import READABLE, TRIP_COLUMNS, parse_trip_lines
@@ -22,19 +23,22 @@ def run_ingestion(
     """Read trip CSV files, each by its own header, and return the valid pickups.
 
     They are published at ``output/pickups``, and the unreadable lines at ``output/quarantine``.
+    The files are scanned once. Of a rejected trip only the place is noted, as line numbers need it.
     """
-    lines = read_lines(spark, csv_folder)
-    numbered = number_places(parse_trip_lines(lines, first_lines(lines)), "line_no", per_file=True)
-    parsed = numbered.where(F.col("line_no") > 1)
-    _quarantine(parsed, output)
-    return _publish_pickups(parsed.where(F.col("status") == READABLE), output, bounds)
+    parsed = parse_trip_lines(read_lines(spark, csv_folder), first_lines(spark, csv_folder))
+    pickup = F.when(bounds.is_valid(), F.struct(TIME, LONGITUDE, LATITUDE))
+    judged = materialize(parsed.withColumn("pickup", pickup).drop(*TRIP_COLUMNS))
+    _quarantine(number_places(judged, "line_no", per_file=True).where("line_no > 1"), output)
+    return _publish_pickups(judged.where("pickup IS NOT NULL").select("pickup.*"), output)
 
 
 def run_cleaning(
     spark: SparkSession, trips: str, output: str, bounds: TripBounds = CITY_BOUNDS
 ) -> DataFrame:
     """Publish the valid pickups of a typed trip table at ``output/pickups`` and return them."""
-    return _publish_pickups(read_input(spark, trips, schemas.TRIP_MEASURES), output, bounds)
+    return _publish_pickups(
+        valid_pickups(read_input(spark, trips, schemas.TRIP_MEASURES), bounds), output
+    )
 
 
 def publish_parsed_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -59,9 +63,9 @@ def read_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.unionByName(trips.withColumn("status", F.lit(READABLE)), allowMissingColumns=True)
 
 
-def _publish_pickups(trips: DataFrame, output: str, bounds: TripBounds) -> DataFrame:
-    table = StoredTable(trips.sparkSession, f"{output}/pickups")
-    log.info("%d valid pickups at %s", table.replace(valid_pickups(trips, bounds)), table.location)
+def _publish_pickups(pickups: DataFrame, output: str) -> DataFrame:
+    table = StoredTable(pickups.sparkSession, f"{output}/pickups")
+    log.info("%d valid pickups at %s", table.replace(pickups), table.location)
     return table.read()
 
 

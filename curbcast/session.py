@@ -1,6 +1,7 @@
 """A Spark session for the command line. The library itself works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +16,19 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The master, memory and shuffle partitions are left to ``spark-submit`` or ``settings``."""
     builder = SparkSession.builder.appName("curbcast")
     return builder.config(map=_SETTINGS | dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change a session's settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

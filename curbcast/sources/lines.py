@@ -4,14 +4,27 @@ Large files stay split over many tasks. A scan marks each row with its *place* (
 rising id), and places become positions once the sizes of the splits are known.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbcast.operators.joins import broadcast_if_small
+from curbcast.session import configured
 from curbcast.sources.scratch import materialize
 
 _SPLIT = ["file_name", "_split"]
 
+# No file is split, none shares a task, and lines are handed on one at a time.
+_FILE_BY_FILE = {
+    "spark.sql.files.maxPartitionBytes": str(2**43),
+    "spark.sql.files.openCostInBytes": str(2**43),
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+}
+
 
 def with_place(scan: DataFrame) -> DataFrame:
     """Mark the rows of a file scan with their ``file_name`` and their place in that file."""
@@ -26,9 +39,8 @@ def with_place(scan: DataFrame) -> DataFrame:
 def number_places(placed: DataFrame, name: str, per_file: bool = False) -> DataFrame:
     """Turn places into numbers from 1, which run on across files by name unless ``per_file``.
 
-    The rows are written down first, because a second scan might split the files differently.
+    The rows must have been written down, because a second scan might split the files differently.
     """
-    placed = materialize(placed)
     sizes = placed.groupBy(*_SPLIT).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last"))
     folder = F.regexp_replace("file_name", "[^/]*$", "")
     in_order = Window.partitionBy("file_name" if per_file else folder).orderBy(*_SPLIT)
@@ -50,7 +62,12 @@ def with_header_flag(lines: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(firsts), "file_name").select(*lines.columns, is_header)
 
 
-def first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's first line, from the result of ``read_lines``."""
-    first_split = lines.where(F.col("_split") == 0)
-    return first_split.groupBy("file_name").agg(F.min_by("line_text", "_id").alias("line_text"))
+def first_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's first ``line_text``. A task opens one file, and stops after that line."""
+
+    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return islice(batches, 1)
+
+    with configured(spark, _FILE_BY_FILE):
+        lines = read_lines(spark, folder).select("file_name", "line_text")
+        return materialize(lines.mapInArrow(first_line, lines.schema))

@@ -7,6 +7,7 @@ from curbcast.sources import schemas
 from curbcast.sources.files import is_file, matches_any, split_location
 from curbcast.sources.lines import number_places, with_place
 from curbcast.sources.local import as_struct
+from curbcast.sources.scratch import materialize
 from curbcast.sources.stored import CSV_OPTIONS, StoredTable
 
 # A backlog is worked off in batches of this size, so that a stop loses only part of the work.
@@ -55,7 +56,7 @@ def read_tuned_params(spark: SparkSession, location: str) -> DataFrame:
     if not is_csv(spark, location):
         return read_input(spark, location, schemas.TUNED_PARAMS)
     rows = read_input(spark, location, "region BIGINT, best_params STRING")
-    return number_places(with_place(rows), "line_no").drop("file_name")
+    return number_places(materialize(with_place(rows)), "line_no").drop("file_name")
 
 
 def stream_files(spark: SparkSession, location: str, schema: str, **options: str) -> DataFrame:

@@ -6,6 +6,7 @@ from curbcast.operators.joins import broadcast_if_small
 from curbcast.operators.ordering import backfill, with_earlier_count, with_rank
 from curbcast.sources.lines import first_lines, number_places, read_lines
 from curbcast.sources.local import local_frame
+from curbcast.sources.scratch import materialize
 from tests.support import settings, tuples
 
 POSITIONS = [-20_000, -1, 0, 8_191, 8_192, 90_000, 2**40]
@@ -39,8 +40,9 @@ def test_lines_are_numbered_when_a_file_is_split_over_tasks(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = read_lines(spark, str(tmp_path))
         assert lines.rdd.getNumPartitions() > 5
-        assert tuples(first_lines(lines), "line_text") == [("1",), ("1",)]
-        numbered = tuples(number_places(lines, "line_no", per_file=True), "line_no", "line_text")
+        assert tuples(first_lines(spark, str(tmp_path)), "line_text") == [("1",), ("1",)]
+        numbered = number_places(materialize(lines), "line_no", per_file=True)
+        numbered = tuples(numbered, "line_no", "line_text")
     assert len(numbered) == 2_003
     assert all(str(number) == text for number, text in numbered)
 
