@@ -3,19 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbcast.sources.scratch import cached, materialize
+
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 2**20
 
 
 def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow join side for broadcast if it measures small, and leave it alone if not.
+    """Mark a narrow join side for broadcast if it measures small, and compute it only once.
 
     Adaptive execution would also find out, but only after shuffling the large side. An unmarked
     side is joined by shuffle, where adaptive execution splits skewed keys.
     """
-    head = side.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return side
+    with cached(side):
+        head = side.limit(max_rows + 1).toArrow()
+        if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
+            return materialize(side)
     return F.broadcast(side.sparkSession.createDataFrame(head, side.schema))
 
 

@@ -1,8 +1,9 @@
 """Order-dependent values that never need a whole key, or a whole table, in one task."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -55,11 +56,17 @@ def _with_earlier(
 ) -> DataFrame:
     """A running aggregate in two levels: within each segment, and over a key's segment totals.
 
-    ``total`` sums up a segment where ``aggregate`` would depend on the order of its rows.
+    ``total`` sums up a segment where ``aggregate`` would depend on the order of its rows. Rows
+    without a key or a position have no place in the order, and are left out.
     """
     total = aggregate(value) if total is None else total
     scope = [*keys, "_segment"]
-    placed = rows.withColumn("_segment", F.shiftright(position, SEGMENT_BITS))
+    # Both levels read one shuffle. The join would put this filter under only one of them.
+    placed = (
+        rows.withColumn("_segment", F.shiftright(position, SEGMENT_BITS))
+        .where(reduce(and_, map(F.isnotnull, scope)))
+        .repartition(*scope)
+    )
 
     def before(partition: Sequence[str], order: Column | str) -> WindowSpec:
         ordered = Window.partitionBy(*partition).orderBy(order)

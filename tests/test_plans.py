@@ -13,6 +13,7 @@ from curbcast.operators.regions import MAX_INLINE_CENTRES, Regions, with_region
 from curbcast.operators.series import BLOCK, DEMAND, bucket_counts, regular_blocks
 from curbcast.operators.tails import series_tails
 from curbcast.plans import baselines, feature_sets, region_upkeep, series_reports, series_views
+from curbcast.plans.monitoring import attach_hourly_forecast
 from curbcast.sources.deliveries import monthly_deliveries
 from curbcast.sources.tables import read_table
 from tests.support import settings
@@ -63,6 +64,12 @@ def test_a_series_is_shuffled_once(spark, small_data, job):
     assert len(re.findall("- Exchange .*REPARTITION_BY_NUM", plan)) == 1
 
 
+def test_backfilling_computes_its_input_once(spark, small_data):
+    plan = _executed_plan(attach_hourly_forecast(spark, small_data))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*yhat", plan)) == 1
+    assert len(re.findall("FileScan parquet", plan)) <= 3
+
+
 def test_counts_lags_and_rolling_statistics_need_no_python(spark, small_data):
     plan = _executed_plan(feature_sets.event_demand_features(spark, small_data))
     assert not re.search("Python|Arrow|Pandas", plan)
