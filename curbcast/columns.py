@@ -6,6 +6,7 @@ PICKUPS = "total_pickups"
 LONGITUDE = "pickup_longitude"
 LATITUDE = "pickup_latitude"
 DELIVERY = "source_file"
+ARRIVAL = "arrived_at"
 
 HOUR = "ds"
 HOURLY_PICKUPS = "hourly_pickups"

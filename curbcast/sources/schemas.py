@@ -69,4 +69,6 @@ TABLES = {
     "model_files": MODEL_FILES,
     "model_versions": MODEL_VERSIONS,
     "tracking_runs": TRACKING_RUNS,
+    "trip_feed": f"arrived_at TIMESTAMP_NTZ, {TRIP_MEASURES}",
+    "demand_feed": f"{REGION_DEMAND}, arrived_at TIMESTAMP_NTZ",
 }

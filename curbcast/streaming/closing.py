@@ -1,38 +1,50 @@
-"""Final quarter-hour counts, for consumers that cannot take a correction."""
+"""Final quarter-hour counts, for consumers that cannot take a correction.
+
+A watermark would not do here. It follows the single latest timestamp, so one meter with a wrong
+clock would close decades; it drops late rows unseen; and it emits nothing for an empty bucket.
+Instead a stored *frontier* divides the closed buckets from the open ones.
+"""
 
 import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.columns import PICKUPS, REGION, TIME
-from curbcast.functions.clock import QUARTER_HOUR, slot_of, start_of
-from curbcast.operators.cleaning import valid_pickups
+from curbcast.columns import ARRIVAL, LATITUDE, LONGITUDE, PICKUPS, REGION, TIME
+from curbcast.functions.clock import QUARTER_HOUR, floor_time, slot_of, start_of
+from curbcast.operators.cleaning import valid_pickups, valid_trips
 from curbcast.operators.regions import Regions, with_region
-from curbcast.operators.series import bucket_counts
+from curbcast.operators.series import Series, bucket_counts
+from curbcast.plans.extraction import saved_regions
 from curbcast.sources import schemas
-from curbcast.sources.scratch import cached
+from curbcast.sources.scratch import cached, scratch_folder
 from curbcast.sources.stored import Delivery
+from curbcast.sources.tables import stream_table
 from curbcast.streaming.job import TableJob
 
 GRACE = timedelta(minutes=30)
 
-# A time counts as reached once this share of a batch, and at least this many trips, confirm it.
-WITNESS_SHARE = 0.002
+# Trips are sent when they end, so by the receiver's clock they need longer.
+ARRIVAL_GRACE = timedelta(hours=2)
+
+# A time counts as reached once enough trips lie at it or within AGREEING_SLOTS after it: at least
+# this many, and this share of a usual bucket for every day, begun, since the last time reached.
 LEAST_WITNESSES = 3
+WITNESS_SHARE = 0.25
+AGREEING_SLOTS = 24
 
-# The first buckets may lie this many minutes before the earliest confirmed time.
-_LEAD_IN = 24 * 60
+_DAY_SLOTS = 96
+_BY_MINUTE = Series(minutes=1)
 
 
 class ClosedBuckets(TableJob):
     """Appends every region's count for a quarter hour once, zeros included, when it has ended.
 
-    A watermark would not do here. It follows the single latest timestamp, so one meter with a wrong
-    clock would close decades; it drops late rows unseen; and it emits nothing for an empty bucket.
-    Instead the *frontier* follows the latest time that several trips confirm, less a grace period.
-    Trips behind it, or without a time, are set aside in ``late``; those ahead wait in ``open``.
+    The frontier follows the latest time that trips agree on, less a grace period. It is judged
+    from all trips that are still ``open``, in whatever batches they came, and moves only through
+    times that follow on from it. Trips behind it, or without a time, are set aside in ``late``.
     """
 
     def __init__(
@@ -52,20 +64,18 @@ class ClosedBuckets(TableJob):
         """``open`` and its frontier move last, so a replay decides as the stopped attempt did."""
         if self.open.has_taken(delivery):
             return
-        frontier = self.open.note().get("frontier", 0)
+        state = self.open.note()
         batch_no = F.lit(delivery.number).cast("long")
+        is_late = F.col(TIME).isNull() | (slot_of(TIME) < self._frontier_met(state))
         with cached(batch) as trips:
-            is_late = F.col(TIME).isNull() | (slot_of(TIME) < frontier)
             self.late.append(trips.where(is_late).withColumn("batch_no", batch_no), delivery)
-            timely = trips.where(~is_late)
-            start, end = self._ended_slots(timely, frontier)
-            counts = self.open.read().unionByName(bucket_counts(timely))
-            totals = counts.unionByName(self._zeros(start, end)).groupBy(REGION, TIME)
-            with cached(totals.agg(F.sum(PICKUPS).alias(PICKUPS))) as buckets:
-                has_ended = slot_of(TIME) < end
-                ended = buckets.where(has_ended).withColumn("batch_no", batch_no)
-                self.closed.append(ended, delivery)
-                self.open.replace(buckets.where(~has_ended), delivery, {"frontier": end})
+            arrived = bucket_counts(trips.where(~is_late), _BY_MINUTE)
+            with cached(_added_up(self.open.read().unionByName(arrived), 1)) as minutes:
+                slots, state = self._advance(trips, minutes, state)
+                has_ended = slot_of(TIME) < state.get("frontier", 0)
+                ended = _added_up(minutes.where(has_ended).unionByName(self._zeros(slots)))
+                self.closed.append(ended.withColumn("batch_no", batch_no), delivery)
+                self.open.replace(minutes.where(~has_ended), delivery, state)
 
     def read(self) -> DataFrame:
         return self.closed.read()
@@ -73,26 +83,112 @@ class ClosedBuckets(TableJob):
     def reconcile(self) -> DataFrame:
         """Every bucket with the ``late_trips`` that it missed; ``batch_no`` is null while open."""
         missed = bucket_counts(self.late.read()).withColumnRenamed(PICKUPS, "late_trips")
-        buckets = self.read().unionByName(self.open.read(), allowMissingColumns=True)
+        buckets = self.read().unionByName(_added_up(self.open.read()), allowMissingColumns=True)
         return buckets.join(missed, [REGION, TIME], "full").fillna(0, [PICKUPS, "late_trips"])
 
-    def _ended_slots(self, trips: DataFrame, frontier: int) -> tuple[int, int]:
-        """The range of buckets that these trips close, the end being the new frontier."""
-        count = trips.count()
-        witnesses = max(LEAST_WITNESSES, WITNESS_SHARE * count)
-        if count < witnesses:
-            return frontier, frontier
-        minute, share = slot_of(TIME, 1), (witnesses - 0.5) / count
-        earliest, latest = trips.agg(F.percentile_approx(minute, [share, 1 - share])).first()[0]
-        start = frontier
-        if not frontier:
-            plausible = trips.where(minute >= min(earliest, latest) - _LEAD_IN)
-            start = plausible.agg(F.min(slot_of(TIME))).first()[0]
-        end = (latest - self.grace_minutes) // QUARTER_HOUR
-        return (start, end) if end > start else (frontier, frontier)
-
-    def _zeros(self, start: int, end: int) -> DataFrame:
+    def _frontier_met(self, state: dict) -> Column:
+        """The frontier that a trip finds when it arrives."""
+        return F.lit(state.get("frontier", 0))
+
+    def _advance(self, trips: DataFrame, minutes: DataFrame, state: dict) -> tuple[range, dict]:
+        """The buckets that close now, and the state after them.
+
+        One total per open quarter hour is collected, so the calendar bounds their number.
+        """
+        totals = minutes.groupBy(slot_of(TIME).alias("slot")).sum(PICKUPS).toArrow().sort_by("slot")
+        slots, counts = (column.to_numpy() for column in totals.columns)
+        start = state.get("frontier") or _first_slot(slots, counts)
+        history = state.get("trips", 0), state.get("filled_slots", 0)
+        slots, counts = slots[slots >= start], counts[slots >= start]
+        reached = _last_confirmed(slots, counts, start, *history)
+        if not reached:
+            return range(0), state
+
+        slot, spare = reached
+        within = minutes.where(slot_of(TIME) == slot).groupBy(slot_of(TIME, 1)).sum(PICKUPS)
+        minute, count = np.array(sorted(within.collect())).T
+        latest = minute.take(count.cumsum().searchsorted(spare, "right"), mode="clip")
+        end = int(latest - self.grace_minutes) // QUARTER_HOUR
+        if end <= start:
+            return range(0), state
+        closing = counts[slots < end]
+        totals = history[0] + int(closing.sum()), history[1] + len(closing)
+        return range(start, end), {"frontier": end, "trips": totals[0], "filled_slots": totals[1]}
+
+    def _zeros(self, slots: range) -> DataFrame:
         regions = F.lit(sorted(self.regions.centres)).cast("array<bigint>")
-        return self.spark.range(start, end).select(
+        return self.spark.range(slots.start, slots.stop).select(
             F.explode(regions).alias(REGION), start_of("id").alias(TIME), F.lit(0).alias(PICKUPS)
         )
+
+
+class ClosedOnArrival(ClosedBuckets):
+    """The same for a feed whose receiver stamps each trip with ``arrived_at``.
+
+    That clock is right, so meters have no say. A bucket closes when the grace period after its end
+    is over, and a trip that arrives from then on is late, even within the same batch.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, regions: Regions, grace: timedelta = ARRIVAL_GRACE
+    ):
+        super().__init__(spark, folder, regions, grace)
+
+    def prepare(self, trips: DataFrame) -> DataFrame:
+        pickups = valid_trips(trips).select(ARRIVAL, TIME, LONGITUDE, LATITUDE)
+        return with_region(pickups, self.regions).drop("squared_distance")
+
+    def _frontier_met(self, state: dict) -> Column:
+        by_the_clock = F.floor((slot_of(ARRIVAL, 1) - self.grace_minutes) / QUARTER_HOUR)
+        return F.greatest(by_the_clock, super()._frontier_met(state))
+
+    def _advance(self, trips: DataFrame, minutes: DataFrame, state: dict) -> tuple[range, dict]:
+        met = self._frontier_met(state)
+        first, end = trips.agg(F.min(met), F.max(met)).first()
+        if end is None:
+            return range(0), state
+        return range(state.get("frontier", first), end), {"frontier": end}
+
+
+def stream_buckets_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bucket of the trip feed, closed by the receiver's clock, with the trips it missed."""
+    job = ClosedOnArrival(spark, scratch_folder(spark, "stream"), saved_regions(spark, data_dir))
+    job.run_available(stream_table(spark, data_dir, "trip_feed"))
+    is_closed = slot_of(TIME) < job.open.note().get("frontier", 0)
+    return job.reconcile().withColumn("is_closed", is_closed).drop("batch_no")
+
+
+def _added_up(counts: DataFrame, minutes: int = QUARTER_HOUR) -> DataFrame:
+    buckets = counts.withColumn(TIME, floor_time(TIME, minutes)).groupBy(REGION, TIME)
+    return buckets.agg(F.sum(PICKUPS).alias(PICKUPS))
+
+
+def _first_slot(slots: np.ndarray, counts: np.ndarray) -> int:
+    """Where a new stream begins: as far back from its median trip as trips follow on."""
+    if not len(slots):
+        return 0
+    middle = counts.cumsum().searchsorted(counts.sum() / 2)
+    usual = counts[middle : middle + AGREEING_SLOTS]
+    backwards = -slots[middle::-1], counts[middle::-1]
+    reached = _last_confirmed(*backwards, -slots[middle], usual.sum(), len(usual))
+    earliest = -reached[0] if reached else slots[middle]
+    return int(slots[slots.searchsorted(earliest - _DAY_SLOTS)])
+
+
+def _last_confirmed(
+    slots: np.ndarray, counts: np.ndarray, reached: int, trips: int, filled_slots: int
+) -> tuple[int, float] | None:
+    """Walk on from a slot; gives the last one with enough witnesses, and how many it can spare.
+
+    ``trips`` in ``filled_slots`` came before. The longer a gap, the more witnesses it takes to
+    cross it, and the longer they may take to gather.
+    """
+    before, found = np.append(0, counts.cumsum()), None
+    for index, slot in enumerate(slots.tolist()):
+        gap = slot - reached
+        usual = (trips + before[index]) / max(filled_slots + index, 1)
+        needed = max(LEAST_WITNESSES, WITNESS_SHARE * usual * (1 + gap // _DAY_SLOTS))
+        witnesses = before[slots.searchsorted(slot + max(AGREEING_SLOTS, gap // 8))] - before[index]
+        if witnesses >= needed:
+            reached, found = slot, (slot, witnesses - needed)
+    return found

@@ -38,6 +38,7 @@ def write_awkward_tables(folder: Path) -> str:
         model_files=_model_files(),
         model_versions=_model_versions(),
         tracking_runs=_tracking_runs(),
+        trip_feed=_trip_feed(),
     )
 
 
@@ -172,6 +173,17 @@ def _forecasts(random: np.random.Generator) -> list[tuple]:
     return rows + rows[::7]
 
 
+def _trip_feed() -> list[dict]:
+    """Trips that arrive just before and just as their bucket closes, and with useless times."""
+    times = ["2016-03-13 00:14:59", "2016-03-13 02:15", "2035-09-09", "2001-01-01", None]
+    arrivals = ["2016-03-13 02:14:59", "2016-03-13 02:15", "2016-03-13 02:15", "2016-03-14"]
+    return [
+        trip(tpep_pickup_datetime=time and at(time), arrived_at=at(arrival))
+        for time in times
+        for arrival in arrivals
+    ]
+
+
 def _tuned_params() -> list[tuple]:
     texts = [
         "{'n_estimators': 20, 'learning_rate': 2e-1, 'max_depth': 4}",
@@ -182,6 +194,8 @@ def _tuned_params() -> list[tuple]:
         *("{'max_depth': 2.5}", "{'max_depth': -1}", "{'n_estimators': 99999999999}"),
         *("{'Max_depth': 3}", "{'depth': 3}", "{'max_depth': 3", "{'max_depth': 3} x"),
         *("{'max_depth': 3,}", "{'gamma': .5}", "{'gamma': NaN}", "[]", "3", "", None),
+        *("{'max_depth': null, 'max_depth': 4}", "{'max_\\u0064epth': 5}", "{'max_depth': 4.0}"),
+        *("{'subsample': 0}", "{'subsample': 1.5}", "{'gamma': -1}", "{'gamma': 1e999}"),
     ]
     rows = [(10 + region, region, text) for region, text in enumerate(texts)]
     return [(100, 4, "{}"), (101, 0, None), (1, None, "{}"), *rows]
