@@ -16,24 +16,40 @@ from curbcast.plans.evaluation import run_evaluation
 from curbcast.plans.extraction import run_extraction, run_refresh
 from curbcast.plans.feature_sets import run_features
 from curbcast.plans.ingestion import run_cleaning, run_ingestion
-from curbcast.plans.registration import run_preprocessor_logging, run_registration
+from curbcast.plans.registration import (
+    log_saved_preprocessors,
+    register_store,
+    run_labelling,
+    run_preprocessor_logging,
+    run_registration,
+)
+from curbcast.plans.releases import run_recalibration
+from curbcast.plans.retraining import run_retraining
 from curbcast.plans.training import run_training
 from curbcast.session import start_session
+from curbcast.sources.files import matches_any
+from curbcast.sources.model_store import ModelStore
 from curbcast.sources.stored import publish
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, argparse.Namespace], object]
 
 _JOB_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 
 
 def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``(spark, data_dir)`` that return a DataFrame, by name."""
+    """The public functions of ``(spark, data_dir)`` that return a DataFrame, by name.
+
+    A job that saves models or parameters also takes an ``output`` at which to keep them.
+    """
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
             for name, function in functions:
-                if function.__annotations__ == _JOB_SIGNATURE and not name.startswith("_"):
+                types = {k: v for k, v in function.__annotations__.items() if k != "output"}
+                if types == _JOB_SIGNATURE and not name.startswith("_"):
                     jobs[name] = function
     return jobs
 
@@ -51,12 +67,29 @@ def build_parser() -> argparse.ArgumentParser:
     one.add_argument("data_dir")
     one.add_argument("output")
     one.add_argument("--format", choices=["csv", "parquet"], default="parquet")
-    one.set_defaults(
-        run=lambda spark, a: publish(jobs[a.job](spark, a.data_dir), a.output, a.format)
-    )
+    one.add_argument("--saved", help="where the job keeps what it learns; OUTPUT/saved by default")
+    one.set_defaults(run=lambda spark, a: _run_job(spark, jobs[a.job], a))
     return parser
 
 
+def _run_job(spark: SparkSession, job: Callable[..., DataFrame], a: argparse.Namespace) -> None:
+    saved = [a.saved or f"{a.output}/saved"] if "output" in job.__annotations__ else []
+    publish(job(spark, a.data_dir, *saved), a.output, a.format)
+    log.info("written to %s", " and ".join([a.output, *saved]))
+
+
+def _register(spark: SparkSession, a: argparse.Namespace) -> None:
+    register = register_store if ModelStore(spark, a.models).exists() else run_registration
+    register(spark, a.models, a.registry)
+
+
+def _log_preprocessors(spark: SparkSession, a: argparse.Namespace) -> None:
+    if matches_any(spark, a.saved + "/{scaler,centres}"):
+        log_saved_preprocessors(spark, a.saved, a.registry)
+    else:
+        run_preprocessor_logging(spark, a.saved, a.registry, a.trainings)
+
+
 def _add_stages(commands) -> None:
     def add(name: str, purpose: str, locations: str, run: Command) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
@@ -120,17 +153,38 @@ def _add_stages(commands) -> None:
         "train test models output",
         lambda spark, a: run_evaluation(spark, a.train, a.test, a.models, a.output),
     )
+    add(
+        "retrain",
+        "fit again only the regions whose counts or parameters changed",
+        "counts tuned_params models",
+        lambda spark, a: run_retraining(spark, a.counts, a.tuned_params, a.models, a.parameters),
+    )
     add(
         "register",
-        "register the model pairs of a folder listing",
-        "listing registry",
-        lambda spark, a: run_registration(spark, a.listing, a.registry),
+        "register the pairs of a model store, or of a folder listing",
+        "models registry",
+        _register,
     )
     add(
+        "recalibrate",
+        "release saved and recalibrated models, and serve the better of each region",
+        "train test models registry",
+        lambda spark, a: run_recalibration(spark, a.train, a.test, a.models, a.registry),
+    )
+    logged = add(
         "log-preprocessors",
-        "log the scalers and clusterers of a folder listing",
-        "listing registry",
-        lambda spark, a: run_preprocessor_logging(spark, a.listing, a.registry),
+        "log the scaler and centres of an extraction, or those of a folder listing",
+        "saved registry",
+        _log_preprocessors,
+    )
+    logged.add_argument("--trainings", default="trainings", help="where the listed folders lie")
+    add(
+        "label",
+        "label pickups with the scaler and centres that two runs logged",
+        "pickups registry scaler_run centres_run output",
+        lambda spark, a: run_labelling(
+            spark, a.pickups, a.registry, a.scaler_run, a.centres_run, a.output
+        ),
     )
 
 

@@ -19,6 +19,10 @@ class Scaler:
     longitude_scale: float
     latitude_scale: float
 
+    @classmethod
+    def from_frame(cls, saved: DataFrame) -> "Scaler":
+        return cls(**saved.first().asDict())
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return local_frame(spark, [astuple(self)], schemas.SCALER)
 

@@ -18,6 +18,15 @@ def score_predictions(predictions: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def absolute_errors(predictions: DataFrame, count: str) -> DataFrame:
+    """Per region: its rows, named ``count``; ``mae``; and ``lag_mae`` for the last count."""
+    return predictions.groupBy(REGION).agg(
+        F.count("*").alias(count),
+        F.avg(absolute_error(PICKUPS, PREDICTION)).alias("mae"),
+        F.avg(absolute_error(PICKUPS, "lag_1")).alias("lag_mae"),
+    )
+
+
 def macro_mape(scores: DataFrame) -> float | None:
     """The mean of the keys' scores, in which a small region counts as much as a large one."""
     return scores.agg(F.avg("mape")).first()[0]

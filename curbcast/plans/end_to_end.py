@@ -7,19 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import REGION
-from curbcast.functions.names import KINDS, TREES
-from curbcast.operators.model_files import PREPROCESSORS
+from curbcast.functions.names import TREES
 from curbcast.operators.regions import with_region
-from curbcast.operators.splits import TEST, TRAIN, split_sizes
+from curbcast.operators.splits import split_sizes
 from curbcast.parameters import DEFAULTS, Parameters, load_parameters
 from curbcast.plans.evaluation import run_evaluation
 from curbcast.plans.extraction import load_regions, run_extraction, run_refresh
-from curbcast.plans.feature_sets import read_sets, run_features
+from curbcast.plans.feature_sets import read_sets, run_features, set_locations
 from curbcast.plans.ingestion import run_cleaning, run_ingestion
-from curbcast.plans.registration import log_artifacts, log_scores
+from curbcast.plans.registration import log_saved_preprocessors, log_scores, register_store
 from curbcast.plans.stages import Stage, run_stages
 from curbcast.plans.training import run_training
-from curbcast.sources.local import local_frame
 from curbcast.sources.model_store import ModelStore
 from curbcast.sources.registry import Registry, with_ready_version
 from curbcast.sources.scratch import scratch_folder
@@ -69,11 +67,6 @@ def feature_stages(
     ]
 
 
-def set_locations(folder: str) -> tuple[str, str]:
-    """Where a working folder keeps its train and test sets."""
-    return f"{folder}/sets/{TRAIN}", f"{folder}/sets/{TEST}"
-
-
 def region_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per region of a finished working folder: centre, sizes, scores and model version."""
     regions = load_regions(spark, f"{folder}/centres")
@@ -117,16 +110,8 @@ def _features(spark: SparkSession, folder: str, parameters: Parameters) -> Stage
 
 def _register(spark: SparkSession, folder: str) -> None:
     """Record the store's models, their scores and their preprocessors as one training."""
-    store, registry = ModelStore(spark, f"{folder}/models"), f"{folder}/registry"
-    training_id = store.version()
-    models = store.pairs().select(
-        F.lit(training_id).alias("training_id"), F.explode(F.lit(list(KINDS))).alias("kind"), REGION
-    )
-    Registry(spark, registry).register(models)
+    models, registry = f"{folder}/models", f"{folder}/registry"
+    training_id = ModelStore(spark, models).latest_training()
+    register_store(spark, models, registry)
     log_scores(StoredTable(spark, f"{folder}/scores").read(), registry, f"training {training_id}")
-
-    # These folders are never written again, so a run keeps pointing to what its training used.
-    uris = [StoredTable(spark, f"{folder}/{name}").folders()[0] for name in ("scaler", "centres")]
-    artifacts = [(training_id, *pair) for pair in zip(PREPROCESSORS.values(), uris)]
-    schema = "training_id BIGINT, artifact STRING, artifact_uri STRING"
-    log_artifacts(local_frame(spark, artifacts, schema), registry)
+    log_saved_preprocessors(spark, folder, registry, training_id)

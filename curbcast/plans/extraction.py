@@ -10,9 +10,9 @@ from curbcast.operators.cleaning import valid_pickups
 from curbcast.operators.clustering import learn_regions
 from curbcast.operators.features import smoothed_series
 from curbcast.operators.regions import Regions, with_region
-from curbcast.operators.scaling import fit_scaler
+from curbcast.operators.scaling import Scaler, fit_scaler
 from curbcast.operators.series import DEMAND, Series, bucket_counts
-from curbcast.parameters import load_parameters
+from curbcast.parameters import DEFAULTS, Parameters, load_parameters
 from curbcast.plans.ingestion import run_cleaning
 from curbcast.sources import schemas
 from curbcast.sources.scratch import cached, scratch_folder
@@ -33,11 +33,19 @@ def run_extraction(
     """
     parameters = load_parameters(parameter_file)
     points = read_input(spark, pickups, schemas.PICKUPS)
-    scaler = fit_scaler(points)
-    (regions,) = learn_regions(points, scaler, [parameters.region_count], parameters.seed).values()
+    regions = learn_and_save_regions(points, output, parameters)
+    return publish_series(points, regions, output, parameters.series)
+
+
+def learn_and_save_regions(
+    pickups: DataFrame, output: str, parameters: Parameters = DEFAULTS
+) -> Regions:
+    """Publish ``output/scaler`` and ``output/centres``."""
+    spark, scaler = pickups.sparkSession, fit_scaler(pickups)
+    (regions,) = learn_regions(pickups, scaler, [parameters.region_count], parameters.seed).values()
     publish(scaler.to_frame(spark), f"{output}/scaler")
     publish(regions.to_frame(spark), f"{output}/centres")
-    return publish_series(points, regions, output, parameters.series)
+    return regions
 
 
 def run_refresh(
@@ -52,6 +60,10 @@ def load_regions(spark: SparkSession, location: str) -> Regions:
     return Regions.from_frame(read_input(spark, location, schemas.REGION_CENTRES))
 
 
+def load_scaler(spark: SparkSession, location: str) -> Scaler:
+    return Scaler.from_frame(read_input(spark, location, schemas.SCALER))
+
+
 def saved_regions(spark: SparkSession, data_dir: str) -> Regions:
     return load_regions(spark, table_path(data_dir, "region_centres"))
 

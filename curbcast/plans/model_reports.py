@@ -15,9 +15,9 @@ from curbcast.sources.scratch import materialize, scratch_folder
 from curbcast.sources.tables import read_table
 
 
-def store_model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_model_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save all models in a store, and describe the pairs that it gives back."""
-    store = ModelStore(spark, scratch_folder(spark, "models"))
+    store = ModelStore(spark, output or scratch_folder(spark, "models"))
     for kind in KINDS:
         store.save(load_models(spark, data_dir, kind))
     node_count = F.aggregate("trees", F.lit(0).cast("long"), lambda n, tree: n + F.size(tree))

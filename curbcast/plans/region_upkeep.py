@@ -39,19 +39,19 @@ _CENTRE_HISTORY = """
 """
 
 
-def standardize_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_pickups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every valid pickup with its standard scores. The scaler is saved for later use."""
     pickups = _pickups(spark, data_dir)
     scaler = fit_scaler(pickups)
-    publish(scaler.to_frame(spark), scratch_folder(spark, "scaler"))
+    publish(scaler.to_frame(spark), output or scratch_folder(spark, "scaler"))
     return standardize(pickups, scaler)
 
 
-def fit_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_regions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and save the regions; gives each centre with its pickups and their spread."""
     pickups, count = _pickups(spark, data_dir), DEFAULTS.region_count
     learned = learn_regions(pickups, fit_scaler(pickups), [count], DEFAULTS.seed)
-    publish(learned[count].to_frame(spark), scratch_folder(spark, "centres"))
+    publish(learned[count].to_frame(spark), output or scratch_folder(spark, "centres"))
     return describe_fits(pickups, learned).drop("k")
 
 
@@ -110,11 +110,13 @@ def assign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_region(pickups, saved_regions(spark, data_dir)).drop("squared_distance")
 
 
-def refine_region_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+def refine_region_centres(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Move the saved centres towards the current pickups, keeping their ids, and save them."""
     with cached(distinct_places(_pickups(spark, data_dir))) as places:
         regions, members = refine(places, saved_regions(spark, data_dir), REFINING_ITERATIONS)
-    saved = publish(regions.to_frame(spark), scratch_folder(spark, "centres"))
+    saved = publish(regions.to_frame(spark), output or scratch_folder(spark, "centres"))
     sizes = [(region, group.trips) for region, group in members.items()]
     return saved.join(local_frame(spark, sizes, "region BIGINT, trips BIGINT"), REGION).select(
         REGION, "centre_longitude", "centre_latitude", "trips"

@@ -2,23 +2,34 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbcast.columns import REGION
 from curbcast.functions.names import KINDS, stable_id
-from curbcast.operators.model_files import preprocessors, regional_models
+from curbcast.operators.hybrid import STANDARD
+from curbcast.operators.model_files import PREPROCESSORS, preprocessors, regional_models
+from curbcast.operators.regions import Regions, with_region
 from curbcast.operators.run_metrics import final_scores, metric_line
+from curbcast.operators.scaling import Scaler
+from curbcast.operators.scoring import absolute_errors
+from curbcast.operators.splits import TEST, in_split
 from curbcast.plans.evaluation import run_evaluation
-from curbcast.plans.feature_sets import scratch_sets
+from curbcast.plans.feature_sets import read_sets, scratch_sets
+from curbcast.plans.training import run_training
 from curbcast.sources import schemas
+from curbcast.sources.local import local_frame
+from curbcast.sources.model_store import ModelStore
 from curbcast.sources.registry import Registry, with_ready_version
 from curbcast.sources.scratch import cached, scratch_folder
-from curbcast.sources.stored import StoredTable, publish
+from curbcast.sources.stored import Delivery, StoredTable, publish
 from curbcast.sources.tables import read_input, read_table, table_path
 
 log = logging.getLogger(__name__)
 
+# What the extraction stage saves, in the order of PREPROCESSORS.
+SAVED = {"scaler": schemas.SCALER, "centres": schemas.REGION_CENTRES}
+
 
 def run_registration(spark: SparkSession, listing: str, registry: str) -> int:
     """Register each complete pair of model files in a listing; returns the number of new versions.
@@ -34,6 +45,53 @@ def run_registration(spark: SparkSession, listing: str, registry: str) -> int:
     return registered
 
 
+def register_store(spark: SparkSession, models: str, registry: str) -> int:
+    """Register each pair of a model store that is not registered yet, with a copy of its models."""
+    registered = Registry(spark, registry).register_pairs(ModelStore(spark, models).trained_pairs())
+    log.info("%d new model versions at %s", registered, registry)
+    return registered
+
+
+def log_saved_preprocessors(
+    spark: SparkSession, saved: str, registry: str, training_id: int | None = None
+) -> dict[str, str]:
+    """Give copies of ``saved/scaler`` and ``saved/centres`` a run each; returns the ids by name.
+
+    Nothing is logged unless both exist. Without a ``training_id``, their content stands for one,
+    so the same pair is logged only once. ``Registry.fetch`` gives them back.
+    """
+    store = Registry(spark, registry)
+    contents = {
+        name: read_input(spark, f"{saved}/{name}", schema) for name, schema in SAVED.items()
+    }
+    if training_id is None:
+        digests = [rows.agg(F.bit_xor(F.xxhash64("*"))).first()[0] for rows in contents.values()]
+        training_id = sum(filter(None, digests)) % 2**63
+    named = [(training_id, artifact) for artifact in PREPROCESSORS.values()]
+    artifacts = local_frame(spark, named, "training_id BIGINT, artifact STRING")
+    run_ids = dict(zip(SAVED, (row[0] for row in artifacts.select(_artifact_run_id()).collect())))
+    for name, run_id in run_ids.items():
+        store.artifact(run_id).replace(contents[name], Delivery("logged"))
+        log.info("%s: run %s at %s", name, run_id, store.artifact(run_id).location)
+    uri = F.concat(F.lit(f"{registry}/artifacts/"), _artifact_run_id())
+    log_artifacts(artifacts.withColumn("artifact_uri", uri), registry)
+    return run_ids
+
+
+def run_labelling(
+    spark: SparkSession, pickups: str, registry: str, scaler_run: str, centres_run: str, output: str
+) -> DataFrame:
+    """Publish pickups with their regions under logged preprocessors; returns the regions' sizes."""
+    store = Registry(spark, registry)
+    scaler = Scaler.from_frame(store.fetch(scaler_run))
+    centres = Regions.from_frame(store.fetch(centres_run)).centres
+    regions = Regions(centres, scaler.longitude_scale, scaler.latitude_scale)
+    labelled = with_region(read_input(spark, pickups, schemas.PICKUPS), regions)
+    published = publish(labelled.drop("squared_distance"), output)
+    sizes = published.groupBy(REGION).agg(F.count("*").alias("trips"))
+    return regions.to_frame(spark).join(sizes, REGION, "left").fillna(0, "trips")
+
+
 def run_preprocessor_logging(
     spark: SparkSession, listing: str, registry: str, trainings: str = "trainings"
 ) -> DataFrame:
@@ -60,7 +118,7 @@ def run_preprocessor_logging(
 def log_artifacts(artifacts: DataFrame, registry: str) -> int:
     """One run, and no model version, per (``training_id``, ``artifact``, ``artifact_uri``)."""
     runs = artifacts.select(
-        stable_id(F.lit("log"), "training_id", "artifact").alias("run_id"),
+        _artifact_run_id().alias("run_id"),
         F.concat(F.lit("log_"), "artifact").alias("run_name"),
         F.col("artifact").alias("model_type"),
         "training_id",
@@ -88,16 +146,31 @@ def log_scores(scores: DataFrame, registry: str, evaluation: str) -> int:
 
 def register_region_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that the listed trainings add to the existing registry, with their runs."""
-    location, registry = _registry_copy(spark, data_dir)
-    run_registration(spark, table_path(data_dir, "model_files"), location)
-    return (
-        registry.versions.read()
-        .join(registry.runs.read(), ["run_id", "training_id"])
-        .withColumnRenamed("model_type", "kind")
-        .select("model_name", "model_version", "training_id", REGION, "kind", "run_name", "run_id")
+    registry = starting_registry(spark, data_dir)
+    run_registration(spark, table_path(data_dir, "model_files"), registry.location)
+    return _added_versions(registry).select(
+        "model_name", "model_version", "training_id", REGION, "kind", "run_name", "run_id"
     )
 
 
+def register_trained_models(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train and register; gives each new version with its test error as loaded again."""
+    sets, models = scratch_sets(spark, data_dir), scratch_folder(spark, "models")
+    run_training(spark, *sets, table_path(data_dir, "tuned_params"), models)
+    registry = starting_registry(spark, data_dir, output)
+    register_store(spark, models, registry.location)
+
+    training_id = ModelStore(spark, models).latest_training()
+    pairs = registry.load_pairs(registry.versions_of(training_id))
+    predictions = STANDARD.predict(in_split(read_sets(spark, *sets), TEST), pairs)
+    added = _added_versions(registry).where(F.col("training_id") == training_id)
+    about = ["model_name", "model_version", REGION, "kind", "run_id", "artifact_uri"]
+    scored = added.join(absolute_errors(predictions, "test_rows"), REGION)
+    return scored.select(*about, "test_rows", "mae", "lag_mae")
+
+
 def log_preprocessors(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each training's scaler and clusterer, with their runs as read back."""
     location = scratch_folder(spark, "registry")
@@ -109,16 +182,25 @@ def log_preprocessors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_region_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved models' test scores, as read back from the run log."""
-    location, registry = _registry_copy(spark, data_dir)
+    registry = starting_registry(spark, data_dir)
     sets, output = scratch_sets(spark, data_dir), scratch_folder(spark, "evaluation")
-    log_scores(run_evaluation(spark, *sets, data_dir, output), location, evaluation="saved models")
+    log_scores(run_evaluation(spark, *sets, data_dir, output), registry.location, "saved models")
     about, versions = ["run_name", "model_type"], ["seasonal_version", "trees_version"]
     scores = final_scores(registry.runs.read(), REGION, *about, *versions)
     return scores.select(REGION, "run_id", *about, "region_mape", *versions)
 
 
-def _registry_copy(spark: SparkSession, data_dir: str) -> tuple[str, Registry]:
-    location = scratch_folder(spark, "registry")
-    registry = Registry(spark, location)
+def starting_registry(spark: SparkSession, data_dir: str, location: str | None = None) -> Registry:
+    """A registry that starts with the versions of a data folder."""
+    registry = Registry(spark, location or scratch_folder(spark, "registry"))
     registry.import_versions(read_table(spark, data_dir, "model_versions"))
-    return location, registry
+    return registry
+
+
+def _added_versions(registry: Registry) -> DataFrame:
+    runs = registry.runs.read().withColumnRenamed("model_type", "kind")
+    return registry.versions.read().join(runs, ["run_id", "training_id"])
+
+
+def _artifact_run_id() -> Column:
+    return stable_id(F.lit("log"), "training_id", "artifact")

@@ -1,5 +1,7 @@
 """Regional models saved in one Parquet table."""
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +9,26 @@ from curbcast.columns import REGION
 from curbcast.functions.names import KINDS, SEASONAL, TREES, model_name
 from curbcast.sources import schemas
 from curbcast.sources.local import as_struct
-from curbcast.sources.stored import Delivery, StoredTable
+from curbcast.sources.stored import Delivery, StoredTable, shard_of
 from curbcast.sources.tables import read_table
 
-_PAYLOADS = {SEASONAL: schemas.SEASONAL_MODEL, TREES: schemas.TREE_MODEL}
-_TYPES = {kind: f"STRUCT<model_name STRING, {payload}>" for kind, payload in _PAYLOADS.items()}
-_SCHEMA = ", ".join([f"{REGION} BIGINT", *(f"{kind} {_TYPES[kind]}" for kind in KINDS)])
+PAYLOADS = {SEASONAL: schemas.SEASONAL_MODEL, TREES: schemas.TREE_MODEL}
+_TYPES = {kind: f"STRUCT<model_name STRING, {payload}>" for kind, payload in PAYLOADS.items()}
+_SCHEMA = f"{REGION} BIGINT, training_id BIGINT, " + ", ".join(map(" ".join, _TYPES.items()))
 
 # A row can hold megabytes of trees, and Spark decodes up to a whole row group at a time.
-_WRITE_OPTIONS = {"parquet.block.row.count.limit": "32"}
+WRITE_OPTIONS = {"parquet.block.row.count.limit": "32"}
+
+SHARDS = 32
+
+
+def new_training_id() -> int:
+    """An id that no other training has, and that is greater for later ones."""
+    return time.time_ns()
+
+
+def model_columns(kind: str) -> list[str]:
+    return as_struct(PAYLOADS[kind]).names
 
 
 class ModelStore:
@@ -23,70 +36,92 @@ class ModelStore:
 
     Keeping the two side by side makes a pair appear in one commit, and spares readers a join of
     very large rows. Saving a region rewrites only its shard; the store's first write fixes the
-    number of ``shards``.
+    number of ``shards``. Each row names the training that last wrote it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, shards: int = 8):
+    def __init__(self, spark: SparkSession, location: str, shards: int = SHARDS):
         self._shards = StoredTable(spark, location).note().get("shards", shards)
+        self.shard = shard_of(REGION, self._shards)
         self._table = StoredTable(
-            spark,
-            location,
-            _SCHEMA,
-            partition=F.pmod(F.xxhash64(REGION), F.lit(self._shards)),
-            write_options=_WRITE_OPTIONS,
+            spark, location, _SCHEMA, partition=self.shard, write_options=WRITE_OPTIONS
         )
 
-    def version(self) -> int:
-        """How many times the store has been written."""
-        return self._table.version()
+    def exists(self) -> bool:
+        return "shards" in self._table.note()
 
-    def replace(self, models: DataFrame, delivery: Delivery | None = None) -> None:
+    def replace(
+        self, models: DataFrame, delivery: Delivery | None = None, training_id: int | None = None
+    ) -> None:
         """Make these models the whole store. They have the columns of one kind or of both."""
-        self._table.replace(_stored_form(models), delivery, {"shards": self._shards})
+        self._table.replace(_stored_form(models, training_id), delivery, {"shards": self._shards})
 
-    def save(self, models: DataFrame, delivery: Delivery | None = None) -> None:
+    def save(
+        self, models: DataFrame, delivery: Delivery | None = None, training_id: int | None = None
+    ) -> None:
         """Like ``replace``, but keep the stored models of all other regions and kinds."""
 
         def prefer_new(stored: DataFrame, new: DataFrame) -> DataFrame:
-            kept = [F.coalesce(f"new.{kind}", f"old.{kind}").alias(kind) for kind in KINDS]
+            names = ["training_id", *KINDS]
+            kept = [F.coalesce(f"new.{name}", f"old.{name}").alias(name) for name in names]
             return stored.alias("old").join(new.alias("new"), REGION, "full").select(REGION, *kept)
 
-        if self.version():
-            self._table.merge(_stored_form(models), prefer_new, delivery)
+        if self.exists():
+            self._table.merge(_stored_form(models, training_id), prefer_new, delivery)
         else:
-            self.replace(models, delivery)
+            self.replace(models, delivery, training_id)
+
+    def load(self, kind: str) -> DataFrame:
+        """The regions that have a model of this kind, with its columns."""
+        return _unpacked(self._table.read(), kind).drop("training_id")
 
-    def load(self, *kinds: str) -> DataFrame:
-        """The regions that have all the given kinds of model, with those models' columns."""
-        has_all = " AND ".join(f"{kind}.model_name IS NOT NULL" for kind in kinds)
-        fields = [f"{kind}.{name}" for kind in kinds for name in as_struct(_PAYLOADS[kind]).names]
-        return self._table.read().where(has_all).select(REGION, *fields)
+    def pairs(self, regions: DataFrame | None = None) -> DataFrame:
+        """Both models of all regions that have both, or of the given ones from their shards."""
+        return self.trained_pairs(regions).drop("training_id")
 
-    def pairs(self) -> DataFrame:
-        return self.load(*KINDS)
+    def trained_pairs(self, regions: DataFrame | None = None) -> DataFrame:
+        """The ``pairs`` with their ``training_id``."""
+        if regions is None:
+            return _unpacked(self._table.read(), *KINDS)
+        return _unpacked(self._table.read_for(regions), *KINDS).join(regions, REGION, "left_semi")
+
+    def trainings(self) -> DataFrame:
+        return self._table.read().select(REGION, "training_id")
+
+    def latest_training(self) -> int | None:
+        return self.trainings().agg(F.max("training_id")).first()[0]
 
 
 def load_models(spark: SparkSession, location: str, kind: str) -> DataFrame:
     """One kind of model, from a model store or from a folder of the standard tables."""
     store = ModelStore(spark, location)
-    if store.version():
+    if store.exists():
         return store.load(kind)
     return read_table(spark, location, "seasonal_models" if kind == SEASONAL else "tree_models")
 
 
-def load_pairs(spark: SparkSession, location: str) -> DataFrame:
-    """Both models side by side. Pairing is by region, so a missing model shifts nothing."""
+def load_pairs(spark: SparkSession, location: str, needed: DataFrame | None = None) -> DataFrame:
+    """Both models side by side. Pairing is by region, so a missing model shifts nothing.
+
+    If only some regions are ``needed``, a store reads just their shards.
+    """
     store = ModelStore(spark, location)
-    if store.version():
-        return store.pairs()
+    if store.exists():
+        return store.pairs(needed)
     return load_models(spark, location, SEASONAL).join(load_models(spark, location, TREES), REGION)
 
 
-def _stored_form(models: DataFrame) -> DataFrame:
+def _unpacked(stored: DataFrame, *kinds: str) -> DataFrame:
+    has_all = " AND ".join(f"{kind}.model_name IS NOT NULL" for kind in kinds)
+    fields = [f"{kind}.{name}" for kind in kinds for name in model_columns(kind)]
+    return stored.where(has_all).select(REGION, "training_id", *fields)
+
+
+def _stored_form(models: DataFrame, training_id: int | None) -> DataFrame:
     def model(kind: str) -> Column:
-        fields = as_struct(_PAYLOADS[kind]).names
+        fields = model_columns(kind)
         is_given = set(fields) <= set(models.columns)
         value = F.struct(model_name(F.lit(kind), REGION), *fields) if is_given else F.lit(None)
         return value.cast(_TYPES[kind]).alias(kind)
 
-    return models.select(F.col(REGION).cast("long"), *map(model, KINDS))
+    training = F.lit(training_id or new_training_id()).cast("long").alias("training_id")
+    return models.select(F.col(REGION).cast("long"), training, *map(model, KINDS))

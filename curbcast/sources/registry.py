@@ -1,21 +1,34 @@
-"""The model registry and the run log, as two append-only tables."""
+"""The model registry and the run log.
+
+    versions, runs        append-only tables
+    models/<kind>         the model of each version, append-only
+    artifacts/<run id>    what other runs logged, written once
+    in_service            each region's current pair of versions
+
+The registry holds copies of all it refers to, so nothing that is trained later changes a version.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import REGION
-from curbcast.functions.names import model_name, stable_id
+from curbcast.functions.names import KINDS, kind_in, model_name, region_in, stable_id
+from curbcast.operators.joins import broadcast_if_small
 from curbcast.operators.ordering import with_earlier_count
 from curbcast.sources import schemas
 from curbcast.sources.local import as_struct
-from curbcast.sources.scratch import cached
+from curbcast.sources.model_store import PAYLOADS, WRITE_OPTIONS, model_columns
+from curbcast.sources.scratch import cached, materialize
 from curbcast.sources.stored import Delivery, StoredTable
 
 READY = "READY"
 FINISHED = "FINISHED"
 ACTIVE = "active"
 
+PAIR_VERSIONS = tuple(f"{kind}_version" for kind in KINDS)
+
 _VERSIONS = f"{schemas.MODEL_VERSIONS}, training_id BIGINT"
+_IN_SERVICE = "region BIGINT, seasonal_version BIGINT, trees_version BIGINT"
 _RUNS = f"""
     {schemas.TRACKING_RUNS}, training_id BIGINT, artifact_uri STRING,
     seasonal_version BIGINT, trees_version BIGINT
@@ -26,8 +39,10 @@ class Registry:
     """Ids follow from what a record is about, so repeating a call adds only what is missing."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location
         self.versions = StoredTable(spark, f"{location}/versions", _VERSIONS)
         self.runs = StoredTable(spark, f"{location}/runs", _RUNS)
+        self.in_service = StoredTable(spark, f"{location}/in_service", _IN_SERVICE)
 
     def import_versions(self, versions: DataFrame) -> None:
         """Start from the versions of an earlier registry. Only the first call has an effect."""
@@ -74,6 +89,93 @@ class Registry:
             )
             return self.versions.append(_conformed(versions, _VERSIONS))
 
+    def register_pairs(self, pairs: DataFrame) -> int:
+        """Keep both models of each (``training_id``, ``region``), and ``register`` them.
+
+        Models are written first, so a version always finds its own. ``pairs`` should be stored.
+        """
+        keys = [F.col(name).cast("long") for name in ("training_id", REGION)]
+        for kind in KINDS:
+            models = pairs.select(*keys, *model_columns(kind))
+            self._models(kind).append_new(models, ["training_id", REGION])
+        place = F.lit(f"{self.location}/models"), "kind", "training_id", REGION
+        named = pairs.select(*keys, F.explode(F.lit(list(KINDS))).alias("kind"))
+        uri = F.format_string("%s/%s#training_id=%d&region=%d", *place)
+        return self.register(named.withColumn("artifact_uri", uri))
+
+    def versions_of(self, training_id: int) -> DataFrame:
+        """The pair of versions that one training gave each of its regions."""
+        own = self.versions.read().where(F.col("training_id") == training_id)
+        numbers = [
+            F.max(F.when(kind_in("model_name") == kind, F.col("model_version"))).alias(name)
+            for kind, name in zip(KINDS, PAIR_VERSIONS)
+        ]
+        return own.groupBy(region_in("model_name").alias(REGION)).agg(*numbers)
+
+    def load(self, kind: str, wanted: DataFrame) -> DataFrame:
+        """The models of one kind for rows of ``model_name`` and ``model_version``.
+
+        Raises ``LookupError`` if any of them is unknown or holds no model.
+        """
+        places = self._places(kind, wanted)
+        first, last = places.agg(F.min("training_id"), F.max("training_id")).first()
+        held = self._models(kind).read().where(F.col("training_id").between(first, last))
+        return held.join(broadcast_if_small(places), ["training_id", REGION]).drop("training_id")
+
+    def load_pairs(self, versions: DataFrame | None = None) -> DataFrame:
+        """Both models for one pair of versions per region, by default for those in service."""
+        versions = self.in_service.read() if versions is None else versions
+        seasonal, trees = (
+            self.load(kind, _named(versions, kind))
+            .withColumnRenamed("model_version", f"{kind}_version")
+            .drop("model_name")
+            for kind in KINDS
+        )
+        return seasonal.join(trees, REGION)
+
+    def serve(self, versions: DataFrame) -> None:
+        """Switch regions to the given pairs of versions, both models at once. It may be a way back.
+
+        Raises ``LookupError``, and switches nothing, if a version holds no model.
+        """
+        for kind in KINDS:
+            self._places(kind, _named(versions, kind))
+        self.in_service.upsert(_conformed(versions, _IN_SERVICE), [REGION])
+
+    def artifact(self, run_id: str) -> StoredTable:
+        """Where a run keeps what it logs."""
+        return StoredTable(self.spark, f"{self.location}/artifacts/{run_id}")
+
+    def fetch(self, run_id: str) -> DataFrame:
+        """What a run logged. Raises ``LookupError`` if it is unknown or kept nothing."""
+        is_known = not self.runs.read().where(F.col("run_id") == run_id).isEmpty()
+        if not is_known or not self.artifact(run_id).version():
+            raise LookupError(f"{self.location} holds no artifact of a run {run_id}")
+        return self.artifact(run_id).read()
+
+    def _models(self, kind: str) -> StoredTable:
+        schema = f"training_id BIGINT, {REGION} BIGINT, {PAYLOADS[kind]}"
+        location = f"{self.location}/models/{kind}"
+        return StoredTable(self.spark, location, schema, write_options=WRITE_OPTIONS)
+
+    def _places(self, kind: str, wanted: DataFrame) -> DataFrame:
+        """The training and region under which each wanted version's model is kept."""
+        version = ["model_name", "model_version"]
+        held = self._models(kind).read().withColumn("model_name", model_name(F.lit(kind), REGION))
+        known = self.versions.read().join(held, ["model_name", "training_id"])
+        found = wanted.select(*version).join(known, version, "left")
+        found = materialize(found.select(*version, "training_id", REGION))
+        if missing := found.where(F.col(REGION).isNull()).first():
+            raise LookupError(f"version {missing[1]} of {missing[0]} holds no {kind} model")
+        return found
+
+
+def _named(versions: DataFrame, kind: str) -> DataFrame:
+    name = model_name(F.lit(kind), REGION)
+    return versions.select(
+        name.alias("model_name"), F.col(f"{kind}_version").alias("model_version")
+    )
+
 
 def with_ready_version(rows: DataFrame, versions: DataFrame, kind: str) -> DataFrame:
     """Add ``<kind>_version``, the newest usable version of the region's model, or null."""

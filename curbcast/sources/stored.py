@@ -35,6 +35,10 @@ CSV_OPTIONS = {
 _PARTITION = "part"
 _UNPARTITIONED = ""
 
+# This many appends to a partition become one folder of the next tier, and so on upwards. So the
+# folders of a table grow with the logarithm of its appends.
+TIER_FOLDERS = 16
+
 
 class Delivery(NamedTuple):
     """Names one change, so that a table takes it only once.
@@ -129,6 +133,10 @@ class StoredTable:
             **_format_options(commit.file_format),
         )
 
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """Just the partitions in which the given rows would lie."""
+        return self.read(self._partitions_of(rows))
+
     def replace(
         self, rows: DataFrame, delivery: Delivery | None = None, note: dict | None = None
     ) -> int:
@@ -167,7 +175,7 @@ class StoredTable:
         return seen.get
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> int:
-        """Add rows without touching earlier files and return their number."""
+        """Add rows and return their number. Earlier ones are rewritten only to fill a tier."""
         if self.has_taken(delivery):
             return 0
         version, commit = self._current()
@@ -175,6 +183,7 @@ class StoredTable:
         if count:
             for key, names in written.items():
                 commit.folders.setdefault(key, []).extend(names)
+            self._gather_full_tiers(commit, rows.schema)
         if count or delivery:
             self._commit(version, commit, rows.schema, delivery)
         return count
@@ -226,7 +235,8 @@ class StoredTable:
         """Insert rows, dropping the stored ones that have the same keys."""
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new.select(*keys), list(keys), "left_anti").unionByName(new)
+            replaced = new.select(*keys).distinct()
+            return stored.join(replaced, list(keys), "left_anti").unionByName(new)
 
         self.merge(rows, combine, delivery)
 
@@ -252,16 +262,32 @@ class StoredTable:
             return [_UNPARTITIONED]
         return [str(key) for (key,) in rows.select(self._partition).distinct().collect()]
 
-    def _write(self, rows: DataFrame) -> tuple[dict[str, list[str]], int]:
+    def _gather_full_tiers(self, commit: _Commit, schema: StructType, tier: int = 0) -> None:
+        full = {}
+        for key, names in commit.folders.items():
+            in_tier = [name for name in names if name.startswith(f"data/{tier}-")]
+            if len(in_tier) >= TIER_FOLDERS:
+                full[key] = in_tier
+        if full:
+            paths = [f"{self.location}/{name}" for names in full.values() for name in names]
+            options = _format_options(self._file_format)
+            rows = self.spark.read.load(paths, self._file_format, schema, **options)
+            gathered, _ = self._write(rows, tier + 1)
+            for key, names in full.items():
+                others = [name for name in commit.folders[key] if name not in names]
+                commit.folders[key] = others + gathered.get(key, [])
+            self._gather_full_tiers(commit, schema, tier + 1)
+
+    def _write(self, rows: DataFrame, tier: int = 0) -> tuple[dict[str, list[str]], int]:
         """Write rows where no reader looks yet; return the folders by partition and the count."""
         seen = Observation()
         count = F.count("*").alias("rows")
         if self._partition is None:
-            folders = {_UNPARTITIONED: [self._save(rows.observe(seen, count).write)]}
+            folders = {_UNPARTITIONED: [self._save(rows.observe(seen, count).write, tier)]}
         else:
             # Rebalancing splits a large partition over many tasks and gathers small ones.
             placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-            name = self._save(placed.observe(seen, count).write.partitionBy(_PARTITION))
+            name = self._save(placed.observe(seen, count).write.partitionBy(_PARTITION), tier)
             folders = self._partition_folders(name)
         return folders, seen.get["rows"]
 
@@ -269,13 +295,18 @@ class StoredTable:
         children = child_names(self.spark, f"{self.location}/{name}")
         return {child.split("=")[1]: [f"{name}/{child}"] for child in children if "=" in child}
 
-    def _save(self, writer: DataFrameWriter) -> str:
-        name = f"data/{uuid.uuid4().hex}"
+    def _save(self, writer: DataFrameWriter, tier: int = 0) -> str:
+        name = f"data/{tier}-{uuid.uuid4().hex}"
         options = _format_options(self._file_format) | self._write_options
         writer.options(**options).save(f"{self.location}/{name}", self._file_format)
         return name
 
 
+def shard_of(key: str, shards: int) -> Column:
+    """A partition expression that spreads keys evenly, and keeps each key's rows together."""
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(shards))
+
+
 def publish(rows: DataFrame, location: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table at a location and return it as read back."""
     table = StoredTable(rows.sparkSession, location, file_format=file_format)

@@ -14,15 +14,19 @@ from curbcast.parameters import DEFAULTS, load_parameters
 from curbcast.plans import end_to_end, evaluation, experiments, extraction, forecasting, training
 from curbcast.plans.baselines import fit_linear_baseline
 from curbcast.plans.extraction_sql import REFRESH_REGION_SERIES
-from curbcast.plans.feature_sets import read_sets
+from curbcast.plans.feature_sets import read_sets, set_locations
 from curbcast.plans.ingestion import run_cleaning, run_ingestion
 from curbcast.plans.ingestion_sql import CLEAN_TRIPS, READ_TRIP_FILES
 from curbcast.plans.region_upkeep import compare_region_counts, update_centres_by_delivery
 from curbcast.plans.shared_sql import FEATURE_SETS, IS_VALID, TRIP_COUNTS, series_of
 from curbcast.plans.stages import RAN, SKIPPED, Stage, run_stages
 from curbcast.plans.trip_reports import trip_measure_quantiles
+from curbcast.session import configured
+from curbcast.sources.model_store import load_pairs
 from curbcast.sources.registry import Registry
+from curbcast.sources.scratch import scratch_scope
 from curbcast.sources.stored import StoredTable
+from curbcast.sources.tables import read_tuned_params
 from tests.support import (
     assert_same_rows,
     at,
@@ -84,6 +88,24 @@ def test_ingestion_reads_real_files_and_accounts_for_every_bad_line(spark, awkwa
     assert_same_rows(quarantine.select("line_no", "reason"), run_sql(awkward_data, faults))
 
 
+def _bytes_read(spark) -> int:
+    file_systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+    return sum(statistics.getBytesRead() for statistics in file_systems.getAllStatistics())
+
+
+def test_a_file_of_many_splits_is_scanned_once(spark, tmp_path):
+    header, line = (",".join(map(str, values)) for values in zip(*trip(remark="x" * 2000).items()))
+    lines = [header, *[line, line.replace(",10.0,", ",-1,")] * 10_000]
+    lines[15_000] = "cut off"
+    (tmp_path / "raw").mkdir()
+    size, before = (tmp_path / "raw" / "a.csv").write_text("\n".join(lines)), _bytes_read(spark)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2m"}):
+        pickups = run_ingestion(spark, f"{tmp_path}/raw", str(tmp_path))
+    assert size <= _bytes_read(spark) - before < 1.3 * size
+    assert pickups.count() == 10_000
+    assert tuples(StoredTable(spark, f"{tmp_path}/quarantine").read(), "line_no") == [(15_001,)]
+
+
 def test_the_extracted_series_is_that_of_the_learned_centres(spark, small_data, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "curbcast"):
         found = extraction.extract_region_series(spark, small_data)
@@ -128,7 +150,7 @@ def test_a_stopped_run_resumes_with_the_unfinished_stage(spark, awkward_data, tm
     assert list(run_stages(spark, folder, stages).values()) == [SKIPPED, RAN, RAN]
     statement = f"WITH RECURSIVE {TRIP_COUNTS}, {series_of('trip_counts')}, {FEATURE_SETS}"
     expected = run_sql(awkward_data, f"{statement} FROM feature_sets")
-    assert_same_rows(read_sets(spark, *end_to_end.set_locations(folder)), expected)
+    assert_same_rows(read_sets(spark, *set_locations(folder)), expected)
     assert _csv_files(spark, f"{folder}/series")[TIME].is_monotonic_increasing
 
 
@@ -176,7 +198,8 @@ def test_the_command_line_runs_the_stages_one_by_one(spark, awkward_data, tmp_pa
         "train {work}/sets/train {work}/sets/test {work}/tuned.csv {work}/models",
         "evaluate {work}/sets/train {work}/sets/test {work}/models {work}",
         "register {data}/model_files.parquet {work}/registry",
-        "log-preprocessors {data}/model_files.parquet {work}/registry",
+        "log-preprocessors {data}/model_files.parquet {work}/registry --trainings {work}",
+        *["register {work}/models {work}/chained", "log-preprocessors {work} {work}/chained"] * 2,
     ]
     for command in commands:
         words = [word.format(data=awkward_data, work=tmp_path) for word in command.split()]
@@ -185,6 +208,27 @@ def test_the_command_line_runs_the_stages_one_by_one(spark, awkward_data, tmp_pa
     assert sorted(_csv_files(spark, f"{tmp_path}/ranking")[REGION]) == [0, 1]
     assert Registry(spark, f"{tmp_path}/registry").runs.version() == 2
 
+    registry, trained = Registry(spark, f"{tmp_path}/chained"), load_pairs(
+        spark, f"{tmp_path}/models"
+    )
+    firsts = trained.selectExpr(REGION, "1 AS seasonal_version", "1 AS trees_version")
+    assert tuples(registry.load_pairs(firsts), *trained.columns) == tuples(trained)
+    runs = dict(tuples(registry.runs.read(), "run_name", "run_id"))
+    assert len(runs) == registry.runs.read().count() == 2 * 2 + 2
+    logged = runs["log_scaler_preprocessor"], runs["log_kmeans_cluster_model"]
+    main(["label", f"{tmp_path}/pickups", registry.location, *logged, f"{tmp_path}/labelled"])
+    assert set(tuples(StoredTable(spark, f"{tmp_path}/labelled").read(), REGION)) == {(0,), (1,)}
+
+
+def test_what_a_job_learns_outlasts_its_scratch_space(spark, small_data, tmp_path):
+    with scratch_scope():
+        for job in ("standardize_pickups", "fit_regions", "tune_tree_params"):
+            main(["run", job, small_data, f"{tmp_path}/{job}"])
+    scaler = extraction.load_scaler(spark, f"{tmp_path}/standardize_pickups/saved")
+    regions = extraction.load_regions(spark, f"{tmp_path}/fit_regions/saved")
+    assert (len(regions.centres), regions.latitude_scale) == (30, scaler.latitude_scale)
+    assert not read_tuned_params(spark, f"{tmp_path}/tune_tree_params/saved/tuned_params").isEmpty()
+
 
 def test_a_region_that_begins_after_the_cutoff_is_still_trained(spark, tmp_path):
     data_dir = write_tables(tmp_path, region_demand=count_rows(1, "2017-02-28 20:00", [4] * 20))

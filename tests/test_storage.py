@@ -14,6 +14,7 @@ from curbcast.plans.incremental_sql import EXTEND_FEATURE_TABLE, MERGE_TRIP_DELI
 from curbcast.plans.registration import log_scores, run_preprocessor_logging, run_registration
 from curbcast.plans.registration_sql import REGISTER_REGION_MODELS
 from curbcast.plans.shared_sql import LATEST_FORECASTS
+from curbcast.sources import stored
 from curbcast.sources.deliveries import monthly_deliveries
 from curbcast.sources.files import ConcurrentWriteError, Journal
 from curbcast.sources.local import local_frame
@@ -71,6 +72,15 @@ def test_compacting_keeps_the_rows_and_what_was_delivered(spark, tmp_path):
     assert other_handle.has_taken(Delivery("feed", 2))
 
 
+def test_many_appends_leave_few_folders(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), partition=F.col("id") % 2)
+    with mock.patch.object(stored, "TIER_FOLDERS", 2):
+        for number in range(5):
+            table.append(spark.range(2 * number, 2 * number + 2))
+    assert len(table.folders()) == 2 * 2
+    assert tuples(table.read(["1"])) == [(1,), (3,), (5,), (7,), (9,)]
+
+
 def test_a_second_writer_of_the_same_record_fails(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.write(1, {"by": "first"})
