@@ -23,24 +23,24 @@ from curbcast.operators.runs import (
 from curbcast.operators.series import DEMAND
 from curbcast.operators.tails import latest_features, series_tails
 from curbcast.sources import schemas
-from curbcast.sources.model_store import load_pairs
+from curbcast.sources.model_store import SHARDS, load_pairs
 from curbcast.sources.scratch import cached, scratch_folder
 from curbcast.sources.stored import Delivery
 from curbcast.sources.tables import stream_table
-from curbcast.streaming.job import TableJob
+from curbcast.streaming.job import ShardedJob, TableJob
 
 _GAPS = "region BIGINT, first_missing TIMESTAMP_NTZ, last_missing TIMESTAMP_NTZ, buckets BIGINT"
 
 
-class _TailJob(TableJob):
+class _TailJob(ShardedJob):
     """Keeps about a hundred latest counts per region, and one result row computed from them."""
 
     result_schema: str
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.tails = self.table("tails", schemas.REGION_DEMAND)
-        self.latest = self.table("latest", self.result_schema)
+    def __init__(self, spark: SparkSession, folder: str, shards: int = SHARDS):
+        super().__init__(spark, folder, shards)
+        self.tails = self.sharded_table("tails", schemas.REGION_DEMAND)
+        self.latest = self.sharded_table("latest", self.result_schema)
 
     @abstractmethod
     def summarise(self, tails: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ class _TailJob(TableJob):
     def take(self, batch: DataFrame, delivery: Delivery) -> None:
         with cached(series_tails(batch)) as arrived:
             self.tails.fold(arrived, series_tails, delivery)
-            changed = self.tails.read().join(arrived.select(REGION).distinct(), REGION, "left_semi")
+            regions = arrived.select(REGION).distinct()
+            changed = self.tails.read_for(regions).join(regions, REGION, "left_semi")
             self.latest.upsert(self.summarise(changed), [REGION], delivery)
 
     def read(self) -> DataFrame:
@@ -74,12 +75,12 @@ class NextForecast(_TailJob):
         {REGION} BIGINT, {TIME} TIMESTAMP_NTZ, {SEASONAL_TREND} DOUBLE, {PREDICTION} DOUBLE
     """
 
-    def __init__(self, spark: SparkSession, folder: str, models: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, models: str, shards: int = SHARDS):
+        super().__init__(spark, folder, shards)
         self.models = models
 
     def summarise(self, tails: DataFrame) -> DataFrame:
-        pairs = load_pairs(self.spark, self.models)
+        pairs = load_pairs(self.spark, self.models, tails.select(REGION).distinct())
         return forecast_ahead(latest_features(tails), pairs, steps=1).drop("step_no")
 
 

@@ -5,7 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbcast.sources.stored import Delivery, StoredTable
+from curbcast.columns import REGION
+from curbcast.sources.files import Journal
+from curbcast.sources.model_store import SHARDS
+from curbcast.sources.stored import Delivery, StoredTable, shard_of
 
 
 class TableJob(ABC):
@@ -15,8 +18,6 @@ class TableJob(ABC):
     record the numbers that they have taken, so every row counts exactly once.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -36,8 +37,7 @@ class TableJob(ABC):
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         return (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda batch, number: self.take(batch, Delivery("stream", number)))
+            .writeStream.foreachBatch(lambda rows, no: self.take(rows, Delivery("stream", no)))
             .option("checkpointLocation", f"{self.folder}/progress")
         )
 
@@ -50,5 +50,22 @@ class TableJob(ABC):
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, **layout)
 
 
+class ShardedJob(TableJob):
+    """A job whose state is kept in shards of regions, so that a batch costs what it changes.
+
+    The first start fixes the number of ``shards``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, shards: int = SHARDS):
+        super().__init__(spark, folder)
+        layout = Journal(spark, f"{folder}/_layout")
+        if not layout.latest()[0]:
+            layout.write(1, {"shards": shards})
+        self.shards = layout.latest()[1]["shards"]
+
+    def sharded_table(self, name: str, schema: str) -> StoredTable:
+        return self.table(name, schema, partition=shard_of(REGION, self.shards))
+
+
 def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()

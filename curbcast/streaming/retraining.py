@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import REGION
-from curbcast.functions.names import KINDS, TREES, kind_in, region_in
+from curbcast.functions.names import TREES, kind_in, region_in
 from curbcast.operators.features import feature_rows
 from curbcast.operators.hybrid import CAUSAL, MIN_FORECAST_ROWS
 from curbcast.operators.scoring import score_predictions
@@ -14,17 +14,18 @@ from curbcast.operators.tails import LIVE_ALPHA, features_after, series_tails
 from curbcast.operators.tree_params import INVALID, with_params
 from curbcast.sources import schemas
 from curbcast.sources.local import as_struct
-from curbcast.sources.model_store import ModelStore
+from curbcast.sources.model_store import SHARDS, ModelStore, new_training_id
 from curbcast.sources.registry import Registry, with_ready_version
 from curbcast.sources.scratch import cached, materialize, scratch_scope
 from curbcast.sources.stored import Delivery
-from curbcast.streaming.job import TableJob
+from curbcast.streaming.job import ShardedJob
 
-WAITING, STEADY, RETRAINED, UNTRAINABLE = "waiting", "steady", "retrained", "untrainable"
+WAITING, BASELINE, STEADY = "waiting", "baseline", "steady"
+RETRAINED, UNTRAINABLE = "retrained", "untrainable"
 
 _CHECKS = """
     region BIGINT, batch_no BIGINT, model_version BIGINT, seen_rows BIGINT, window_rows BIGINT,
-    mape DOUBLE, lag_mape DOUBLE, usual_mape DOUBLE, verdict STRING
+    mape DOUBLE, lag_mape DOUBLE, usual_mape DOUBLE, verdict STRING, training_id BIGINT
 """
 
 
@@ -32,9 +33,8 @@ _CHECKS = """
 class DriftRule:
     """Errors are judged once ``window_rows`` of them have gathered.
 
-    A region has drifted if their mean is over ``tolerance`` times either that of its last steady
-    window or that of simply repeating the previous count. It is retrained if it has
-    ``history_rows`` to learn from.
+    A model's first window only sets its usual error. The region has drifted if a later window's
+    mean is over ``tolerance`` times that, and is retrained once it has ``history_rows``.
     """
 
     window_rows: int = 96
@@ -42,29 +42,37 @@ class DriftRule:
     history_rows: int = MIN_FORECAST_ROWS
 
 
-class DriftRetraining(TableJob):
+class DriftRetraining(ShardedJob):
     """Scores each arriving count against its one-step forecast, and retrains within the stream.
 
     Models are read from the store for every batch, so new ones take over with the next. Counts that
-    arrive behind their region's latest are not scored, but are learned from.
+    arrive behind their region's latest are not scored, but are learned from. Every retraining is
+    registered and put into service, in the job's own registry or in the given one.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, tuned: DataFrame, rule: DriftRule = DriftRule()
+        self,
+        spark: SparkSession,
+        folder: str,
+        tuned: DataFrame,
+        rule: DriftRule = DriftRule(),
+        registry: str | None = None,
+        shards: int = SHARDS,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, shards)
         self.tuned, self.rule = tuned, rule
-        self.models = ModelStore(spark, f"{folder}/models")
-        self.registry = Registry(spark, f"{folder}/registry")
-        self.history = self.table("history", schemas.REGION_DEMAND)
-        self.tails = self.table("tails", schemas.REGION_DEMAND)
+        self.models = ModelStore(spark, f"{folder}/models", self.shards)
+        self.registry = Registry(spark, registry or f"{folder}/registry")
+        self.history = self.sharded_table("history", schemas.REGION_DEMAND)
+        self.tails = self.sharded_table("tails", schemas.REGION_DEMAND)
         self.checks = self.table("checks", _CHECKS)
-        self.latest_checks = self.table("latest_checks", _CHECKS)
+        self.latest_checks = self.sharded_table("latest_checks", _CHECKS)
 
-    def start_from(self, pairs: DataFrame, versions: DataFrame) -> None:
-        """Adopt existing models and their registry. Only the first call has an effect."""
+    def start_from(self, pairs: DataFrame, versions: DataFrame | None = None) -> None:
+        """Adopt existing models, and any versions from elsewhere. Only the first call counts."""
         self.models.save(pairs, Delivery("first models"))
-        self.registry.import_versions(versions)
+        if versions is not None:
+            self.registry.import_versions(versions)
 
     def take(self, batch: DataFrame, delivery: Delivery) -> None:
         """Verdicts are committed before they are acted on, so a replay acts on the same ones."""
@@ -72,11 +80,11 @@ class DriftRetraining(TableJob):
             self.history.append(counts, delivery)
             if not self.latest_checks.has_taken(delivery):
                 self.latest_checks.upsert(self._check(counts, delivery.number), [REGION], delivery)
-            checks = self.latest_checks.read().where(F.col("batch_no") == delivery.number)
+            checks = self.latest_checks.read_for(counts).where(F.col("batch_no") == delivery.number)
             self.checks.append(checks, delivery)
-            drifted = checks.where(F.col("verdict") == RETRAINED).select(REGION)
-            if not drifted.isEmpty():
-                self._retrain(drifted, delivery)
+            drifted = checks.where(F.col("verdict") == RETRAINED)
+            if one := drifted.first():
+                self._retrain(drifted.select(REGION), delivery, one.training_id)
             self.tails.fold(series_tails(counts), series_tails, delivery)
 
     def read(self) -> DataFrame:
@@ -84,15 +92,18 @@ class DriftRetraining(TableJob):
         versions = self.registry.versions.read()
         registered = versions.where(kind_in("model_name") == TREES).select(
             region_in("model_name").alias(REGION),
-            F.col("training_id").alias("batch_no"),
+            "training_id",
             F.col("model_version").alias("new_version"),
         )
-        return self.checks.read().join(registered, [REGION, "batch_no"], "left")
+        checks = self.checks.read().join(registered, [REGION, "training_id"], "left")
+        return checks.drop("training_id")
 
     def _check(self, counts: DataFrame, batch_no: int) -> DataFrame:
-        rows = materialize(features_after(self.tails.read(), counts, causal=True))
-        scores = score_predictions(CAUSAL.predict(rows, self.models.pairs()), REGION)
-        before = self.latest_checks.read().select(REGION, F.struct("*").alias("before"))
+        regions = counts.select(REGION).distinct()
+        tails = self.tails.read_for(regions).join(regions, REGION, "left_semi")
+        rows = materialize(features_after(tails, counts, causal=True))
+        scores = score_predictions(CAUSAL.predict(rows, self.models.pairs(regions)), REGION)
+        before = self.latest_checks.read_for(regions).select(REGION, F.struct("*").alias("before"))
         last_verdict = F.col("before.verdict")
         waited = F.when(last_verdict == WAITING, F.col("before.window_rows")).otherwise(0)
 
@@ -107,7 +118,7 @@ class DriftRetraining(TableJob):
                 "window_rows": F.col("test_rows") + waited,
                 "mape": pooled("mape"),
                 "lag_mape": pooled("lag_mape"),
-                "usual_mape": F.when(last_verdict == STEADY, F.col("before.mape")).when(
+                "usual_mape": F.when(last_verdict == BASELINE, F.col("before.mape")).when(
                     last_verdict != RETRAINED, F.col("before.usual_mape")
                 ),
             }
@@ -115,21 +126,23 @@ class DriftRetraining(TableJob):
         can_train = (F.col("seen_rows") >= self.rule.history_rows) & (F.col("status") != INVALID)
         verdict = (
             F.when(F.col("window_rows") < self.rule.window_rows, WAITING)
-            .when(F.col("mape") <= F.least("usual_mape", "lag_mape") * self.rule.tolerance, STEADY)
+            .when(F.col("usual_mape").isNull(), BASELINE)
+            .when(F.col("mape") <= F.col("usual_mape") * self.rule.tolerance, STEADY)
             .when(can_train, RETRAINED)
             .otherwise(UNTRAINABLE)
         )
-        judged = with_params(windows, self.tuned).withColumn("verdict", verdict)
+        judged = with_params(windows, self.tuned).withColumns(
+            {"verdict": verdict, "training_id": F.lit(new_training_id())}
+        )
         return (
             with_ready_version(judged, self.registry.versions.read(), TREES)
             .withColumnRenamed("trees_version", "model_version")
             .select(as_struct(_CHECKS).names)
         )
 
-    def _retrain(self, regions: DataFrame, delivery: Delivery) -> None:
-        counts = self.history.read().join(regions, REGION, "left_semi")
+    def _retrain(self, regions: DataFrame, delivery: Delivery, training_id: int) -> None:
+        counts = self.history.read_for(regions).join(regions, REGION, "left_semi")
         rows = materialize(feature_rows(counts, causal=True, alpha=LIVE_ALPHA))
-        self.models.save(CAUSAL.fit(rows, with_params(regions, self.tuned)), delivery)
-        kinds = F.explode(F.lit(list(KINDS))).alias("kind")
-        training = F.lit(delivery.number).alias("training_id")
-        self.registry.register(regions.select(training, kinds, REGION))
+        self.models.save(CAUSAL.fit(rows, with_params(regions, self.tuned)), delivery, training_id)
+        self.registry.register_pairs(self.models.trained_pairs(regions))
+        self.registry.serve(self.registry.versions_of(training_id))

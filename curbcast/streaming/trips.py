@@ -1,9 +1,10 @@
 """Streams of raw trips: cleaning them, and counting them per region."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbcast.columns import DELIVERY, LATITUDE, LONGITUDE, REGION, TIME
+from curbcast.columns import DELIVERY, LATITUDE, LONGITUDE, PICKUPS, REGION, TIME
 from curbcast.functions.clock import week_of
 from curbcast.operators.cleaning import CITY_BOUNDS, TripBounds, valid_pickups, valid_trips
 from curbcast.operators.regions import Regions, with_region
@@ -40,24 +41,23 @@ class CleanTrips:
 class PickupCounts(TableJob):
     """Live quarter-hour counts per region, which a trip corrects however late it is.
 
-    That rules out a watermark, so Spark keeps one counter per region and bucket. Their number
-    follows the calendar and not the trips. Only the weeks with a changed count are written again.
+    That rules out a watermark, so Spark would have to keep every counter for ever. Instead a
+    batch's counts are added to the stored ones, and only the weeks that change are written again.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, regions: Regions):
         super().__init__(spark, folder)
         self.regions = regions
         self.counts = self.table("counts", schemas.REGION_DEMAND, partition=week_of(TIME))
 
     def prepare(self, trips: DataFrame) -> DataFrame:
-        return bucket_counts(with_region(valid_pickups(trips), self.regions))
+        return with_region(valid_pickups(trips), self.regions).select(REGION, TIME)
 
     def take(self, batch: DataFrame, delivery: Delivery) -> None:
-        # A replayed batch must run again to restore Spark's counters. Its totals are the same, so
-        # writing them twice is harmless.
-        self.counts.upsert(batch.repartition(week_of(TIME)), [REGION, TIME])
+        def add_up(counts: DataFrame) -> DataFrame:
+            return counts.groupBy(REGION, TIME).agg(F.sum(PICKUPS).alias(PICKUPS))
+
+        self.counts.fold(bucket_counts(batch), add_up, delivery)
 
     def read(self) -> DataFrame:
         return self.counts.read()

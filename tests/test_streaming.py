@@ -1,26 +1,31 @@
 """Streams whose rows arrive shuffled and in several batches, with a stop in the middle of one."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from curbcast.columns import PICKUPS, REGION, TIME
 from curbcast.operators.regions import Regions
 from curbcast.plans.extraction import saved_regions
 from curbcast.sources import schemas
+from curbcast.sources.local import local_frame
 from curbcast.sources.model_store import load_pairs
+from curbcast.sources.registry import Registry
 from curbcast.sources.stored import Delivery
 from curbcast.sources.tables import read_table, stream_files
-from curbcast.streaming import demand_sql, errors_sql, trips_sql
-from curbcast.streaming.closing import ClosedBuckets
+from curbcast.streaming import closing_sql, demand_sql, errors_sql, trips_sql
+from curbcast.streaming.closing import ClosedBuckets, ClosedOnArrival
 from curbcast.streaming.demand import FeedGaps, NextForecast, RegionFeatures
 from curbcast.streaming.errors import ForecastErrors
 from curbcast.streaming.retraining import DriftRetraining, DriftRule
 from curbcast.streaming.trips import CleanTrips, PickupCounts
 from tests.support import (
+    QUARTER,
     assert_same_rows,
     at,
     count_rows,
@@ -135,44 +140,117 @@ def test_buckets_close_once_and_a_wrong_clock_closes_nothing(spark, tmp_path):
     assert sum(map(sum, tuples(job.reconcile(), PICKUPS, "late_trips"))) == 13
 
 
+def _closing(spark, folder: Path, batches: list[list[datetime]]) -> ClosedBuckets:
+    job = ClosedBuckets(spark, str(folder), Regions({0: (-73.98, 40.75)}, 1.0, 1.0))
+    for number, times in enumerate(batches):
+        rows = [(time, -73.98, 40.75, 0) for time in times]
+        job.take(
+            local_frame(spark, rows, f"{schemas.PICKUPS}, region BIGINT"), Delivery("s", number)
+        )
+    return job
+
+
+def _every(minutes: float, start: str, count: int) -> list[datetime]:
+    return [at(start) + timedelta(minutes=minutes * step) for step in range(count)]
+
+
+def test_wrong_clocks_close_no_future_bucket_even_if_they_agree(spark, tmp_path):
+    wrong = [at(f"{year}-01-01") for year in (2001, 2046, 2061, 2084)] + _every(
+        1, "2035-09-09", 200
+    )
+    good = _every(1, "2016-01-01", 2000)
+    job = _closing(spark, tmp_path, [good[:1000] + wrong, good[1000:]])
+    assert job.late.read().isEmpty()
+    expected = [(0, at("2001-01-01"), 1), *count_rows(0, "2016-01-01", [15] * 131)]
+    assert tuples(job.read(), REGION, TIME, PICKUPS) == expected
+
+
+def test_batches_of_one_trip_close_what_one_batch_would(spark, tmp_path):
+    times = _every(77, "2016-01-01", 6)
+    singly = _closing(spark, tmp_path / "singly", [[time] for time in times]).read()
+    together = _closing(spark, tmp_path / "together", [times]).read()
+    assert_same_rows(singly.drop("batch_no"), together.drop("batch_no"))
+    assert together.count() == (3 * 77 - 30) // 15
+
+
+def test_closing_resumes_after_an_outage_of_days(spark, tmp_path):
+    before, after = _every(1, "2016-01-01", 120), _every(1, "2016-01-06", 120)
+    job = _closing(spark, tmp_path, [before, after[:3], after[3:]])
+    expected = count_rows(0, "2016-01-01", [15] * 8 + [0] * (5 * 96 - 8) + [15] * 5)
+    assert tuples(job.read(), REGION, TIME, PICKUPS) == expected
+    assert job.read().where("batch_no = 1").isEmpty()
+
+
+def test_closing_by_arrival_does_not_depend_on_batches(spark, small_data, tmp_path):
+    job = ClosedOnArrival(spark, f"{tmp_path}/job", saved_regions(spark, small_data))
+    feed = pq.read_table(f"{small_data}/trip_feed.parquet").sort_by("arrived_at")
+    (tmp_path / "inbox").mkdir()
+    for start, stop in pairwise([0, 1, 700, len(feed)]):
+        pq.write_table(feed[start:stop], tmp_path / "inbox" / f"{start}.parquet")
+        job.run_available(stream_files(spark, f"{tmp_path}/inbox", schemas.TABLES["trip_feed"]))
+    expected = run_sql(small_data, closing_sql.STREAM_BUCKETS_BY_ARRIVAL).drop_columns("is_closed")
+    assert_same_rows(job.reconcile().drop("batch_no"), expected)
+
+
+def test_a_batch_leaves_the_shards_of_other_regions_untouched(spark, tmp_path):
+    first = [row for region in range(20) for row in count_rows(region, "2016-01-01", [5] * 3)]
+    RegionFeatures(spark, str(tmp_path), shards=4).take(
+        counts_frame(spark, first), Delivery("s", 0)
+    )
+    job = RegionFeatures(spark, str(tmp_path))
+    before = [set(table.folders()) for table in (job.tails, job.latest)]
+    job.take(counts_frame(spark, count_rows(7, "2016-01-02", [9])), Delivery("s", 1))
+    for table, folders in zip((job.tails, job.latest), before):
+        assert (len(folders), len(folders & set(table.folders()))) == (4, 3)
+    assert tuples(job.read().where("total_pickups = 9"), REGION) == [(7,)]
+
+
 @pytest.fixture
 def drifting(spark, tmp_path):
-    """Three regions whose models always predict 20. Region 3 has unusable parameters."""
+    """Three regions whose models, of training 1, always predict 20. Region 3 is untrainable."""
     data_dir = write_tables(
         tmp_path / "data",
         seasonal_models=[(region, at("2016-01-01"), 0.0, 0.0, [], []) for region in (1, 2, 3)],
         tree_models=[(region, 20.0, []) for region in (1, 2, 3)],
         tuned_params=[(1, 2, "{'n_estimators': 30}"), (2, 3, "?")],
-        model_versions=[("trees_region_2", 4, None, None, "READY", 0)],
     )
+    registry, pairs = Registry(spark, f"{tmp_path}/registry"), load_pairs(spark, data_dir)
+    registry.register_pairs(pairs.withColumn("training_id", F.lit(1)))
     tuned = read_table(spark, data_dir, "tuned_params")
     rule = DriftRule(window_rows=50, history_rows=80)
-    job = DriftRetraining(spark, f"{tmp_path}/job", tuned, rule)
-    job.start_from(load_pairs(spark, data_dir), read_table(spark, data_dir, "model_versions"))
+    job = DriftRetraining(spark, f"{tmp_path}/job", tuned, rule, registry.location)
+    job.start_from(pairs)
     return job
 
 
 def test_a_drifting_region_is_retrained_once_and_switched_over(spark, tmp_path, drifting):
-    patterns = {1: [19, 21], 2: [60, 90], 3: [60, 90]}
-    series = [count_rows(region, "2016-01-01", pair * 100) for region, pair in patterns.items()]
+    steady, shifted = [19, 21] * 110, [19, 21] * 30 + [60, 90] * 80
+    counts = {1: [None] * 30 + steady, 2: shifted, 3: shifted}
+    rows = [row for region in counts for row in count_rows(region, "2016-01-01", counts[region])]
 
     def arrive(start: int, end: int) -> None:
-        rows = [row for region in series for row in region[start:end]]
-        write_parquet(tmp_path / "inbox" / f"{start}.parquet", rows, schemas.REGION_DEMAND)
+        part = [row for row in rows if start <= (row[1] - at("2016-01-01")) / QUARTER < end]
+        write_parquet(tmp_path / "inbox" / f"{start}.parquet", part, schemas.REGION_DEMAND)
         drifting.run_available(stream_files(spark, f"{tmp_path}/inbox", schemas.REGION_DEMAND))
 
-    arrive(0, 30)
+    arrive(0, 60)
     with stopping_before_commit("versions"):
-        arrive(30, 120)
-    arrive(120, 200)
+        arrive(60, 140)
+    arrive(140, 220)
 
     checks = drifting.read()
     assert [row[-1] for row in tuples(checks, REGION, "batch_no", "verdict")] == [
-        *("waiting", "steady", "steady"),
-        *("waiting", "retrained", "steady"),
-        *("waiting", "untrainable", "untrainable"),
+        *("waiting", "baseline", "steady"),
+        *("baseline", "retrained", "baseline"),
+        *("baseline", "untrainable", "untrainable"),
     ]
+    assert tuples(checks.where("region = 1 AND batch_no = 1"), "window_rows") == [(104,)]
     columns = ["batch_no", "window_rows", "model_version", "new_version", "mape"]
     _, before, after = tuples(checks.where("region = 2"), *columns)
-    assert (before[:-1], after[:-1]) == ((1, 114, 4, 5), (2, 80, 5, None))
+    assert (before[:-1], after[:-1]) == ((1, 80, 1, 2), (2, 80, 2, None))
     assert after[-1] < 0.01 < before[-1]
+
+    registry = drifting.registry
+    assert tuples(registry.load_pairs(registry.versions_of(1)), "base_score") == [(20.0,)] * 3
+    retrained = tuples(drifting.models.pairs().where("region = 2"), REGION, "trees")
+    assert tuples(registry.load_pairs(), REGION, "trees") == retrained
