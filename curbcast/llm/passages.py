@@ -5,16 +5,17 @@ long subsequences into a few windows, each with one min-hash (Peng, Wang and Den
 are joined on their min-hash with the earliest document that has it. Where the intervals of enough
 hashes overlap, both stretches are cut from their texts and aligned.
 
-A passage that a million documents share thus costs a million comparisons, not their square.
+A passage that a million documents share thus costs a million comparisons, not their square. The
+earliest use of a min-hash may be a chance one, though, and hide the true source. So the windows
+that no passage explains are finally compared in full, and no exact repeat is ever missed.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.llm import batches as arrays
@@ -27,14 +28,14 @@ from curbcast.llm.compact_windows import (
 )
 from curbcast.llm.expressions import ids_and_texts
 from curbcast.llm.tables import join_side, keep_only, save
-from curbcast.llm.words import Words, permutations
+from curbcast.llm.words import Words, mix, permutations
 from curbcast.operators.joins import task_count
 
 PASSAGES = (
     "doc_id BIGINT, start_word BIGINT, end_word BIGINT, "
     "source_id BIGINT, source_start_word BIGINT, similarity DOUBLE"
 )
-_WINDOWS = "key BIGINT, salt BIGINT, doc_id BIGINT, window BIGINT, context BIGINT"
+_WINDOWS = "key BIGINT, salt BIGINT, doc_id BIGINT, window BIGINT"
 _STRETCHES = (
     "doc_id BIGINT, source_id BIGINT, start BIGINT, stop BIGINT, "
     "source_start BIGINT, source_stop BIGINT, seeds ARRAY<BIGINT>"
@@ -44,9 +45,6 @@ _SHARD_BYTES = 2**23
 # One copy of a text serves about this many shingles of excerpts.
 EXCERPT_SHINGLES = 2**18
 
-# The bits of a window's context that digest the words before and after its centre.
-_CONTEXT_SIDES = (0xFFFF0000, 0x0000FFFF)
-
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -61,8 +59,10 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
 
     def find() -> DataFrame:
-        matches = _match_with_earliest(_shared_windows(texts, rule))
-        return _verify(texts, _stretches(matches, rule), rule)
+        windows = _shared_windows(texts, rule)
+        matches = save(_with_earliest(windows, "window"))
+        aligned = save(_verify(texts, _stretches(matches, rule), rule))
+        return aligned.union(_hidden_repeats(texts, windows, matches, aligned, rule))
 
     return keep_only(docs.sparkSession, find)
 
@@ -112,7 +112,7 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
             key, *rest = np.concatenate(found, axis=1)
             order, salt = np.argsort(key), np.empty_like(key)
             salt[order] = arrays.places_in_runs(arrays.changes(key[order])) // 2
-            yield pa.record_batch([key, salt, *rest], ["key", "salt", "doc_id", "window", "context"])
+            yield pa.record_batch([key, salt, *rest], ["key", "salt", "doc_id", "window"])
 
     copies = F.count("*").over(Window.partitionBy("key", "salt"))
     windows = texts.mapInArrow(post, _WINDOWS).withColumn("copies", copies)
@@ -120,58 +120,38 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _windows_of(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
-    """For each hash function, the rows key, document, packed window and context."""
+    """The rows key, document and packed window, for each hash function. The first has odd keys."""
     shingles, offsets = _shingles(batch["text"], rule)
-    sums = np.append(np.uint64(0), np.cumsum(shingles)).view(np.int64)
-    for factor in permutations(rule.hashes):
+    for number, factor in enumerate(permutations(rule.hashes)):
         hashes = shingles * factor
         text, start, centre, stop = compact_windows(hashes, offsets, rule.span)
-        at = offsets[text] + centre
-        before = sums[at] - sums[np.maximum(at - rule.span // 2, offsets[text])]
-        after = sums[np.minimum(at + rule.span // 2 + 1, offsets[text + 1])] - sums[at]
-        context = before & _CONTEXT_SIDES[0] | after & _CONTEXT_SIDES[1]
+        key = hashes[offsets[text] + centre].view(np.int64) << 1 | (number == 0)
         window = pack_window(start, centre, stop, rule.span)
-        yield np.stack([hashes[at].view(np.int64), batch["doc_id"].to_numpy()[text], window, context])
-
-
-def _match_with_earliest(windows: DataFrame) -> DataFrame:
-    """Pair each window with the earliest of its min-hash, in another document.
-
-    That may be a chance use of the same few words, which must not hide the true source. An exact
-    passage reaches half its least length to one side of any centre. So a window that differs from
-    the earliest on a side is also paired with the earliest that agrees with it there.
-    """
-
-    def with_earliest(rows: DataFrame) -> DataFrame:
-        earliest = F.min(F.struct("doc_id", "window", "context")).alias("source")
-        sources = save(rows.groupBy("key").agg(earliest, F.count("*").alias("n")).where("n > 1"))
-        return rows.join(sources, "key").where(F.col("source.doc_id") < F.col("doc_id"))
+        yield np.stack([key, batch["doc_id"].to_numpy()[text], window])
 
-    def narrowed(side: int) -> Column:
-        own, earliest = (F.col(name).bitwiseAND(side) for name in ("context", "source.context"))
-        return F.when(own != earliest, F.xxhash64("key", F.lit(side), own))
 
-    matches = save(with_earliest(windows))
-    keys = F.explode(F.array(*map(narrowed, _CONTEXT_SIDES))).alias("key")
-    unlike = matches.select(keys, "doc_id", "window", "context").where("key IS NOT NULL")
-    return matches.unionByName(with_earliest(unlike)).selectExpr(
-        "doc_id", "window", "source.doc_id AS source_id", "source.window AS source_window"
+def _with_earliest(rows: DataFrame, place: str) -> DataFrame:
+    """Pair each row with the earliest of its ``key``, if that is in another document."""
+    earliest = F.min(F.struct("doc_id", place)).alias("source")
+    sources = rows.groupBy("key").agg(earliest, F.max("doc_id").alias("last_id"))
+    sources = sources.where("source.doc_id < last_id").selectExpr(
+        "key", "source.doc_id AS source_id", f"source.{place} AS source_{place}"
     )
+    return rows.join(save(sources), "key").where("source_id < doc_id")
 
 
 def _stretches(matches: DataFrame, rule: PassageRule) -> DataFrame:
     def join_intervals(batches: Batches) -> Batches:
         for batch in arrays.whole_groups(batches, "doc_id"):
-            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-            yield overlapping_stretches(distinct.combine_chunks().to_batches()[0], rule)
+            yield overlapping_stretches(batch, rule)
 
-    by_document = matches.repartition(task_count(matches.sparkSession), "doc_id")
+    by_document = matches.drop("key").repartition(task_count(matches.sparkSession), "doc_id")
     stretches = by_document.sortWithinPartitions("doc_id").mapInArrow(join_intervals, _STRETCHES)
     return save(stretches.withColumn("stretch", F.monotonically_increasing_id()))
 
 
-def _excerpts(texts: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
-    """The shingles ``own`` and ``source`` of each stretch. A text in high demand is copied."""
+def _excerpts(texts: DataFrame, requests: DataFrame, rule: PassageRule) -> DataFrame:
+    """The shingles from ``start`` to ``stop`` of each ``request``. A busy text is copied."""
 
     def cut(batches: Batches) -> Batches:
         for batch in arrays.text_slices(batches):
@@ -186,26 +166,18 @@ def _excerpts(texts: DataFrame, stretches: DataFrame, rule: PassageRule) -> Data
                 sizes = stop[part] - start[part]
                 excerpts = shingles[arrays.ranges(start[part], sizes)].astype(np.uint32)
                 excerpts = arrays.as_binaries(excerpts, arrays.offsets_of(sizes))
-                yield wanted[part].select(["stretch", "is_own"]).append_column("excerpt", excerpts)
+                yield wanted[part].drop_columns("stop").append_column("excerpt", excerpts)
 
-    own = stretches.select("doc_id", "stretch", F.lit(True).alias("is_own"), "start", "stop")
-    sides = own.union(
-        stretches.select("source_id", "stretch", F.lit(False), "source_start", "source_stop")
-    )
     copies = F.ceil(F.sum(F.col("stop") - F.col("start")) / EXCERPT_SHINGLES).alias("copies")
-    demand = join_side(sides.groupBy("doc_id").agg(copies))
-    requests = (
-        sides.join(demand, "doc_id")
-        .groupBy("doc_id", F.pmod(F.xxhash64("stretch"), "copies").alias("copy"))
-        .agg(F.collect_list(F.struct("stretch", "is_own", "start", "stop")).alias("wanted"))
+    demand = join_side(requests.groupBy("doc_id").agg(copies))
+    orders = (
+        requests.join(demand, "doc_id")
+        .groupBy("doc_id", F.pmod(F.xxhash64("request", "start"), "copies").alias("copy"))
+        .agg(F.collect_list(F.struct("doc_id", "request", "start", "stop")).alias("wanted"))
     )
     copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    served = texts.join(demand, "doc_id").withColumn("copy", copy).join(requests, ["doc_id", "copy"])
-    excerpts = served.mapInArrow(cut, "stretch BIGINT, is_own BOOLEAN, excerpt BINARY")
-    return excerpts.groupBy("stretch").agg(
-        F.max(F.when(F.col("is_own"), F.col("excerpt"))).alias("own"),
-        F.max(F.when(~F.col("is_own"), F.col("excerpt"))).alias("source"),
-    )
+    served = texts.join(demand, "doc_id").withColumn("copy", copy).join(orders, ["doc_id", "copy"])
+    return served.mapInArrow(cut, "doc_id BIGINT, request BIGINT, start BIGINT, excerpt BINARY")
 
 
 def _verify(texts: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
@@ -229,4 +201,65 @@ def _verify(texts: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFr
                 if found := [one for row in batch[cut].to_pylist() for one in passages_of(row)]:
                     yield pa.RecordBatch.from_pylist(found)
 
-    return stretches.join(_excerpts(texts, stretches, rule), "stretch").mapInArrow(align, PASSAGES)
+    requests = stretches.selectExpr("doc_id", "2 * stretch AS request", "start", "stop").union(
+        stretches.selectExpr("source_id", "2 * stretch + 1", "source_start", "source_stop")
+    )
+    sides = (F.max(F.when(F.col("request") % 2 == side, F.col("excerpt"))) for side in (0, 1))
+    pairs = _excerpts(texts, requests, rule).groupBy(F.shiftright("request", 1)).agg(*sides)
+    pairs = pairs.toDF("stretch", "own", "source")
+    return stretches.join(pairs, "stretch").mapInArrow(align, PASSAGES)
+
+
+def _hidden_repeats(
+    texts: DataFrame, windows: DataFrame, matches: DataFrame, known: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The exact repeats that the known passages do not cover.
+
+    Equal subsequences lie in windows of equal min-hash, so one hash function finds them all.
+    """
+
+    def extents(rows: DataFrame) -> DataFrame:
+        centre, window = F.shiftright("window", 32), F.col("window")
+        first, last = centre - F.shiftright(window, 16) % 2**16, centre - window % 2**16
+        ends = {"start_word": first, "end_word": last + rule.min_words, "stop": last + rule.span}
+        return rows.where("key % 2 != 0").withColumns(ends)
+
+    def subsequences(batches: Batches) -> Batches:
+        for batch in batches:
+            data, bounds = arrays.flat_bytes(batch["excerpt"])
+            sums = np.append(np.uint64(0), np.cumsum(mix(data.view(np.uint32)))).view(np.int64)
+            counts = np.maximum(np.diff(bounds // 4) - rule.span + 1, 0)
+            at = arrays.ranges(bounds[:-1] // 4, counts)
+            yield pa.record_batch(
+                {
+                    "key": sums[at + rule.span] - sums[at],
+                    "doc_id": np.repeat(batch["doc_id"], counts),
+                    "start_word": arrays.ranges(batch["start"].to_numpy(), counts),
+                }
+            )
+
+    unexplained = save(_uncovered(extents(matches), known).select("key").distinct())
+    suspects = extents(windows).join(unexplained, "key", "left_semi")
+    requests = save(suspects.selectExpr("doc_id", "0L AS request", "start_word AS start", "stop"))
+    schema = "key BIGINT, doc_id BIGINT, start_word BIGINT"
+    hashed = save(_excerpts(texts, requests, rule).mapInArrow(subsequences, schema))
+    start = F.col("start_word")
+    repeats = _with_earliest(hashed, "start_word").withColumn("end_word", start + rule.min_words)
+
+    run = start - F.dense_rank().over(Window.partitionBy("doc_id").orderBy(start))
+    return (
+        _uncovered(repeats, known)
+        .withColumns({"run": run, "shift": F.col("source_start_word") - start})
+        .groupBy("doc_id", "source_id", "shift", "run")
+        .agg(F.min("start_word").alias("first"), F.max("end_word").alias("end"))
+        .selectExpr("doc_id", "first", "end", "source_id", "first + shift", "1D")
+    )
+
+
+def _uncovered(rows: DataFrame, passages: DataFrame) -> DataFrame:
+    """The rows whose words do not all lie in one of the passages."""
+    covers = passages.selectExpr("doc_id", "start_word", "end_word AS reach")
+    in_order = Window.partitionBy("doc_id").orderBy("start_word")
+    both = rows.unionByName(covers, allowMissingColumns=True)
+    both = both.withColumn("reach", F.zeroifnull(F.max("reach").over(in_order)))
+    return both.where("end_word > reach").drop("reach")

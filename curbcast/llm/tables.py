@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from curbcast.session import configured
 from curbcast.sources.scratch import scratch_folder, scratch_scope
 
 BROADCAST_BYTES = 32 * 2**20
@@ -19,12 +20,8 @@ def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once and read them back. Their shuffle files are no longer needed, and go."""
     spark = rows.sparkSession
     location = f"{folder or scratch_folder(spark, 'rows')}/data"
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with configured(spark, {_FREE_SHUFFLES: "true"}):
         rows.write.option("parquet.block.size", 2**24).parquet(location, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(location)
 
 

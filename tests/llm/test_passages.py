@@ -29,7 +29,9 @@ def test_exact_and_edited_passages_are_found_with_their_bounds(spark):
     texts = [
         prose(10, 30) + short + prose(11, 5) + exact,
         long + prose(12, 10),
-        prose(13, 7) + [word.capitalize() if word.isascii() else word for word in exact] + prose(14, 9),
+        prose(13, 7) + [
+            word.capitalize() if word.isascii() else word for word in exact
+        ] + prose(14, 9),
         prose(15, 20) + short + prose(16, 20),
         prose(17, 3) + near + prose(18, 60),
         edited(long, range(0, 150, 12)),
@@ -63,7 +65,7 @@ def test_every_exact_repeat_is_covered_and_every_passage_is_alike(spark, small_d
 
 def test_a_passage_that_many_share_stays_only_in_the_first(spark):
     common, book = prose(0, 80), prose(1, 100_000)
-    texts = [prose(n, 20) + common + prose(1000 + n, 20) for n in range(2, 202)]
+    texts = [[*prose(n, 19), f"in{n}", *common, f"out{n}", *prose(-n, 19)] for n in range(2, 202)]
     docs = documents(spark, [*texts, book, ["Preface", *book], None])
     with mock.patch.object(passages, "EXCERPT_SHINGLES", 2000):
         with mock.patch.object(tables, "BROADCAST_BYTES", -1):
