@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001)."""
+"""A linear-chain conditional random field with two labels (Lafferty et al., 2001)."""
 
 import math
 from collections.abc import Sequence
@@ -34,7 +34,7 @@ class ChainModel(NamedTuple):
 
 
 def fit_chain_model(
-    chains: Sequence[tuple[Features, Sequence[bool]]], penalty: float = 0.1, steps: int = 150
+    chains: Sequence[tuple[Features, Sequence[bool]]], penalty: float = 0.3, steps: int = 150
 ) -> ChainModel:
     """Maximise the likelihood of labelled chains, less an L2 ``penalty``, by Adam."""
     items = [features for features_of_chain, _ in chains for features in features_of_chain]

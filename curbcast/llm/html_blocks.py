@@ -1,4 +1,4 @@
-"""A page's leaf blocks, which are its runs of text between block-level tags, and their features."""
+"""A page's leaf blocks, which are its runs of text between block-level tags."""
 
 import re
 from collections import Counter
@@ -41,10 +41,14 @@ PARTS = {
     "extras": "byline meta share sharing social tags",
 }
 
+FURNITURE = frozenset(f"part:{part}" for part in PARTS if part != "content")
+
 _PART_OF = {word: part for part, words in PARTS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_CONTAINERS = frozenset("article aside body div footer form header html main nav section td".split())
+_CONTAINERS = frozenset(
+    "article aside body div footer form header html main nav section td".split()
+)
 
 
 class Element:
@@ -85,7 +89,8 @@ class _Splitter(HTMLParser):
         names = " ".join(named.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
         words = [tag, *map(str.lower, _NAME_WORD.findall(names))]
         parts = frozenset(_PART_OF[word] for word in words if word in _PART_OF)
-        hidden = tag in UNSHOWN or "hidden" in named or _HIDING_STYLE.search(named.get("style") or "")
+        style = named.get("style") or ""
+        hidden = tag in UNSHOWN or "hidden" in named or _HIDING_STYLE.search(style)
         self.current = Element(tag, self.current, parts, bool(hidden))
         self.elements.append(self.current)
         self.open_tags[tag] += 1
@@ -129,56 +134,33 @@ class Page:
         splitter.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!_["))
         splitter.close()
         splitter.end_block()
-        self.blocks, elements = splitter.blocks, splitter.elements
-        self.own_chars = Counter()
+        self.blocks, self.elements = splitter.blocks, splitter.elements
+        root, *elements = self.elements
+        self.own_chars, self.own_link_chars = Counter(), Counter()
         for text, element, link_chars in self.blocks:
             element.chars += len(text) - link_chars
             element.has_headline = element.tag == "h1"
             self.own_chars[element.container] += len(text) - link_chars
-        for element in elements[:0:-1]:
+            self.own_link_chars[element.container] += link_chars
+        for element in reversed(elements):
             element.parent.chars += element.chars
             element.parent.has_headline |= element.has_headline or element.tag == "main"
-        self.chars = max(elements[0].chars, 1)
-        self.ancestry = {elements[0]: frozenset()}
-        for element in elements[1:]:
+        self.chars = max(root.chars, 1)
+        self.ancestry = {root: frozenset()}
+        for element in elements:
             self.ancestry[element] = self._ancestry(element)
 
     def _ancestry(self, element: Element) -> frozenset[str]:
         """The block tags and the named parts that an element lies in.
 
-        A wrapper around the headline and most text is no sidebar for being called "has-sidebar".
+        A wrapper around the headline and most text is no sidebar for being called "has-sidebar",
+        and an article's own header is not the site's.
         """
         above = self.ancestry[element.parent]
         if element.block is not element and not element.parts:
             return above
         wraps = element.has_headline and 2 * element.chars > self.chars
         parts = element.parts & {"content"} if wraps else element.parts
+        if "in:article" in above or (element.has_headline and "part:content" in above):
+            parts -= {"header"}
         return above.union([f"in:{element.tag}"], (f"part:{part}" for part in parts))
-
-    def features(self) -> list[tuple[str, ...]]:
-        """For each block, the names of the ancestor and text features that it has."""
-        anywhere = frozenset().union(*(self.ancestry[block.element] for block in self.blocks))
-        landmarks = [mark for mark in ("in:article", "in:main", "part:content") if mark in anywhere]
-        headlines = [at for at, block in enumerate(self.blocks) if block.element.tag == "h1"]
-        headed = {self.blocks[at].element.container for at in headlines}
-        fullest, described = max(self.own_chars.values(), default=0), []
-        for at, (text, element, link_chars) in enumerate(self.blocks):
-            ancestry, beside = self.ancestry[element], self.own_chars[element.container]
-            links = -(-3 * link_chars // len(text))
-            described.append(
-                (
-                    *ancestry,
-                    *(f"not-{mark}" for mark in landmarks if mark not in ancestry),
-                    f"tag:{element.tag}",
-                    f"tag-links:{element.tag}:{links == 3}",
-                    f"links:{links}",
-                    f"length:{min(len(text).bit_length(), 9)}",
-                    f"sentence:{text[-1] in '.!?。'}",
-                    f"beside:{min(5 * beside // self.chars, 4)}",
-                    f"fullest:{beside == fullest}",
-                    f"by-headline:{element.container in headed}",
-                    f"before-headline:{bool(headlines) and at < headlines[0]}",
-                    f"copyright:{'©' in text}",
-                )
-            )
-        return described

@@ -8,18 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.llm.batches import text_slices
+from curbcast.llm.block_features import block_features
 from curbcast.llm.chain_model import ChainModel, fit_chain_model
 from curbcast.llm.expressions import text_of
-from curbcast.llm.html_blocks import PARTS, Page
+from curbcast.llm.html_blocks import FURNITURE, Page
 from curbcast.llm.page_layouts import Layout
 
 # Longer pages are cut into training chains of this many blocks. Decoding takes pages whole.
 CHAIN_BLOCKS = 128
 
-_FURNITURE = frozenset(f"part:{part}" for part in PARTS if part != "content")
 
-
-def label_pages(pages: DataFrame, sample_pages: int = 200, layouts: int = 800) -> DataFrame:
+def label_pages(pages: DataFrame, sample_pages: int = 200, layouts: int = 1300) -> DataFrame:
     """Labelled pages, as ``html`` and ``main_text``, from a sample of pages that nobody labelled.
 
     A page that marks its article with ``<article>`` labels itself. Besides, the sample's text is
@@ -34,7 +33,7 @@ def label_pages(pages: DataFrame, sample_pages: int = 200, layouts: int = 800) -
             article = [
                 block.text
                 for block in page.blocks
-                if "in:article" in (above := page.ancestry[block.element]) and not above & _FURNITURE
+                if "in:article" in (above := page.ancestry[block.element]) and not above & FURNITURE
             ]
             if article:
                 rows.append({"html": html, "main_text": "\n".join(article)})
@@ -48,7 +47,7 @@ def label_pages(pages: DataFrame, sample_pages: int = 200, layouts: int = 800) -
     return sample.mapInArrow(label, "html STRING, main_text STRING")
 
 
-def train_extractor(labelled: DataFrame, sample_chains: int = 1000) -> ChainModel:
+def train_extractor(labelled: DataFrame, sample_chains: int = 1500) -> ChainModel:
     """Fit the model on pages with their ``html`` and their ``main_text``, a block to a line.
 
     At most ``sample_chains`` chains of blocks are collected, as feature names and labels. Null
@@ -60,10 +59,12 @@ def train_extractor(labelled: DataFrame, sample_chains: int = 1000) -> ChainMode
             rows = []
             for html, main_text in zip(*batch.to_pydict().values()):
                 page = Page(html)
-                features, labels = page.features(), _align(page, main_text)
+                features, labels = block_features(page), _align(page, main_text)
                 for start in range(0, len(labels), CHAIN_BLOCKS):
                     cut = slice(start, start + CHAIN_BLOCKS)
-                    rows.append({"features": list(map(sorted, features[cut])), "labels": labels[cut]})
+                    rows.append(
+                        {"features": list(map(sorted, features[cut])), "labels": labels[cut]}
+                    )
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
@@ -82,7 +83,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
 
     def main_text(html: pa.Scalar) -> str:
         page = Page(html.as_py())
-        labelled = zip(page.blocks, model.decode(page.features()))
+        labelled = zip(page.blocks, model.decode(block_features(page)))
         return "\n".join(block.text for block, is_main in labelled if is_main)
 
     @F.arrow_udf("string")
@@ -106,7 +107,9 @@ def _align(page: Page, main_text: str) -> list[bool]:
     support, labels = Counter(), [False] * len(page.blocks)
     for block in page.blocks:
         support[block.element.container] += len(block.text) * (block.text in wanted)
-    by_support = sorted(enumerate(page.blocks), key=lambda pair: -support[pair[1].element.container])
+    by_support = sorted(
+        enumerate(page.blocks), key=lambda pair: -support[pair[1].element.container]
+    )
     for at, block in by_support:
         labels[at] = wanted[block.text] > 0
         wanted[block.text] -= 1

@@ -8,119 +8,164 @@ import random
 from collections.abc import Sequence
 from html import escape
 
+from curbcast.llm.block_features import CUES
 from curbcast.llm.html_blocks import PARTS
 
 # The element, if any, that marks each part on a site with semantic markup.
-_SEMANTIC = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
+_SEMANTIC = {
+    "menu": "nav",
+    "header": "header",
+    "footer": "footer",
+    "sidebar": "aside",
+    "form": "form",
+}
+
+# Lists, quotations, code, tables and figures, as the enclosing markup and the tag of their blocks.
+_INSETS = (
+    ("<ul>{}</ul>", "li"),
+    ("<ol>{}</ol>", "li"),
+    ("<dl>{}</dl>", "dd"),
+    ("<blockquote>{}</blockquote>", "p"),
+    ("{}", "blockquote"),
+    ("{}", "pre"),
+    ("<table><tr>{}</tr></table>", "td"),
+    ("<figure>{}</figure>", "figcaption"),
+)
 
 
 class Layout:
     """One random page. ``article`` lists the blocks of its ``html`` that are main text."""
 
     def __init__(self, paragraphs: Sequence[str], seed: str):
-        self._paragraphs, self._random = paragraphs, random.Random(seed)
-        self._semantic, self._serial = self._chance(0.5), 0
+        self._paragraphs, self._random, self._serial = paragraphs, random.Random(seed), 0
+        self._semantic = self._chance(0.5)
+        self._clutter, self._naming = self._pick(0.3, 1, 1, 1), self._pick(0, 0.8, 0.9, 1)
         self.article: list[str] = []
+        self.html = self._fragment() if self._chance(0.1) else self._page()
+
+    def _fragment(self) -> str:
+        """Text with no site around it."""
+        blocks = self._blocks(
+            3, self._pick("p", "p", "div", "body"), self._pick(4, None), main=True
+        )
+        return self._pick(blocks, blocks, self._wrap(blocks, "", self._pick("article", "div")))
+
+    def _page(self) -> str:
         top = self._some(notice=0.3, header=0.7, menu=0.7, advert=0.4)
-        columns = [self._main(), self._some(sidebar=0.6)]
-        self._random.shuffle(columns)
-        middle = self._wrap("".join(columns), self._random.choice(["", "", "content"]))
-        bottom = self._some(comments=0.3, advert=0.3, form=0.2) + self._some(footer=0.85, notice=0.2)
-        self.html = f"<html><body>{top}{middle}{bottom}</body></html>"
+        middle = "".join(self._random.sample([self._main(), self._some(sidebar=0.6)], 2))
+        if self._chance(0.5):
+            middle = self._wrap(middle, self._pick("", "", "content"))
+        bottom = self._some(comments=0.3, advert=0.3, form=0.2)
+        bottom += self._some(footer=0.75, notice=0.2) or self._copyright() * self._chance(0.6)
+        return f"<html><body>{top}{middle}{bottom}</body></html>"
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
 
+    def _pick(self, *options):
+        return self._random.choice(options)
+
     def _text(self, most_words: int | None = None) -> str:
         """A paragraph or its first words, numbered so that no two blocks are equal."""
         self._serial += 1
-        words = self._random.choice(self._paragraphs).split()
-        return " ".join([str(self._serial), *words[: most_words and self._random.randint(1, most_words)]])
+        count = most_words and self._random.randint(1, most_words)
+        return " ".join([str(self._serial), *self._pick(*self._paragraphs).split()[:count]])
 
     def _block(self, tag: str, most_words: int | None = None, linked=False, main=False) -> str:
         text = self._text(most_words)
         if main:
             self.article.append(text)
-        if linked:
-            return f"<{tag}><a>{escape(text)}</a></{tag}>"
-        cut = self._random.randrange(len(text)) if self._chance(0.15) else 0
+        cut = len(text) if linked else self._random.randrange(len(text)) * self._chance(0.15)
         return f"<{tag}><a>{escape(text[:cut])}</a>{escape(text[cut:])}</{tag}>"
 
     def _blocks(self, most: int, tag: str, most_words: int | None = None, **kind: bool) -> str:
         count = self._random.randint(1, most)
         return "".join(self._block(tag, most_words, **kind) for _ in range(count))
 
-    def _wrap(self, inner: str, part: str, tag: str = "div") -> str:
-        name = self._random.choice(PARTS[part].split()) if part else ""
+    def _copyright(self) -> str:
+        return f"<p>© {escape(self._text(6))}</p>"
+
+    def _wrap(self, inner: str, part: str, tag: str = "div", surely: bool = False) -> str:
+        """An element that is named for its part, as far as this site names things."""
+        is_named = part and (surely or self._chance(self._naming))
+        name = self._pick(*PARTS[part].split()) if is_named else ""
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _some(self, *, within: bool = False, **chances: float) -> str:
-        parts = [part for part, chance in chances.items() if self._chance(chance)]
-        self._random.shuffle(parts)
-        return "".join(self._furniture(part, within) for part in parts)
-
-    def _furniture(self, part: str, within: bool) -> str:
-        """A part that is no main text. Outside the article, it may lack a telling name."""
-        plain = self._random.choice(["p", "p", "div"])
+        """Some parts that are no main text. ``within`` the article, they are surely named."""
+        parts = [part for part, chance in chances.items() if self._chance(chance * self._clutter)]
+        markup = ""
+        for part in self._random.sample(parts, len(parts)):
+            if self._semantic and part in _SEMANTIC and self._chance(0.85):
+                markup += self._wrap(self._furniture(part), "", _SEMANTIC[part])
+            elif part == "menu" and not within and self._chance(0.3):
+                markup += self._furniture(part)
+            else:
+                tag = self._pick("div", "div", "div", "section")
+                markup += self._wrap(self._furniture(part), part, tag, surely=within)
+        return markup
+
+    def _furniture(self, part: str) -> str:
+        plain, level = self._pick("p", "p", "div"), self._pick("h2", "h3", "h4")
         links = f"<ul>{self._blocks(6, 'li', 7, linked=True)}</ul>"
-        heading = self._block(self._random.choice(["h2", "h3", "h4"]), 3) * self._chance(0.6)
         if part == "menu":
-            inner = self._random.choice([links, self._block("div", 8, linked=True)])
-        elif part == "header":
-            name = self._block(self._random.choice(["h1", "div", "p"]), 3, self._chance(0.5))
-            inner = name + self._block(plain, 12) * self._chance(0.5) + links * self._chance(0.4)
-        elif part == "comments":
-            tag = self._random.choice(["div", "div", "li", "article" if self._semantic else "div"])
-            name = self._random.choice(["comments", "comments", "content", ""])
-            said = [self._block("div", 3) * self._chance(0.5) + self._blocks(2, plain) for _ in range(5)]
-            said = said[: self._random.randint(1, 5)]
-            inner = heading + "".join(self._wrap(one, name, tag) for one in said)
-        elif part in ("sidebar", "footer"):
-            inner = heading + self._random.choice([links, self._blocks(2, plain), links + self._block(plain)])
-            inner += f"<{plain}>© {escape(self._text(6))}</{plain}>" * (part == "footer")
-        else:
-            inner = self._blocks(2, plain, self._random.choice([6, 25, None]), linked=self._chance(0.25))
-        if self._semantic and part in _SEMANTIC and self._chance(0.85):
-            return self._wrap(inner, "", _SEMANTIC[part])
-        named = within and part != "menu" or self._chance(0.85)
-        return self._wrap(inner, part * named, self._random.choice(["div", "div", "div", "section"]))
+            return self._pick(links, self._block("div", 8, linked=True))
+        if part == "header":
+            name = self._block(self._pick("h1", "div", "p"), 3, linked=self._chance(0.5))
+            return name + self._block(plain, 12) * self._chance(0.5) + links * self._chance(0.4)
+        cue = self._pick(*CUES[part])
+        heading = self._pick("", self._block(level, 3), f"<{level}>{cue}</{level}>")
+        if part == "comments":
+            return heading + self._comments(plain)
+        if part == "sidebar":
+            return heading + self._pick(links, self._blocks(2, plain), links + self._block(plain))
+        if part == "footer":
+            notice = self._pick("", self._copyright())
+            return self._pick(links, self._blocks(2, plain), cue) + notice
+        blurb = self._blocks(2, plain, self._pick(6, 25, None), linked=self._chance(0.25))
+        return self._pick("", f"<p>{cue}</p>") + blurb
+
+    def _comments(self, plain: str) -> str:
+        tag = self._pick("div", "div", "li", "article" if self._semantic else "div")
+        name, signed = self._pick("comments", "comments", "content", ""), self._chance(0.5)
+        return "".join(
+            self._wrap(self._block("div", 3) * signed + self._blocks(2, plain), name, tag)
+            for _ in range(self._random.randint(1, 5))
+        )
 
     def _main(self) -> str:
-        headline = self._block("h1" if self._chance(0.85) else "h2", 12, main=True)
-        extras = self._some(within=True, extras=0.3)
-        top = headline + extras
-        if self._semantic and self._chance(0.25):
-            top = f"<header>{top}</header>"
-        plain = "p" if self._chance(0.85) else "div"
-        body = "".join(self._section(plain) for _ in range(self._random.choice([1, 1, 2, 3, 5])))
-        if self._chance(0.3):
-            body = self._wrap(body, "content" * self._chance(0.6))
-        body += self._some(within=True, extras=0.25, sidebar=0.15, comments=0.15, footer=0.1, menu=0.1)
-        tag = self._random.choice(["article", "article", "main"] if self._semantic else ["div"] * 4 + ["td"])
-        name = "content" * self._chance(0.6)
-        main = top + self._wrap(body, name, tag) if self._chance(0.1) else self._wrap(top + body, name, tag)
+        top = ""
+        if self._chance(0.85):
+            top += self._block("h1" if self._chance(0.85) else "h2", 12, main=True)
+        top += self._some(within=True, extras=0.3)
+        tag = self._pick("article", "article", "main") if self._semantic else "div"
+        tag = "td" if self._chance(0.08) else tag
+        body = self._body(may_be_tiny=bool(self.article) or self._semantic)
+        if self._chance(0.2):
+            main = top + self._pick(body, body, self._wrap(body, "content", tag))
+        else:
+            top = f"<header>{top}</header>" if self._semantic and self._chance(0.3) else top
+            main = self._wrap(top + body, self._pick("", "content", "content"), tag)
         main += self._some(comments=0.3, sidebar=0.2, advert=0.2)
         return f"<main>{main}</main>" if tag == "article" and self._chance(0.4) else main
 
+    def _body(self, may_be_tiny: bool) -> str:
+        plain = "p" if self._chance(0.85) else "div"
+        if may_be_tiny and self._chance(0.15):
+            return self._block(plain, 4, main=True)
+        body = "".join(self._section(plain) for _ in range(self._pick(1, 1, 2, 3, 5)))
+        if self._chance(0.3):
+            body = self._wrap(body, self._pick("", "content", "content"))
+        after = {"extras": 0.25, "sidebar": 0.15, "comments": 0.15, "footer": 0.1, "menu": 0.1}
+        return body + self._some(within=True, **after)
+
     def _section(self, plain: str) -> str:
         section = ""
         if self._chance(0.3):
-            section += self._block(self._random.choice(["h2", "h2", "h3", "h4"]), 8, main=True)
+            section += self._block(self._pick("h2", "h2", "h3", "h4"), 8, main=True)
         section += self._blocks(4, plain, main=True)
-        # Lists, quotations, code, tables and figures, as the enclosing markup and the leaf tag.
-        around, tag = self._random.choice(
-            [
-                ("<ul>{}</ul>", "li"),
-                ("<ol>{}</ol>", "li"),
-                ("<dl>{}</dl>", "dd"),
-                ("<blockquote>{}</blockquote>", "p"),
-                ("{}", "blockquote"),
-                ("{}", "pre"),
-                ("<table><tr>{}</tr></table>", "td"),
-                ("<figure>{}</figure>", "figcaption"),
-            ]
-        )
         if self._chance(0.4):
-            section += around.format(self._blocks(4, tag, self._random.choice([3, 20]), main=True))
-        section += self._some(within=True, advert=0.15, sidebar=0.05, form=0.05, notice=0.05)
+            around, tag = self._pick(*_INSETS)
+            section += around.format(self._blocks(4, tag, self._pick(3, 20), main=True))
+        section += self._some(within=True, advert=0.15, sidebar=0.1, form=0.05, notice=0.05)
         return f"<section>{section}</section>" if self._chance(0.15) else section

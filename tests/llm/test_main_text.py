@@ -2,12 +2,13 @@
 
 import html
 import re
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from curbcast.llm.block_features import block_features
 from curbcast.llm.chain_model import ChainModel, pair_marginals
 from curbcast.llm.html_blocks import Page
 from curbcast.llm.jobs import read_corpus
@@ -23,30 +24,45 @@ PAGES = {
     "news": (
         f"<body class='has-sidebar'><div id=cookie-banner><p>{LONG[0]}</p><button>OK</button></div>"
         f"<header><h1>The Daily</h1><nav>{LINKS}</nav></header><main><article><h1>Headline</h1>"
-        f"<p>{LONG[1]}<div class='ad-slot'>Buy now</div><p>Short.<h2>More</h2><ul><li>One<li>Two</ul>"
+        f"<p>{LONG[1]}<div class='ad-slot'>Buy now</div><p>Short.<h2>More</h2>"
+        "<ul><li>One<li>Two</ul>"
         f"<p>{LONG[2]}</article><section id=comments><h3>2 comments</h3><article><p>{LONG[3]}</p>"
         f"</article></section></main><aside><p>{LONG[4]}</aside><footer>&copy; The Daily</footer>",
         ["Headline", LONG[1], "Short.", "More", "One", "Two", LONG[2]],
     ),
     "named divisions": (
-        f"<form id=all><div class=topMenu>{LINKS}</div><div class='wrap with-sidebar'><div class=post>"
+        f"<form id=all><div class=topMenu>{LINKS}</div><div class='wrap with-sidebar'>"
+        "<div class=post>"
         f"<h1>Title</h1><p>{LONG[0]}</p><blockquote>{LONG[1]}</blockquote><p>{LONG[2]}</p></div>"
         f"<div class=commentList><div class=content>{LONG[3]}</div></div></div></form>",
         ["Title", *LONG[:3]],
     ),
     "nameless divisions": (
-        f"<div>{LINKS}</div><div><h1>Title</h1><p>{LONG[0]}</p><p>{LONG[1]}</p><p>{LONG[2]}</p></div>"
+        f"<div>{LINKS}</div>"
+        f"<div><h1>Title</h1><p>{LONG[0]}</p><p>{LONG[1]}</p><p>{LONG[2]}</p></div>"
         f"<div><h4>See also</h4>{LINKS}</div><div>&copy; 2020 Someone</div>",
         ["Title", *LONG[:3]],
     ),
+    "meaningless names": (
+        "<div class=x1><p>We use cookies. <a href=#>Accept</a></div><div class=x2><h1>Title</h1>"
+        f"<div><p>{LONG[0]}<p>Yes.<p>{LONG[1]}</div></div><div class=x3><h3>Comments</h3>"
+        f"<div><b>Kim</b><p>{LONG[2]}</div></div><div class=x4>Copyright 2020 Someone</div>",
+        ["Title", LONG[0], "Yes.", LONG[1]],
+    ),
     "table": (
         f"<table><tr><td>{LINKS}<td><h1>Title</h1><p>{LONG[0]}<p>{LONG[1]}</table>",
         ["Title", *LONG[:2]],
     ),
     "bare paragraphs": (f"<p>{LONG[0]}</p><p>{LONG[1]}</p>", LONG[:2]),
     "bare text": (LONG[0], LONG[:1]),
-    "tiny article": (f"<nav>{LINKS}</nav><article><p>Hi</p></article><footer>{LONG[0]}</footer>", ["Hi"]),
-    "only furniture": (f"<nav>{LINKS}</nav><aside><p>{LONG[0]}</aside><footer>{LONG[1]}</footer>", []),
+    "tiny article": (
+        f"<nav>{LINKS}</nav><article><p>Hi</p></article><footer>{LONG[0]}</footer>",
+        ["Hi"],
+    ),
+    "only furniture": (
+        f"<nav>{LINKS}</nav><aside><p>{LONG[0]}</aside><footer>{LONG[1]}</footer>",
+        [],
+    ),
 }
 
 
@@ -57,7 +73,7 @@ def model(spark, small_data) -> ChainModel:
 
 def main_blocks(model: ChainModel, markup: str) -> list[str]:
     page = Page(markup)
-    return [block.text for block, kept in zip(page.blocks, model.decode(page.features())) if kept]
+    return [block.text for block in compress(page.blocks, model.decode(block_features(page)))]
 
 
 def test_blocks_of_careless_markup():
@@ -65,7 +81,12 @@ def test_blocks_of_careless_markup():
         "<title>T</title><script>x='</p><p>no'</script><![bad]><p>a <b>b<br>c&amp;&#x41;&nbsp;\n d"
         "<p>1 < 2 &lt;i&gt;</i></span><div hidden>no</div><!-- <p>no --><li>in<i>line</i><li>end"
     )
-    assert [block.text for block in Page(markup).blocks] == ["a b c&A d", "1 < 2 <i>", "inline", "end"]
+    assert [block.text for block in Page(markup).blocks] == [
+        "a b c&A d",
+        "1 < 2 <i>",
+        "inline",
+        "end",
+    ]
 
 
 def test_viterbi_and_marginals_equal_an_enumeration():
@@ -73,7 +94,9 @@ def test_viterbi_and_marginals_equal_an_enumeration():
     paths = np.array(list(product((0, 1), repeat=6)))
     for _ in range(20):
         scores, transitions = generator.normal(size=6), generator.normal(size=(2, 2))
-        totals = paths @ scores + [sum(transitions[s] for s in pairwise((0, *path))) for path in paths]
+        totals = paths @ scores + [
+            sum(transitions[s] for s in pairwise((0, *path))) for path in paths
+        ]
         model = ChainModel(dict(zip("abcdef", scores.tolist())), transitions.tolist())
         assert model.decode("abcdef") == paths[totals.argmax()].tolist()
         marginals = pair_marginals(scores, transitions, np.array([0, 6]))[:, :, 1].sum(axis=1)
