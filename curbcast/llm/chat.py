@@ -67,10 +67,14 @@ def read_turns(formatted: Column) -> Column:
     def turns_of(lines: Column) -> Column:
         role = unescape(F.replace(lines[0], F.lit(ROLE_LINE_BREAK), F.lit("\n")))
         texts = F.split(F.substring_index(lines[1], END, 1), re.escape(SEPARATOR))
-        return F.transform(texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text")))
+        return F.transform(
+            texts, lambda text: F.struct(role.alias("role"), unescape(text).alias("text"))
+        )
 
     messages = F.filter(F.split(formatted, re.escape(START)), lambda message: message != "")
-    return F.flatten(F.transform(messages, lambda message: let(F.split(message, "\n", 2), turns_of)))
+    return F.flatten(
+        F.transform(messages, lambda message: let(F.split(message, "\n", 2), turns_of))
+    )
 
 
 def masked_texts(formatted: Column, loss_mask: Column) -> Column:
@@ -127,7 +131,9 @@ def _pieces(message: Column, trained_role: str) -> Column:
 
 def _concatenate(pieces: Column) -> Column:
     def mask(bounds: Column) -> Column:
-        trained = F.filter(F.sequence(F.lit(0), F.size(pieces) - 1), lambda at: pieces[at]["trained"])
+        trained = F.filter(
+            F.sequence(F.lit(0), F.size(pieces) - 1), lambda at: pieces[at]["trained"]
+        )
         return F.transform(
             trained, lambda at: F.struct(bounds[at].alias("start"), bounds[at + 1].alias("end"))
         )

@@ -18,7 +18,9 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         F.greatest("left", "right").alias("doc_id"), F.least("left", "right").alias("root")
     )
     while True:
-        best = edges.groupBy("doc_id").agg(F.min("root").alias("parent"), F.max("root").alias("far"))
+        best = edges.groupBy("doc_id").agg(
+            F.min("root").alias("parent"), F.max("root").alias("far")
+        )
         best, forks = save_and_sum(best, F.col("parent") != F.col("far"))
         above = best.select(F.col("doc_id").alias("parent"), F.col("parent").alias("above"))
         stepped = best.join(above, "parent", "left").select(

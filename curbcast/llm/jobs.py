@@ -76,7 +76,9 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, by a model trained on a sample of the same pages."""
     pages = read_corpus(spark, data_dir, "pages")
     extracted = extract_main_text(pages, train_extractor(label_pages(pages)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,9 @@ def _deal_into_tiles(spokes: DataFrame, sets: DataFrame) -> DataFrame:
         return F.ceil(F.sum(F.when(chosen, share).otherwise(0)) / BLOCK_ELEMENTS)
 
     plans = spokes.groupBy("group").agg(
-        blocks_of(~linked).alias("strays"), blocks_of(linked).alias("settled"), F.count("*").alias("n")
+        blocks_of(~linked).alias("strays"),
+        blocks_of(linked).alias("settled"),
+        F.count("*").alias("n"),
     )
     strays, settled, lot = F.col("strays"), F.col("settled"), F.xxhash64("doc_id")
     own = F.when(linked, strays + F.pmod(lot, settled)).otherwise(F.pmod(lot, strays))

@@ -81,7 +81,9 @@ def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
     schema = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, elements ARRAY<BIGINT>"
     signed = save(texts.mapInArrow(partial(_sign, likeness), schema))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    originals = save(signed.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("original")))
+    originals = save(
+        signed.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("original"))
+    )
     signatures = signed.join(originals.toDF("digest", "doc_id"), ["doc_id", "digest"], "left_semi")
     signatures = save(signatures.dropDuplicates(["doc_id", "digest"]).select("doc_id", "elements"))
 

@@ -68,7 +68,9 @@ def search_index(
         found = _answers(graph, block, k, beam) if len(graph) and len(block) else []
         return pa.Table.from_batches(found, none)
 
-    found = graphs.cogroup(asked).applyInArrow(answer, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+    found = graphs.cogroup(asked).applyInArrow(
+        answer, "query_id BIGINT, vec_id BIGINT, score DOUBLE"
+    )
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()
@@ -81,7 +83,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
 def measure_recall(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 96) -> float:
     """The share of the true ``k`` nearest neighbours that the graphs find; 1 if there are none."""
-    found = search_index(index, queries, k, beam).select("query_id", "vec_id", F.lit(1).alias("hit"))
+    found = search_index(index, queries, k, beam).withColumn("hit", F.lit(1))
     truth = search_index(index, queries, k, None).join(found, ["query_id", "vec_id"], "left")
     return truth.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
@@ -98,7 +100,8 @@ def _dealt(rows: DataFrame, part: str, at_least: int) -> DataFrame:
     """Add each row's ``part`` and the number of parts that vectors of its length have."""
     parts = F.greatest(F.ceil(F.sum("dimensions") / SHARD_VALUES), F.lit(at_least))
     counted = join_side(rows.groupBy("dimensions").agg(parts.alias(f"{part}s")))
-    return rows.join(counted, "dimensions").withColumn(part, F.pmod(F.xxhash64("vec_id"), f"{part}s"))
+    own = F.pmod(F.xxhash64("vec_id"), f"{part}s")
+    return rows.join(counted, "dimensions").withColumn(part, own)
 
 
 def _each_below(count: str) -> Column:
@@ -133,10 +136,11 @@ def _build(rows: pa.Table, links: int, beam: int) -> pa.Table:
     )
 
 
-def _answers(graph: pa.Table, block: pa.Table, k: int, beam: int | None) -> Iterator[pa.RecordBatch]:
-    vectors, neighbours, ids, id_offsets = (
-        graph[name][0].values.to_numpy() for name in ("vectors", "neighbours", "vec_ids", "id_offsets")
-    )
+def _answers(graph: pa.Table, block: pa.Table, k: int, beam: int | None) -> Iterator[
+    pa.RecordBatch
+]:
+    flat = graph.select(["vectors", "neighbours", "vec_ids", "id_offsets"]).columns
+    vectors, neighbours, ids, id_offsets = (column[0].values.to_numpy() for column in flat)
     vectors = vectors.reshape(len(id_offsets) - 1, -1)
     points, copies = _single_precision(vectors), np.minimum(np.diff(id_offsets), k + 1)
     layers = unflatten(neighbours, len(vectors), graph["links"][0].as_py())
@@ -144,7 +148,8 @@ def _answers(graph: pa.Table, block: pa.Table, k: int, beam: int | None) -> Iter
         asked = block[start : start + BATCH]
         queries, query_ids = _matrix(asked), asked["vec_id"].to_numpy()
         if beam is None:
-            nodes = np.array([np.lexsort((ids[id_offsets[:-1]], vectors @ -q))[: k + 1] for q in queries])
+            orders = (np.lexsort((ids[id_offsets[:-1]], vectors @ -query)) for query in queries)
+            nodes = np.array([order[: k + 1].copy() for order in orders])
         else:
             nodes = search(points, layers, _single_precision(queries, 1), max(beam, k + 1))
         query, node = np.nonzero(nodes >= 0)[0], nodes[nodes >= 0]

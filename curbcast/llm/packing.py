@@ -100,7 +100,9 @@ def _numbered(rows: DataFrame) -> DataFrame:
     """Add each piece's ``rank`` within its length, from ranks within lots and the lots' sizes."""
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lot")) - F.col("count")
     lots = rows.groupBy("length", "lot").count().select("length", "lot", earlier.alias("earlier"))
-    within = F.row_number().over(Window.partitionBy("length", "lot").orderBy("row.doc_id", "row.piece"))
+    within = F.row_number().over(
+        Window.partitionBy("length", "lot").orderBy("row.doc_id", "row.piece")
+    )
     return rows.join(lots, ["length", "lot"]).withColumn("rank", F.col("earlier") + within - 1)
 
 

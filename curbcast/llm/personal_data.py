@@ -44,8 +44,8 @@ class Kind(NamedTuple):
     is_valid: Callable[[Column], Column]
 
 
-# Possessive repeats and look-behinds change no match here. They keep a long run of letters or digits
-# from taking quadratic time or overflowing the stack.
+# Possessive repeats and look-behinds change no match here. They keep a long run of letters or
+# digits from taking quadratic time or overflowing the stack.
 KINDS = (
     Kind(
         "email",

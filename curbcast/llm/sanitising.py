@@ -51,7 +51,9 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
         in_docs = F.count_distinct("doc_id")
         entities = mentions.groupBy("entity").agg(in_docs.alias("with_entity"))
         entities = save(entities.where(F.col("with_entity") >= rule.min_support))
-        near = mentions.join(entities, "entity").withColumn("term", F.explode(_terms(F.col("context"))))
+        near = mentions.join(entities, "entity").withColumn(
+            "term", F.explode(_terms(F.col("context")))
+        )
         pairs = near.groupBy("entity", "with_entity", "term", "doc_id").agg(
             F.min(F.xxhash64("context")).alias("context")
         )
@@ -66,7 +68,9 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
         # One document more than there are leaves an entity in all of them some information.
         information = F.log((texts.count() + 1) / F.col("with_entity"))
         disclosure = 1 + F.log(F.col("with_both") / F.col("count")) / information
-        terms = pairs.join(counts, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+        terms = pairs.join(counts, "term").groupBy("term").agg(
+            F.max(disclosure).alias("disclosure")
+        )
         return terms.where(F.col("disclosure") >= rule.generalise_at)
 
     return keep_only(docs.sparkSession, estimate)
@@ -92,13 +96,13 @@ def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     joined, identifiers, terms = _with_spans(
         docs.select("doc_id", "text", F.struct(others).alias("row")), rule
     )
-    text = let(
-        F.concat(identifiers, terms),
-        lambda spans: F.when(F.size(spans) > 0, _mask(text_of("text"), spans)).otherwise(F.col("text")),
-    )
-    return joined.select(
-        [(text if name.lower() == "text" else F.col("row")[name]).alias(name) for name in docs.columns]
-    )
+
+    def masked(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, _mask(text_of("text"), spans)).otherwise(F.col("text"))
+
+    text = let(F.concat(identifiers, terms), masked)
+    columns = [text if name.lower() == "text" else F.col("row")[name] for name in docs.columns]
+    return joined.select(columns).toDF(*docs.columns)
 
 
 def _spellings(text: Column) -> Column:
@@ -130,7 +134,9 @@ def _mentions(texts: DataFrame, reach: int) -> DataFrame:
     cut_terms = rf"^[{_IN_TERM}]++|[{_IN_TERM}]++\z"
     context = F.regexp_replace(F.concat_ws(" ", "before", "after"), cut_terms, "")
     mentions = found.where(F.size(spans) > 0).select("doc_id", F.inline_outer(parts))
-    return mentions.select("doc_id", F.xxhash64("kind", value).alias("entity"), context.alias("context"))
+    return mentions.select(
+        "doc_id", F.xxhash64("kind", value).alias("entity"), context.alias("context")
+    )
 
 
 def _with_spans(rows: DataFrame, rule: Disclosure) -> tuple[DataFrame, Column, Column]:
@@ -171,4 +177,6 @@ def _mask(text: Column, spans: Column) -> Column:
             span["start"] >= resume, F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
         ),
     )
-    return F.array_join(F.zip_with(gaps, labels, lambda gap, label: F.concat_ws("", gap, label)), "")
+    return F.array_join(
+        F.zip_with(gaps, labels, lambda gap, label: F.concat_ws("", gap, label)), ""
+    )

@@ -47,7 +47,9 @@ def joined_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column,
     sections, start = [], F.lit(0)
     for field in fields:
         end = start + F.length(text_of(field))
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        sections.append(
+            F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end"))
+        )
         start = end + len(separator)
     return F.concat_ws(separator, *map(text_of, fields)), F.array(*sections)
 
@@ -123,7 +125,8 @@ def _allot(
     chosen = last if rule == "last" else first
     if rule == "largest_overlap":
         options = last[crosses] - first[crosses] + 1
-        token, section = np.repeat(np.flatnonzero(crosses), options), ranges(first[crosses], options)
+        token = np.repeat(np.flatnonzero(crosses), options)
+        section = ranges(first[crosses], options)
         lows = np.maximum(token_start[token], start[section])
         highs = np.minimum(token_end[token], end[section])
         chosen[crosses] = section[np.lexsort((lows - highs, token))[offsets_of(options)[:-1]]]

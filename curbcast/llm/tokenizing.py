@@ -43,7 +43,7 @@ class Chunked(NamedTuple):
     offsets: np.ndarray
 
     def expand(self, token_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the texts' tokens lie among those of the distinct chunks, and each text's offset."""
+        """Where the texts' tokens lie among the distinct chunks', and each text's offset."""
         starts = token_offsets[self.codes]
         sizes = token_offsets[self.codes + 1] - starts
         return arrays.ranges(starts, sizes), arrays.offsets_of(sizes)[self.offsets]

@@ -11,7 +11,9 @@ from tests.llm.corpus import physical_plan, with_clashes
 
 
 def conversations(spark, rows):
-    return with_clashes(local_frame(spark, rows, "conv_id BIGINT, turn INT, role STRING, text STRING"))
+    return with_clashes(
+        local_frame(spark, rows, "conv_id BIGINT, turn INT, role STRING, text STRING")
+    )
 
 
 def read_back(formatted) -> list:
@@ -42,7 +44,9 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark):
         [(generator.choice(["user", "assistant", noise()]), noise()) for _ in range(1 + number % 7)]
         for number in range(300)
     ]
-    rows = [(number, at, *turn) for number, turns in enumerate(said) for at, turn in enumerate(turns)]
+    rows = [
+        (number, at, *turn) for number, turns in enumerate(said) for at, turn in enumerate(turns)
+    ]
     generator.shuffle(rows)
     found = read_back(format_conversations(conversations(spark, rows)))
     for row, turns in zip(found, said, strict=True):
@@ -51,9 +55,20 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    turns = [(None, "user", "last"), (1, "user", "b"), (1, "user", "a"), (1, "user", "a"), (0, None, None)]
-    (row,) = read_back(format_conversations(conversations(spark, [(None, *turn) for turn in turns])))
-    assert list(map(tuple, row.turns)) == [("", ""), *(("user", text) for text in ("a", "a", "b", "last"))]
+    turns = [
+        (None, "user", "last"),
+        (1, "user", "b"),
+        (1, "user", "a"),
+        (1, "user", "a"),
+        (0, None, None),
+    ]
+    (row,) = read_back(
+        format_conversations(conversations(spark, [(None, *turn) for turn in turns]))
+    )
+    assert list(map(tuple, row.turns)) == [
+        ("", ""),
+        *(("user", text) for text in ("a", "a", "b", "last")),
+    ]
     assert (row.conv_id, row.part, row.loss_mask) == (None, 0, [])
     assert format_conversations(conversations(spark, [])).isEmpty()
 
@@ -63,5 +78,9 @@ def test_only_an_oversized_conversation_is_divided(spark):
     rows = [(1, at, *turn) for at, turn in enumerate(turns)]
     rows += [(0, 0, "user", "é" * 200_000), (0, 10**9, "assistant", "b")]
     whole, *parts = read_back(format_conversations(conversations(spark, rows), part_bytes=2**20))
-    assert (len(whole.turns), whole.trained, [row.part for row in parts]) == (2, ["b"], [0, 1, 2, 3])
+    assert (len(whole.turns), whole.trained, [row.part for row in parts]) == (
+        2,
+        ["b"],
+        [0, 1, 2, 3],
+    )
     assert [tuple(turn) for row in parts for turn in row.turns] == turns

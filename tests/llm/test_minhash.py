@@ -60,7 +60,9 @@ def test_an_empty_table_has_no_components(spark):
 
 def test_a_shuffled_chain_is_one_component(spark):
     ids = random.Random(0).sample(range(200), 200)
-    links = local_frame(spark, [*pairwise(ids), (500, 500), (601, 600)], "left BIGINT, right BIGINT")
+    links = local_frame(
+        spark, [*pairwise(ids), (500, 500), (601, 600)], "left BIGINT, right BIGINT"
+    )
     assert tuples(smallest_reachable(links)) == [*((at, 0) for at in range(1, 200)), (601, 600)]
 
 

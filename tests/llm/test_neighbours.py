@@ -47,7 +47,9 @@ def test_shards_and_blocks_merge_to_the_true_neighbours(spark):
         truth += [(query, rank, other) for rank, other in enumerate(order[order != query][:20], 1)]
     assert tuples(exact, "query_id", "rank", "vec_id") == truth
     assert [row[:2] for row in found] == [row[:2] for row in truth]
-    assert [row[3] for row in found] == pytest.approx([wide[q] @ wide[v] for q, _, v, _ in found], 1e-12)
+    assert [row[3] for row in found] == pytest.approx(
+        [wide[q] @ wide[v] for q, _, v, _ in found], 1e-12
+    )
     recall = len({row[::2] for row in found} & {row[::2] for row in truth}) / len(truth)
     assert measure_recall(index, queries) == pytest.approx(recall) and recall >= 0.95
 

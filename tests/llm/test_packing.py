@@ -81,7 +81,9 @@ def test_documents_come_back_whole_from_their_sequences(spark):
 
 
 def test_the_sample_documents_need_hardly_more_than_their_tokens(spark, medium_data):
-    rows, ids = pack_documents(spark, medium_data).collect(), library_ids(sample_texts(spark, medium_data))
+    rows, ids = pack_documents(spark, medium_data).collect(), library_ids(
+        sample_texts(spark, medium_data)
+    )
     for row in rows:
         own = ids[row.doc_id][row.start : row.start + row.length]
         assert row.ids_crc32 == zlib.crc32(np.array(own, "<u4"))
@@ -100,6 +102,8 @@ def test_a_hot_length_and_repeated_rows_get_places_of_their_own(spark):
 
 
 def test_no_pieces_and_impossible_pieces(spark):
-    assert pack_pieces(cut_into_pieces(documents(spark, []), vocabulary_path(TOKENIZER), 0)).isEmpty()
+    assert pack_pieces(
+        cut_into_pieces(documents(spark, []), vocabulary_path(TOKENIZER), 0)
+    ).isEmpty()
     with pytest.raises(ValueError, match="3 pieces"):
         pack_pieces(local_frame(spark, [(1, 0, 0), (2, 0, None), (3, 0, 11)], PIECES), 10)

@@ -19,8 +19,16 @@ def write_documents(folder, texts) -> str:
 def test_every_stage_takes_effect(spark, tmp_path):
     original, own, letter, book = prose(0, 200), prose(1, 80), prose(2, 60), prose(3, 5000)
     # The address is made up.
-    texts = [original, edited(original, [90]), original[:60] + own, [*letter, "a@example.org"], book]
-    packed = corpus_pipeline.run(spark, write_documents(tmp_path, [*map(" ".join, texts), *ODD_TEXTS]))
+    texts = [
+        original,
+        edited(original, [90]),
+        original[:60] + own,
+        [*letter, "a@example.org"],
+        book,
+    ]
+    packed = corpus_pipeline.run(
+        spark, write_documents(tmp_path, [*map(" ".join, texts), *ODD_TEXTS])
+    )
     ids = {}
     for row in packed.orderBy("doc_id", "piece").collect():
         ids.setdefault(row.doc_id, []).extend(np.frombuffer(row.ids, "<u4").tolist())

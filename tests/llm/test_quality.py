@@ -40,7 +40,9 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         None: prose(1, 200_000),
         "too_short": words[:49],
         "repeated_phrases": words + words[:31],
-        "repeated_lines": "\nclick here\n".join(" ".join(words[at : at + 2]) for at in range(0, 60, 2)),
+        "repeated_lines": "\nclick here\n".join(
+            " ".join(words[at : at + 2]) for at in range(0, 60, 2)
+        ),
         "symbols": [f"{word}#" for word in words],
         "capitals": [word.upper() for word in words],
         "digits": [str(1000 + at) for at in range(60)],
@@ -86,7 +88,9 @@ def test_dropping_keeps_columns_and_repeated_rows(spark):
 def test_verdicts_agree_with_the_labels(spark, medium_data):
     judged = judge_documents(spark, medium_data)
     assert judged.where("base_failed AND kept").isEmpty()
-    labelled = judged.join(read_corpus(spark, medium_data, "labels"), "doc_id").where("n_words >= 50")
+    labelled = judged.join(read_corpus(spark, medium_data, "labels"), "doc_id").where(
+        "n_words >= 50"
+    )
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98
     assert kept[0] < 0.05

@@ -41,7 +41,7 @@ def plain_spans(text: str | None) -> list[tuple[int, int, str]]:
 
 
 def letters() -> list[str]:
-    """Zorblat always comes with one address and Quenby nearly always. The rest is common or copied."""
+    """Zorblat always comes with one address, Quenby mostly. The rest is common or copied."""
     texts = [f"note{n} by the Zorblat of quenby: zq@example.org" for n in range(20)]
     texts += ["Quenby, and the quenbys", *["Copied rarity at c@example.org"] * 10]
     return texts + [f"story{n} by the side of it" for n in range(168)]
@@ -49,8 +49,21 @@ def letters() -> list[str]:
 
 def test_spans_equal_those_of_the_plain_patterns(spark):
     generator = random.Random(0)
-    bits = [*"a@..  -+(_😀0125", "255", "256.", "007.", "b.c", "1.2.", "4111 1111 1111 1111", "+1 555"]
-    texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(generator.choices(bits, k=40)) for _ in range(2000))]
+    bits = [
+        *"a@..  -+(_😀0125",
+        "255",
+        "256.",
+        "007.",
+        "b.c",
+        "1.2.",
+        "4111 1111 1111 1111",
+        "+1 555",
+    ]
+    texts = [
+        *ODD_TEXTS,
+        "a@b.c_d@e.f",
+        *("".join(generator.choices(bits, k=40)) for _ in range(2000)),
+    ]
     found = by_id(documents(spark, texts).select("doc_id", identifier_spans(F.col("text"))))
     expected = list(map(plain_spans, texts))
     assert {span[2] for spans in expected for span in spans} == set(PLAIN_PATTERNS)
@@ -89,11 +102,19 @@ def test_overlaps_nulls_and_repeated_rows(spark):
     texts = {1: "😀 +1 10.0.0.1 555 or 1.2.3.4@5.6.7.8.org, 9.9.9.9", 2: None, 3: "", None: "a@b.c"}
     docs = documents(spark, texts)
     expected = [(None, "[EMAIL]"), (1, "😀 [PHONE] or [EMAIL], [IP]"), (2, None), (3, "")]
-    assert tuples(sanitise(docs.union(docs)), "doc_id", "text") == [row for row in expected for _ in "ab"]
+    assert tuples(sanitise(docs.union(docs)), "doc_id", "text") == [
+        row for row in expected for _ in "ab"
+    ]
     assert sanitise(docs.limit(0)).isEmpty()
 
 
 def test_very_long_runs_and_very_many_matches(spark):
-    texts = ["7" * 300_000, "a" * 300_000 + " @", "1 " * 100_000, "é a@b.c" * 20_000, "a@b" + ".c" * 50_000]
+    texts = [
+        "7" * 300_000,
+        "a" * 300_000 + " @",
+        "1 " * 100_000,
+        "é a@b.c" * 20_000,
+        "a@b" + ".c" * 50_000,
+    ]
     found = tuples(sanitise(documents(spark, texts)), "doc_id", "text")
     assert found == list(enumerate([*texts[:3], "é [EMAIL]" * 20_000, "[EMAIL]"]))

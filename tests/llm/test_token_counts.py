@@ -24,8 +24,12 @@ def test_line_counts_equal_those_from_the_offsets_of_whole_texts(spark, small_da
         offsets = tokenizer.encode(text, add_special_tokens=False).offsets
         counts = Counter(line_of[start] for start, _ in offsets)
         expected += [(doc_id, line, counts[line], len(offsets), 0) for line in range(len(lines))]
-    found = count_section_tokens(documents(spark, texts), line_sections(), vocabulary_path(name), "first")
-    assert tuples(found, "doc_id", "section", "n_tokens", "doc_tokens", "outside_tokens") == expected
+    found = count_section_tokens(
+        documents(spark, texts), line_sections(), vocabulary_path(name), "first"
+    )
+    assert tuples(
+        found, "doc_id", "section", "n_tokens", "doc_tokens", "outside_tokens"
+    ) == expected
 
 
 @pytest.mark.parametrize(
@@ -50,7 +54,9 @@ def test_fields_are_counted_as_one_text_in_every_row(spark):
     rows = [(None, "Hello", None, "world again")] * 2
     docs = local_frame(spark, rows, "doc_id BIGINT, title STRING, lead STRING, body STRING")
     text, sections = joined_fields(["title", "lead", "body"], " ")
-    found = count_section_tokens(docs.withColumn("text", text), sections, vocabulary_path(TOKENIZER))
+    found = count_section_tokens(
+        docs.withColumn("text", text), sections, vocabulary_path(TOKENIZER)
+    )
     assert tuples(found, "name", "n_tokens") == sorted([("title", 1), ("lead", 0), ("body", 2)] * 2)
 
 
