@@ -97,7 +97,7 @@ def _grow(blocks: DataFrame, trees: DataFrame, keys: list[str], number: int) ->
         histograms = None
         for part in parts:
             size, filled, entries = part["counted"]
-            histograms = np.zeros(size, complex) if histograms is None else histograms
+            histograms = np.zeros(size, np.int64) if histograms is None else histograms
             histograms[filled] += entries
         booster = part["booster"]
         totals = booster.totals(histograms)

@@ -61,12 +61,13 @@ class Summary(NamedTuple):
 
 
 class Splits(NamedTuple):
-    """Nodes that split, by their place in the level, with the totals left of and in each."""
+    """Nodes that split, by their place in the level, and the total of each child's rows."""
 
     parents: np.ndarray
     cuts: np.ndarray
-    left: np.ndarray
-    whole: np.ndarray
+    right_is_smaller: np.ndarray
+    smaller: np.ndarray
+    larger: np.ndarray
 
     @classmethod
     def of_chunks(cls, chunks: Sequence[tuple[int, "Splits"]]) -> "Splits":
@@ -83,51 +84,55 @@ class Tree:
 
     def __init__(self):
         self.cuts, self.children = np.zeros(1, np.intp), np.zeros(2, np.intp)
-        self.totals = np.zeros(1, complex)
+        self.totals = np.zeros(1, np.int64)
         self.first = self.depth = 0
 
     def split(self, splits: Splits) -> None:
-        nodes, left, right = self.first + splits.parents, splits.left, splits.whole - splits.left
-        self.first, self.depth = len(self.cuts), self.depth + 1
-        new, swap = np.arange(self.first, self.first + 2 * len(nodes)), right.imag < left.imag
+        nodes, first = self.first + splits.parents, len(self.cuts)
+        new, smaller = np.arange(first, first + 2 * len(nodes)), 2 * nodes + splits.right_is_smaller
         self.cuts[nodes] = splits.cuts
-        self.children[2 * nodes + swap], self.children[2 * nodes + ~swap] = new.reshape(2, -1)
-        self.cuts = np.concatenate([self.cuts, 0 * new])
+        self.children[smaller], self.children[smaller ^ 1] = new.reshape(2, -1)
+        self.cuts = np.concatenate([self.cuts, np.zeros(len(new), np.intp)])
         self.children = np.concatenate([self.children, new.repeat(2)])
-        smaller = np.where(swap, right, left)
-        self.totals = np.concatenate([self.totals, smaller, splits.whole - smaller])
+        self.totals = np.concatenate([self.totals, splits.smaller, splits.larger])
+        self.first, self.depth = first, self.depth + 1
 
 
 class Booster:
     """The steps of one model's fit.
 
-    A value's *code* is ``feature * bins + bin``. A row's *entry* has its residual as the real
-    part and its weight as the imaginary part, so that one pass adds up both. A level's *totals*
-    hold, per node and code, the entries left of that cut.
+    *Codes* number the bins of all features in turn. A row's *entry* is one integer with its
+    residual in the high bits and its weight in the low ones, so that one pass adds up both. A
+    level's *totals* hold, per node and code, the entries left of that cut.
     """
 
     def __init__(self, summary: Summary, params: TreeParams, max_bins: int, seed: int):
         self.params, self.seed = params, seed
         self.base_score = math.fsum(summary.total) / summary.rows
-        self.limit = 2.0 ** (math.frexp(summary.largest)[1] + 2)
-        self.grid = self.limit * 2.0 ** (summary.rows.bit_length() - 53)
+        self.weight_bits = summary.rows.bit_length()
+        self.weight_mask = 2**self.weight_bits - 1
+        # Residuals stay within the limit, and the unit is the finest at which no sum overflows.
+        self.limit = 2.0 ** (math.frexp(summary.largest)[1] + 1)
+        self.unit = self.limit * 2.0 ** (self.weight_bits - 63)
         self.edges = [_edges(*tally, max_bins) for tally in summary.tallies]
-        self.bins = 1 + max(map(len, self.edges))
-        self.width = len(self.edges) * self.bins
+        bins = [len(edges) + 1 for edges in self.edges]
+        self.feature_of, self.width = np.arange(len(bins)).repeat(bins), sum(bins)
+        self.first_codes = np.cumsum(bins) - bins
 
     def codes(self, matrix: np.ndarray) -> np.ndarray:
         bins = [edges.searchsorted(column, "right") for edges, column in zip(self.edges, matrix.T)]
-        return np.column_stack(bins) + np.arange(0, self.width, self.bins)
+        return np.column_stack(bins) + self.first_codes
 
     def draw(self, number: int) -> tuple[np.uint64, np.ndarray]:
-        """For one tree: a factor that shuffles the rows' lots, and the unused features."""
+        """For one tree: a factor that shuffles the rows' lots, and which codes go unused."""
         random, count = np.random.default_rng([self.seed, number]), len(self.edges)
-        unused = random.permutation(count)[max(1, int(self.params.colsample_bytree * count)) :]
-        return np.uint64(random.bit_generator.random_raw() | 1), unused
+        unused = random.permutation(count) >= max(1, int(self.params.colsample_bytree * count))
+        return np.uint64(random.bit_generator.random_raw() | 1), unused[self.feature_of]
 
     def entries(self, residuals: np.ndarray, lots: np.ndarray, factor: np.uint64) -> np.ndarray:
         """A row that is not sampled has the entry 0."""
-        entries = np.rint(residuals.clip(-self.limit, self.limit) / self.grid) * self.grid + 1j
+        steps = residuals.clip(-self.limit, self.limit) * (0.5**self.weight_bits / self.unit)
+        entries = np.rint(steps).astype(np.int64) << self.weight_bits | 1
         if self.params.subsample < 1:
             entries[lots * factor >= np.uint64(self.params.subsample * 2**64)] = 0
         return entries
@@ -137,18 +142,18 @@ class Booster:
 
     def descend(self, tree: Tree, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Each row's node one level further down."""
-        cells = np.arange(0, codes.size, codes.shape[1]) + (tree.cuts // self.bins)[at]
+        cells = np.arange(0, codes.size, codes.shape[1]) + self.feature_of[tree.cuts][at]
         return tree.children[at + at + (codes.ravel()[cells] > tree.cuts[at])]
 
     def histograms(
         self, codes: np.ndarray, entries: np.ndarray, at: np.ndarray, first: int, nodes: int
     ) -> np.ndarray:
         """The entries per code, for the given number of nodes from ``first``."""
-        rows = ((at >= first) & (at < first + nodes) & (entries.imag > 0)).nonzero()[0]
+        rows = ((at >= first) & (at < first + nodes) & (entries != 0)).nonzero()[0]
         places = codes.take(rows, axis=0).ravel()
         if nodes > 1:
             places += ((at[rows] - first) * self.width).repeat(codes.shape[1])
-        histograms = np.zeros(nodes * self.width, complex)
+        histograms = np.zeros(nodes * self.width, np.int64)
         np.add.at(histograms, places, entries[rows].repeat(codes.shape[1]))
         return histograms
 
@@ -161,39 +166,46 @@ class Booster:
             yield first - tree.first, self.histograms(codes, entries, at, first, nodes)
 
     def totals(self, histograms: np.ndarray) -> np.ndarray:
-        by_feature = histograms.reshape(-1, self.bins)
-        return by_feature.cumsum(axis=1, out=by_feature).reshape(-1, self.width)
+        """Every feature's bins hold all rows, so taking those off starts the next sum from 0."""
+        totals = histograms.reshape(-1, self.width)
+        totals[:, self.first_codes[1:]] -= totals[:, self.first_codes[-1] :].sum(1, keepdims=True)
+        return totals.cumsum(axis=1, out=totals)
 
     def best_splits(self, totals: np.ndarray, unused: np.ndarray) -> Splits:
         """The nodes that are worth splitting. Single precision is enough to choose their cuts."""
-        sums, left = totals.real.astype(np.float32), totals.imag.astype(np.float32)
+        sums, left = totals.astype(np.float32), totals.astype(np.int32)
+        sums *= self.unit
+        left = np.bitwise_and(left, self.weight_mask, out=left).astype(np.float32)
         right = left[:, -1:] - left
         scores = self._score(sums[:, -1:] - sums, right)
         scores += self._score(sums, left)
         unsplit = scores[:, -1] * (1 + _LEAST_GAIN) + max(self.params.gamma, _LEAST_GAIN)
         if self.params.min_child_weight > 1:
             scores *= np.minimum(left, right) >= self.params.min_child_weight
-        if len(unused):
-            scores.reshape(len(scores), -1, self.bins)[:, unused] = 0
+        if self.params.colsample_bytree < 1:
+            scores *= ~unused
         cuts = scores.argmax(axis=1)
         chosen = cuts + np.arange(0, scores.size, self.width)
-        left, whole = totals.take(chosen), totals[:, -1]
-        is_gain = (scores.take(chosen) > unsplit) & (left.imag > 0) & (left.imag < whole.imag)
-        parents = is_gain.nonzero()[0]
-        return Splits(parents, cuts[parents], left[parents], whole[parents])
+        left, right = left.take(chosen), right.take(chosen)
+        parents = ((scores.take(chosen) > unsplit) & (left * right > 0)).nonzero()[0]
+        own, whole = totals.take(chosen[parents]), totals[parents, -1]
+        swap = (right < left)[parents]
+        smaller = np.where(swap, whole - own, own)
+        return Splits(parents, cuts[parents], swap, smaller, whole - smaller)
 
     def values(self, tree: Tree) -> np.ndarray:
-        weights = np.maximum(tree.totals.imag + self.params.reg_lambda, 1)
-        return self.params.learning_rate * self._shrunk(tree.totals.real) / weights
+        counts = tree.totals & self.weight_mask
+        sums = self._shrunk((tree.totals - counts) * self.unit)
+        return self.params.learning_rate * sums / np.maximum(counts + self.params.reg_lambda, 1)
 
     def node_lists(self, trees: Sequence[Tree], names: Sequence[str]) -> pa.Array:
         """Trees in the form in which they are saved."""
         cuts = np.concatenate([tree.cuts for tree in trees])
         left, right = np.concatenate([tree.children for tree in trees]).reshape(-1, 2).T
         is_leaf = left == right
-        thresholds = np.concatenate([np.resize(edges, self.bins) for edges in self.edges])
+        thresholds = np.concatenate([np.append(edges, np.inf) for edges in self.edges])
         nodes = {
-            "feature": pa.array(names).take(pa.array(cuts // self.bins, mask=is_leaf)),
+            "feature": pa.array(names).take(pa.array(self.feature_of[cuts], mask=is_leaf)),
             "threshold": pa.array(thresholds[cuts], mask=is_leaf),
             "left_node": pa.array(left, pa.int32(), mask=is_leaf),
             "right_node": pa.array(right, pa.int32(), mask=is_leaf),
