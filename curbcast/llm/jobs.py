@@ -52,12 +52,20 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of 50 words or more that an earlier one has."""
+    """Each document without the passages of 50 words or more that an earlier one has.
+
+    ``has_repeats`` is also true of that earlier one, which keeps the passage.
+    """
     docs = read_corpus(spark, data_dir)
+    passages = repeated_passages(docs)
+    sharing = passages.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
     measured = docs.select("doc_id", "text", F.length("text").alias("chars_before"))
     removed = F.zeroifnull(F.col("chars_before") - F.length("text")).cast("long")
-    return remove_passages(measured, repeated_passages(docs)).select(
-        "doc_id", (removed > 0).alias("has_repeats"), removed.alias("removed_chars"), "text"
+    return (
+        remove_passages(measured, passages)
+        .join(join_side(sharing.withColumn("has_repeats", F.lit(True))), "doc_id", "left")
+        .fillna({"has_repeats": False})
+        .select("doc_id", "has_repeats", removed.alias("removed_chars"), "text")
     )
 
 
@@ -97,6 +105,9 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(named, ",")
 
+    def by_kind(one: Column, other: Column) -> Column:
+        return (one["kind"] > other["kind"]).cast("int") - (one["kind"] < other["kind"]).cast("int")
+
     def count(kind: str) -> Column:
         return F.size(F.filter(identifiers, lambda span: span["kind"] == kind)).cast("long")
 
@@ -104,5 +115,5 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS),
         F.sha2(listed(identifiers), 256).alias("base_sha256"),
-        listed(F.concat(identifiers, "terms")).alias("spans"),
+        listed(F.concat(identifiers, F.array_sort("terms", by_kind))).alias("spans"),
     )

@@ -24,7 +24,7 @@ def label_pages(pages: DataFrame, sample_pages: int = 200, layouts: int = 1300)
     A page that marks its article with ``<article>`` labels itself. Besides, the sample's text is
     set in about ``layouts`` other layouts, with and without such markup.
     """
-    sample = _sample(pages.select(text_of("html").alias("text")), "text", sample_pages)
+    sample = _sample(pages.select(text_of("html").alias("text")), sample_pages)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampled = [html for batch in batches for html in batch["text"].to_pylist()]
@@ -44,7 +44,7 @@ def label_pages(pages: DataFrame, sample_pages: int = 200, layouts: int = 1300)
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
-    return sample.mapInArrow(label, "html STRING, main_text STRING")
+    return save(sample.mapInArrow(label, "html STRING, main_text STRING"))
 
 
 def train_extractor(labelled: DataFrame, sample_chains: int = 1500) -> ChainModel:
@@ -69,8 +69,9 @@ def train_extractor(labelled: DataFrame, sample_chains: int = 1500) -> ChainMode
                 yield pa.RecordBatch.from_pylist(rows)
 
     pages = labelled.select(text_of("html").alias("text"), text_of("main_text").alias("main_text"))
-    found = pages.mapInArrow(chains, "features ARRAY<ARRAY<STRING>>, labels ARRAY<BOOLEAN>")
-    return fit_chain_model(_sample(found, "features", sample_chains).collect())
+    schema = "features ARRAY<ARRAY<STRING>>, labels ARRAY<BOOLEAN>"
+    found = _sample(pages, sample_chains).mapInArrow(chains, schema)
+    return fit_chain_model(found.orderBy(F.xxhash64(*found.columns)).take(sample_chains))
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
@@ -93,9 +94,12 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     return pages.withColumn("text", extract(text_of("html")))
 
 
-def _sample(rows: DataFrame, column: str, size: int) -> DataFrame:
-    """The rows with the smallest hashes, which do not depend on partitioning."""
-    return rows.orderBy(F.xxhash64(column), *rows.columns).limit(size)
+def _sample(rows: DataFrame, size: int) -> DataFrame:
+    """The distinct rows with the smallest hashes. Only about twice as many leave their tasks."""
+    lot = F.xxhash64("*")
+    distinct = rows.agg(F.approx_count_distinct(lot)).first()[0]
+    drawn = rows.where(lot / 2.0**64 + 0.5 <= (2 * size + 20) / max(distinct, 1))
+    return drawn.distinct().orderBy(F.xxhash64(*rows.columns)).limit(size)
 
 
 def _align(page: Page, main_text: str) -> list[bool]:
