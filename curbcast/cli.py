@@ -6,6 +6,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,23 +35,29 @@ from curbcast.sources.stored import publish
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], object]
+Job = Callable[..., DataFrame]
 
 _JOB_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 
 
-def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
     """The public functions of ``(spark, data_dir)`` that return a DataFrame, by name.
 
     A job that saves models or parameters also takes an ``output`` at which to keep them.
     """
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        types = {key: kind for key, kind in function.__annotations__.items() if key != "output"}
+        if types == _JOB_SIGNATURE and not name.startswith("_"):
+            jobs[name] = function
+    return jobs
+
+
+def find_jobs() -> dict[str, Job]:
     jobs = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
-            for name, function in functions:
-                types = {k: v for k, v in function.__annotations__.items() if k != "output"}
-                if types == _JOB_SIGNATURE and not name.startswith("_"):
-                    jobs[name] = function
+            jobs |= jobs_in(import_module(module.name))
     return jobs
 
 
@@ -72,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_job(spark: SparkSession, job: Callable[..., DataFrame], a: argparse.Namespace) -> None:
+def _run_job(spark: SparkSession, job: Job, a: argparse.Namespace) -> None:
     saved = [a.saved or f"{a.output}/saved"] if "output" in job.__annotations__ else []
     publish(job(spark, a.data_dir, *saved), a.output, a.format)
     log.info("written to %s", " and ".join([a.output, *saved]))
