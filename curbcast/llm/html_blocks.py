@@ -45,6 +45,7 @@ FURNITURE = frozenset(f"part:{part}" for part in PARTS if part != "content")
 
 _PART_OF = {word: part for part, words in PARTS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CONTAINERS = frozenset(
     "article aside body div footer form header html main nav section td".split()
@@ -122,6 +123,12 @@ class _Splitter(HTMLParser):
         self.pending, self.link_chars = [], 0
 
 
+def _digestible(html: str) -> str:
+    """The same page without what the parser may refuse: marked sections and endless numbers."""
+    as_comments = html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!_[")
+    return _LONG_REFERENCE.sub(r"&#\1", as_comments)
+
+
 class Page:
     """The leaf ``blocks`` of a page in order, with character references decoded.
 
@@ -130,8 +137,7 @@ class Page:
 
     def __init__(self, html: str):
         splitter = _Splitter()
-        # A browser reads a marked section as a comment; the parser may refuse a malformed one.
-        splitter.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!_["))
+        splitter.feed(_digestible(html))
         splitter.close()
         splitter.end_block()
         self.blocks, self.elements = splitter.blocks, splitter.elements

@@ -71,10 +71,16 @@ def near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The first document of each group of near duplicates, with all its columns."""
-    dropped = near_duplicates(docs, likeness).where("NOT kept").select("doc_id")
-    dropped = join_side(dropped)
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """The first document of each group of near duplicates, with all its columns.
+
+    Of rows that are equal in both id and text, one stays.
+    """
+    verdicts = near_duplicates(docs, likeness).groupBy("doc_id", "kept").count()
+    affected = join_side(verdicts.where("NOT kept OR count > 1"))
+    is_affected = docs["doc_id"] == affected["doc_id"]
+    repeated = docs.join(affected.where("kept"), is_affected, "left_semi")
+    once = repeated.dropDuplicates(["doc_id", "text"])
+    return docs.join(affected, is_affected, "left_anti").union(once)
 
 
 def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -20,6 +20,9 @@ _SEMANTIC = {
     "form": "form",
 }
 
+# No feature tells longer paragraphs apart, so this much of one is enough to fill a block.
+_FILLER_CHARS = 1000
+
 # Lists, quotations, code, tables and figures, as the enclosing markup and the tag of their blocks.
 _INSETS = (
     ("<ul>{}</ul>", "li"),
@@ -37,7 +40,8 @@ class Layout:
     """One random page. ``article`` lists the blocks of its ``html`` that are main text."""
 
     def __init__(self, paragraphs: Sequence[str], seed: str):
-        self._paragraphs, self._random, self._serial = paragraphs, random.Random(seed), 0
+        self._random, self._serial = random.Random(seed), 0
+        self._paragraphs = [one[:_FILLER_CHARS] for one in self._random.choices(paragraphs, k=50)]
         self._semantic = self._chance(0.5)
         self._clutter, self._naming = self._pick(0.3, 1, 1, 1), self._pick(0, 0.8, 0.9, 1)
         self.article: list[str] = []
@@ -66,10 +70,11 @@ class Layout:
         return self._random.choice(options)
 
     def _text(self, most_words: int | None = None) -> str:
-        """A paragraph or its first words, numbered so that no two blocks are equal."""
+        """The first words of a paragraph, numbered so that no two blocks are equal."""
         self._serial += 1
         count = most_words and self._random.randint(1, most_words)
-        return " ".join([str(self._serial), *self._pick(*self._paragraphs).split()[:count]])
+        words = self._pick(*self._paragraphs).split()[:count]
+        return " ".join([str(self._serial), *words])
 
     def _block(self, tag: str, most_words: int | None = None, linked=False, main=False) -> str:
         text = self._text(most_words)

@@ -76,11 +76,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     cuts = join_side(passages.groupBy("doc_id").agg(spans), 48 * F.size("spans"))
     touched = F.when(cuts["spans"].isNotNull(), docs["text"])
     text = F.coalesce(F.arrow_udf(_cut_out, "string")(touched, cuts["spans"]), docs["text"])
-    columns = [
-        text.alias(name) if name.lower() == "text" else docs[index]
-        for index, name in enumerate(docs.columns)
-    ]
-    return docs.join(cuts, docs["doc_id"] == cuts["doc_id"], "left").select(columns)
+    joined = docs.join(cuts, docs["doc_id"] == cuts["doc_id"], "left")
+    return joined.withColumn("text", text).drop(cuts["doc_id"], cuts["spans"])
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -82,8 +82,12 @@ def sensitive_spans(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFra
     A null text has no spans. Repeated rows each get theirs, a row without an id gets those of
     identifiers only, and other columns are ignored.
     """
-    joined, identifiers, terms = _with_spans(ids_and_texts(docs), rule)
-    return joined.select("doc_id", identifiers.alias("identifiers"), terms.alias("terms"))
+    texts = ids_and_texts(docs)
+    return texts.join(_used_terms(texts, rule), "doc_id", "left").select(
+        "doc_id",
+        identifier_spans(F.col("text")).alias("identifiers"),
+        _term_spans(F.col("text"), F.col("kinds")).alias("terms"),
+    )
 
 
 def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
@@ -92,17 +96,14 @@ def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     Overlapping spans become one, of the first one's kind. A text without spans, null or not,
     stays as it is.
     """
-    others = [docs[index] for index, name in enumerate(docs.columns) if name.lower() != "text"]
-    joined, identifiers, terms = _with_spans(
-        docs.select("doc_id", "text", F.struct(others).alias("row")), rule
-    )
+    used, text = _used_terms(ids_and_texts(docs), rule), text_of("text")
 
     def masked(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, _mask(text_of("text"), spans)).otherwise(F.col("text"))
+        return F.when(F.size(spans) > 0, _mask(text, spans)).otherwise(F.col("text"))
 
-    text = let(F.concat(identifiers, terms), masked)
-    columns = [text if name.lower() == "text" else F.col("row")[name] for name in docs.columns]
-    return joined.select(columns).toDF(*docs.columns)
+    spans = F.concat(identifier_spans(text), _term_spans(text, used["kinds"]))
+    joined = docs.join(used, docs["doc_id"] == used["doc_id"], "left")
+    return joined.withColumn("text", let(spans, masked)).drop(used["doc_id"], used["kinds"])
 
 
 def _spellings(text: Column) -> Column:
@@ -139,10 +140,10 @@ def _mentions(texts: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _with_spans(rows: DataFrame, rule: Disclosure) -> tuple[DataFrame, Column, Column]:
-    """The rows joined with the disclosing terms that they use, and both arrays of spans."""
-    text, spelling = text_of("text"), F.col("spelling")
-    disclosing = join_side(disclosing_terms(rows, rule), F.octet_length("term"))
+def _used_terms(texts: DataFrame, rule: Disclosure) -> DataFrame:
+    """Each document that uses disclosing terms, with the ``kinds`` of mask by their spelling."""
+    disclosing = join_side(disclosing_terms(texts, rule), F.octet_length("term"))
+    spelling = F.col("spelling")
     kind = (
         F.when(F.col("disclosure") >= rule.remove_at, REMOVED)
         .when(spelling.rlike(r"^\p{Lu}"), "name")
@@ -150,18 +151,20 @@ def _with_spans(rows: DataFrame, rule: Disclosure) -> tuple[DataFrame, Column, C
         .otherwise("term")
     )
     used = (
-        rows.select(F.col("doc_id").alias("user_id"), F.explode(_spellings(text)).alias("spelling"))
+        texts.select("doc_id", F.explode(_spellings(F.col("text"))).alias("spelling"))
         .join(disclosing, F.lower(spelling) == F.col("term"))
-        .groupBy("user_id")
+        .groupBy("doc_id")
         .agg(F.map_from_entries(F.collect_set(F.struct(spelling, kind))).alias("kinds"))
     )
-    kinds = F.col("kinds")
+    spelled = F.octet_length(F.array_join(F.map_keys("kinds"), ""))
+    return join_side(used, spelled + 32 * F.size("kinds"))
+
+
+def _term_spans(text: Column, kinds: Column) -> Column:
     choices = F.array_join(F.map_keys(kinds), "|")
-    used = join_side(used, F.octet_length(choices) + 32 * F.size(kinds))
     pattern = F.concat(F.lit(f"(?<![{_IN_TERM}])(?:"), choices, F.lit(f")(?![{_IN_TERM}])"))
-    terms = F.when(kinds.isNotNull(), match_spans(text, pattern, lambda match: kinds[match]))
-    joined = rows.join(used, F.col("doc_id") == F.col("user_id"), "left")
-    return joined, identifier_spans(text), F.coalesce(terms, F.array().cast(SPANS))
+    spans = F.when(kinds.isNotNull(), match_spans(text, pattern, lambda match: kinds[match]))
+    return F.coalesce(spans, F.array().cast(SPANS))
 
 
 def _mask(text: Column, spans: Column) -> Column:

@@ -24,7 +24,7 @@ ODD_TEXTS = [
 
 # Names that the operators give to their working columns and results.
 CLASHING = (
-    "key salt window context spans kinds row user_id term elements group hub digest count length "
+    "key salt window context spans kinds row a.b term elements group hub digest count length "
     "rank lot part parts turns shard block dimensions sections ids"
 ).split()
 

@@ -8,8 +8,8 @@ from curbcast.llm import tables
 from curbcast.llm.batches import whole_groups
 from curbcast.llm.expressions import running_totals, substrings
 from curbcast.llm.words import Words
+from curbcast.session import configured
 from tests.llm.corpus import physical_plan, shingles_of
-from tests.support import settings
 
 
 @given(st.lists(st.integers(0, 4)), st.integers(1, 5))
@@ -43,7 +43,7 @@ def test_substrings_count_code_points(spark):
 
 def test_only_a_side_that_measures_small_is_broadcast(spark):
     rows = spark.range(100)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in physical_plan(rows.join(tables.join_side(rows), "id"))
         large = tables.join_side(rows, tables.BROADCAST_BYTES // 50)
         assert "Broadcast" not in physical_plan(rows.join(large, "id"))

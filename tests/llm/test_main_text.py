@@ -79,7 +79,8 @@ def main_blocks(model: ChainModel, markup: str) -> list[str]:
 def test_blocks_of_careless_markup():
     markup = (
         "<title>T</title><script>x='</p><p>no'</script><![bad]><p>a <b>b<br>c&amp;&#x41;&nbsp;\n d"
-        "<p>1 < 2 &lt;i&gt;</i></span><div hidden>no</div><!-- <p>no --><li>in<i>line</i><li>end"
+        "<p>1 < 2 &lt;i&gt;</i></span><div hidden>no</div><!-- <p>no --><li>in<i>line</i><li>e"
+        f"&#{'0' * 5000}110;d"
     )
     assert [block.text for block in Page(markup).blocks] == [
         "a b c&A d",

@@ -47,11 +47,11 @@ def test_small_tiles_and_no_broadcasts_lose_no_link(spark):
     assert tuples(found) == all_pairs_components(texts, 80)
 
 
-def test_dropping_keeps_columns_and_treats_rows_of_one_id_alike(spark):
+def test_dropping_keeps_columns_and_one_of_repeated_rows(spark):
     docs = documents(spark, {-5: "a b", 2**62: "A  b", None: "a b", 7: None})
     kept = drop_near_duplicates(docs.union(docs))
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id") == [(None,), (None,), (-5,), (-5,), (7,), (7,)]
+    assert tuples(kept, "doc_id") == [(None,), (None,), (-5,), (7,)]
 
 
 def test_an_empty_table_has_no_components(spark):
