@@ -81,12 +81,12 @@ def with_region(pickups: DataFrame, regions: Regions) -> DataFrame:
     return assigned.select(*pickups.columns, REGION, "squared_distance")
 
 
-def distinct_places(pickups: DataFrame) -> DataFrame:
+def distinct_places(pickups: DataFrame, *also_by: str) -> DataFrame:
     """Each place once, with its number of pickups as ``weight``, for work that scans many times.
 
     Meters report a fixed number of decimals, so places grow far more slowly than trips do.
     """
-    return pickups.groupBy(LONGITUDE, LATITUDE).agg(F.count("*").alias("weight"))
+    return pickups.groupBy(LONGITUDE, LATITUDE, *also_by).agg(F.count("*").alias("weight"))
 
 
 def region_members(pickups: DataFrame, regions: Regions) -> dict[int, Members]:

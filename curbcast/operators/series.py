@@ -53,15 +53,15 @@ class Series:
 DEMAND = Series()
 
 
-def bucket_counts(events: DataFrame, series: Series = DEMAND) -> DataFrame:
-    """Count events per key and bucket. Events without a key or a time are left out.
+def bucket_counts(events: DataFrame, series: Series = DEMAND, *also_by: str) -> DataFrame:
+    """Count events per key, bucket and any further columns, if they have a key and a time.
 
     Counts are combined map-side, so the shuffle carries buckets and not events.
     """
     return (
         _placeable(events, series)
-        .select(series.key, floor_time(series.time, series.minutes).alias(series.time))
-        .groupBy(series.key, series.time)
+        .select(series.key, floor_time(series.time, series.minutes).alias(series.time), *also_by)
+        .groupBy(series.key, series.time, *also_by)
         .agg(F.count("*").alias(series.value))
     )
 

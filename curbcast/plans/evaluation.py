@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import HOUR, PICKUPS, PREDICTION, REGION, SEASONAL_TREND, TIME
@@ -46,9 +46,11 @@ def run_evaluation(
     scorable = roster.where(F.col("skipped_for").isNull())
     pairs = load_pairs(spark, models).join(scorable, REGION, "left_semi")
     predictions = STANDARD.predict(in_split(sets, TEST), pairs)
-    scores = publish(score_predictions(predictions, REGION), f"{output}/scores")
+    overall = Observation()
+    scores = score_predictions(predictions, REGION).observe(overall, F.avg("mape").alias("mape"))
+    scores = publish(scores, f"{output}/scores")
     publish(scores.select(REGION, "mape").orderBy("mape", REGION), f"{output}/ranking", "csv")
-    log.info("mean MAPE over the scored regions: %s", macro_mape(scores))
+    log.info("mean MAPE over the scored regions: %s", overall.get["mape"])
     return scores
 
 

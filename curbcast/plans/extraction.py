@@ -4,6 +4,7 @@ import logging
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbcast.columns import LEVEL, PICKUPS, REGION, TIME
 from curbcast.operators.cleaning import valid_pickups
@@ -78,9 +79,10 @@ def publish_series(
     ):
         in_order = smoothed.select(TIME, REGION, PICKUPS, LEVEL, "best_alpha").orderBy(TIME, REGION)
         published = publish(in_order, f"{output}/series", "csv")
-        factors = smoothed.select(REGION, "best_alpha", "best_mape").distinct()
-        for row in factors.orderBy(REGION).take(PREVIEWED_REGIONS):
-            log.info("region %d: best alpha %.2f, MAPE %.4f", *row)
+        if log.isEnabledFor(logging.INFO):
+            shown = smoothed.where(F.col(REGION).isin(sorted(regions.centres)[:PREVIEWED_REGIONS]))
+            for row in sorted(shown.select(REGION, "best_alpha", "best_mape").distinct().collect()):
+                log.info("region %d: best alpha %.2f, MAPE %.4f", *row)
     return published
 
 

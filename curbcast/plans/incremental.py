@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import DELIVERY, HOUR, LEVEL, PICKUPS, REGION, TIME
 from curbcast.functions.clock import month_number
-from curbcast.operators.cleaning import valid_pickups
+from curbcast.operators.cleaning import valid_trips
 from curbcast.operators.features import WINDOW_FEATURES
 from curbcast.operators.regions import Regions, with_region
 from curbcast.operators.scoring import latest_forecasts
-from curbcast.operators.series import bucket_counts
+from curbcast.operators.series import DEMAND, bucket_counts
 from curbcast.operators.tails import features_after, series_tails
 from curbcast.plans.extraction import saved_regions
 from curbcast.sources import schemas
-from curbcast.sources.deliveries import monthly_deliveries, split_deliveries
+from curbcast.sources.deliveries import monthly_deliveries, new_deliveries
 from curbcast.sources.scratch import scratch_folder
 from curbcast.sources.stored import Delivery, StoredTable
 from curbcast.sources.tables import read_table
@@ -38,9 +38,11 @@ def merge_trips(trips: DataFrame, regions: Regions, location: str) -> DataFrame:
             F.max("last_file").alias("last_file"),
         )
 
-    for delivery, delivered in split_deliveries(trips, F.col(DELIVERY)):
+    def count(new: DataFrame) -> DataFrame:
+        return bucket_counts(with_region(valid_trips(new), regions), DEMAND, DELIVERY)
+
+    for delivery, counts in new_deliveries(trips, table, count):
         origin = {"deliveries": F.lit(1).cast("long"), "last_file": F.lit(delivery.source)}
-        counts = bucket_counts(with_region(valid_pickups(delivered), regions))
         table.fold(counts.withColumns(origin), add_up, delivery)
     return table.read()
 

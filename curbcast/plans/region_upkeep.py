@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curbcast.columns import DELIVERY, LATITUDE, LONGITUDE, REGION, TIME
 from curbcast.functions.clock import month_label, month_of
-from curbcast.operators.cleaning import valid_pickups
+from curbcast.operators.cleaning import valid_pickups, valid_trips
 from curbcast.operators.clustering import learn_regions
 from curbcast.operators.regions import (
     Members,
@@ -20,7 +20,7 @@ from curbcast.operators.regions import (
 from curbcast.operators.scaling import fit_scaler, standardize
 from curbcast.parameters import DEFAULTS
 from curbcast.plans.extraction import saved_regions
-from curbcast.sources.deliveries import split_deliveries
+from curbcast.sources.deliveries import new_deliveries
 from curbcast.sources.local import local_frame
 from curbcast.sources.scratch import cached, materialize, scratch_folder
 from curbcast.sources.stored import StoredTable, publish
@@ -135,10 +135,11 @@ def update_centres(trips: DataFrame, start: Regions, location: str) -> DataFrame
         row.region: Members(row.trips_so_far, (row.centre_longitude, row.centre_latitude))
         for row in history.read().where(F.col("step") == history.version()).collect()
     }
-    for delivery, delivered in split_deliveries(trips, F.col(DELIVERY)):
-        if history.has_taken(delivery):
-            continue
-        joining = region_members(valid_pickups(delivered), start.moved_to(so_far))
+    deliveries = new_deliveries(
+        trips, history, lambda new: distinct_places(valid_trips(new), DELIVERY)
+    )
+    for delivery, places in deliveries:
+        joining = region_members(places, start.moved_to(so_far))
         so_far = {region: members.joined_by(joining[region]) for region, members in so_far.items()}
         step = history.version() + 1
         rows = [

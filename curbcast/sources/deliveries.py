@@ -1,23 +1,45 @@
 """Taking a table apart into the deliveries in which it arrived."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from curbcast.columns import DELIVERY
 from curbcast.functions.clock import month_of
-from curbcast.sources.stored import Delivery
+from curbcast.sources.scratch import materialize
+from curbcast.sources.stored import Delivery, StoredTable
 
 
 def split_deliveries(rows: DataFrame, name: Column) -> Iterator[tuple[Delivery, DataFrame]]:
-    """Each named delivery with its rows, in code point order. Only the names are collected."""
-    for (source,) in sorted(rows.select(name).distinct().collect()):
+    """Each named delivery with its rows, in code point order. The names are fetched as needed."""
+    for (source,) in _in_order(rows, name):
         yield Delivery(source), rows.where(name == source)
 
 
+def new_deliveries(
+    trips: DataFrame, table: StoredTable, reduce: Callable[[DataFrame], DataFrame]
+) -> Iterator[tuple[Delivery, DataFrame]]:
+    """Each delivery that a table has not taken yet, with its part of ``reduce(trips)``.
+
+    The trips of all new deliveries are reduced in one scan, and the result is stored in order of
+    delivery, so that each reads only its own part.
+    """
+    name = F.col(DELIVERY)
+    new = trips.where(~name.isin(table.sources()))
+    reduced = reduce(new)
+    reduced = materialize(reduced.orderBy(name, *reduced.drop(DELIVERY).columns))
+    for (source,) in _in_order(new, name):
+        yield Delivery(source), reduced.where(name == source).drop(DELIVERY)
+
+
 def monthly_deliveries(rows: DataFrame, time: str) -> Iterator[tuple[Delivery, DataFrame]]:
     """Each calendar month with its rows, oldest first. The month's range reaches the scan."""
-    for (month,) in sorted(rows.select(month_of(time)).distinct().collect()):
+    for (month,) in _in_order(rows, month_of(time)):
         start, end = (F.add_months(F.lit(month), ahead).cast("timestamp_ntz") for ahead in (0, 1))
         in_month = (F.col(time) >= start) & (F.col(time) < end)
         yield Delivery(f"{month.year:04}-{month.month:02}"), rows.where(in_month)
+
+
+def _in_order(rows: DataFrame, name: Column) -> Iterator[Row]:
+    return rows.select(name.alias("name")).distinct().orderBy("name").toLocalIterator()

@@ -4,10 +4,6 @@ Large files stay split over many tasks. A scan marks each row with its *place* (
 rising id), and places become positions once the sizes of the splits are known.
 """
 
-from collections.abc import Iterator
-from itertools import islice
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +13,11 @@ from curbcast.sources.scratch import materialize
 
 _SPLIT = ["file_name", "_split"]
 
-# No file is split, none shares a task, and lines are handed on one at a time.
+# No file is split, and none shares a task.
 _FILE_BY_FILE = {
     "spark.sql.files.maxPartitionBytes": str(2**43),
     "spark.sql.files.openCostInBytes": str(2**43),
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
 }
 
 
@@ -64,10 +59,9 @@ def with_header_flag(lines: DataFrame) -> DataFrame:
 
 def first_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's first ``line_text``. A task opens one file, and stops after that line."""
-
-    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return islice(batches, 1)
-
     with configured(spark, _FILE_BY_FILE):
-        lines = read_lines(spark, folder).select("file_name", "line_text")
-        return materialize(lines.mapInArrow(first_line, lines.schema))
+        limited = read_lines(spark, folder).select("file_name", "line_text").limit(1)
+        # A limit is applied to each task and then to the whole. Only the former is wanted here.
+        per_task = limited._jdf.logicalPlan().child()
+        frames = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+        return materialize(DataFrame(frames.ofRows(spark._jsparkSession, per_task), spark))

@@ -101,6 +101,10 @@ class StoredTable:
             return False
         return self._current()[1].deliveries.get(delivery.source, -1) >= delivery.number
 
+    def sources(self) -> list[str]:
+        """The names of the deliveries taken so far."""
+        return list(self._current()[1].deliveries)
+
     def partitions(self) -> list[str]:
         return list(self._current()[1].folders)
 
