@@ -111,18 +111,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(f"{field.name} differs: {found} instead of {wanted}")
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stopping_before_commit(table: str, after: int = 0) -> Iterator[None]:
     """Expect the block to die when its files are written but not committed to the named table."""

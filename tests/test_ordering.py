@@ -4,10 +4,11 @@ from pyspark.sql import functions as F
 
 from curbcast.operators.joins import broadcast_if_small
 from curbcast.operators.ordering import backfill, with_earlier_count, with_rank
+from curbcast.session import configured
 from curbcast.sources.lines import first_lines, number_places, read_lines
 from curbcast.sources.local import local_frame
 from curbcast.sources.scratch import materialize
-from tests.support import settings, tuples
+from tests.support import tuples
 
 POSITIONS = [-20_000, -1, 0, 8_191, 8_192, 90_000, 2**40]
 
@@ -29,7 +30,7 @@ def test_earlier_rows_are_counted_across_segments(spark):
 
 def test_ranks_run_on_across_partitions(spark):
     rows = spark.range(1_000).withColumn("score", F.col("id") % 3)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = tuples(with_rank(rows, "rank", "score", "id"), "score", "id", "rank")
     assert [rank for *_, rank in ranked] == list(range(1, 1_001))
 
@@ -37,7 +38,7 @@ def test_ranks_run_on_across_partitions(spark):
 def test_lines_are_numbered_when_a_file_is_split_over_tasks(spark, tmp_path):
     for name, length in (("a.csv", 2_000), ("b.csv", 3)):
         (tmp_path / name).write_text("".join(f"{n}\r\n" for n in range(1, length + 1)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = read_lines(spark, str(tmp_path))
         assert lines.rdd.getNumPartitions() > 5
         assert tuples(first_lines(spark, str(tmp_path)), "line_text") == [("1",), ("1",)]

@@ -14,9 +14,9 @@ from curbcast.operators.series import BLOCK, DEMAND, bucket_counts, regular_bloc
 from curbcast.operators.tails import series_tails
 from curbcast.plans import baselines, feature_sets, region_upkeep, series_reports, series_views
 from curbcast.plans.monitoring import attach_hourly_forecast
+from curbcast.session import configured
 from curbcast.sources.deliveries import monthly_deliveries
 from curbcast.sources.tables import read_table
-from tests.support import settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FULL_PLANS = {"spark.sql.maxMetadataStringLength": "9999"}
@@ -24,7 +24,7 @@ FULL_PLANS = {"spark.sql.maxMetadataStringLength": "9999"}
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
-    with settings(spark, NO_BROADCASTS | FULL_PLANS):
+    with configured(spark, NO_BROADCASTS | FULL_PLANS):
         yield
 
 
@@ -43,7 +43,7 @@ def test_assigning_regions_is_one_pruned_scan_in_the_jvm(spark, small_data):
 def test_the_generated_distance_code_is_small_enough_to_be_compiled(spark, small_data):
     regions = Regions({n: (-74 + n / 99, 40 + n / 98) for n in range(MAX_INLINE_CENTRES)}, 0.1, 0.2)
     pickups = valid_pickups(read_table(spark, small_data, "trips"))
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
         execution = bucket_counts(with_region(pickups, regions))._jdf.queryExecution()
         code = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
     assert 4_000 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
