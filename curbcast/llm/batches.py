@@ -96,6 +96,8 @@ def text_shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[p
             shard, held = [], 0
     if shard:
         yield shard
+    # The worker outlives its task, and should not sit on a shard's worth of memory.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:

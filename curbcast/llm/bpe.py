@@ -20,9 +20,7 @@ from pyspark.sql import functions as F
 
 from curbcast.llm import batches as arrays
 from curbcast.llm.expressions import ids_and_texts
-from curbcast.llm.tokenizing import SPLIT_PATTERN, distinct_chunks
-
-SHARD_BYTES = 2**24
+from curbcast.llm.tokenizing import SHARD_BYTES, SPLIT_PATTERN, distinct_chunks
 
 _NO_MERGE = -1
 _POSITIONS_AT_ONCE = 2**19

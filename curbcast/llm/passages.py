@@ -11,6 +11,7 @@ that no passage explains are finally compared in full, and no exact repeat is ev
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,7 @@ _STRETCHES = (
     "doc_id BIGINT, source_id BIGINT, start BIGINT, stop BIGINT, "
     "source_start BIGINT, source_stop BIGINT, seeds ARRAY<BIGINT>"
 )
+_EXCERPTS = "doc_id BIGINT, request BIGINT, start BIGINT, excerpt BINARY"
 _SHARD_BYTES = 2**23
 
 # One copy of a text serves about this many shingles of excerpts.
@@ -147,24 +149,8 @@ def _stretches(matches: DataFrame, rule: PassageRule) -> DataFrame:
     return save(stretches.withColumn("stretch", F.monotonically_increasing_id()))
 
 
-def _excerpts(texts: DataFrame, requests: DataFrame, rule: PassageRule) -> DataFrame:
-    """The shingles from ``start`` to ``stop`` of each ``request``. A busy text is copied."""
-
-    def cut(batches: Batches) -> Batches:
-        for batch in arrays.text_slices(batches):
-            shingles, offsets = _shingles(batch["text"], rule)
-            wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
-            text = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths())
-            start, stop = (
-                np.minimum(offsets[text] + wanted[end].to_numpy(), offsets[text + 1])
-                for end in ("start", "stop")
-            )
-            for part in arrays.cuts(stop - start, EXCERPT_SHINGLES):
-                sizes = stop[part] - start[part]
-                excerpts = shingles[arrays.ranges(start[part], sizes)].astype(np.uint32)
-                excerpts = arrays.as_binaries(excerpts, arrays.offsets_of(sizes))
-                yield wanted[part].drop_columns("stop").append_column("excerpt", excerpts)
-
+def _with_requests(texts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Texts with the requests for parts of them. A text in high demand is copied to share them."""
     copies = F.ceil(F.sum(F.col("stop") - F.col("start")) / EXCERPT_SHINGLES).alias("copies")
     demand = join_side(requests.groupBy("doc_id").agg(copies))
     orders = (
@@ -173,8 +159,24 @@ def _excerpts(texts: DataFrame, requests: DataFrame, rule: PassageRule) -> DataF
         .agg(F.collect_list(F.struct("doc_id", "request", "start", "stop")).alias("wanted"))
     )
     copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    served = texts.join(demand, "doc_id").withColumn("copy", copy).join(orders, ["doc_id", "copy"])
-    return served.mapInArrow(cut, "doc_id BIGINT, request BIGINT, start BIGINT, excerpt BINARY")
+    return texts.join(demand, "doc_id").withColumn("copy", copy).join(orders, ["doc_id", "copy"])
+
+
+def _excerpts(rule: PassageRule, batches: Batches) -> Batches:
+    """One row for each request that the texts have, with its shingles as an ``excerpt``."""
+    for batch in arrays.text_slices(batches):
+        shingles, offsets = _shingles(batch["text"], rule)
+        wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
+        text = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths())
+        start, stop = (
+            np.minimum(offsets[text] + wanted[end].to_numpy(), offsets[text + 1])
+            for end in ("start", "stop")
+        )
+        for part in arrays.cuts(stop - start, EXCERPT_SHINGLES):
+            sizes = stop[part] - start[part]
+            excerpts = shingles[arrays.ranges(start[part], sizes)].astype(np.uint32)
+            excerpts = arrays.as_binaries(excerpts, arrays.offsets_of(sizes))
+            yield wanted[part].drop_columns("stop").append_column("excerpt", excerpts)
 
 
 def _verify(texts: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFrame:
@@ -202,7 +204,8 @@ def _verify(texts: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFr
         stretches.selectExpr("source_id", "2 * stretch + 1", "source_start", "source_stop")
     )
     sides = (F.max(F.when(F.col("request") % 2 == side, F.col("excerpt"))) for side in (0, 1))
-    pairs = _excerpts(texts, requests, rule).groupBy(F.shiftright("request", 1)).agg(*sides)
+    excerpts = _with_requests(texts, requests).mapInArrow(partial(_excerpts, rule), _EXCERPTS)
+    pairs = excerpts.groupBy(F.shiftright("request", 1)).agg(*sides)
     pairs = pairs.toDF("stretch", "own", "source")
     return stretches.join(pairs, "stretch").mapInArrow(align, PASSAGES)
 
@@ -222,7 +225,7 @@ def _hidden_repeats(
         return rows.where("key % 2 != 0").withColumns(ends)
 
     def subsequences(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in _excerpts(rule, batches):
             data, bounds = arrays.flat_bytes(batch["excerpt"])
             sums = np.append(np.uint64(0), np.cumsum(mix(data.view(np.uint32)))).view(np.int64)
             counts = np.maximum(np.diff(bounds // 4) - rule.span + 1, 0)
@@ -239,7 +242,7 @@ def _hidden_repeats(
     suspects = extents(windows).join(unexplained, "key", "left_semi")
     requests = save(suspects.selectExpr("doc_id", "0L AS request", "start_word AS start", "stop"))
     schema = "key BIGINT, doc_id BIGINT, start_word BIGINT"
-    hashed = save(_excerpts(texts, requests, rule).mapInArrow(subsequences, schema))
+    hashed = save(_with_requests(texts, requests).mapInArrow(subsequences, schema))
     start = F.col("start_word")
     repeats = _with_earliest(hashed, "start_word").withColumn("end_word", start + rule.min_words)
 

@@ -13,14 +13,20 @@ BROADCAST_BYTES = 32 * 2**20
 # What a row of a few numbers takes in a broadcast hash table.
 _ROW_BYTES = 64
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go once their result is written. Rows may hold whole texts, so they are read and
+# handed to Python in small batches, whose buffers would otherwise take hundreds of megabytes.
+_WHILE_SAVING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute rows once and read them back. Their shuffle files are no longer needed, and go."""
+    """Compute rows once and read them back."""
     spark = rows.sparkSession
     location = f"{folder or scratch_folder(spark, 'rows')}/data"
-    with configured(spark, {_FREE_SHUFFLES: "true"}):
+    with configured(spark, _WHILE_SAVING):
         rows.write.option("parquet.block.size", 2**24).parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 

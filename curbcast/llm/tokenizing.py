@@ -19,7 +19,7 @@ from curbcast.llm import batches as arrays
 # The words that are encoded separately: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SHARD_BYTES = 2**25
+SHARD_BYTES = 2**24
 
 # The ids of some words, each word's number of them, and their starts and ends within the word.
 WordTokens = tuple[Iterable[int], Iterable[int], Iterable[int]]
