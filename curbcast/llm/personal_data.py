@@ -81,11 +81,11 @@ def identifier_spans(text: Column) -> Column:
     dropped, and no part of it is tried again. A null text has no spans.
     """
 
-    def spans(kind: Kind) -> Column:
+    def spans(kind: Kind, text: Column) -> Column:
         may_match = F.greatest(F.lit(False), *(text.contains(sign) for sign in kind.telltale))
         found = match_spans(
             text, F.lit(kind.pattern), lambda match: F.when(kind.is_valid(match), kind.name)
         )
         return F.when(may_match, found).otherwise(F.array().cast(SPANS))
 
-    return F.concat(*map(spans, KINDS))
+    return let(text, lambda bound: F.concat(*(spans(kind, bound) for kind in KINDS)))
