@@ -51,9 +51,8 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
         in_docs = F.count_distinct("doc_id")
         entities = mentions.groupBy("entity").agg(in_docs.alias("with_entity"))
         entities = save(entities.where(F.col("with_entity") >= rule.min_support))
-        near = mentions.join(entities, "entity").withColumn(
-            "term", F.explode(_terms(F.col("context")))
-        )
+        each_term = F.explode(_terms(F.col("context")))
+        near = mentions.join(entities, "entity").withColumn("term", each_term)
         pairs = near.groupBy("entity", "with_entity", "term", "doc_id").agg(
             F.min(F.xxhash64("context")).alias("context")
         )
@@ -68,9 +67,8 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
         # One document more than there are leaves an entity in all of them some information.
         information = F.log((texts.count() + 1) / F.col("with_entity"))
         disclosure = 1 + F.log(F.col("with_both") / F.col("count")) / information
-        terms = pairs.join(counts, "term").groupBy("term").agg(
-            F.max(disclosure).alias("disclosure")
-        )
+        greatest = F.max(disclosure).alias("disclosure")
+        terms = pairs.join(counts, "term").groupBy("term").agg(greatest)
         return terms.where(F.col("disclosure") >= rule.generalise_at)
 
     return keep_only(docs.sparkSession, estimate)
@@ -131,7 +129,8 @@ def _mentions(texts: DataFrame, reach: int) -> DataFrame:
         substrings(padded, start, end).alias("value"),
         substrings(padded, end, shifted(end, reach + 1)).alias("after"),
     )
-    value = F.when(F.col("kind") == "email", F.lower("value")).otherwise(digits_of(F.col("value")))
+    is_number = F.col("kind").isin("card", "phone")
+    value = F.when(is_number, digits_of(F.col("value"))).otherwise(F.lower("value"))
     cut_terms = rf"^[{_IN_TERM}]++|[{_IN_TERM}]++\z"
     context = F.regexp_replace(F.concat_ws(" ", "before", "after"), cut_terms, "")
     mentions = found.where(F.size(spans) > 0).select("doc_id", F.inline_outer(parts))
