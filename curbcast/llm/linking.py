@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.llm.batches import changes, flat_lists, owners, run_offsets, whole_groups
-from curbcast.llm.tables import save
+from curbcast.llm.tables import save_narrow
 from curbcast.operators.joins import task_count
 
 # Whether two sets match, given their overlap and their sizes, as columns or as NumPy arrays.
@@ -36,19 +36,19 @@ def spanning_links(members: DataFrame, sets: DataFrame, is_match: Match) -> Data
     ``sets`` has ``doc_id`` and ``elements``, an array of distinct integers.
     """
     hub = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub")
-    spokes = members.join(save(members.groupBy("group").agg(hub)), "group")
-    spokes = save(spokes.where("doc_id != hub").select("group", "hub", "doc_id"))
+    spokes = members.join(save_narrow(members.groupBy("group").agg(hub)), "group")
+    spokes = save_narrow(spokes.where("doc_id != hub").select("group", "hub", "doc_id"))
 
     size = F.size("elements").cast("long")
     overlap = F.size(F.array_intersect("elements", "hub_elements")).cast("long")
     linked = is_match(overlap, size, F.size("hub_elements"))
     pairs = spokes.select("hub", "doc_id").distinct()
     pairs = pairs.join(sets, "doc_id").join(sets.toDF("hub", "hub_elements"), "hub")
-    tried = save(pairs.select("hub", "doc_id", size.alias("size"), linked.alias("linked")))
+    tried = save_narrow(pairs.select("hub", "doc_id", size.alias("size"), linked.alias("linked")))
 
-    tiles = _deal_into_tiles(save(spokes.join(tried, ["hub", "doc_id"])), sets)
+    tiles = _deal_into_tiles(save_narrow(spokes.join(tried, ["hub", "doc_id"])), sets)
     forests = tiles.mapInArrow(partial(_link_tiles, is_match), "left BIGINT, right BIGINT")
-    return save(forests.union(tried.where("linked").select("hub", "doc_id")))
+    return save_narrow(forests.union(tried.where("linked").select("hub", "doc_id")))
 
 
 def _deal_into_tiles(spokes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def _deal_into_tiles(spokes: DataFrame, sets: DataFrame) -> DataFrame:
     own = F.when(linked, strays + F.pmod(lot, settled)).otherwise(F.pmod(lot, strays))
     others = F.sequence(F.lit(0), F.when(linked, strays).otherwise(strays + settled) - 1)
     return (
-        spokes.join(save(plans.where("strays > 0 AND n > 1")), "group")
+        spokes.join(save_narrow(plans.where("strays > 0 AND n > 1")), "group")
         .join(sets, "doc_id")
         .select("*", own.alias("block"), F.explode(others).alias("other_block"))
         .withColumns({"low_block": F.least(block, other), "high_block": F.greatest(block, other)})

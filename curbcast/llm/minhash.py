@@ -25,7 +25,7 @@ from curbcast.llm.batches import as_binaries, as_lists, changes, offsets_of, own
 from curbcast.llm.components import smallest_reachable
 from curbcast.llm.expressions import ids_and_texts
 from curbcast.llm.linking import spanning_links
-from curbcast.llm.tables import join_side, keep_only, save
+from curbcast.llm.tables import join_side, keep_only, save, save_narrow
 from curbcast.llm.words import Words, mix, permutations
 
 # A posting key is a 40-bit digest of a minimum, followed by the number of its coordinate.
@@ -87,7 +87,7 @@ def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
     schema = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, elements ARRAY<BIGINT>"
     signed = save(texts.mapInArrow(partial(_sign, likeness), schema))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
-    originals = save(
+    originals = save_narrow(
         signed.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("original"))
     )
     signatures = signed.join(originals.toDF("digest", "doc_id"), ["doc_id", "digest"], "left_semi")
@@ -95,7 +95,7 @@ def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     links = _confirmed_links(texts, _candidate_groups(signatures, likeness.collisions), likeness)
     roots = smallest_reachable(links).toDF("original", "root")
-    classes = save(originals.join(roots, "original", "left"))
+    classes = save_narrow(originals.join(roots, "original", "left"))
     placed = signed.where(linkable).join(classes, "digest")
     rows = placed.unionByName(signed.where(~linkable), allowMissingColumns=True)
     component = F.coalesce("root", "original", "doc_id")
@@ -106,21 +106,23 @@ def _components(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _candidate_groups(signatures: DataFrame, collisions: int) -> DataFrame:
     """The documents that pairs with enough collisions connect, as members of groups."""
     postings = signatures.select("doc_id", F.explode("elements").alias("key"))
-    lists = save(postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1"))
+    lists = save_narrow(
+        postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
+    )
     shared = postings.join(lists, "key").groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("length", "key")))["key"].alias("keys"),
         F.sum("length").alias("centrality"),
     )
     # The lists that hold one document alone come first in its prefix, and need no merging.
     prefix = F.slice("keys", 1, F.size("keys") - collisions + 1)
-    shared = save(shared.where(F.size("keys") >= collisions).withColumn("keys", prefix))
+    shared = save_narrow(shared.where(F.size("keys") >= collisions).withColumn("keys", prefix))
     members = shared.select(F.explode("keys").alias("group"), "doc_id", "centrality")
     probed = save(signatures.join(join_side(shared.select("doc_id")), "doc_id", "left_semi"))
     candidates = spanning_links(members, probed, lambda overlap, *_: overlap >= collisions)
 
     groups = smallest_reachable(candidates).toDF("doc_id", "group")
     groups = groups.union(groups.select("group", "group").distinct())
-    return save(groups.join(shared.select("doc_id", "centrality"), "doc_id"))
+    return save_narrow(groups.join(shared.select("doc_id", "centrality"), "doc_id"))
 
 
 def _confirmed_links(texts: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:

@@ -28,7 +28,7 @@ from curbcast.llm.compact_windows import (
     verified_passages,
 )
 from curbcast.llm.expressions import ids_and_texts
-from curbcast.llm.tables import join_side, keep_only, save
+from curbcast.llm.tables import join_side, keep_only, save, save_narrow
 from curbcast.llm.words import Words, mix, permutations
 from curbcast.operators.joins import task_count
 
@@ -63,7 +63,7 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     def find() -> DataFrame:
         windows = _shared_windows(texts, rule)
         matches = save(_with_earliest(windows, "window"))
-        aligned = save(_verify(texts, _stretches(matches, rule), rule))
+        aligned = save_narrow(_verify(texts, _stretches(matches, rule), rule))
         return aligned.union(_hidden_repeats(texts, windows, matches, aligned, rule))
 
     return keep_only(docs.sparkSession, find)
@@ -136,7 +136,7 @@ def _with_earliest(rows: DataFrame, place: str) -> DataFrame:
     sources = sources.where("source.doc_id < last_id").selectExpr(
         "key", "source.doc_id AS source_id", f"source.{place} AS source_{place}"
     )
-    return rows.join(save(sources), "key").where("source_id < doc_id")
+    return rows.join(save_narrow(sources), "key").where("source_id < doc_id")
 
 
 def _stretches(matches: DataFrame, rule: PassageRule) -> DataFrame:
@@ -146,7 +146,7 @@ def _stretches(matches: DataFrame, rule: PassageRule) -> DataFrame:
 
     by_document = matches.drop("key").repartition(task_count(matches.sparkSession), "doc_id")
     stretches = by_document.sortWithinPartitions("doc_id").mapInArrow(join_intervals, _STRETCHES)
-    return save(stretches.withColumn("stretch", F.monotonically_increasing_id()))
+    return save_narrow(stretches.withColumn("stretch", F.monotonically_increasing_id()))
 
 
 def _with_requests(texts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -238,9 +238,11 @@ def _hidden_repeats(
                 }
             )
 
-    unexplained = save(_uncovered(extents(matches), known).select("key").distinct())
+    unexplained = save_narrow(_uncovered(extents(matches), known).select("key").distinct())
     suspects = extents(windows).join(unexplained, "key", "left_semi")
-    requests = save(suspects.selectExpr("doc_id", "0L AS request", "start_word AS start", "stop"))
+    requests = save_narrow(
+        suspects.selectExpr("doc_id", "0L AS request", "start_word AS start", "stop")
+    )
     schema = "key BIGINT, doc_id BIGINT, start_word BIGINT"
     hashed = save(_with_requests(texts, requests).mapInArrow(subsequences, schema))
     start = F.col("start_word")

@@ -31,10 +31,19 @@ def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def save_narrow(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Save a table of keys and decisions, in one file per core.
+
+    Shuffles are sized for the corpus, and would leave such a table in very many tiny files.
+    """
+    return save(_per_core(rows), folder)
+
+
 def save_and_sum(rows: DataFrame, value: Column) -> tuple[DataFrame, int]:
-    """Save rows, and add up a value over them in the same pass."""
+    """Save narrow rows, and add up a value over them in the same pass."""
     observation = Observation()
-    saved = save(rows.observe(observation, F.sum(value.cast("long")).alias("total")))
+    total = F.sum(value.cast("long")).alias("total")
+    saved = save(_per_core(rows).observe(observation, total))
     return saved, observation.get["total"] or 0
 
 
@@ -52,4 +61,8 @@ def keep_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Save what ``build`` returns, and free the tables that it saved on the way."""
     folder = scratch_folder(spark, "result")
     with scratch_scope():
-        return save(build(), folder)
+        return save_narrow(build(), folder)
+
+
+def _per_core(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
