@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from curbcast.llm.expressions import ids_and_texts, let, substrings, text_of
 from curbcast.llm.personal_data import SPANS, digits_of, identifier_spans, match_spans
-from curbcast.llm.tables import join_side, keep_only, save
+from curbcast.llm.tables import join_side, keep_only, save, save_narrow
 
 # A term is a run of letters, marks and digits, in any case.
 _IN_TERM = r"\p{L}\p{M}\p{N}"
@@ -50,7 +50,7 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
         mentions = save(_mentions(texts, rule.context_chars))
         in_docs = F.count_distinct("doc_id")
         entities = mentions.groupBy("entity").agg(in_docs.alias("with_entity"))
-        entities = save(entities.where(F.col("with_entity") >= rule.min_support))
+        entities = save_narrow(entities.where(F.col("with_entity") >= rule.min_support))
         each_term = F.explode(_terms(F.col("context")))
         near = mentions.join(entities, "entity").withColumn("term", each_term)
         pairs = near.groupBy("entity", "with_entity", "term", "doc_id").agg(
@@ -59,11 +59,10 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
         pairs = pairs.groupBy("entity", "with_entity", "term").agg(
             F.count("*").alias("with_both"), F.count_distinct("context").alias("contexts")
         )
-        pairs = save(pairs.where(F.col("contexts") >= rule.min_support))
+        pairs = save_narrow(pairs.where(F.col("contexts") >= rule.min_support))
 
-        suspects = join_side(pairs.select("term").distinct(), F.octet_length("term"))
         uses = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
-        counts = uses.join(suspects, "term", "left_semi").groupBy("term").count()
+        counts = uses.groupBy("term").count()
         # One document more than there are leaves an entity in all of them some information.
         information = F.log((texts.count() + 1) / F.col("with_entity"))
         disclosure = 1 + F.log(F.col("with_both") / F.col("count")) / information
