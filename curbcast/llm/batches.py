@@ -83,6 +83,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for cut in text_cuts(batch["text"]):
             yield batch[cut]
+    # The worker outlives its task, and should not sit on the memory of these batches.
+    pa.default_memory_pool().release_unused()
 
 
 def text_shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
@@ -96,8 +98,6 @@ def text_shards(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[p
             shard, held = [], 0
     if shard:
         yield shard
-    # The worker outlives its task, and should not sit on a shard's worth of memory.
-    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:

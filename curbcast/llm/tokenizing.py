@@ -19,7 +19,9 @@ from curbcast.llm import batches as arrays
 # The words that are encoded separately: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-SHARD_BYTES = 2**24
+# A larger shard takes more memory but encodes fewer words twice, which counts most with spans.
+SHARD_BYTES = 12 * 2**20
+SPAN_SHARD_BYTES = 32 * 2**20
 
 # The ids of some words, each word's number of them, and their starts and ends within the word.
 WordTokens = tuple[Iterable[int], Iterable[int], Iterable[int]]
@@ -66,6 +68,7 @@ def distinct_chunks(shard: list[pa.RecordBatch]) -> tuple[pa.Array, list[Chunked
         offsets.append(np.searchsorted(starts, bounds))
     encoded = pc.dictionary_encode(pa.concat_arrays(chunks))
     codes = np.split(encoded.indices.to_numpy(), np.cumsum([len(part) for part in chunks]))
+    pa.default_memory_pool().release_unused()
     return encoded.dictionary.cast(pa.string()), list(map(Chunked, shard, codes, offsets))
 
 
@@ -106,7 +109,7 @@ class TextEncoder:
             encode_words = partial(_ids_only, encoding)
         else:
             encode_words = partial(_ids_and_spans, self._load())
-        for shard in arrays.text_shards(batches, SHARD_BYTES):
+        for shard in arrays.text_shards(batches, SPAN_SHARD_BYTES if spans else SHARD_BYTES):
             yield from _encode_shard(shard, encode_words, spans)
 
     def _load(self) -> Tokenizer:
