@@ -4,6 +4,7 @@ Only the histogram of piece lengths is collected. The plan made from it says whe
 of each length goes, and the pieces find their places by a join.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -22,9 +23,6 @@ from curbcast.sources.local import local_frame
 
 CAPACITY = 2048
 
-# About this many pieces of one length are numbered together.
-PIECES_PER_LOT = 2**16
-
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 _SLOTS = "length BIGINT, low BIGINT, high BIGINT, copies BIGINT, sequence BIGINT, offset BIGINT"
 
@@ -74,7 +72,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     counts = np.array([histogram.get(size, 0) for size in range(capacity + 1)])
     slots = local_frame(pieces.sparkSession, _slots(plan_sequences(counts)), _SLOTS)
 
-    lots = ", ".join(str(count // PIECES_PER_LOT + 1) for count in counts)
+    # A length's pieces are numbered in lots, of which neither the size nor the number gets large.
+    lots = ", ".join(str(math.isqrt(count) // 4 + 1) for count in counts)
     lot = F.pmod(F.xxhash64("doc_id", "piece"), F.expr(f"array({lots})")[length.cast("int")])
     rows = pieces.select(F.struct("*").alias("row"), length.alias("length"), lot.alias("lot"))
     # The plan has a few configurations for each length, however many pieces there are.

@@ -1,7 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, product
-from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,7 +9,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from curbcast.llm import packing
 from curbcast.llm.configurations import best_fit, knapsack, plan_sequences
 from curbcast.llm.jobs import TOKENIZER, pack_documents
 from curbcast.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
@@ -94,10 +92,10 @@ def test_the_sample_documents_need_hardly_more_than_their_tokens(spark, medium_d
 def test_a_hot_length_and_repeated_rows_get_places_of_their_own(spark):
     rows = [*((at, 0, 3) for at in range(300)), *[(None, 0, 1)] * 100]
     pieces = with_clashes(local_frame(spark, rows, PIECES)).withColumn("offset", F.lit("old"))
-    with mock.patch.object(packing, "PIECES_PER_LOT", 16):
-        placed, again = pack_pieces(pieces, 10), pack_pieces(pieces.repartition(3), 10)
+    placed, again = pack_pieces(pieces, 10), pack_pieces(pieces.repartition(3), 10)
     assert count_gapless_sequences(placed.collect(), 10) == 100
-    assert tuples(placed) == tuples(again) and placed.count() == 400
+    place = "doc_id", "sequence_id", "offset"
+    assert tuples(placed, *place) == tuples(again, *place) and placed.count() == 400
     assert set(placed.columns) == {*pieces.columns, "sequence_id"}
 
 
