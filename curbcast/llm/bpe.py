@@ -7,6 +7,7 @@ pairs that the merged tokens form with their neighbours. Nothing is shuffled.
 
 import base64
 import heapq
+import re
 from collections.abc import Iterator
 from itertools import chain, pairwise
 from pathlib import Path
@@ -14,13 +15,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbcast.llm import batches as arrays
 from curbcast.llm.expressions import ids_and_texts
-from curbcast.llm.tokenizing import SHARD_BYTES, SPLIT_PATTERN, distinct_chunks
+from curbcast.llm.tokenizing import SHARD_BYTES, distinct_chunks
+from curbcast.llm.word_pattern import word_pattern
 
 _NO_MERGE = -1
 _POSITIONS_AT_ONCE = 2**19
@@ -56,11 +57,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null text is empty, and the strings of special tokens are ordinary text. Rows are encoded
     alone, whatever their ids, and other columns are ignored.
     """
+    pattern = word_pattern()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in arrays.text_shards(batches, SHARD_BYTES):
             chunks, parts = distinct_chunks(shard)
-            ids, token_offsets = _encode_chunks(chunks, vocabulary)
+            ids, token_offsets = _encode_chunks(chunks, pattern, vocabulary)
             for part in parts:
                 tokens, offsets = part.expand(token_offsets)
                 encoded = arrays.as_binaries(ids[tokens], offsets)
@@ -90,11 +92,13 @@ def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
     return decode(ids)
 
 
-def _encode_chunks(chunks: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+def _encode_chunks(
+    chunks: pa.Array, pattern: re.Pattern, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all chunks, and each chunk's offset among them."""
-    split, words, counts = regex.compile(SPLIT_PATTERN).findall, [chunks[:0]], []
+    words, counts = [chunks[:0]], []
     for cut in arrays.text_cuts(chunks):
-        found = list(map(split, chunks[cut].to_numpy(zero_copy_only=False)))
+        found = list(map(pattern.findall, chunks[cut].to_numpy(zero_copy_only=False)))
         words.append(pa.array(list(chain.from_iterable(found)), pa.string()))
         counts += map(len, found)
     words = pc.dictionary_encode(pa.concat_arrays(words))

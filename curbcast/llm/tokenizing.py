@@ -15,9 +15,7 @@ import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
 from curbcast.llm import batches as arrays
-
-# The words that are encoded separately: contractions, letters, numbers, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from curbcast.llm.word_pattern import SPLIT_PATTERN
 
 # A larger shard takes more memory but encodes fewer words twice, which counts most with spans.
 SHARD_BYTES = 12 * 2**20

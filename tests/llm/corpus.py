@@ -36,6 +36,12 @@ def prose(seed: int, count: int) -> list[str]:
     return ["".join(generator.choices(syllables, k=generator.randint(2, 4))) for _ in range(count)]
 
 
+def all_scripts() -> str:
+    """Characters from all over Unicode, each before an apostrophe that shows how it is classed."""
+    points = (point for point in range(1, 0x40000, 13) if not 0xD800 <= point < 0xE000)
+    return " ".join(f"{chr(point)}'s" for point in points)
+
+
 def edited(words: list[str], places: Iterable[int], mark: object = "") -> list[str]:
     places = set(places)
     return [f"edit{mark}x{at}" if at in places else word for at, word in enumerate(words)]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from curbcast.llm.bpe import Vocabulary, decode_ids, encode_texts
 from curbcast.llm.jobs import RANKS, encode_documents
-from curbcast.llm.tokenizing import SPLIT_PATTERN, vocabulary_path
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_texts
+from curbcast.llm.tokenizing import vocabulary_path
+from curbcast.llm.word_pattern import SPLIT_PATTERN
+from tests.llm.corpus import ODD_TEXTS, all_scripts, by_id, documents, prose, sample_texts
 
 
 def library_encoding(name: str) -> tiktoken.Encoding:
@@ -25,7 +26,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, name):
     library, generator = library_encoding(name), random.Random(0)
     every_token = "\n".join(token.decode(errors="ignore") for token in library.token_byte_values())
     noise = ["".join(generator.choices("aab's  \n\t.,=-01é語😀 ", k=200)) for _ in range(300)]
-    texts = [*ODD_TEXTS, every_token, *noise, " ".join(prose(0, 200_000))]
+    texts = [*ODD_TEXTS, every_token, all_scripts(), *noise, " ".join(prose(0, 200_000))]
     vocabulary = Vocabulary(vocabulary_path(name))
     encoded = encode_texts(documents(spark, texts).coalesce(2), vocabulary)
     found = by_id(encoded.withColumn("decoded", decode_ids(F.col("ids"), vocabulary)))
