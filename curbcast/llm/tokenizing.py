@@ -17,12 +17,12 @@ from tokenizers import Tokenizer, pre_tokenizers
 from curbcast.llm import batches as arrays
 from curbcast.llm.word_pattern import SPLIT_PATTERN
 
-# A larger shard takes more memory but encodes fewer words twice, which counts most with spans.
+# A larger shard takes more memory but encodes fewer words twice.
 SHARD_BYTES = 12 * 2**20
-SPAN_SHARD_BYTES = 32 * 2**20
 
 # The ids of some words, each word's number of them, and their starts and ends within the word.
 WordTokens = tuple[Iterable[int], Iterable[int], Iterable[int]]
+Shards = Iterable[list[pa.RecordBatch]]
 
 _PROBE = "It's  a probe,\n\nof 12 345 naïve 語 words. \t (The end) "
 _CHUNK_BYTES_PER_CALL = 2**14
@@ -99,17 +99,25 @@ class TextEncoder:
 
     def encode(self, batches: Iterable[pa.RecordBatch], spans: bool = False) -> Iterator[Encoded]:
         """The tokens that each whole ``text`` has, with their character spans if asked."""
-        if self._ranks and not spans:
-            # The same ids come several times faster from a library that tracks no offsets.
-            encoding = tiktoken.Encoding(
-                "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
-            )
-            encode_words = partial(_ids_only, encoding)
-        else:
-            encode_words = partial(_ids_and_spans, self._load())
-        for shard in arrays.text_shards(batches, SPAN_SHARD_BYTES if spans else SHARD_BYTES):
+        shards = arrays.text_shards(batches, SHARD_BYTES)
+        return self._by_ranks(shards, spans) if self._ranks else self._by_tokenizer(shards, spans)
+
+    def _by_tokenizer(self, shards: Shards, spans: bool) -> Iterator[Encoded]:
+        encode_words = partial(_ids_and_spans, self._load())
+        for shard in shards:
             yield from _encode_shard(shard, encode_words, spans)
 
+    def _by_ranks(self, shards: Shards, spans: bool) -> Iterator[Encoded]:
+        """Byte-level tokens tile their text, so a faster library that tracks no offsets will do."""
+        encoding = tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+        )
+        token_bytes = np.zeros(encoding.n_vocab, np.int32)
+        token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
+        for shard in shards:
+            for part in _encode_shard(shard, partial(_ids_only, encoding), with_spans=False):
+                yield part._replace(spans=_tiled_spans(part, token_bytes)) if spans else part
+
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
@@ -137,6 +145,14 @@ def _encode_shard(
         yield Encoded(part.batch, ids[tokens], offsets, placed)
 
 
+def _tiled_spans(encoded: Encoded, token_bytes: np.ndarray) -> np.ndarray:
+    """A token spans each character of which it holds a byte."""
+    data, _ = arrays.flat_bytes(encoded.batch["text"])
+    begun = np.cumsum(data & 0xC0 != 0x80)
+    bounds = arrays.offsets_of(token_bytes[encoded.ids])
+    return np.stack([begun[bounds[:-1]] - 1, begun[bounds[1:] - 1]])
+
+
 def _ids_and_spans(tokenizer: Tokenizer, words: list[str]) -> WordTokens:
     encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
     sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
@@ -152,7 +168,8 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     """The ids by bytes, if this is plain byte-level BPE whose ids follow the order of merges."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    if definition["normalizer"] or "merges" not in model or not plain.items() <= splitter.items():
+    alters = definition["normalizer"] or definition["post_processor"]
+    if alters or "merges" not in model or not plain.items() <= splitter.items():
         return None
     # Visible bytes stand for themselves, and the others for the code points from 256.
     visible = {ord(sign) for sign in pre_tokenizers.ByteLevel.alphabet() if ord(sign) < 256}

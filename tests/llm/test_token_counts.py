@@ -1,17 +1,29 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from curbcast.llm.jobs import TOKENIZER
 from curbcast.llm.token_counts import count_section_tokens, joined_fields, line_sections
-from curbcast.llm.tokenizing import vocabulary_path
+from curbcast.llm.tokenizing import TextEncoder, vocabulary_path
 from curbcast.sources.local import local_frame
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_texts
+from tests.llm.corpus import ODD_TEXTS, all_scripts, documents, prose, sample_texts
 from tests.support import tuples
 
 
+def test_ids_and_spans_equal_the_library_in_every_script():
+    path = vocabulary_path(TOKENIZER)
+    encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(str(path))
+    tokenizer.encode_special_tokens = True
+    for text in ("", "".join(ODD_TEXTS[1:]), all_scripts()):
+        expected = tokenizer.encode(text, add_special_tokens=False)
+        (found,) = encoder.encode([pa.record_batch({"text": [text]})], spans=True)
+        assert found.ids.tolist() == expected.ids
+        assert list(zip(*found.spans.tolist())) == expected.offsets
+
+
 @pytest.mark.parametrize("name", [TOKENIZER, "word_bpe_49k.json"])
 def test_line_counts_equal_those_from_the_offsets_of_whole_texts(spark, small_data, name):
     texts = [*ODD_TEXTS, "\n".join(prose(0, 30_000)), *sample_texts(spark, small_data)]
