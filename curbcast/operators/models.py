@@ -9,7 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from curbcast.functions.clock import whole
@@ -19,6 +20,8 @@ from curbcast.operators.series import BLOCK, DEMAND, Series
 # Computes one value per row from a model, given as a table of one row, and a table of rows.
 Output = Callable[[pa.Table, pa.Table], np.ndarray]
 
+USED_BLOCKS = "used_blocks"
+
 
 def add_outputs(model: pa.Table, rows: pa.Table, outputs: Mapping[str, Output]) -> pa.Table:
     """Append the outputs in order, so that each can read the ones before it."""
@@ -28,17 +31,26 @@ def add_outputs(model: pa.Table, rows: pa.Table, outputs: Mapping[str, Output])
     return rows
 
 
+def used_blocks(where: Column | bool = True, series: Series = DEMAND) -> Column:
+    """An aggregate that lists the blocks in which a key has rows that meet a condition."""
+    return F.collect_set(F.when(F.lit(where), _block_of(series))).alias(USED_BLOCKS)
+
+
 def cogroup_by_block(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], series: Series = DEMAND
 ):
     """Pair each key's rows, a block at a time, with that key's row of ``per_key``.
 
-    ``rows`` is read twice, so it should be stored or cheap to compute.
+    Unless ``per_key`` brings the rows' ``used_blocks``, they are read a second time to find these,
+    and should be stored or cheap to compute.
     """
     group = [*keys, BLOCK]
     tasks = task_count(rows.sparkSession)
-    placed = rows.withColumn(BLOCK, whole(series.slot(), series.block_slots))
-    copies = broadcast_if_small(placed.select(*group).distinct()).join(per_key, list(keys))
+    placed = rows.withColumn(BLOCK, _block_of(series))
+    if USED_BLOCKS in per_key.columns:
+        copies = per_key.withColumn(BLOCK, F.explode(USED_BLOCKS)).drop(USED_BLOCKS)
+    else:
+        copies = broadcast_if_small(placed.select(*group).distinct()).join(per_key, list(keys))
     sides = [side.toDF(*side.columns).repartition(tasks, *group) for side in (placed, copies)]
     return sides[0].groupBy(*group).cogroup(sides[1].groupBy(*group))
 
@@ -68,3 +80,7 @@ def keyed_schema(rows: DataFrame, keys: Sequence[str], columns: str) -> StructTy
 def keyed_row(group: pa.Table, keys: Sequence[str], values: Mapping[str, pa.Array]) -> pa.Table:
     """One row that holds a group's keys and the given one-element columns."""
     return pa.table({**{key: group[key].slice(0, 1) for key in keys}, **values})
+
+
+def _block_of(series: Series) -> Column:
+    return whole(series.slot(), series.block_slots)

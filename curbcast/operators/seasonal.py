@@ -25,6 +25,7 @@ from curbcast.operators.models import (
     cogroup_by_block,
     keyed_row,
     keyed_schema,
+    used_blocks,
 )
 from curbcast.operators.series import BLOCK, DEMAND, Series
 from curbcast.sources import schemas
@@ -100,6 +101,7 @@ def fit_seasonal(
         (F.greatest(hours, F.lit(1.0)) / 24).alias("span"),
         F.avg(value).alias("mean"),
         F.greatest(F.max(F.abs(value)), F.lit(1.0)).alias("scale"),
+        used_blocks(series=series),
     )
     part_columns = f"""
         {BLOCK} BIGINT, origin TIMESTAMP_NTZ, span DOUBLE, mean DOUBLE, scale DOUBLE,

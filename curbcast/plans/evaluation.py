@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from curbcast.columns import HOUR, PICKUPS, PREDICTION, REGION, SEASONAL_TREND, TIME
+from curbcast.columns import HOUR, PICKUPS, PREDICTION, REGION, SEASONAL_TREND, SPLIT, TIME
 from curbcast.functions.clock import floor_hour, slot_at, slot_of, start_of
 from curbcast.functions.names import KINDS
 from curbcast.operators.features import WARM_UP, feature_rows, feature_rows_in_months
 from curbcast.operators.hybrid import STANDARD
+from curbcast.operators.models import USED_BLOCKS, used_blocks
 from curbcast.operators.ordering import with_rank
 from curbcast.operators.rollout import forecast_ahead
 from curbcast.operators.scoring import macro_mape, score_predictions
@@ -38,13 +39,14 @@ def run_evaluation(
     and the other regions with their reasons at ``output/skipped``.
     """
     sets = read_sets(spark, train, test)
-    roster = materialize(evaluation_roster(split_sizes(sets), models))
+    sizes = split_sizes(sets, used_blocks(F.col(SPLIT) == TEST))
+    roster = materialize(evaluation_roster(sizes, models))
     skipped = StoredTable(spark, f"{output}/skipped")
     if count := skipped.replace(roster.select(REGION, "skipped_for").dropna()):
         log.warning("%d regions are not scored; see %s", count, skipped.location)
 
     scorable = roster.where(F.col("skipped_for").isNull())
-    pairs = load_pairs(spark, models).join(scorable, REGION, "left_semi")
+    pairs = load_pairs(spark, models).join(scorable.select(REGION, USED_BLOCKS), REGION)
     predictions = STANDARD.predict(in_split(sets, TEST), pairs)
     overall = Observation()
     scores = score_predictions(predictions, REGION).observe(overall, F.avg("mape").alias("mape"))

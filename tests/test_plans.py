@@ -6,17 +6,20 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbcast.columns import PICKUPS, REGION, TIME
+from curbcast.columns import HOUR, HOURLY_PICKUPS, PICKUPS, REGION, TIME
 from curbcast.functions.clock import start_of
 from curbcast.operators.cleaning import valid_pickups
+from curbcast.operators.models import apply_models, used_blocks
 from curbcast.operators.regions import MAX_INLINE_CENTRES, Regions, with_region
-from curbcast.operators.series import BLOCK, DEMAND, bucket_counts, regular_blocks
+from curbcast.operators.seasonal import fit_seasonal
+from curbcast.operators.series import BLOCK, DEMAND, Series, bucket_counts, regular_blocks
 from curbcast.operators.tails import series_tails
 from curbcast.plans import baselines, feature_sets, region_upkeep, series_reports, series_views
 from curbcast.plans.monitoring import attach_hourly_forecast
 from curbcast.session import configured
 from curbcast.sources.deliveries import monthly_deliveries
 from curbcast.sources.tables import read_table
+from tests.support import assert_same_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FULL_PLANS = {"spark.sql.maxMetadataStringLength": "9999"}
@@ -70,6 +73,26 @@ def test_backfilling_computes_its_input_once(spark, small_data):
     assert len(re.findall("FileScan parquet", plan)) <= 3
 
 
+def test_models_that_list_their_blocks_give_the_same_outputs(spark, small_data):
+    counts, series = read_table(spark, small_data, "region_demand"), Series(block_slots=500)
+    in_march = F.month(TIME) == 3
+    outputs = {"mean": lambda model, rows: model["mean"].to_numpy().repeat(len(rows))}
+    means, listed = (
+        counts.groupBy(REGION).agg(F.avg(PICKUPS).alias("mean"), *also)
+        for also in ([], [used_blocks(in_march, series)])
+    )
+    assert_same_rows(
+        apply_models(counts.where(in_march), listed, [REGION], outputs, series),
+        apply_models(counts.where(in_march), means, [REGION], outputs, series),
+    )
+
+
+def test_planning_a_seasonal_fit_reads_no_rows(spark):
+    hour = F.raise_error(F.lit("read too early")).cast("timestamp_ntz")
+    hourly = spark.range(9).toDF(REGION).withColumns({HOUR: hour, HOURLY_PICKUPS: F.lit(1)})
+    assert "terms" in fit_seasonal(hourly).columns
+
+
 def test_counts_lags_and_rolling_statistics_need_no_python(spark, small_data):
     plan = _executed_plan(feature_sets.event_demand_features(spark, small_data))
     assert not re.search("Python|Arrow|Pandas", plan)
