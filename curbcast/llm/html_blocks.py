@@ -45,6 +45,11 @@ FURNITURE = frozenset(f"part:{part}" for part in PARTS if part != "content")
 
 _PART_OF = {word: part for part, words in PARTS.items() for word in words.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-sidebar", "tag-social" or "comments-open" give a state or topic, not a part.
+_QUALIFIER = re.compile(
+    r"^(has|no|with|without|category|tag)[-_A-Z]|[-_](open|closed|enabled|disabled)$"
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CONTAINERS = frozenset(
@@ -53,14 +58,20 @@ _CONTAINERS = frozenset(
 
 
 class Element:
-    """``chars`` counts the text outside links that an element holds, at any depth."""
+    """``chars`` counts the text outside links that an element holds, at any depth.
+
+    An element that is made a block, though not ``written`` as one, has the ``tag`` of a division.
+    """
 
-    def __init__(self, tag: str, parent: "Element | None", parts: frozenset[str], hidden: bool):
-        self.tag, self.parent, self.parts = tag, parent, parts
+    def __init__(
+        self, tag: str, parent: "Element | None", parts: frozenset[str], hidden: bool, inline: bool
+    ):
+        self.written, self.parent, self.parts = tag, parent, parts
+        self.tag = tag if inline or tag in BLOCK else "div"
         self.hidden = hidden or bool(parent and parent.hidden)
         self.in_link = tag == "a" or bool(parent and parent.in_link)
-        self.block = self if tag in BLOCK else parent.block
-        self.container = self if tag in _CONTAINERS else parent.container
+        self.block = parent.block if inline else self
+        self.container = self if self.tag in _CONTAINERS else parent.container
         self.chars, self.has_headline = 0, False
 
 
@@ -73,7 +84,7 @@ class Block(NamedTuple):
 class _Splitter(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.current = Element("html", None, frozenset(), False)
+        self.current = Element("html", None, frozenset(), hidden=False, inline=False)
         self.elements, self.blocks, self.open_tags = [self.current], [], Counter()
         self.pending, self.link_chars = [], 0
 
@@ -86,13 +97,14 @@ class _Splitter(HTMLParser):
             self.pending.append(" ")
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        named = dict(attrs)
-        names = " ".join(named.get(name) or "" for name in ("class", "id", "role")) if attrs else ""
-        words = [tag, *map(str.lower, _NAME_WORD.findall(names))]
-        parts = frozenset(_PART_OF[word] for word in words if word in _PART_OF)
-        style = named.get("style") or ""
+        named, inline = dict(attrs), tag not in BLOCK
+        parts, style = _named_parts(tag, named), named.get("style") or ""
         hidden = tag in UNSHOWN or "hidden" in named or _HIDING_STYLE.search(style)
-        self.current = Element(tag, self.current, parts, bool(hidden))
+        if inline and parts - {"content"}:
+            # Between blocks, furniture is a block of its own. Within one, only adverts are cut out.
+            inline = self.in_running_text()
+            hidden = hidden or (inline and "advert" in parts and tag != "a")
+        self.current = Element(tag, self.current, parts, bool(hidden), inline)
         self.elements.append(self.current)
         self.open_tags[tag] += 1
 
@@ -107,14 +119,18 @@ class _Splitter(HTMLParser):
             self.pending.append(data)
             self.link_chars += len(data.strip()) if self.current.in_link else 0
 
+    def in_running_text(self) -> bool:
+        block = self.current.block
+        return block is not block.container or any(map(str.strip, self.pending))
+
     def close_through(self, tag: str) -> None:
         while True:
             closed = self.current
             if closed.block is closed:
                 self.end_block()
             self.current = closed.parent
-            self.open_tags[closed.tag] -= 1
-            if closed.tag == tag:
+            self.open_tags[closed.written] -= 1
+            if closed.written == tag:
                 return
 
     def end_block(self) -> None:
@@ -123,6 +139,17 @@ class _Splitter(HTMLParser):
         self.pending, self.link_chars = [], 0
 
 
+def _named_parts(tag: str, attributes: dict[str, str | None]) -> frozenset[str]:
+    """The parts that an element's tag and names speak of. A heading's id only echoes its text."""
+    is_heading, words = tag in _HEADINGS, tag.split("-")
+    for attribute in ("class",) if is_heading else ("class", "id", "role"):
+        for name in (attributes.get(attribute) or "").split():
+            if not _QUALIFIER.search(name):
+                words += map(str.lower, _NAME_WORD.findall(name))
+    parts = frozenset(_PART_OF[word] for word in words if word in _PART_OF)
+    return parts - {"header"} if is_heading else parts
+
+
 def _digestible(html: str) -> str:
     """The same page without what the parser may refuse: marked sections and endless numbers."""
     as_comments = html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!_[")
@@ -159,7 +186,7 @@ class Page:
     def _ancestry(self, element: Element) -> frozenset[str]:
         """The block tags and the named parts that an element lies in.
 
-        A wrapper around the headline and most text is no sidebar for being called "has-sidebar",
+        A wrapper around the headline and most text is no sidebar for being called "sidebar-left",
         and an article's own header is not the site's.
         """
         above = self.ancestry[element.parent]

@@ -49,6 +49,38 @@ PAGES = {
         f"<div><b>Kim</b><p>{LONG[2]}</div></div><div class=x4>Copyright 2020 Someone</div>",
         ["Title", LONG[0], "Yes.", LONG[1]],
     ),
+    "topics and states among the classes": (
+        f"<div class='page has-sidebar no-ads'><nav>{LINKS}</nav>"
+        "<article class='post category-legal tag-social comments-open'><h1>Title</h1>"
+        f"<p>{LONG[0]}</p></article><div id=comments><p>{'<p>'.join(LONG[1:])}</div></div>",
+        ["Title", LONG[0]],
+    ),
+    "anchors named after headings": (
+        f"<nav>{LINKS}</nav><article><h1>Title</h1><p>{LONG[0]}<h2 id=related-work>Related work"
+        f"</h2><p>{LONG[1]}<h2 class=section-header>Results</h2><p>{LONG[2]}</article>",
+        ["Title", LONG[0], "Related work", LONG[1], "Results", LONG[2]],
+    ),
+    "inline furniture": (
+        f"<nav>{LINKS}</nav><article><h1>Title</h1><span class=share>Tell a friend</span>"
+        f"<p>{LONG[0]} <span class=ad>Buy now.</span></p><ins class=advert>{LONG[1]}</ins>"
+        f"<pre>x = 1 <span class=comment># one</span></pre><p>{LONG[2]}</p></article>",
+        ["Title", LONG[0], "x = 1 # one", LONG[2]],
+    ),
+    "custom elements": (
+        f"<site-menu>Home About</site-menu><cookie-notice>{LONG[0]}</cookie-notice><main>"
+        f"<h1>Title</h1><p>{LONG[1]}</p><promo-box>{LONG[2]}</promo-box><p>{LONG[3]}</p></main>",
+        ["Title", LONG[1], LONG[3]],
+    ),
+    "comments longer than their article": (
+        f"<header>{LINKS}</header><article><header><h1>Title</h1></header><p>{LONG[0]}</p>"
+        f"<section class=comments><h2>Comments</h2><p>{'<p>'.join(LONG[1:])}</section></article>",
+        ["Title", LONG[0]],
+    ),
+    "data table and linked paragraph": (
+        f"<nav>{LINKS}</nav><div id=content><h1>Title</h1><p>{LONG[0]}</p><table><tr><th>Year"
+        f"<th>Count<tr><td>2020<td>7</table><p><a href=/s>A source</a> agrees.<p>{LONG[1]}</div>",
+        ["Title", LONG[0], "Year", "Count", "2020", "7", "A source agrees.", LONG[1]],
+    ),
     "table": (
         f"<table><tr><td>{LINKS}<td><h1>Title</h1><p>{LONG[0]}<p>{LONG[1]}</table>",
         ["Title", *LONG[:2]],
