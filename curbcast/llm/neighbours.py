@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.llm import batches as arrays
-from curbcast.llm.small_world import BATCH, build_layers, search, unflatten
+from curbcast.llm.small_world import BATCH, build_layers, search, unflatten, widened
 from curbcast.llm.tables import join_side, save
 from curbcast.operators.joins import task_count
 
 # A shard, or a block of queries, holds about this many vector components at most.
 SHARD_VALUES = 2**22
 
+# A shorter vector counts as this long, which bounds the nodes of a shard as well.
+_LEAST_VALUES = 64
+
 INDEX = (
     "dimensions INT, shard BIGINT, shards BIGINT, links INT, vectors ARRAY<DOUBLE>, "
     "neighbours ARRAY<INT>, vec_ids ARRAY<BIGINT>, id_offsets ARRAY<BIGINT>"
@@ -53,7 +56,8 @@ def search_index(
 
     Queries are rows like those indexed, and never find their own id. Scores are inner products in
     double precision, and ties go to the smaller id. A wider ``beam`` finds more of the true
-    neighbours; with None, every node is scored and the result is exact.
+    neighbours, and it widens by itself in large shards, so that recall does not fall as the table
+    grows. With None, every node is scored and the result is exact.
     """
     keys, tasks = ["dimensions", "shard", "block"], task_count(index.sparkSession)
     asked = save(_dealt(_usable(queries), "block", 1))
@@ -98,7 +102,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _dealt(rows: DataFrame, part: str, at_least: int) -> DataFrame:
     """Add each row's ``part`` and the number of parts that vectors of its length have."""
-    parts = F.greatest(F.ceil(F.sum("dimensions") / SHARD_VALUES), F.lit(at_least))
+    values = F.sum(F.greatest("dimensions", F.lit(_LEAST_VALUES)))
+    parts = F.greatest(F.ceil(values / SHARD_VALUES), F.lit(at_least))
     counted = join_side(rows.groupBy("dimensions").agg(parts.alias(f"{part}s")))
     own = F.pmod(F.xxhash64("vec_id"), f"{part}s")
     return rows.join(counted, "dimensions").withColumn(part, own)
@@ -151,7 +156,8 @@ def _answers(graph: pa.Table, block: pa.Table, k: int, beam: int | None) -> Iter
             orders = (np.lexsort((ids[id_offsets[:-1]], vectors @ -query)) for query in queries)
             nodes = np.array([order[: k + 1].copy() for order in orders])
         else:
-            nodes = search(points, layers, _single_precision(queries, 1), max(beam, k + 1))
+            width = widened(max(beam, k + 1), len(points))
+            nodes = search(points, layers, _single_precision(queries, 1), width)
         query, node = np.nonzero(nodes >= 0)[0], nodes[nodes >= 0]
         score = (vectors[node] * queries[query]).sum(axis=1)
         # Only the first ids of a node can be among the nearest, as ties go to the smaller id.

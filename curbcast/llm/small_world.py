@@ -13,6 +13,9 @@ Layers = list[np.ndarray]
 
 BATCH = 256
 
+# Beyond this many nodes, a beam must widen by about this power of their number to find as much.
+_BEAM_NODES, _BEAM_GROWTH = 6000, 0.75
+
 _UPPER_BEAM = 4
 _BACK_LINKS_AT_ONCE = 8
 
@@ -50,6 +53,11 @@ def build_layers(points: np.ndarray, links: int, beam: int) -> Layers:
     return layers
 
 
+def widened(beam: int, nodes: int) -> int:
+    """The beam that finds about as much among these nodes as ``beam`` does in a small graph."""
+    return round(beam * max(nodes / _BEAM_NODES, 1) ** _BEAM_GROWTH)
+
+
 def search(points: np.ndarray, layers: Layers, queries: np.ndarray, beam: int) -> np.ndarray:
     """For each query the ``beam`` nearest nodes found, padded with -1."""
     found = np.zeros((len(queries), 1), np.int32)

@@ -34,6 +34,13 @@ def test_one_graph_finds_nine_in_ten_neighbours(shape):
     assert np.mean([np.isin(*pair).mean() for pair in zip(truth, found)]) >= 0.9
 
 
+def test_recall_holds_in_a_large_shard(spark):
+    vectors = local_frame(spark, enumerate(made_up_points("cloud", 30_000).tolist()), VECTORS)
+    index = save(build_index(vectors, min_shards=1))
+    assert index.count() == 1
+    assert measure_recall(index, vectors.where("vec_id % 300 = 0")) >= 0.95
+
+
 def test_shards_and_blocks_merge_to_the_true_neighbours(spark):
     points = made_up_points("cloud", 2000)
     points[::3] = points[0]
