@@ -138,6 +138,19 @@ def verified_passages(
                 yield passage
 
 
+def within_reach(held: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The words that passages could cover at best, if sources have only the ``held`` shingles.
+
+    A passage starts and ends with a held shingle, and their share is no less than its similarity.
+    """
+    at, ends = np.flatnonzero(held), np.zeros(len(held) + rule.shingle_words - 1, np.int64)
+    surplus = np.arange(len(at)) - rule.similarity * at
+    best_from_end = np.maximum.accumulate(surplus[::-1]) + 1 - rule.similarity + 1e-9
+    last = at[len(at) - 1 - best_from_end.searchsorted(surplus)]
+    ends[at] = np.where(last - at + 1 >= rule.span, last + rule.shingle_words, 0)
+    return np.maximum.accumulate(ends) > np.arange(len(ends))
+
+
 def _common_length(left: np.ndarray, right: np.ndarray) -> int:
     size = min(len(left), len(right))
     for start in range(0, size, 1024):

@@ -7,11 +7,15 @@ hashes overlap, both stretches are cut from their texts and aligned.
 
 A passage that a million documents share thus costs a million comparisons, not their square. The
 earliest use of a min-hash may be a chance one, though, and hide the true source. So the windows
-that no passage explains are finally compared in full, and no exact repeat is ever missed.
+that no passage explains are compared in full, which finds every exact repeat, and those still left
+go on to all earlier holders of their min-hash, in tiles of bounded size.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, takewhile
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,9 @@ from curbcast.llm.compact_windows import (
     compact_windows,
     overlapping_stretches,
     pack_window,
+    unpack_window,
     verified_passages,
+    within_reach,
 )
 from curbcast.llm.expressions import ids_and_texts
 from curbcast.llm.tables import join_side, keep_only, save, save_narrow
@@ -47,6 +53,12 @@ _SHARD_BYTES = 2**23
 # One copy of a text serves about this many shingles of excerpts.
 EXCERPT_SHINGLES = 2**18
 
+# A tile compares about this many excerpts with as many others.
+TILE_EXCERPTS = 1024
+
+# Windows within one range of this many shingles share an excerpt.
+_CELL_SHINGLES = 512
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -64,7 +76,10 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
         windows = _shared_windows(texts, rule)
         matches = save(_with_earliest(windows, "window"))
         aligned = save_narrow(_verify(texts, _stretches(matches, rule), rule))
-        return aligned.union(_hidden_repeats(texts, windows, matches, aligned, rule))
+        left = _extents(matches.drop("source_window"), rule)
+        left = save_narrow(_uncovered(left, aligned))
+        known = aligned.union(save_narrow(_hidden_repeats(texts, windows, left, aligned, rule)))
+        return known.union(_hidden_variants(texts, windows, left, known, rule))
 
     return keep_only(docs.sparkSession, find)
 
@@ -210,20 +225,22 @@ def _verify(texts: DataFrame, stretches: DataFrame, rule: PassageRule) -> DataFr
     return stretches.join(pairs, "stretch").mapInArrow(align, PASSAGES)
 
 
+def _extents(windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """Add the words that each window's shortest subsequences take up, and their shingles' end."""
+    centre, window = F.shiftright("window", 32), F.col("window")
+    first, last = centre - F.shiftright(window, 16) % 2**16, centre - window % 2**16
+    ends = {"start_word": first, "end_word": last + rule.min_words, "stop": last + rule.span}
+    return windows.withColumns(ends)
+
+
 def _hidden_repeats(
-    texts: DataFrame, windows: DataFrame, matches: DataFrame, known: DataFrame, rule: PassageRule
+    texts: DataFrame, windows: DataFrame, left: DataFrame, known: DataFrame, rule: PassageRule
 ) -> DataFrame:
     """The exact repeats that the known passages do not cover.
 
     Equal subsequences lie in windows of equal min-hash, so one hash function finds them all.
     """
 
-    def extents(rows: DataFrame) -> DataFrame:
-        centre, window = F.shiftright("window", 32), F.col("window")
-        first, last = centre - F.shiftright(window, 16) % 2**16, centre - window % 2**16
-        ends = {"start_word": first, "end_word": last + rule.min_words, "stop": last + rule.span}
-        return rows.where("key % 2 != 0").withColumns(ends)
-
     def subsequences(batches: Batches) -> Batches:
         for batch in _excerpts(rule, batches):
             data, bounds = arrays.flat_bytes(batch["excerpt"])
@@ -238,8 +255,8 @@ def _hidden_repeats(
                 }
             )
 
-    unexplained = save_narrow(_uncovered(extents(matches), known).select("key").distinct())
-    suspects = extents(windows).join(unexplained, "key", "left_semi")
+    unexplained = save_narrow(left.where("key % 2 != 0").select("key").distinct())
+    suspects = _extents(windows.where("key % 2 != 0"), rule).join(unexplained, "key", "left_semi")
     requests = save_narrow(
         suspects.selectExpr("doc_id", "0L AS request", "start_word AS start", "stop")
     )
@@ -258,6 +275,138 @@ def _hidden_repeats(
     )
 
 
+def _hidden_variants(
+    texts: DataFrame, windows: DataFrame, left: DataFrame, known: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The passages that any earlier holder of a left window's min-hash adds to the known ones.
+
+    Holders meet under the ``hub``, the earliest document with their min-hash. The windows of one
+    passage mostly have the same hub, so one excerpt serves them all.
+    """
+
+    def align(batches: Batches) -> Batches:
+        for batch in arrays.whole_groups(batches, "hub", "tile"):
+            tiles = groupby(batch.to_pylist(), itemgetter("hub", "tile"))
+            if found := [one for _, rows in tiles for one in _tile_passages(rows, rule)]:
+                yield pa.RecordBatch.from_pylist(found)
+
+    seekers = save_narrow(_seekers(left, known, rule))
+    hubs = seekers.groupBy("key", "source_id").agg(F.max("doc_id")).toDF("key", "hub", "last_id")
+    centre, margin = F.shiftright("window", 32), 2 * rule.span
+    holders = save_narrow(
+        windows.join(join_side(hubs), "key")
+        .where("doc_id <= last_id")
+        .join(seekers, ["key", "doc_id", "window"], "left")
+        .groupBy("hub", "doc_id", F.floor(centre / _CELL_SHINGLES).alias("cell"))
+        .agg(
+            F.greatest(F.min(centre) - margin, F.lit(0)).alias("start"),
+            (F.max(centre) + margin).alias("stop"),
+            F.expr("collect_list(array(key, window, int(spans IS NOT NULL))) AS windows"),
+            F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
+            (F.count("spans") > 0).alias("seeks"),
+        )
+        .withColumn("request", F.monotonically_increasing_id())
+    )
+    excerpts = _with_requests(texts, holders).mapInArrow(partial(_excerpts, rule), _EXCERPTS)
+    blocks = holders.groupBy("hub").agg(F.ceil(F.count("*") / TILE_EXCERPTS).alias("blocks"))
+    # Tile i * blocks + j has the seekers of block i and the holders of block j.
+    tiles = """explode(array_union(
+        transform(sequence(0, blocks - 1), other -> other * blocks + block),
+        IF(seeks, sequence(block * blocks, (block + 1) * blocks - 1), array())))"""
+    found = (
+        holders.join(join_side(blocks), "hub")
+        .join(excerpts.select("request", "excerpt"), "request")
+        .withColumn("block", F.pmod(F.xxhash64("doc_id", "cell"), "blocks"))
+        .withColumn("tile", F.expr(tiles))
+        .withColumn("seeks", F.expr("seeks AND tile DIV blocks = block"))
+        .withColumn("offers", F.expr("tile % blocks = block"))
+        .drop("request", "stop", "cell", "block", "blocks")
+        .repartition(task_count(texts.sparkSession), "hub", "tile")
+        .sortWithinPartitions("hub", "tile", "doc_id", "start")
+        .mapInArrow(align, PASSAGES)
+    )
+    # Many windows lead to the same passage, or to parts of it.
+    order = "start_word", F.desc("end_word"), "source_id", "source_start_word", "similarity"
+    before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("reach", F.zeroifnull(F.max("end_word").over(before)))
+    return found.where("end_word > reach").drop("reach")
+
+
+def _seekers(left: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows that may still lie in a passage, with the known ``spans`` that touch them."""
+    if rule.min_hashes > 1:
+        # Hashes agree on a subsequence only if it starts in the interval of each one's window.
+        in_order = Window.partitionBy("doc_id").orderBy("start_word")
+        last = F.col("stop") - rule.span
+        earlier = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        overlaps = (earlier >= F.col("start_word")) | (F.lead("start_word").over(in_order) <= last)
+        left = left.withColumn("overlapping", overlaps).where("overlapping")
+    spans = known.groupBy("doc_id").agg(F.expr("collect_set(array(start_word, end_word)) AS spans"))
+    near = F.expr("filter(ifnull(spans, array()), s -> s[0] < end_word AND start_word < s[1])")
+    return (
+        left.join(spans, "doc_id", "left")
+        .withColumn("spans", near)
+        .where("NOT exists(spans, s -> s[0] <= start_word AND end_word <= s[1])")
+        .select("key", "doc_id", "window", "source_id", "spans")
+    )
+
+
+def _tile_passages(rows: Iterator[dict], rule: PassageRule) -> Iterator[dict]:
+    """Align a tile's seekers, in the order of documents, with the distinct earlier excerpts."""
+    sources, seen = {}, set()
+    for _, of_document in groupby(rows, itemgetter("doc_id")):
+        of_document = list(of_document)
+        for row in of_document:
+            row["shingles"] = np.frombuffer(row["excerpt"], np.uint32)
+            row["centres"] = tuple(sorted((key, window >> 32) for key, window, _ in row["windows"]))
+            if row["seeks"] and sources:
+                yield from _covering_passages(row, sources.values(), seen, rule)
+        for row in of_document:
+            if row["offers"] and row["excerpt"]:
+                row["sorted"] = np.sort(row["shingles"])
+                sources.setdefault((row["excerpt"], row["centres"]), row)
+                seen.update(row["shingles"].tolist())
+
+
+def _covering_passages(
+    row: dict, sources: Iterable[dict], seen: set[int], rule: PassageRule
+) -> Iterator[dict]:
+    """Passages over the uncovered words of an excerpt's seeking windows.
+
+    A source with one of their min-hashes is passed over only if it has too few of the shingles to
+    cover a word that is still wanted. ``seen`` has the shingles of all sources.
+    """
+    own, base, centres = row["shingles"], row["start"], defaultdict(list)
+    wanted = np.zeros(len(own) + rule.shingle_words - 1, bool)
+    for key, window, seeks in row["windows"]:
+        if seeks:
+            centre, first, last = (place - base for place in unpack_window(window))
+            centres[key].append(centre)
+            wanted[first : last + rule.min_words] = True
+    for start, stop in row["spans"]:
+        wanted[max(start - base, 0) : stop - base] = False
+    wanted &= within_reach(np.fromiter(map(seen.__contains__, own.tolist()), bool), rule)
+    for source in takewhile(lambda _: wanted.any(), sources):
+        seeds = sorted((at, other) for key, other in source["centres"] for at in centres[key])
+        if not seeds:
+            continue
+        held = source["sorted"].take(source["sorted"].searchsorted(own), mode="clip") == own
+        if not (wanted & within_reach(held, rule)).any():
+            continue
+        for start, stop, at, similarity in verified_passages(own, source["shingles"], seeds, rule):
+            end = stop + rule.shingle_words - 1
+            if wanted[start:end].any():
+                wanted[start:end] = False
+                yield {
+                    "doc_id": row["doc_id"],
+                    "start_word": base + start,
+                    "end_word": base + end,
+                    "source_id": source["doc_id"],
+                    "source_start_word": source["start"] + at,
+                    "similarity": similarity,
+                }
+
+
 def _uncovered(rows: DataFrame, passages: DataFrame) -> DataFrame:
     """The rows whose words do not all lie in one of the passages."""
     covers = passages.selectExpr("doc_id", "start_word", "end_word AS reach")

@@ -1,8 +1,10 @@
 import random
 from collections import defaultdict
+from itertools import combinations
 from unittest import mock
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -63,6 +65,33 @@ def test_every_exact_repeat_is_covered_and_every_passage_is_alike(spark, small_d
                 assert covered[doc_id] >= set(range(at, at + 50)), (doc_id, at)
 
 
+@pytest.mark.parametrize("tile_size", [1024, 2])
+def test_edited_passages_behind_decoys_equal_those_of_all_pairs(spark, monkeypatch, tile_size):
+    # Made up for the test: two partial quotes and a loose variant precede each true source.
+    texts, expected = [], defaultdict(set)
+    for seed in range(30):
+        passage, at = prose(seed, 80), random.Random(seed).randint(32, 47)
+        decoys = passage[: at + 2], passage[at - 2 :], edited(passage, range(5, 80, 14), "loose")
+        family = [*decoys, passage, edited(passage, [at]), edited(passage, [at - 1], "other")]
+        shingles = [shingles_of(" ".join(words)) for words in family]
+        for source, own in combinations(range(len(family)), 2):
+            equal = [a == b for a, b in zip(shingles[own], shingles[source])]
+            for start, last in combinations(np.flatnonzero(equal).tolist(), 2):
+                size, shared = last + 1 - start, sum(equal[start : last + 1])
+                if size >= 46 and shared / (2 * size - shared) >= 0.8:
+                    expected[len(texts) + own].update(range(60 + start, 60 + last + 5))
+        for words in family:
+            filler = [f"filler{len(texts)}x{n}" for n in range(120)]
+            texts.append(filler[:60] + words + filler[60:])
+    monkeypatch.setattr(passages, "TILE_EXCERPTS", tile_size, raising=False)
+    covered = defaultdict(set)
+    for row in repeated_passages(documents(spark, texts)).collect():
+        assert row.source_id < row.doc_id and row.similarity >= 0.8
+        covered[row.doc_id].update(range(row.start_word, row.end_word))
+    assert len(covered) == len(expected) >= 60
+    assert covered == expected
+
+
 def test_a_passage_that_many_share_stays_only_in_the_first(spark):
     common, book = prose(0, 80), prose(1, 100_000)
     texts = [[*prose(n, 19), f"in{n}", *common, f"out{n}", *prose(-n, 19)] for n in range(2, 202)]
