@@ -4,8 +4,10 @@ A configuration is a way to fill one sequence. The program asks how often to use
 length's count is covered with the fewest sequences. Its size depends on the capacity alone.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
@@ -13,10 +15,19 @@ import numpy as np
 # The lengths in one sequence, longest first.
 Configuration = tuple[int, ...]
 
-# A step covers at most this share of a length's count, and a length's weight falls by the factor
-# exp(-RATE) while all of its count is covered.
+# The program counts as solved within this share of its dual bound, or within half a sequence.
+TOLERANCE = 0.001
+
+# A step changes a price or an amount by the factor exp(RATE) at most.
+RATE = 0.5
+
+# Prices and amounts stay above this share of their range, from where they can soon grow back.
+_FLOOR = 1e-7
+
+# A step of the greedy start covers at most this share of a length's count. Near ties go to the
+# lengths least covered, whose weight is greater by up to the second share.
 STEP = 0.5
-RATE = 0.001
+TIE_BREAK = 0.001
 
 # The longest pieces start out heavier by about this share, as they have the fewest partners.
 HEAD_START = 0.005
@@ -30,16 +41,88 @@ def plan_sequences(counts: np.ndarray) -> Counter[Configuration]:
 
     The capacity is the last index of ``counts``.
     """
-    plan, left = round_solution(solve_program(counts), counts)
-    return best_fit(plan, left)
+    greedy = _whole(_fullest_first(counts), counts)
+    start = min(greedy, best_fit(Counter(), counts), key=Counter.total)
+    solution, _ = solve_program(counts, start)
+    return min(start, _whole(solution, counts), key=Counter.total)
+
+
+def solve_program(
+    counts: np.ndarray, start: Counter[Configuration]
+) -> tuple[Counter[Configuration], float]:
+    """Improve a solution until it is within ``TOLERANCE`` of a lower bound, which is also given.
+
+    Multiplicative weights balance the lengths' prices against the configurations' amounts, and the
+    knapsack adds the configurations that are dearest at the averaged prices. No sequence is worth
+    more than the dearest, so the worth of all pieces over that one's bounds every solution.
+    """
+    capacity, lengths = len(counts) - 1, np.flatnonzero(counts)
+    short = lengths[lengths <= capacity // 2].tolist()
+    prices = (counts > 0) * np.arange(capacity + 1) / capacity
+    best, bound = start, max(prices @ counts, counts[capacity // 2 + 1 :].sum())
+    alone = [(n,) * min(capacity // n, int(counts[n])) for n in lengths.tolist()]
+    pool, steps = dict.fromkeys(alone, 0) | start, 100
+    while best.total() - bound > max(TOLERANCE * bound, 0.5):
+        pool, prices[lengths], missing = _balance(pool, prices[lengths], counts, steps)
+        solution = Counter(pool)
+        solution.update({own: lack / len(own) for own, lack in zip(alone, missing) if lack > 0})
+        best = min(best, solution, key=Counter.total)
+
+        dearest, *rests = _fillings(prices, counts, short, np.append(capacity, capacity - lengths))
+        bound = max(bound, prices @ counts / prices[list(dearest)].sum())
+        pool.setdefault(dearest, 0)
+        for length, rest in zip(lengths.tolist(), rests):
+            more = [length] * int(rest.count(length) < counts[length])
+            pool.setdefault(tuple(sorted([*rest, *more], reverse=True)), 0)
+        steps = math.ceil(1.1 * steps)
+    return best, float(bound)
+
+
+def _balance(
+    pool: dict[Configuration, float], prices: np.ndarray, counts: np.ndarray, steps: int
+) -> tuple[dict[Configuration, float], np.ndarray, np.ndarray]:
+    """The average amounts and prices over some steps, and the pieces that those amounts miss.
+
+    A length grows dearer while it is not covered, and a configuration is used more while it is
+    worth over one sequence. Prices answer to the cover one step ahead, which damps their swings.
+    """
+    lengths = np.flatnonzero(counts)
+    needed = counts[lengths].astype(float)
+    entries = [(at, *item) for at, pieces in enumerate(pool) for item in Counter(pieces).items()]
+    column, length, copies = np.array(entries).T.copy()
+    row = lengths.searchsorted(length)
+    shares = copies / needed[row]
+    most = 1 / np.maximum.reduceat(shares, column.searchsorted(np.arange(len(pool))))
 
+    def cover(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(row, shares * amounts[column], len(lengths))
 
-def solve_program(counts: np.ndarray) -> Counter[Configuration]:
-    """A fractional solution by multiplicative weights (Plotkin, Shmoys and Tardos, 1995).
+    def scaled(values: np.ndarray, gains: np.ndarray, floor: np.ndarray | float) -> np.ndarray:
+        return np.maximum(values * np.exp(RATE * gains.clip(-1, 1)), floor)
+
+    amounts, least = np.array(list(pool.values()), float), _FLOOR * most
+    amounts = np.where(amounts > 0, amounts, most / steps)
+    covered, mean_amounts, mean_prices = cover(amounts), 0, 0
+    for _ in range(steps):
+        amounts = scaled(amounts, np.bincount(column, copies * prices[row]) - 1, least)
+        before, covered = covered, cover(amounts)
+        prices = scaled(prices, 1 - 2 * covered + before, _FLOOR)
+        mean_amounts += amounts / steps
+        mean_prices += prices / steps
+    mean_amounts[mean_amounts < 100 * least] = 0
+    kept = {pieces: amount for pieces, amount in zip(pool, mean_amounts.tolist()) if amount}
+    return kept, mean_prices, needed * (1 - cover(mean_amounts))
+
+
+def _whole(solution: Counter[Configuration], counts: np.ndarray) -> Counter[Configuration]:
+    return best_fit(*round_solution(solution, counts))
+
+
+def _fullest_first(counts: np.ndarray) -> Counter[Configuration]:
+    """A greedy fractional solution, which is hard to beat where short pieces abound.
 
     A piece's price is its length times its weight. Each step adds some of the dearest
-    configuration and lowers the weights of the lengths in it, so lengths that are hard to place
-    grow dear while their partners last. A length drops out when it is covered.
+    configuration and lowers the weights of the lengths in it. A length drops out when covered.
     """
     weights = (counts > 0) * np.exp(np.linspace(0, HEAD_START, len(counts)))
     uncovered = counts.astype(float)
@@ -51,7 +134,7 @@ def solve_program(counts: np.ndarray) -> Counter[Configuration]:
         amount = (allowed / copies).min()
         solution[configuration] += amount
         uncovered[used] -= amount * copies
-        weights[used] *= np.exp(-RATE * amount * copies / counts[used])
+        weights[used] *= np.exp(-TIE_BREAK * amount * copies / counts[used])
         weights[used[uncovered[used] <= 1e-9 * counts[used]]] = 0
     return solution
 
@@ -77,6 +160,13 @@ def knapsack(prices: np.ndarray, available: np.ndarray, lengths: list[int]) -> C
     No two pieces of over half the capacity fit together, so this is the dearest of all
     configurations if ``lengths`` has all the shorter ones.
     """
+    return _fillings(prices, available, lengths, [len(prices) - 1])[0]
+
+
+def _fillings(
+    prices: np.ndarray, available: np.ndarray, lengths: list[int], rooms: Sequence[int]
+) -> list[Configuration]:
+    """The knapsack's choice for each of several amounts of room."""
     capacity = len(prices) - 1
     single = prices.copy()
     single[lengths] = 0
@@ -90,14 +180,18 @@ def knapsack(prices: np.ndarray, available: np.ndarray, lengths: list[int]) -> C
             np.maximum(best[size:], offer, out=best[size:])
             left -= copies
             copies = min(2 * copies, left)
-    room, chosen = capacity, []
-    for length, copies, taken in reversed(steps):
-        if room >= copies * length and taken[room - copies * length]:
-            chosen += [length] * copies
-            room -= copies * length
-    if last := int(single[: room + 1].argmax()):
-        chosen.append(last)
-    return tuple(sorted(chosen, reverse=True))
+
+    def filling(room: int) -> Configuration:
+        chosen = []
+        for length, copies, taken in reversed(steps):
+            if room >= copies * length and taken[room - copies * length]:
+                chosen += [length] * copies
+                room -= copies * length
+        if last := int(single[: room + 1].argmax()):
+            chosen.append(last)
+        return tuple(sorted(chosen, reverse=True))
+
+    return [filling(int(room)) for room in rooms]
 
 
 def round_solution(

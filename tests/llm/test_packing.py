@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from curbcast.llm.configurations import best_fit, knapsack, plan_sequences
+from curbcast.llm.configurations import best_fit, knapsack, plan_sequences, solve_program
 from curbcast.llm.jobs import TOKENIZER, pack_documents
 from curbcast.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from curbcast.llm.tokenizing import vocabulary_path
@@ -65,6 +65,28 @@ def test_the_program_solves_the_classic_bad_case_of_best_fit():
     assert plan_sequences(counts).total() == 900
 
 
+@pytest.mark.parametrize("scale", [1, 10**6])
+@pytest.mark.parametrize(
+    "histogram, fewest",
+    [
+        ({680: 900, 1030: 900}, 900),
+        ({1030: 1500, 680: 900, 550: 600, 530: 600, 460: 1200}, 1700),
+    ],
+)
+def test_few_lengths_need_no_more_than_their_optimum(histogram, fewest, scale):
+    counts = np.zeros(2049, int)
+    counts[list(histogram)] = list(histogram.values())
+    assert plan_sequences(scale * counts).total() <= 1.001 * scale * fewest + 1
+
+
+def test_the_program_revises_a_poor_start_and_proves_its_bound():
+    counts = np.zeros(2049, int)
+    counts[[680, 1030]] = 900
+    solution, bound = solve_program(counts, Counter({(680, 680, 680): 300, (1030,): 900}))
+    assert bound - 1e-6 <= 900 <= solution.total() + 1e-6
+    assert solution.total() <= 1.001 * bound
+
+
 def test_documents_come_back_whole_from_their_sequences(spark):
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, " ".join(prose(0, 20_000))]
     pieces = cut_into_pieces(documents(spark, texts), vocabulary_path(TOKENIZER), 0, 64)
