@@ -30,8 +30,8 @@ REMOVED = "redacted"
 class Disclosure:
     """When a term gives an entity away.
 
-    The two co-occur if the term lies within ``context_chars`` of the entity. They must do so in
-    ``min_support`` documents and as many different contexts, so copies of a text are no evidence.
+    The two co-occur if one document holds both, however far apart. The term must stand outside the
+    entity itself in ``min_support`` such documents of different wording, so copies are no evidence.
     From the share ``generalise_at`` a term is replaced by its class, which is name, number or
     term, and from ``remove_at`` not even that is left.
     """
@@ -39,7 +39,6 @@ class Disclosure:
     generalise_at: float = 0.95
     remove_at: float = 0.99
     min_support: int = 3
-    context_chars: int = 80
 
 
 def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
@@ -47,27 +46,29 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
     texts = ids_and_texts(docs)
 
     def estimate() -> DataFrame:
-        mentions = save(_mentions(texts, rule.context_chars))
-        in_docs = F.count_distinct("doc_id")
-        entities = mentions.groupBy("entity").agg(in_docs.alias("with_entity"))
-        entities = save_narrow(entities.where(F.col("with_entity") >= rule.min_support))
-        each_term = F.explode(_terms(F.col("context")))
-        near = mentions.join(entities, "entity").withColumn("term", each_term)
-        pairs = near.groupBy("entity", "with_entity", "term", "doc_id").agg(
-            F.min(F.xxhash64("context")).alias("context")
-        )
-        pairs = pairs.groupBy("entity", "with_entity", "term").agg(
-            F.count("*").alias("with_both"), F.count_distinct("context").alias("contexts")
-        )
-        pairs = save_narrow(pairs.where(F.col("contexts") >= rule.min_support))
-
-        uses = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
-        counts = uses.groupBy("term").count()
+        mentions = save(_mentions(texts))
+        entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
+        entities = entities.where(F.col("with_entity") >= rule.min_support)
+        holders = save_narrow(mentions.join(entities, "entity"))
         # One document more than there are leaves an entity in all of them some information.
         information = F.log((texts.count() + 1) / F.col("with_entity"))
-        disclosure = 1 + F.log(F.col("with_both") / F.col("count")) / information
-        greatest = F.max(disclosure).alias("disclosure")
-        terms = pairs.join(counts, "term").groupBy("term").agg(greatest)
+
+        def share(with_both: str) -> Column:
+            return 1 + F.log(F.col(with_both) / F.col("count")) / information
+
+        everywhere = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
+        counts = everywhere.groupBy("term").count().where(F.col("count") >= rule.min_support)
+        holding = texts.join(join_side(holders.select("doc_id").distinct()), "doc_id")
+        uses = _uses(holding).join(join_side(counts, F.octet_length("term")), "term")
+        # No pair is made of a term that would fall short even if all the entity's documents had it.
+        pairs = uses.join(holders, "doc_id").where(share("with_entity") >= rule.generalise_at)
+        inside = F.size(F.filter("inside", lambda term: term == F.col("term")))
+        context = F.when(F.col("times") > inside, F.col("wording"))
+        pairs = pairs.groupBy("entity", "with_entity", "term", "count").agg(
+            F.count("*").alias("with_both"), F.count_distinct(context).alias("contexts")
+        )
+        pairs = pairs.where(F.col("contexts") >= rule.min_support)
+        terms = pairs.groupBy("term").agg(F.max(share("with_both")).alias("disclosure"))
         return terms.where(F.col("disclosure") >= rule.generalise_at)
 
     return keep_only(docs.sparkSession, estimate)
@@ -103,38 +104,45 @@ def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     return joined.withColumn("text", let(spans, masked)).drop(used["doc_id"], used["kinds"])
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"[{_IN_TERM}]++"), 0)
+
+
 def _spellings(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"[{_IN_TERM}]++"), 0))
+    return F.array_distinct(_words(text))
 
 
 def _terms(text: Column) -> Column:
     return _spellings(F.lower(text))
 
 
-def _mentions(texts: DataFrame, reach: int) -> DataFrame:
-    """One row per identifier: its document, a hash of its value, and the whole terms around it."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """One row per document and entity, with the terms ``inside`` all its mentions there."""
     text, spans = F.col("text"), F.col("spans")
     # A generator keeps the filter from searching each text a second time.
     found = texts.select("*", F.explode(F.array(identifier_spans(text))).alias("spans"))
-    padded = F.concat(F.lit(" " * (reach + 1)), text, F.lit(" " * (reach + 1)))
-
-    def shifted(offsets: Column, by: int) -> Column:
-        return F.transform(offsets, lambda offset: offset + by)
-
-    start, end = shifted(spans["start"], reach + 1), shifted(spans["end"], reach + 1)
     parts = F.arrays_zip(
-        spans["kind"].alias("kind"),
-        substrings(padded, spans["start"], start).alias("before"),
-        substrings(padded, start, end).alias("value"),
-        substrings(padded, end, shifted(end, reach + 1)).alias("after"),
+        spans["kind"].alias("kind"), substrings(text, spans["start"], spans["end"]).alias("value")
     )
     is_number = F.col("kind").isin("card", "phone")
     value = F.when(is_number, digits_of(F.col("value"))).otherwise(F.lower("value"))
-    cut_terms = rf"^[{_IN_TERM}]++|[{_IN_TERM}]++\z"
-    context = F.regexp_replace(F.concat_ws(" ", "before", "after"), cut_terms, "")
-    mentions = found.where(F.size(spans) > 0).select("doc_id", F.inline_outer(parts))
-    return mentions.select(
-        "doc_id", F.xxhash64("kind", value).alias("entity"), context.alias("context")
+    return (
+        found.where(F.col("doc_id").isNotNull() & (F.size(spans) > 0))
+        .select("doc_id", F.inline_outer(parts))
+        .groupBy("doc_id", F.xxhash64("kind", value).alias("entity"))
+        .agg(F.flatten(F.collect_list(_words(F.lower("value")))).alias("inside"))
+    )
+
+
+def _uses(texts: DataFrame) -> DataFrame:
+    """One row per document and term: the ``times`` it occurs, and a hash of the ``wording``."""
+    words = texts.select("doc_id", F.explode(F.array(_words(F.lower("text")))).alias("words"))
+    # A generator has each text hashed once, and not again for each of its words.
+    hashed = words.select("*", F.explode(F.array(F.xxhash64("words"))).alias("wording"))
+    return (
+        hashed.select("doc_id", "wording", F.explode("words").alias("term"))
+        .groupBy("doc_id", "term")
+        .agg(F.count("*").alias("times"), F.min("wording").alias("wording"))
     )
 
 

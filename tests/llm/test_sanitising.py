@@ -98,6 +98,17 @@ def test_disclosing_terms_are_removed_or_generalised_everywhere(spark):
     assert (spans[0].terms, spans[20].terms) == ([(13, 20, "redacted")], [])
 
 
+def test_terms_disclose_from_anywhere_in_a_document(spark):
+    filler = "by the side of it " * 10
+    far = [f"Dear Zorblat, note{n} {filler} zq@example.org" for n in range(3)]
+    signed = [f"memo{n} {filler} Quenby qb@example.org {filler}" for n in range(3)]
+    spelled = [f"card{n} {'Vexley ' * (n < 3)}{filler} vexley@example.org" for n in range(9)]
+    copied = [f"Rarity {filler}{' ' * n} c@example.org" for n in range(5)]
+    others = [f"Dear story{n} {filler}" for n in range(100)]
+    docs = documents(spark, far + signed + spelled + copied + others)
+    assert dict(disclosing_terms(docs).collect()) == {"zorblat": 1.0, "quenby": 1.0, "vexley": 1.0}
+
+
 def test_overlaps_nulls_and_repeated_rows(spark):
     texts = {1: "😀 +1 10.0.0.1 555 or 1.2.3.4@5.6.7.8.org, 9.9.9.9", 2: None, 3: "", None: "a@b.c"}
     docs = documents(spark, texts)
