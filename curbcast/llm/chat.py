@@ -12,7 +12,7 @@ can forge a marker, and the turns can be read back exactly.
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbcast.llm.expressions import let, running_totals, substrings, text_of
@@ -42,7 +42,8 @@ def format_conversations(
     text and its ``loss_mask``: the code-point spans of what ``trained_role`` says.
 
     A conversation is one row, of ``part`` 0. Only one of over ``part_bytes`` is divided, into
-    equal ranges of turn numbers, so that no task gathers it whole.
+    equal ranges of turn numbers, so that no task gathers it whole. Its parts add up to the
+    undivided text, and one that starts within a message has that message's role as ``continues``.
 
     Null texts and roles are empty. Null turn numbers come last, equal ones go by role and then
     text, and a repeated row is said twice. Rows without an id form one conversation. Other columns
@@ -55,14 +56,27 @@ def format_conversations(
         text_of("text").alias("text"),
     )
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
-    gathered = _with_part(rows, part_bytes).groupBy("conv_id", "part").agg(ordered.alias("turns"))
-    messages = let(F.col("turns"), _merge_roles)
-    pieces = F.flatten(F.transform(messages, lambda message: _pieces(message, trained_role)))
-    return gathered.select("conv_id", "part", F.inline(F.array(let(pieces, _concatenate))))
+    gathered = _with_part(rows, part_bytes).groupBy("conv_id", "part", "continues", "unfinished")
+    gathered = gathered.agg(ordered.alias("turns"))
 
+    def pieces_of(messages: Column) -> Column:
+        def of_one(message: Column, at: Column) -> Column:
+            opens = (at > 0) | F.isnull("continues")
+            closes = (at < F.size(messages) - 1) | F.isnull("unfinished")
+            return _pieces(message, trained_role, opens, closes)
 
-def read_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted conversation."""
+        return F.flatten(F.transform(messages, of_one))
+
+    pieces = let(let(F.col("turns"), _merge_roles), pieces_of)
+    text_and_mask = F.inline(F.array(let(pieces, _concatenate)))
+    return gathered.select("conv_id", "part", text_and_mask, "continues")
+
+
+def read_turns(formatted: Column, continues: Column | None = None) -> Column:
+    """The ``role`` and ``text`` of each turn of a formatted conversation, or of a part of one."""
+    if continues is not None:
+        reopened = F.concat(_header(continues), F.substr(formatted, F.lit(len(SEPARATOR) + 1)))
+        formatted = F.when(continues.isNull(), formatted).otherwise(reopened)
 
     def turns_of(lines: Column) -> Column:
         role = unescape(F.replace(lines[0], F.lit(ROLE_LINE_BREAK), F.lit("\n")))
@@ -83,6 +97,7 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
 
 
 def _with_part(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Add each turn's ``part``, and the roles that it ``continues`` and leaves ``unfinished``."""
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(
         F.ceil(F.sum(F.octet_length("text") + _TURN_BYTES) / part_bytes).alias("parts"),
         F.min("turn").cast("double").alias("first"),
@@ -90,7 +105,23 @@ def _with_part(rows: DataFrame, part_bytes: int) -> DataFrame:
     )
     long = join_side(sizes.where("parts > 1"))
     part = F.expr("coalesce(floor((turn - first) * parts / (last - first + 1)), parts, 0)")
-    return rows.join(long, F.expr("conv_id <=> long_id"), "left").withColumn("part", part)
+    is_long, place = F.expr("conv_id <=> long_id"), F.struct(F.isnull("turn"), "turn", "role")
+    edges = (
+        rows.join(long, is_long)
+        .groupBy(F.col("conv_id").alias("seam_id"), part.alias("seam_part"))
+        .agg(F.min(place)["role"].alias("opening"), F.max(place)["role"].alias("closing"))
+    )
+    in_order = Window.partitionBy("seam_id").orderBy("seam_part")
+    opening, closing = F.col("opening"), F.col("closing")
+    seams = edges.select(
+        "seam_id",
+        "seam_part",
+        F.when(F.lag(closing).over(in_order) == opening, opening).alias("continues"),
+        F.when(F.lead(opening).over(in_order) == closing, closing).alias("unfinished"),
+    )
+    seams = join_side(seams, F.octet_length(F.concat_ws("", "continues", "unfinished")))
+    parted = rows.join(long, is_long, "left").withColumn("part", part)
+    return parted.join(seams, F.expr("conv_id <=> seam_id AND part = seam_part"), "left")
 
 
 def _merge_roles(turns: Column) -> Column:
@@ -111,22 +142,25 @@ def _merge_roles(turns: Column) -> Column:
     )
 
 
-def _pieces(message: Column, trained_role: str) -> Column:
+def _header(role: Column) -> Column:
+    one_line = F.replace(escape(role), F.lit("\n"), F.lit(ROLE_LINE_BREAK))
+    return F.concat(F.lit(START), one_line, F.lit("\n"))
+
+
+def _pieces(message: Column, trained_role: str, opens: Column, closes: Column) -> Column:
     """A message as the strings to concatenate, each marked by whether it is ``trained`` on."""
 
     def piece(text: Column | str, trained: Column | bool = False) -> Column:
         return F.struct(F.lit(text).alias("text"), F.lit(trained).alias("trained"))
 
-    role = F.replace(escape(message["role"]), F.lit("\n"), F.lit(ROLE_LINE_BREAK))
-    header = F.concat(F.lit(START), role, F.lit("\n"))
     said = F.transform(
         message["texts"],
         lambda text, at: F.array(
-            piece(F.when(at == 0, header).otherwise(SEPARATOR)),
+            piece(F.when((at == 0) & opens, _header(message["role"])).otherwise(SEPARATOR)),
             piece(escape(text), message["role"] == trained_role),
         ),
     )
-    return F.concat(F.flatten(said), F.array(piece(END)))
+    return F.concat(F.flatten(said), F.array(piece(F.when(closes, END).otherwise(""))))
 
 
 def _concatenate(pieces: Column) -> Column:

@@ -18,7 +18,8 @@ def conversations(spark, rows):
 
 def read_back(formatted) -> list:
     text = F.col("formatted")
-    read = {"turns": read_turns(text), "trained": masked_texts(text, F.col("loss_mask"))}
+    turns = read_turns(text, F.col("continues"))
+    read = {"turns": turns, "trained": masked_texts(text, F.col("loss_mask"))}
     return formatted.withColumns(read).orderBy("conv_id", "part").collect()
 
 
@@ -84,3 +85,18 @@ def test_only_an_oversized_conversation_is_divided(spark):
         [0, 1, 2, 3],
     )
     assert [tuple(turn) for row in parts for turn in row.turns] == turns
+
+
+def test_the_parts_add_up_to_the_undivided_text(spark):
+    roles = ["user", *["assistant"] * 9, "user", "assistant", *["a\n<|"] * 5, *[None] * 4]
+    rows = [(key, at, role, f"turn {at}") for key in (None, 1) for at, role in enumerate(roles)]
+    turns = conversations(spark, [*rows, (1, 60, None, "late"), (1, None, None, "last")])
+    divided = format_conversations(turns, part_bytes=150)
+    undivided = format_conversations(turns)
+    parts = divided.orderBy("part").collect()
+    for whole in undivided.collect():
+        own = [row.formatted for row in parts if row.conv_id == whole.conv_id]
+        assert len(own) > 3 and "".join(own) == whole.formatted
+    parts, wholes = read_back(divided), read_back(undivided)
+    for name in ("turns", "trained"):
+        assert sum((row[name] for row in parts), []) == sum((row[name] for row in wholes), [])
