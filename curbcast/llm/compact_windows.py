@@ -47,6 +47,11 @@ class PassageRule:
         """The shingles of the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def least_shared(self) -> int:
+        """No passage has fewer shingles in common with its source."""
+        return max(1, int(self.similarity * self.span))
+
 
 def compact_windows(hashes: np.ndarray, offsets: np.ndarray, span: int) -> np.ndarray:
     """The nodes of each text's Cartesian tree that cover ``span`` positions or more.

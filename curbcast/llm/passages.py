@@ -8,18 +8,20 @@ hashes overlap, both stretches are cut from their texts and aligned.
 A passage that a million documents share thus costs a million comparisons, not their square. The
 earliest use of a min-hash may be a chance one, though, and hide the true source. So the windows
 that no passage explains are compared in full, which finds every exact repeat, and those still left
-go on to all earlier holders of their min-hash, in tiles of bounded size.
+go on to all earlier holders of their min-hash, in tiles of bounded size. Only text within the zones
+of ``shared_zones`` is compared, as no other can be a passage or a source.
 """
 
+import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import groupby, takewhile
+from functools import partial, reduce
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,12 +33,14 @@ from curbcast.llm.compact_windows import (
     pack_window,
     unpack_window,
     verified_passages,
-    within_reach,
 )
 from curbcast.llm.expressions import ids_and_texts
+from curbcast.llm.postings import Postings
+from curbcast.llm.shared_zones import in_zone, passage_shingles, shared_zones
 from curbcast.llm.tables import join_side, keep_only, save, save_narrow
 from curbcast.llm.words import Words, mix, permutations
 from curbcast.operators.joins import task_count
+from curbcast.sources.scratch import scratch_folder, scratch_scope
 
 PASSAGES = (
     "doc_id BIGINT, start_word BIGINT, end_word BIGINT, "
@@ -56,6 +60,9 @@ EXCERPT_SHINGLES = 2**18
 # A tile compares about this many excerpts with as many others.
 TILE_EXCERPTS = 1024
 
+# Tiles are filled in waves, each of which puts about this many copies of the excerpts on disk.
+WAVE_COPIES = 2
+
 # Windows within one range of this many shingles share an excerpt.
 _CELL_SHINGLES = 512
 
@@ -70,18 +77,19 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     one id do not count. Null texts and rows without an id have no passages, and other columns
     are ignored.
     """
-    texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
+    spark, corpus = docs.sparkSession, ids_and_texts(docs).where("doc_id IS NOT NULL")
 
     def find() -> DataFrame:
+        zones = shared_zones(corpus, rule)
+        texts = save(corpus.join(join_side(zones.select("doc_id")), "doc_id", "left_semi"))
         windows = _shared_windows(texts, rule)
-        matches = save(_with_earliest(windows, "window"))
-        aligned = save_narrow(_verify(texts, _stretches(matches, rule), rule))
-        left = _extents(matches.drop("source_window"), rule)
-        left = save_narrow(_uncovered(left, aligned))
-        known = aligned.union(save_narrow(_hidden_repeats(texts, windows, left, aligned, rule)))
-        return known.union(_hidden_variants(texts, windows, left, known, rule))
+        aligned, left = _align_with_earliest(texts, zones, windows, rule)
+        exact = partial(_hidden_repeats, texts, zones, windows, left, aligned, rule)
+        known = aligned.union(keep_only(spark, exact))
+        holders = keep_only(spark, partial(_holders, zones, windows, left, known, rule))
+        return known.union(_hidden_variants(texts, holders, rule))
 
-    return keep_only(docs.sparkSession, find)
+    return keep_only(spark, find)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -110,10 +118,6 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
-def _shingles(texts: pa.Array, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
-    return Words(pc.ascii_lower(texts)).shingles(rule.shingle_words)
-
-
 def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The windows whose min-hash occurs more than once.
 
@@ -135,7 +139,7 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
 def _windows_of(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
     """The rows key, document and packed window, for each hash function. The first has odd keys."""
-    shingles, offsets = _shingles(batch["text"], rule)
+    shingles, offsets = passage_shingles(batch["text"], rule)
     for number, factor in enumerate(permutations(rule.hashes)):
         hashes = shingles * factor
         text, start, centre, stop = compact_windows(hashes, offsets, rule.span)
@@ -154,13 +158,27 @@ def _with_earliest(rows: DataFrame, place: str) -> DataFrame:
     return rows.join(save_narrow(sources), "key").where("source_id < doc_id")
 
 
-def _stretches(matches: DataFrame, rule: PassageRule) -> DataFrame:
+def _align_with_earliest(
+    texts: DataFrame, zones: DataFrame, windows: DataFrame, rule: PassageRule
+) -> tuple[DataFrame, DataFrame]:
+    """The passages that each min-hash's earliest holder yields, and the windows that they leave."""
+    folders = [scratch_folder(texts.sparkSession, label) for label in ("aligned", "left")]
+    with scratch_scope():
+        matches = save(_with_earliest(windows, "window"))
+        aligned = save_narrow(_verify(texts, _stretches(matches, zones, rule), rule), folders[0])
+        left = _extents(matches.drop("source_window"), rule)
+        return aligned, save_narrow(_uncovered(left, aligned), folders[1])
+
+
+def _stretches(matches: DataFrame, zones: DataFrame, rule: PassageRule) -> DataFrame:
     def join_intervals(batches: Batches) -> Batches:
         for batch in arrays.whole_groups(batches, "doc_id"):
             yield overlapping_stretches(batch, rule)
 
     by_document = matches.drop("key").repartition(task_count(matches.sparkSession), "doc_id")
     stretches = by_document.sortWithinPartitions("doc_id").mapInArrow(join_intervals, _STRETCHES)
+    stretches = stretches.join(zones, "doc_id").where(in_zone("borrowed", rule))
+    stretches = stretches.drop("borrowed", "lent")
     return save_narrow(stretches.withColumn("stretch", F.monotonically_increasing_id()))
 
 
@@ -180,7 +198,7 @@ def _with_requests(texts: DataFrame, requests: DataFrame) -> DataFrame:
 def _excerpts(rule: PassageRule, batches: Batches) -> Batches:
     """One row for each request that the texts have, with its shingles as an ``excerpt``."""
     for batch in arrays.text_slices(batches):
-        shingles, offsets = _shingles(batch["text"], rule)
+        shingles, offsets = passage_shingles(batch["text"], rule)
         wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
         text = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths())
         start, stop = (
@@ -234,7 +252,12 @@ def _extents(windows: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _hidden_repeats(
-    texts: DataFrame, windows: DataFrame, left: DataFrame, known: DataFrame, rule: PassageRule
+    texts: DataFrame,
+    zones: DataFrame,
+    windows: DataFrame,
+    left: DataFrame,
+    known: DataFrame,
+    rule: PassageRule,
 ) -> DataFrame:
     """The exact repeats that the known passages do not cover.
 
@@ -259,6 +282,9 @@ def _hidden_repeats(
     suspects = _extents(windows.where("key % 2 != 0"), rule).join(unexplained, "key", "left_semi")
     requests = save_narrow(
         suspects.selectExpr("doc_id", "0L AS request", "start_word AS start", "stop")
+        .join(zones, "doc_id")
+        .where(in_zone("borrowed", rule) | in_zone("lent", rule))
+        .drop("borrowed", "lent")
     )
     schema = "key BIGINT, doc_id BIGINT, start_word BIGINT"
     hashed = save(_with_requests(texts, requests).mapInArrow(subsequences, schema))
@@ -275,56 +301,102 @@ def _hidden_repeats(
     )
 
 
-def _hidden_variants(
-    texts: DataFrame, windows: DataFrame, left: DataFrame, known: DataFrame, rule: PassageRule
+def _holders(
+    zones: DataFrame, windows: DataFrame, left: DataFrame, known: DataFrame, rule: PassageRule
 ) -> DataFrame:
-    """The passages that any earlier holder of a left window's min-hash adds to the known ones.
+    """The excerpts around the left windows' min-hashes that seek a source, or offer to be one.
 
     Holders meet under the ``hub``, the earliest document with their min-hash. The windows of one
     passage mostly have the same hub, so one excerpt serves them all.
     """
-
-    def align(batches: Batches) -> Batches:
-        for batch in arrays.whole_groups(batches, "hub", "tile"):
-            tiles = groupby(batch.to_pylist(), itemgetter("hub", "tile"))
-            if found := [one for _, rows in tiles for one in _tile_passages(rows, rule)]:
-                yield pa.RecordBatch.from_pylist(found)
-
-    seekers = save_narrow(_seekers(left, known, rule))
-    hubs = seekers.groupBy("key", "source_id").agg(F.max("doc_id")).toDF("key", "hub", "last_id")
+    seekers = save_narrow(_seekers(zones, left, known, rule))
+    hubs = (
+        seekers.groupBy("key", F.col("source_id").alias("hub"))
+        .agg(F.max("doc_id").alias("last_id"))
+        .join(seekers.where("may_gain").selectExpr("source_id AS hub").distinct(), "hub")
+    )
     centre, margin = F.shiftright("window", 32), 2 * rule.span
-    holders = save_narrow(
+    return (
         windows.join(join_side(hubs), "key")
         .where("doc_id <= last_id")
         .join(seekers, ["key", "doc_id", "window"], "left")
+        .repartition("doc_id")
         .groupBy("hub", "doc_id", F.floor(centre / _CELL_SHINGLES).alias("cell"))
         .agg(
             F.greatest(F.min(centre) - margin, F.lit(0)).alias("start"),
             (F.max(centre) + margin).alias("stop"),
-            F.expr("collect_list(array(key, window, int(spans IS NOT NULL))) AS windows"),
+            F.sort_array(F.collect_list(F.array("key", centre))).alias("centres"),
+            F.expr("collect_list(IF(spans IS NOT NULL, array(key, window), NULL)) AS windows"),
             F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"),
-            (F.count("spans") > 0).alias("seeks"),
+            (F.count_if("may_gain") > 0).alias("seeks"),
         )
+        .join(zones.select("doc_id", "lent"), "doc_id")
+        .withColumn("offers", in_zone("lent", rule))
+        .where("seeks OR offers")
+        .drop("cell", "lent")
         .withColumn("request", F.monotonically_increasing_id())
     )
+
+
+def _seekers_and_sources(texts: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each holder's excerpt, once for each of its roles. Of equal sources, the earliest stays."""
     excerpts = _with_requests(texts, holders).mapInArrow(partial(_excerpts, rule), _EXCERPTS)
-    blocks = holders.groupBy("hub").agg(F.ceil(F.count("*") / TILE_EXCERPTS).alias("blocks"))
-    # Tile i * blocks + j has the seekers of block i and the holders of block j.
-    tiles = """explode(array_union(
-        transform(sequence(0, blocks - 1), other -> other * blocks + block),
-        IF(seeks, sequence(block * blocks, (block + 1) * blocks - 1), array())))"""
-    found = (
-        holders.join(join_side(blocks), "hub")
-        .join(excerpts.select("request", "excerpt"), "request")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", "cell"), "blocks"))
-        .withColumn("tile", F.expr(tiles))
-        .withColumn("seeks", F.expr("seeks AND tile DIV blocks = block"))
-        .withColumn("offers", F.expr("tile % blocks = block"))
-        .drop("request", "stop", "cell", "block", "blocks")
-        .repartition(task_count(texts.sparkSession), "hub", "tile")
-        .sortWithinPartitions("hub", "tile", "doc_id", "start")
-        .mapInArrow(align, PASSAGES)
+    roles = F.expr("explode(array_compact(array(IF(seeks, true, NULL), IF(offers, false, NULL))))")
+    seeks = F.col("seeks")
+    needed = {
+        "seeker_id": F.when(seeks, F.col("doc_id")),
+        "windows": F.when(seeks, F.col("windows")),
+        "spans": F.when(seeks, F.col("spans")),
+        "centres": F.when(~seeks, F.col("centres")),
+    }
+    return (
+        holders.join(excerpts.select("request", "excerpt"), "request")
+        .withColumn("seeks", roles)
+        .withColumns(needed)
+        .groupBy("hub", "seeks", "start", "excerpt", *needed)
+        .agg(F.min("doc_id").alias("doc_id"))
+        .drop("seeker_id")
+    )
+
+
+def _hidden_variants(texts: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:
+    """The passages that any earlier holder of a left window's min-hash adds to the known ones."""
+
+    def align(batches: Batches) -> Batches:
+        for batch in arrays.whole_groups(batches, "hub", "tile"):
+            tiles = groupby(batch.to_pylist(), itemgetter("hub", "tile"))
+            if found := [one for _, rows in tiles for one in _tile_passages(rows, rule)]:
+                yield pa.RecordBatch.from_pylist(found)
+
+    excerpts = save(_seekers_and_sources(texts, holders, rule))
+    grids = join_side(
+        excerpts.groupBy("hub")
+        .agg(F.count_if("seeks").alias("seekers"), F.count_if(~F.col("seeks")).alias("sources"))
+        .where("seekers > 0 AND sources > 0")
+        .withColumn("height", F.ceil(F.col("seekers") / TILE_EXCERPTS))
+        .withColumn("width", F.ceil(F.col("sources") / TILE_EXCERPTS))
+    )
+    copies = F.expr("sum(seekers * width + sources * height) / sum(seekers + sources)")
+    waves = math.ceil((grids.agg(copies).first()[0] or 1) / WAVE_COPIES)
+    # Tile i * width + j has the seekers of block i and the sources of block j.
+    tiles = """explode(IF(seeks,
+        sequence(block * width, (block + 1) * width - 1),
+        sequence(block, height * width - 1, width)))"""
+    placed = (
+        excerpts.join(grids, "hub")
+        .withColumn("block", F.expr("pmod(xxhash64(doc_id, start), IF(seeks, height, width))"))
+        .select(*excerpts.columns, F.expr(tiles).alias("tile"))
     )
+
+    def wave(number: int) -> DataFrame:
+        return save_narrow(
+            placed.where(F.pmod(F.xxhash64("hub", "tile"), F.lit(waves)) == number)
+            .repartition(task_count(texts.sparkSession), "hub", "tile")
+            .sortWithinPartitions("hub", "tile", "doc_id", "start")
+            .mapInArrow(align, PASSAGES)
+        )
+
+    found = reduce(DataFrame.union, map(wave, range(waves)))
     # Many windows lead to the same passage, or to parts of it.
     order = "start_word", F.desc("end_word"), "source_id", "source_start_word", "similarity"
     before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -332,8 +404,24 @@ def _hidden_variants(
     return found.where("end_word > reach").drop("reach")
 
 
-def _seekers(left: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows that may still lie in a passage, with the known ``spans`` that touch them."""
+def _seekers(zones: DataFrame, left: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """The windows that may still lie in a passage, with the known ``spans`` that touch them.
+
+    A window ``may_gain`` if one of its words lies in a borrowed zone and in none of the spans.
+    """
+    spans = known.groupBy("doc_id").agg(F.expr("collect_set(array(start_word, end_word)) AS spans"))
+    # A gap opens at the start of a zone or the end of a span, and lasts until the next span.
+    gaps = """flatten(transform(borrowed, z -> transform(
+        filter(array_union(transform(spans, s -> s[1]), array(z[0])),
+            w -> z[0] <= w AND w < z[1] AND NOT exists(spans, s -> s[0] <= w AND w < s[1])),
+        w -> array(w, least(z[1], array_min(transform(spans, s -> IF(s[0] > w, s[0], NULL))))))))"""
+    unfinished = save_narrow(
+        zones.where("size(borrowed) > 0")
+        .join(spans, "doc_id", "left")
+        .withColumn("spans", F.expr("ifnull(spans, array())"))
+        .selectExpr("doc_id", "spans", f"{gaps} AS gaps")
+    ).where("size(gaps) > 0")
+    left = left.join(unfinished, "doc_id", "left_semi")
     if rule.min_hashes > 1:
         # Hashes agree on a subsequence only if it starts in the interval of each one's window.
         in_order = Window.partitionBy("doc_id").orderBy("start_word")
@@ -341,58 +429,49 @@ def _seekers(left: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:
         earlier = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         overlaps = (earlier >= F.col("start_word")) | (F.lead("start_word").over(in_order) <= last)
         left = left.withColumn("overlapping", overlaps).where("overlapping")
-    spans = known.groupBy("doc_id").agg(F.expr("collect_set(array(start_word, end_word)) AS spans"))
-    near = F.expr("filter(ifnull(spans, array()), s -> s[0] < end_word AND start_word < s[1])")
+    touches = "s -> s[0] < end_word AND start_word < s[1]"
     return (
-        left.join(spans, "doc_id", "left")
-        .withColumn("spans", near)
+        left.join(unfinished, "doc_id")
         .where("NOT exists(spans, s -> s[0] <= start_word AND end_word <= s[1])")
-        .select("key", "doc_id", "window", "source_id", "spans")
+        .withColumn("spans", F.expr(f"filter(spans, {touches})"))
+        .withColumn("may_gain", F.expr(f"exists(gaps, {touches})"))
+        .select("key", "doc_id", "window", "source_id", "spans", "may_gain")
     )
 
 
-def _tile_passages(rows: Iterator[dict], rule: PassageRule) -> Iterator[dict]:
-    """Align a tile's seekers, in the order of documents, with the distinct earlier excerpts."""
-    sources, seen = {}, set()
-    for _, of_document in groupby(rows, itemgetter("doc_id")):
-        of_document = list(of_document)
-        for row in of_document:
-            row["shingles"] = np.frombuffer(row["excerpt"], np.uint32)
-            row["centres"] = tuple(sorted((key, window >> 32) for key, window, _ in row["windows"]))
-            if row["seeks"] and sources:
-                yield from _covering_passages(row, sources.values(), seen, rule)
-        for row in of_document:
-            if row["offers"] and row["excerpt"]:
-                row["sorted"] = np.sort(row["shingles"])
-                sources.setdefault((row["excerpt"], row["centres"]), row)
-                seen.update(row["shingles"].tolist())
+def _tile_passages(rows: Iterable[dict], rule: PassageRule) -> Iterator[dict]:
+    """Align a tile's seekers with its earlier sources. Rows come in the order of documents."""
+    rows = [row | {"shingles": np.frombuffer(row["excerpt"], np.uint32)} for row in rows]
+    if not (sources := [row for row in rows if not row["seeks"]]):
+        return
+    postings = Postings([row["shingles"] for row in sources], rule)
+    ids = [row["doc_id"] for row in sources]
+    for row in rows:
+        if row["seeks"] and (earlier := bisect_left(ids, row["doc_id"])):
+            yield from _covering_passages(row, sources[:earlier], postings, rule)
 
 
 def _covering_passages(
-    row: dict, sources: Iterable[dict], seen: set[int], rule: PassageRule
+    row: dict, sources: list[dict], postings: Postings, rule: PassageRule
 ) -> Iterator[dict]:
     """Passages over the uncovered words of an excerpt's seeking windows.
 
     A source with one of their min-hashes is passed over only if it has too few of the shingles to
-    cover a word that is still wanted. ``seen`` has the shingles of all sources.
+    cover a word that is still wanted.
     """
     own, base, centres = row["shingles"], row["start"], defaultdict(list)
     wanted = np.zeros(len(own) + rule.shingle_words - 1, bool)
-    for key, window, seeks in row["windows"]:
-        if seeks:
-            centre, first, last = (place - base for place in unpack_window(window))
-            centres[key].append(centre)
-            wanted[first : last + rule.min_words] = True
+    for key, window in row["windows"]:
+        centre, first, last = (place - base for place in unpack_window(window))
+        centres[key].append(centre)
+        wanted[first : last + rule.min_words] = True
     for start, stop in row["spans"]:
         wanted[max(start - base, 0) : stop - base] = False
-    wanted &= within_reach(np.fromiter(map(seen.__contains__, own.tolist()), bool), rule)
-    for source in takewhile(lambda _: wanted.any(), sources):
-        seeds = sorted((at, other) for key, other in source["centres"] for at in centres[key])
-        if not seeds:
-            continue
-        held = source["sorted"].take(source["sorted"].searchsorted(own), mode="clip") == own
-        if not (wanted & within_reach(held, rule)).any():
-            continue
+    for number in postings.possible_sources(own, chain(*centres.values()), wanted, len(sources)):
+        source = sources[number]
+        seeds = sorted(
+            (at, other - source["start"]) for key, other in source["centres"] for at in centres[key]
+        )
         for start, stop, at, similarity in verified_passages(own, source["shingles"], seeds, rule):
             end = stop + rule.shingle_words - 1
             if wanted[start:end].any():

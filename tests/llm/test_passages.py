@@ -92,6 +92,42 @@ def test_edited_passages_behind_decoys_equal_those_of_all_pairs(spark, monkeypat
     assert covered == expected
 
 
+def test_a_common_notice_is_not_copied_into_tiles(spark, monkeypatch):
+    # Made up for the test: a notice too short to be a passage, then edited passages behind decoys.
+    parts, expected = [prose(100, 30)] * 200, {}
+    for seed in range(6):
+        passage = prose(seed, 80)
+        parts += [passage[:42], passage[38:], passage, edited(passage, [40])]
+        expected[len(parts) - 1] = set(range(60, 140))
+    fillers = [[f"filler{doc_id}x{n}" for n in range(120)] for doc_id in range(len(parts))]
+    texts = [filler[:60] + part + filler[60:] for part, filler in zip(parts, fillers)]
+    tiled, align = spark.sparkContext.accumulator(0), passages._tile_passages
+
+    def counted(rows, rule):
+        rows = list(rows)
+        tiled.add(len(rows))
+        return align(rows, rule)
+
+    monkeypatch.setattr(passages, "_tile_passages", counted)
+    monkeypatch.setattr(passages, "TILE_EXCERPTS", 8)
+    monkeypatch.setattr(passages, "WAVE_COPIES", 0.5, raising=False)
+    covered = defaultdict(set)
+    for row in repeated_passages(documents(spark, texts)).collect():
+        covered[row.doc_id].update(range(row.start_word, row.end_word))
+    assert covered == expected
+    assert 0 < tiled.value < len(texts)
+
+
+def test_a_hidden_source_is_found_far_into_its_document(spark):
+    # Made up for the test: two partial quotes precede each true source.
+    parts = []
+    for passage in (prose(seed, 80) for seed in range(6)):
+        parts += [passage[:42], passage[38:], passage, edited(passage, [40])]
+    texts = [[f"filler{at}x{n}" for n in range(300)] + part for at, part in enumerate(parts)]
+    found = tuples(repeated_passages(documents(spark, texts)))
+    assert found == [(own, 300, 380, own - 1, 300, 71 / 81) for own in range(3, 24, 4)]
+
+
 def test_a_passage_that_many_share_stays_only_in_the_first(spark):
     common, book = prose(0, 80), prose(1, 100_000)
     texts = [[*prose(n, 19), f"in{n}", *common, f"out{n}", *prose(-n, 19)] for n in range(2, 202)]
