@@ -27,6 +27,9 @@ from curbcast.sources.scratch import enable_checkpoints
 POOLED_PARAMS = TreeParams(n_estimators=8, learning_rate=0.5, max_depth=5, min_child_weight=20.0)
 BINS = 24
 
+# MLlib caches each partition's rows as objects, and a task reads them for every level of a tree.
+TASK_ROWS = 250_000
+
 _INPUTS = {name: f"_{name}_bin" for name in MODEL_FEATURES}
 _IS_BINNED = {"ml_attr": {"type": "nominal", "num_vals": BINS}}
 
@@ -34,9 +37,15 @@ _IS_BINNED = {"ml_attr": {"type": "nominal", "num_vals": BINS}}
 def fit_pooled(
     rows: DataFrame, params: TreeParams = POOLED_PARAMS, seed: int = SEED
 ) -> PipelineModel:
-    """Fit on causal feature rows. The region is no input, and MLlib has no leaf penalties."""
+    """Fit on causal feature rows. The region is no input, and MLlib has no leaf penalties.
+
+    The rows are counted first, to give each task a bounded share, and should be stored.
+    """
     inputs = list(_INPUTS.values())
     examples = _with_inputs(rows).select(*inputs, _departure(PICKUPS).alias("_target"))
+    if (tasks := math.ceil(rows.count() / TASK_ROWS)) > 1:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        examples = examples.repartition(cores * math.ceil(tasks / cores))
     booster = GBTRegressor(
         featuresCol="_features",
         labelCol="_target",

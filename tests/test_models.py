@@ -5,10 +5,13 @@ from datetime import timedelta
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from curbcast.columns import HOUR, HOURLY_PICKUPS, PREDICTION, REGION, TIME
+from curbcast.columns import HOUR, HOURLY_PICKUPS, PICKUPS, PREDICTION, REGION, TIME
+from curbcast.operators import pooled
 from curbcast.operators.boosting import fit_trees
+from curbcast.operators.features import MODEL_FEATURES
 from curbcast.operators.models import apply_models
 from curbcast.operators.seasonal import HOURLY, fit_seasonal, seasonal_value
 from curbcast.operators.series import Series
@@ -227,3 +230,18 @@ def test_the_linear_baseline_solves_its_least_squares_problem(spark, request, da
             expected = [*weights, trains.sum(), len(errors), mape]
             np.testing.assert_allclose(np.array(found.pop(region), float), expected, 1e-12, 1e-8)
     assert not found
+
+
+def test_the_pooled_fit_deals_all_rows_out_in_bounded_shares(spark, monkeypatch):
+    values = [(F.col("id") % (n + 2)).alias(name) for n, name in enumerate(MODEL_FEATURES)]
+    rows = spark.range(0, 2000, 1, 1).select(*values, (F.col("id") % 13).alias(PICKUPS))
+    shares, fit = [], GBTRegressor.fit
+
+    def measured(booster, examples):
+        shares.extend(n for _, n in examples.groupBy(F.spark_partition_id()).count().collect())
+        return fit(booster, examples)
+
+    monkeypatch.setattr(GBTRegressor, "fit", measured)
+    monkeypatch.setattr(pooled, "TASK_ROWS", 150, raising=False)
+    pooled.fit_pooled(rows, TreeParams(n_estimators=1, max_depth=1))
+    assert sum(shares) == 2000 and max(shares) <= 150
