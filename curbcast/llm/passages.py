@@ -10,12 +10,15 @@ earliest use of a min-hash may be a chance one, though, and hide the true source
 that no passage explains are compared in full, which finds every exact repeat, and those still left
 go on to all earlier holders of their min-hash, in tiles of bounded size. Only text within the zones
 of ``shared_zones`` is compared, as no other can be a passage or a source.
+
+Excerpts overlap, and where much is shared they add up to several times the corpus. So they are cut
+and compared in waves, of which only one is on disk at a time.
 """
 
 import math
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from itertools import chain, groupby
 from operator import itemgetter
@@ -36,7 +39,7 @@ from curbcast.llm.compact_windows import (
 )
 from curbcast.llm.expressions import ids_and_texts
 from curbcast.llm.postings import Postings
-from curbcast.llm.shared_zones import in_zone, passage_shingles, shared_zones
+from curbcast.llm.shared_zones import in_zone, passage_shingles, shared_zones, text_bytes
 from curbcast.llm.tables import join_side, keep_only, save, save_narrow
 from curbcast.llm.words import Words, mix, permutations
 from curbcast.operators.joins import task_count
@@ -63,6 +66,11 @@ TILE_EXCERPTS = 1024
 # Tiles are filled in waves, each of which puts about this many copies of the excerpts on disk.
 WAVE_COPIES = 2
 
+# A wave has room for one shingle of excerpts, which takes about 16 bytes of disk on its way, per
+# this many bytes of the corpus. However small that is, it has room for about a gigabyte.
+BYTES_PER_WAVE_SHINGLE = 64
+LEAST_WAVE_SHINGLES = 2**26
+
 # Windows within one range of this many shingles share an excerpt.
 _CELL_SHINGLES = 512
 
@@ -80,14 +88,16 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     spark, corpus = docs.sparkSession, ids_and_texts(docs).where("doc_id IS NOT NULL")
 
     def find() -> DataFrame:
-        zones = shared_zones(corpus, rule)
+        size = text_bytes(corpus)
+        room = max(size // BYTES_PER_WAVE_SHINGLE, LEAST_WAVE_SHINGLES)
+        zones = shared_zones(corpus, rule, size)
         texts = save(corpus.join(join_side(zones.select("doc_id")), "doc_id", "left_semi"))
         windows = _shared_windows(texts, rule)
-        aligned, left = _align_with_earliest(texts, zones, windows, rule)
-        exact = partial(_hidden_repeats, texts, zones, windows, left, aligned, rule)
+        aligned, left = _align_with_earliest(texts, zones, windows, rule, room)
+        exact = partial(_hidden_repeats, texts, zones, windows, left, aligned, rule, room)
         known = aligned.union(keep_only(spark, exact))
         holders = keep_only(spark, partial(_holders, zones, windows, left, known, rule))
-        return known.union(_hidden_variants(texts, holders, rule))
+        return known.union(_hidden_variants(texts, holders, rule, room))
 
     return keep_only(spark, find)
 
@@ -158,14 +168,30 @@ def _with_earliest(rows: DataFrame, place: str) -> DataFrame:
     return rows.join(save_narrow(sources), "key").where("source_id < doc_id")
 
 
+def _in_waves(
+    requests: DataFrame, key: str, room: int, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run a step on saved requests, about ``room`` shingles at a time, and save what it yields.
+
+    Requests with one ``key`` are in the same wave. A wave's other tables go before the next starts.
+    """
+    shingles = requests.agg(F.sum(F.col("stop") - F.col("start"))).first()[0] or 1
+    waves = math.ceil(shingles / room)
+    wave = F.pmod(F.xxhash64(key), F.lit(waves))
+    steps = (partial(step, requests.where(wave == number)) for number in range(waves))
+    return reduce(DataFrame.union, (keep_only(requests.sparkSession, one) for one in steps))
+
+
 def _align_with_earliest(
-    texts: DataFrame, zones: DataFrame, windows: DataFrame, rule: PassageRule
+    texts: DataFrame, zones: DataFrame, windows: DataFrame, rule: PassageRule, room: int
 ) -> tuple[DataFrame, DataFrame]:
     """The passages that each min-hash's earliest holder yields, and the windows that they leave."""
     folders = [scratch_folder(texts.sparkSession, label) for label in ("aligned", "left")]
     with scratch_scope():
         matches = save(_with_earliest(windows, "window"))
-        aligned = save_narrow(_verify(texts, _stretches(matches, zones, rule), rule), folders[0])
+        stretches, verify = _stretches(matches, zones, rule), partial(_verify, texts, rule=rule)
+        # A stretch takes an excerpt of its source too.
+        aligned = save(_in_waves(stretches, "source_id", room // 2, verify), folders[0])
         left = _extents(matches.drop("source_window"), rule)
         return aligned, save_narrow(_uncovered(left, aligned), folders[1])
 
@@ -258,6 +284,7 @@ def _hidden_repeats(
     left: DataFrame,
     known: DataFrame,
     rule: PassageRule,
+    room: int,
 ) -> DataFrame:
     """The exact repeats that the known passages do not cover.
 
@@ -278,22 +305,24 @@ def _hidden_repeats(
                 }
             )
 
+    def uncovered_repeats(requests: DataFrame) -> DataFrame:
+        schema = "key BIGINT, doc_id BIGINT, start_word BIGINT"
+        hashed = save(_with_requests(texts, requests).mapInArrow(subsequences, schema))
+        repeats = _with_earliest(hashed, "start_word")
+        return _uncovered(repeats.withColumn("end_word", start + rule.min_words), known)
+
+    start = F.col("start_word")
     unexplained = save_narrow(left.where("key % 2 != 0").select("key").distinct())
     suspects = _extents(windows.where("key % 2 != 0"), rule).join(unexplained, "key", "left_semi")
     requests = save_narrow(
-        suspects.selectExpr("doc_id", "0L AS request", "start_word AS start", "stop")
+        suspects.selectExpr("key", "doc_id", "0L AS request", "start_word AS start", "stop")
         .join(zones, "doc_id")
         .where(in_zone("borrowed", rule) | in_zone("lent", rule))
         .drop("borrowed", "lent")
     )
-    schema = "key BIGINT, doc_id BIGINT, start_word BIGINT"
-    hashed = save(_with_requests(texts, requests).mapInArrow(subsequences, schema))
-    start = F.col("start_word")
-    repeats = _with_earliest(hashed, "start_word").withColumn("end_word", start + rule.min_words)
-
     run = start - F.dense_rank().over(Window.partitionBy("doc_id").orderBy(start))
     return (
-        _uncovered(repeats, known)
+        _in_waves(requests, "key", room, uncovered_repeats)
         .withColumns({"run": run, "shift": F.col("source_start_word") - start})
         .groupBy("doc_id", "source_id", "shift", "run")
         .agg(F.min("start_word").alias("first"), F.max("end_word").alias("end"))
@@ -359,9 +388,19 @@ def _seekers_and_sources(texts: DataFrame, holders: DataFrame, rule: PassageRule
     )
 
 
-def _hidden_variants(texts: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:
+def _hidden_variants(
+    texts: DataFrame, holders: DataFrame, rule: PassageRule, room: int
+) -> DataFrame:
     """The passages that any earlier holder of a left window's min-hash adds to the known ones."""
+    found = _in_waves(holders, "hub", room, partial(_align_in_tiles, texts, rule=rule))
+    # Many windows lead to the same passage, or to parts of it.
+    order = "start_word", F.desc("end_word"), "source_id", "source_start_word", "similarity"
+    before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    found = found.withColumn("reach", F.zeroifnull(F.max("end_word").over(before)))
+    return found.where("end_word > reach").drop("reach")
+
 
+def _align_in_tiles(texts: DataFrame, holders: DataFrame, rule: PassageRule) -> DataFrame:
     def align(batches: Batches) -> Batches:
         for batch in arrays.whole_groups(batches, "hub", "tile"):
             tiles = groupby(batch.to_pylist(), itemgetter("hub", "tile"))
@@ -396,12 +435,7 @@ def _hidden_variants(texts: DataFrame, holders: DataFrame, rule: PassageRule) ->
             .mapInArrow(align, PASSAGES)
         )
 
-    found = reduce(DataFrame.union, map(wave, range(waves)))
-    # Many windows lead to the same passage, or to parts of it.
-    order = "start_word", F.desc("end_word"), "source_id", "source_start_word", "similarity"
-    before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    found = found.withColumn("reach", F.zeroifnull(F.max("end_word").over(before)))
-    return found.where("end_word > reach").drop("reach")
+    return reduce(DataFrame.union, map(wave, range(waves)))
 
 
 def _seekers(zones: DataFrame, left: DataFrame, known: DataFrame, rule: PassageRule) -> DataFrame:

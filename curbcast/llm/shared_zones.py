@@ -11,6 +11,7 @@ documents. They travel in bundles, as a row for each would take many times the s
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,14 +42,18 @@ def passage_shingles(texts: pa.Array, rule: PassageRule) -> tuple[np.ndarray, np
     return Words(pc.ascii_lower(texts)).shingles(rule.shingle_words)
 
 
-def shared_zones(texts: DataFrame, rule: PassageRule) -> DataFrame:
+def text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def shared_zones(texts: DataFrame, rule: PassageRule, size: int | None = None) -> DataFrame:
     """One row for each document with a zone. A zone is a start word and an end word.
 
     Every passage lies in a ``borrowed`` zone of its document, and its source in a ``lent`` one.
+    ``size`` is the ``text_bytes`` of the texts, if known.
     """
     spark = texts.sparkSession
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // (2 * BUCKET_BYTES) + 1
+    buckets = (size or text_bytes(texts)) // (2 * BUCKET_BYTES) + 1
     tasks = max(task_count(spark), buckets // _BUCKETS_PER_TASK)
 
     def by_bucket(bundles: DataFrame) -> GroupedData:
@@ -100,14 +105,14 @@ def _post(
 
 def _shared(rows: pa.Table, buckets: int) -> pa.Table:
     """The marks of a bucket's shingles that several documents have, bundled by document."""
-    ids, hashes = _unbundled(rows, "ids", np.int64), _unbundled(rows, "hashes", np.uint32)
+    ids, hashes = _unbundled_ids(rows), _unbundled(rows, "hashes", np.uint32)
     marks = _unbundled(rows, "marks", np.uint32) | _other_holders(hashes, ids)
     kept = np.flatnonzero(marks & 3)
     return pa.table(_bundles(mix(ids[kept]) % buckets, ids=ids[kept], marks=marks[kept]))
 
 
 def _zones(rows: pa.Table, rule: PassageRule) -> pa.Table:
-    ids, marks = _unbundled(rows, "ids", np.int64), _unbundled(rows, "marks", np.uint32)
+    ids, marks = _unbundled_ids(rows), _unbundled(rows, "marks", np.uint32)
     order = _order_of(marks)
     order = order[_order_of(pc.dictionary_encode(ids).indices.to_numpy()[order])]
     ids, marks, found = ids[order], marks[order].astype(np.int64), []
@@ -166,13 +171,33 @@ def _order_of(values: np.ndarray) -> np.ndarray:
     return packed.view(np.int64) & 0xFFFFFFFF
 
 
-def _bundles(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each bucket, with its part of each column as a binary value."""
+def _bundles(bucket: np.ndarray, ids: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket, with its part of each column as a binary value.
+
+    The more buckets a corpus has, the less often an id repeats in a bundle. So that bundles still
+    compress, ids are given as steps, and the first bytes of all numbers precede the second ones.
+    """
     order = _order_of(bucket)
-    runs = arrays.run_offsets(arrays.changes(bucket[order]))
-    parts = {name: arrays.as_binaries(values[order], runs) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[runs[:-1]]].astype(np.int64)} | parts)
+    opens, ids = arrays.changes(bucket[order]), ids[order]
+    runs = list(pairwise(arrays.run_offsets(opens).tolist()))
+
+    def by_byte(values: np.ndarray) -> pa.Array:
+        planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+        return pa.array([planes[:, start:stop].tobytes() for start, stop in runs], pa.binary())
+
+    steps = by_byte(np.where(opens, ids, np.diff(ids, prepend=0)))
+    parts = {name: by_byte(values[order]) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[opens]].astype(np.int64), "ids": steps} | parts)
 
 
 def _unbundled(rows: pa.Table, name: str, kind: type) -> np.ndarray:
-    return arrays.flat_bytes(rows[name].combine_chunks())[0].view(kind)
+    data, bounds = arrays.flat_bytes(rows[name].combine_chunks())
+    width, runs = np.dtype(kind).itemsize, pairwise(bounds.tolist())
+    planes = np.concatenate([data[start:stop].reshape(width, -1) for start, stop in runs], axis=1)
+    return np.stack(planes, axis=1).view(kind).ravel()
+
+
+def _unbundled_ids(rows: pa.Table) -> np.ndarray:
+    steps, sizes = _unbundled(rows, "ids", np.int64), pc.binary_length(rows["ids"]).to_numpy() // 8
+    sums, heads = steps.cumsum(), arrays.offsets_of(sizes)[:-1]
+    return sums - (sums[heads] - steps[heads]).repeat(sizes)

@@ -118,6 +118,29 @@ def test_a_common_notice_is_not_copied_into_tiles(spark, monkeypatch):
     assert 0 < tiled.value < len(texts)
 
 
+def test_excerpts_are_cut_in_bounded_waves_that_lose_no_passage(spark, monkeypatch):
+    # Made up for the test: two partial quotes precede each source, its variant and its copy.
+    parts, expected = [], {}
+    for passage in (prose(seed, 80) for seed in range(30)):
+        parts += [passage[:42], passage[38:], passage, edited(passage, [40]), passage]
+        expected |= dict.fromkeys([len(parts) - 2, len(parts) - 1], set(range(60, 140)))
+    fillers = [[f"filler{doc_id}x{n}" for n in range(120)] for doc_id in range(len(parts))]
+    texts = [filler[:60] + part + filler[60:] for part, filler in zip(parts, fillers)]
+    room, sizes, cut = 30_000, [], passages._with_requests
+
+    def measured(texts, requests):
+        sizes.append(requests.selectExpr("ifnull(sum(stop - start), 0)").first()[0])
+        return cut(texts, requests)
+
+    monkeypatch.setattr(passages, "_with_requests", measured)
+    monkeypatch.setattr(passages, "LEAST_WAVE_SHINGLES", room, raising=False)
+    covered = defaultdict(set)
+    for row in repeated_passages(documents(spark, texts)).collect():
+        covered[row.doc_id].update(range(row.start_word, row.end_word))
+    assert covered == expected
+    assert max(sizes) < 1.5 * room
+
+
 def test_a_hidden_source_is_found_far_into_its_document(spark):
     # Made up for the test: two partial quotes precede each true source.
     parts = []

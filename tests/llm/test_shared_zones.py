@@ -1,3 +1,6 @@
+import numpy as np
+import pyarrow as pa
+
 from curbcast.llm import shared_zones as zoning
 from curbcast.llm.compact_windows import PassageRule
 from curbcast.llm.expressions import ids_and_texts
@@ -14,3 +17,17 @@ def test_zones_hold_passages_and_their_sources_but_no_short_phrases(spark, monke
     whole = [[1, 101]]
     expected = {0: ([], whole), 23: (whole, [])} | dict.fromkeys(range(3, 23), (whole, whole))
     assert {row.doc_id: (row.borrowed, row.lent) for row in zones} == expected
+
+
+def test_bundles_stay_small_when_a_corpus_has_many_buckets():
+    random = np.random.default_rng(0)
+    ids, marks = np.arange(2**40, 2**40 + 500).repeat(300), np.tile(np.arange(300) << 2, 500)
+    hashes, bucket = random.integers([2**32, 1000], size=(len(ids), 2)).astype(np.uint32).T
+    bundles = zoning._bundles(bucket, ids=ids, marks=marks.astype(np.uint32), hashes=hashes)
+    rows = (row["ids"] + row["marks"] + row["hashes"] for row in bundles.to_pylist())
+    assert sum(len(pa.compress(row, "lz4_raw")) for row in rows) < 8 * len(ids)
+
+
+def test_any_ids_come_back_from_their_bundles():
+    ids, bucket = np.array([2**63 - 1, -(2**63), 5, 5, -1, 0]), np.array([0, 0, 0, 3, 3, 7])
+    assert list(zoning._unbundled_ids(pa.table(zoning._bundles(bucket, ids=ids)))) == list(ids)
