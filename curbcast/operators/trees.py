@@ -5,6 +5,9 @@ first; a split sends a row left if its feature is strictly below the threshold.
 between two steps, a model's trees may be packed into one binary value.
 """
 
+from functools import reduce
+from operator import ior
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +19,15 @@ from curbcast.columns import REGION
 # Rows times trees that are walked at once; small enough to stay in the processor's cache.
 _WALKS_AT_ONCE = 16_000
 
+# A tree this deep has one bit of an integer for each place where a leaf may be.
+_TABLE_DEPTH = 6
+_PLACES = 2**_TABLE_DEPTH
+
+# The most thresholds times trees that are put in tables, and the most thresholds per row for which
+# that pays.
+_TABLE_CELLS = 2**22
+_THRESHOLDS_PER_ROW = 4
+
 
 class Forest:
     """The trees of a batch of model rows as flat arrays, so that all are walked in step."""
@@ -57,6 +69,44 @@ class Forest:
             at = children[at + at + ~goes_left]
         return self._values[at]
 
+    def looked_up_sums(self, matrix: np.ndarray) -> np.ndarray | None:
+        """Each row's sum of leaf values without a walk, or None if walking is better.
+
+        A split that sends a row right rules out the leaves on its left, and the first that remains
+        is the row's (Lucchese et al., SIGIR 2015). Per feature, a table has the leaves of every
+        tree that are ruled out between one threshold and the next.
+        """
+        if not 0 < self._depth <= _TABLE_DEPTH or len(matrix) < 2 * _PLACES:
+            return None
+        count, level, splits, left_bits = len(self.roots), self.roots, [], []
+        firsts = places = np.arange(count) * _PLACES
+        values = np.zeros(count * _PLACES)
+        for depth in range(self._depth + 1):
+            values[places], is_split = self._values[level], self._children[level, 0] != level
+            level, places, half = level[is_split], places[is_split], _PLACES >> depth + 1
+            splits.append((level, places // _PLACES))
+            left_bits.append(np.uint64(2**half - 1) << (places % _PLACES).astype(np.uint64))
+            level, places = self._children[level].ravel(), (places[:, None] + [0, half]).ravel()
+        (nodes, trees), left_bits = np.hstack(splits), np.concatenate(left_bits)
+
+        uses = [self._columns[nodes] == column for column in range(len(self.features))]
+        cuts = [np.unique(self._thresholds[nodes[own]], return_inverse=True) for own in uses]
+        size = sum(len(edges) for edges, _ in cuts)
+        if size * count > _TABLE_CELLS or size > _THRESHOLDS_PER_ROW * len(matrix):
+            return None
+        tables = []
+        for own, (edges, ranks), column in zip(uses, cuts, matrix.T):
+            table = np.zeros((len(edges) + 1, count), np.uint64)
+            np.bitwise_or.at(table.ravel(), (ranks + 1) * count + trees[own], left_bits[own])
+            tables.append((np.bitwise_or.accumulate(table), edges.searchsorted(column, "right")))
+
+        sums, step = np.empty(len(matrix)), _WALKS_AT_ONCE // count + 1
+        for rows in (slice(start, start + step) for start in range(0, len(matrix), step)):
+            ruled_out = reduce(ior, (table.take(bins[rows], axis=0) for table, bins in tables))
+            leaves = firsts - 1 + np.bitwise_count(ruled_out ^ ruled_out + 1)
+            sums[rows] = values.take(leaves).sum(axis=1)
+        return sums
+
     def matrix(self, columns, row_count: int) -> np.ndarray:
         """The features that the trees use, from anything that gives columns by name."""
         matrix = np.empty((row_count, len(self.features)))
@@ -92,6 +142,8 @@ def tree_prediction(model: pa.Table, rows: pa.Table) -> np.ndarray:
     """One model's prediction for each row, neither clipped nor made whole."""
     forest = Forest(model)
     matrix = forest.matrix(rows, rows.num_rows)
+    if (sums := forest.looked_up_sums(matrix)) is not None:
+        return forest.base_scores[0] + sums
     pieces = 1 + rows.num_rows * len(forest.roots) // _WALKS_AT_ONCE
     sums = [
         forest.leaf_values(matrix, piece[:, None]).sum(axis=1)
