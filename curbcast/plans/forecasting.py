@@ -1,6 +1,7 @@
 """True forecasts of the next quarter hour, learned from causal features."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ def forecast_test_rows(rows: DataFrame, hybrid: Hybrid, models: str) -> DataFram
     sizes = split_sizes(rows).where(has_enough).withColumnRenamed("train_rows", "row_count")
     settings = sizes.withColumns(UNTUNED.columns())
     store = ModelStore(rows.sparkSession, models)
-    store.replace(hybrid.fit(in_split(rows, TRAIN), settings))
-    return hybrid.predict(in_split(rows, TEST), store.pairs())
+    store.replace(replace(hybrid, packed=True).fit(in_split(rows, TRAIN), settings))
+    return hybrid.predict(in_split(rows, TEST), store.pairs(as_stored=True))
 
 
 def forecast_causal_hybrid(

@@ -1,12 +1,14 @@
 """Regional models saved in one Parquet table."""
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import REGION
 from curbcast.functions.names import KINDS, SEASONAL, TREES, model_name
+from curbcast.operators.trees import is_packed, with_tree_form
 from curbcast.sources import schemas
 from curbcast.sources.local import as_struct
 from curbcast.sources.stored import Delivery, StoredTable, shard_of
@@ -14,6 +16,7 @@ from curbcast.sources.tables import read_table
 
 PAYLOADS = {SEASONAL: schemas.SEASONAL_MODEL, TREES: schemas.TREE_MODEL}
 _TYPES = {kind: f"STRUCT<model_name STRING, {payload}>" for kind, payload in PAYLOADS.items()}
+_PACKED_TYPES = _TYPES | {TREES: f"STRUCT<model_name STRING, {schemas.PACKED_TREE_MODEL}>"}
 _SCHEMA = f"{REGION} BIGINT, training_id BIGINT, " + ", ".join(map(" ".join, _TYPES.items()))
 
 # A row can hold megabytes of trees, and Spark decodes up to a whole row group at a time.
@@ -37,6 +40,9 @@ class ModelStore:
     Keeping the two side by side makes a pair appear in one commit, and spares readers a join of
     very large rows. Saving a region rewrites only its shard; the store's first write fixes the
     number of ``shards``. Each row names the training that last wrote it.
+
+    Trees are held packed if ``replace`` got them that way. Readers get lists of nodes in either
+    case, unless they only predict or copy and take the trees ``as_stored``.
     """
 
     def __init__(self, spark: SparkSession, location: str, shards: int = SHARDS):
@@ -53,7 +59,8 @@ class ModelStore:
         self, models: DataFrame, delivery: Delivery | None = None, training_id: int | None = None
     ) -> None:
         """Make these models the whole store. They have the columns of one kind or of both."""
-        self._table.replace(_stored_form(models, training_id), delivery, {"shards": self._shards})
+        stored = _stored_form(models, training_id, is_packed(models))
+        self._table.replace(stored, delivery, {"shards": self._shards})
 
     def save(
         self, models: DataFrame, delivery: Delivery | None = None, training_id: int | None = None
@@ -66,23 +73,25 @@ class ModelStore:
             return stored.alias("old").join(new.alias("new"), REGION, "full").select(REGION, *kept)
 
         if self.exists():
-            self._table.merge(_stored_form(models, training_id), prefer_new, delivery)
+            packed = is_packed(self.load(TREES, as_stored=True))
+            self._table.merge(_stored_form(models, training_id, packed), prefer_new, delivery)
         else:
             self.replace(models, delivery, training_id)
 
-    def load(self, kind: str) -> DataFrame:
+    def load(self, kind: str, as_stored: bool = False) -> DataFrame:
         """The regions that have a model of this kind, with its columns."""
-        return _unpacked(self._table.read(), kind).drop("training_id")
+        return _models_of(self._table.read(), [kind], as_stored).drop("training_id")
 
-    def pairs(self, regions: DataFrame | None = None) -> DataFrame:
+    def pairs(self, regions: DataFrame | None = None, as_stored: bool = False) -> DataFrame:
         """Both models of all regions that have both, or of the given ones from their shards."""
-        return self.trained_pairs(regions).drop("training_id")
+        return self.trained_pairs(regions, as_stored).drop("training_id")
 
-    def trained_pairs(self, regions: DataFrame | None = None) -> DataFrame:
+    def trained_pairs(self, regions: DataFrame | None = None, as_stored: bool = False) -> DataFrame:
         """The ``pairs`` with their ``training_id``."""
         if regions is None:
-            return _unpacked(self._table.read(), *KINDS)
-        return _unpacked(self._table.read_for(regions), *KINDS).join(regions, REGION, "left_semi")
+            return _models_of(self._table.read(), KINDS, as_stored)
+        stored = self._table.read_for(regions).join(regions, REGION, "left_semi")
+        return _models_of(stored, KINDS, as_stored)
 
     def trainings(self) -> DataFrame:
         return self._table.read().select(REGION, "training_id")
@@ -99,29 +108,34 @@ def load_models(spark: SparkSession, location: str, kind: str) -> DataFrame:
     return read_table(spark, location, "seasonal_models" if kind == SEASONAL else "tree_models")
 
 
-def load_pairs(spark: SparkSession, location: str, needed: DataFrame | None = None) -> DataFrame:
+def load_pairs(
+    spark: SparkSession, location: str, needed: DataFrame | None = None, as_stored: bool = False
+) -> DataFrame:
     """Both models side by side. Pairing is by region, so a missing model shifts nothing.
 
     If only some regions are ``needed``, a store reads just their shards.
     """
     store = ModelStore(spark, location)
     if store.exists():
-        return store.pairs(needed)
+        return store.pairs(needed, as_stored)
     return load_models(spark, location, SEASONAL).join(load_models(spark, location, TREES), REGION)
 
 
-def _unpacked(stored: DataFrame, *kinds: str) -> DataFrame:
+def _models_of(stored: DataFrame, kinds: Sequence[str], as_stored: bool) -> DataFrame:
     has_all = " AND ".join(f"{kind}.model_name IS NOT NULL" for kind in kinds)
     fields = [f"{kind}.{name}" for kind in kinds for name in model_columns(kind)]
-    return stored.where(has_all).select(REGION, "training_id", *fields)
+    models = stored.where(has_all).select(REGION, "training_id", *fields)
+    return models if as_stored else with_tree_form(models, packed=False)
+
 
+def _stored_form(models: DataFrame, training_id: int | None, packed: bool) -> DataFrame:
+    models, types = with_tree_form(models, packed), _PACKED_TYPES if packed else _TYPES
 
-def _stored_form(models: DataFrame, training_id: int | None) -> DataFrame:
     def model(kind: str) -> Column:
         fields = model_columns(kind)
         is_given = set(fields) <= set(models.columns)
         value = F.struct(model_name(F.lit(kind), REGION), *fields) if is_given else F.lit(None)
-        return value.cast(_TYPES[kind]).alias(kind)
+        return value.cast(types[kind]).alias(kind)
 
     training = F.lit(training_id or new_training_id()).cast("long").alias("training_id")
     return models.select(F.col(REGION).cast("long"), training, *map(model, KINDS))
