@@ -47,7 +47,8 @@ def run_registration(spark: SparkSession, listing: str, registry: str) -> int:
 
 def register_store(spark: SparkSession, models: str, registry: str) -> int:
     """Register each pair of a model store that is not registered yet, with a copy of its models."""
-    registered = Registry(spark, registry).register_pairs(ModelStore(spark, models).trained_pairs())
+    pairs = ModelStore(spark, models).trained_pairs(as_stored=True)
+    registered = Registry(spark, registry).register_pairs(pairs)
     log.info("%d new model versions at %s", registered, registry)
     return registered
 
@@ -163,7 +164,7 @@ def register_trained_models(
     register_store(spark, models, registry.location)
 
     training_id = ModelStore(spark, models).latest_training()
-    pairs = registry.load_pairs(registry.versions_of(training_id))
+    pairs = registry.load_pairs(registry.versions_of(training_id), as_stored=True)
     predictions = STANDARD.predict(in_split(read_sets(spark, *sets), TEST), pairs)
     added = _added_versions(registry).where(F.col("training_id") == training_id)
     about = ["model_name", "model_version", REGION, "kind", "run_id", "artifact_uri"]

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbcast.columns import REGION
-from curbcast.functions.names import KINDS, kind_in, model_name, region_in, stable_id
+from curbcast.functions.names import KINDS, TREES, kind_in, model_name, region_in, stable_id
 from curbcast.operators.joins import broadcast_if_small
 from curbcast.operators.ordering import with_earlier_count
+from curbcast.operators.trees import is_packed, with_tree_form
 from curbcast.sources import schemas
 from curbcast.sources.local import as_struct
 from curbcast.sources.model_store import PAYLOADS, WRITE_OPTIONS, model_columns
@@ -93,7 +94,10 @@ class Registry:
         """Keep both models of each (``training_id``, ``region``), and ``register`` them.
 
         Models are written first, so a version always finds its own. ``pairs`` should be stored.
+        All trees are held packed if the first ones came that way.
         """
+        if (trees := self._models(TREES)).version():
+            pairs = with_tree_form(pairs, is_packed(trees.read()))
         keys = [F.col(name).cast("long") for name in ("training_id", REGION)]
         for kind in KINDS:
             models = pairs.select(*keys, *model_columns(kind))
@@ -112,26 +116,29 @@ class Registry:
         ]
         return own.groupBy(region_in("model_name").alias(REGION)).agg(*numbers)
 
-    def load(self, kind: str, wanted: DataFrame) -> DataFrame:
+    def load(self, kind: str, wanted: DataFrame, as_stored: bool = False) -> DataFrame:
         """The models of one kind for rows of ``model_name`` and ``model_version``.
 
-        Raises ``LookupError`` if any of them is unknown or holds no model.
+        Raises ``LookupError`` if any of them is unknown or holds no model. Trees come as lists of
+        nodes, but to predict it is enough to take them ``as_stored``.
         """
         places = self._places(kind, wanted)
         first, last = places.agg(F.min("training_id"), F.max("training_id")).first()
         held = self._models(kind).read().where(F.col("training_id").between(first, last))
-        return held.join(broadcast_if_small(places), ["training_id", REGION]).drop("training_id")
+        models = held.join(broadcast_if_small(places), ["training_id", REGION]).drop("training_id")
+        return models if as_stored else with_tree_form(models, packed=False)
 
-    def load_pairs(self, versions: DataFrame | None = None) -> DataFrame:
+    def load_pairs(self, versions: DataFrame | None = None, as_stored: bool = False) -> DataFrame:
         """Both models for one pair of versions per region, by default for those in service."""
         versions = self.in_service.read() if versions is None else versions
         seasonal, trees = (
-            self.load(kind, _named(versions, kind))
+            self.load(kind, _named(versions, kind), as_stored=True)
             .withColumnRenamed("model_version", f"{kind}_version")
             .drop("model_name")
             for kind in KINDS
         )
-        return seasonal.join(trees, REGION)
+        pairs = seasonal.join(trees, REGION)
+        return pairs if as_stored else with_tree_form(pairs, packed=False)
 
     def serve(self, versions: DataFrame) -> None:
         """Switch regions to the given pairs of versions, both models at once. It may be a way back.

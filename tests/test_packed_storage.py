@@ -10,11 +10,12 @@ from curbcast.operators import hybrid
 from curbcast.operators.features import MODEL_FEATURES
 from curbcast.operators.splits import TEST, TRAIN, in_split
 from curbcast.operators.trees import is_packed, with_tree_form
-from curbcast.plans import forecasting, training
+from curbcast.plans import forecasting, registration, training
 from curbcast.sources import schemas
 from curbcast.sources.local import local_frame
 from curbcast.sources.model_store import ModelStore
-from tests.support import tuples
+from curbcast.sources.registry import Registry
+from tests.support import at, count_rows, tuples, write_tables
 
 
 @pytest.fixture
@@ -38,6 +39,16 @@ def stumps(spark):
     return local_frame(spark, models, f"region BIGINT, {schemas.TREE_MODEL}").coalesce(1)
 
 
+@pytest.fixture
+def one_region(tmp_path) -> str:
+    """After its warm-up, the region has 19 train rows and 6 test rows."""
+    return write_tables(
+        tmp_path / "data",
+        region_demand=count_rows(1, "2016-02-29 18:00", [3, 9, 20] * 10),
+        tuned_params=[(1, 1, "{'n_estimators': 30}")],
+    )
+
+
 @pytest.mark.parametrize("packed", [False, True])
 def test_a_store_keeps_its_form_and_takes_the_other(spark, stumps, tmp_path, packed):
     store = ModelStore(spark, str(tmp_path), shards=1)
@@ -57,3 +68,20 @@ def test_forecasts_come_from_packed_saved_trees(spark, shuffled_forms, tmp_path)
     as_nodes = ModelStore(spark, str(tmp_path)).pairs()
     assert not is_packed(as_nodes)
     assert forecasts == tuples(hybrid.RESIDUAL.predict(in_split(rows, TEST), as_nodes))
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_a_registry_keeps_its_form_and_takes_the_other(spark, stumps, tmp_path, packed):
+    flat = local_frame(spark, [(at("2016-01-01"), 0.0, 0.0, [], [])], schemas.SEASONAL_MODEL)
+    registry, pairs = Registry(spark, str(tmp_path)), stumps.crossJoin(flat)
+    for training_id, form in enumerate((packed, not packed)):
+        half = with_tree_form(pairs.where(F.col(REGION) % 2 == training_id), form)
+        registry.register_pairs(half.withColumn("training_id", F.lit(training_id)))
+    firsts = stumps.selectExpr(REGION, "1L AS seasonal_version", "1L AS trees_version")
+    assert tuples(registry.load_pairs(firsts), *pairs.columns) == tuples(pairs)
+
+
+def test_registered_trees_are_copied_and_scored_packed(spark, one_region, shuffled_forms):
+    versions = registration.register_trained_models(spark, one_region).collect()
+    assert [(row.test_rows, row.mae < row.lag_mae / 2) for row in versions] == [(6, True)] * 2
+    assert shuffled_forms == ["binary"]
