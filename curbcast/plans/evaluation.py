@@ -46,7 +46,8 @@ def run_evaluation(
         log.warning("%d regions are not scored; see %s", count, skipped.location)
 
     scorable = roster.where(F.col("skipped_for").isNull())
-    pairs = load_pairs(spark, models).join(scorable.select(REGION, USED_BLOCKS), REGION)
+    saved = load_pairs(spark, models, as_stored=True)
+    pairs = saved.join(scorable.select(REGION, USED_BLOCKS), REGION)
     predictions = STANDARD.predict(in_split(sets, TEST), pairs)
     overall = Observation()
     scores = score_predictions(predictions, REGION).observe(overall, F.avg("mape").alias("mape"))

@@ -81,7 +81,7 @@ def train_errors(spark: SparkSession, models: str) -> DataFrame:
     """The last ``run_retraining``'s actions, with each stored pair's errors on its train rows."""
     actions = StoredTable(spark, f"{models}/actions").read()
     current = actions.where(F.col("action") != SKIPPED)
-    pairs = ModelStore(spark, models).pairs().join(current, REGION, "left_semi")
+    pairs = ModelStore(spark, models).pairs(as_stored=True).join(current, REGION, "left_semi")
     rows = in_split(read_sets(spark, *set_locations(models)), TRAIN)
     return actions.join(
         absolute_errors(STANDARD.predict(rows, pairs), "train_rows"), REGION, "left"

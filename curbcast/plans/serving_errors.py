@@ -32,9 +32,10 @@ def measure_target_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sets, models = scratch_sets(spark, data_dir), scratch_folder(spark, "models")
     run_training(spark, *sets, table_path(data_dir, "tuned_params"), models)
+    pairs = load_pairs(spark, models, as_stored=True)
 
     def scores(rows: DataFrame) -> DataFrame:
-        predictions = STANDARD.predict(in_split(rows, TEST), load_pairs(spark, models))
+        predictions = STANDARD.predict(in_split(rows, TEST), pairs)
         return score_predictions(predictions, REGION)
 
     causal = feature_rows(read_table(spark, data_dir, "region_demand"), causal=True)

@@ -85,3 +85,9 @@ def test_registered_trees_are_copied_and_scored_packed(spark, one_region, shuffl
     versions = registration.register_trained_models(spark, one_region).collect()
     assert [(row.test_rows, row.mae < row.lag_mae / 2) for row in versions] == [(6, True)] * 2
     assert shuffled_forms == ["binary"]
+
+
+def test_trained_hybrids_predict_from_packed_trees(spark, one_region, shuffled_forms):
+    rows = training.train_hybrid_models(spark, one_region).collect()
+    assert len(rows) == 25 and all(abs(row.prediction - row.total_pickups) < 1 for row in rows)
+    assert shuffled_forms == ["binary"]
