@@ -91,3 +91,9 @@ def test_trained_hybrids_predict_from_packed_trees(spark, one_region, shuffled_f
     rows = training.train_hybrid_models(spark, one_region).collect()
     assert len(rows) == 25 and all(abs(row.prediction - row.total_pickups) < 1 for row in rows)
     assert shuffled_forms == ["binary"]
+
+
+def test_trees_alone_are_saved_and_reloaded_packed(spark, one_region, shuffled_forms):
+    rows = training.fit_boosted_trees(spark, one_region).collect()
+    assert len(rows) == 6 and all(abs(row.prediction - row.total_pickups) < 1 for row in rows)
+    assert shuffled_forms == ["binary"]

@@ -50,3 +50,12 @@ def test_keys_are_fitted_together_in_bounded_numbers(spark, monkeypatch):
     models = boosting.fit_trees(rows, settings.withColumns(TreeParams(1).columns())).collect()
     assert {row.region: row.base_score for row in models} == {n or None: n for n in range(1_000)}
     assert len(models) == 1_000 and calls.value < 500
+
+
+def test_more_keys_make_more_tasks_and_not_longer_ones(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "GROUP_MODELS", 4)
+    regions = spark.range(400).toDF(REGION)
+    rows = regions.withColumns({TIME: start_of(REGION), PICKUPS: F.col(REGION)})
+    settings = regions.withColumns(TreeParams(1).columns() | {"features": F.lit([REGION])})
+    tasks = boosting.fit_trees(rows, settings).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 400 and len(tasks) > 90
